@@ -15,6 +15,7 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 _COMPACT_DATE = r"\A(\d{4})(\d{2})(\d{2})\z"
 _DATE_AND_TIME = _DATE + r"T\d{2}:\d{2}:\d{2}(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
+_CLOCK_TIME = r"(?:[01]?\d|2[0-3])?[0-5]\d|\d|24\d\d"
 
 
 def iso_date(text: ColumnOrName) -> Column:
@@ -79,9 +80,9 @@ def clock_number(text: ColumnOrName) -> Column:
 
 def clock_minutes(text: ColumnOrName) -> Column:
     """Minutes since midnight of an ``hhmm`` text. Timetables end the day with ``24xx``, read as 23:59."""
-    hhmm = clock_number(text)
-    hour, minute = (hhmm / 100).cast("int"), hhmm % 100
-    return F.when(hour == 24, MINUTES_PER_DAY - 1).when((hour < 24) & (minute < 60), hour * 60 + minute)
+    hhmm = as_column(text).try_cast("int")
+    minutes = (hhmm / 100).cast("int") * 60 + hhmm % 100
+    return F.when(matches(text, _CLOCK_TIME), F.least(minutes, F.lit(MINUTES_PER_DAY - 1)))
 
 
 def overnight_minutes(departure: ColumnOrName, arrival: ColumnOrName) -> Column:

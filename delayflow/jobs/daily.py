@@ -25,6 +25,7 @@ from delayflow.sources.stores import Store
 from delayflow.workspace import Workspace
 
 LoadMode = Literal["append", "merge", "replace"]
+LOAD_MODES = get_args(LoadMode)
 
 _RESULT_KEYS = ["result_day", "line_digest"]
 
@@ -80,8 +81,8 @@ def load_results(
     ``append`` adds every document, ``merge`` only lines that the same day does not hold yet, and ``replace``
     makes the documents their days' whole content. Broken lines are kept aside. Returns all lines, decoded.
     """
-    if mode not in get_args(LoadMode):
-        raise ValueError(f"mode is one of {get_args(LoadMode)}, not {mode!r}")
+    if mode not in LOAD_MODES:
+        raise ValueError(f"mode is one of {LOAD_MODES}, not {mode!r}")
     if lines is None:
         files.require(workspace.spark, result_folders(workspace).path)
         lines = result_folders(workspace).read(days)

@@ -191,3 +191,22 @@ def measure_routes(workspace: Workspace, streams: StreamGroup) -> None:
     """Keep the distance table at the mean of all delivered flights. The state is a sum and a count per route."""
     routes = distances.measured_routes(workspace.stream("flights"))
     streams.upsert("distances", routes, seeded_distance_table(workspace))
+
+
+SERVICES = (
+    publish_requests,
+    predict,
+    answer_forms,
+    predict_to_collection,
+    screen_requests,
+    drop_retries,
+    archive_requests,
+    preview_requests,
+    store_responses,
+    deliver_responses,
+    watch_timeouts,
+    count_requests,
+    count_predictions,
+    check_responses,
+    measure_routes,
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -45,7 +45,7 @@ class ClassifierTraining:
     null_counts: dict[str, int]
     unusable_lines: int
     accuracy: Accuracy
-    scored: DataFrame
+    scored: DataFrame = field(repr=False)
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class RegressorTraining:
     version: int
     root_mean_squared_error: float
     delay_deviation: float
-    scored: DataFrame
+    scored: DataFrame = field(repr=False)
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class Comparison:
 
     first: Accuracy
     second: Accuracy
-    scored: DataFrame
+    scored: DataFrame = field(repr=False)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def train_classifier(
     """Fit the classifier on a feature export, by default ``feature_lines``, and put it into service."""
     lines = workspace.table("feature_lines") if lines is None else lines
     rows = materialize(features.decode_all_lines(lines))
-    null_counts = {field.field_name: field.null_count for field in features.null_profile(rows).collect()}
+    null_counts = {row.field_name: row.null_count for row in features.null_profile(rows).collect()}
     log.info("Fields with nulls: %s", null_counts)
     version = workspace.classifiers.save(fit_classifier(rows, settings))
     scored = materialize(workspace.classifiers.load(version).predict(trainable_rows(rows)))
@@ -134,11 +134,16 @@ def evaluate_holdout(workspace: Workspace, first_held_out: date) -> Comparison:
     return _compare(measure(classifier.predict(earlier), "training rows"), measure(scored, "hold-out rows"), scored)
 
 
-def compare_with_results(workspace: Workspace) -> Comparison:
-    """Measure past results, then the model in service on the same requests, against the real arrivals."""
+def arrived_results(workspace: Workspace) -> DataFrame:
+    """The past results whose flight has arrived, with their features, ``old_prediction`` and ``label``."""
     results = evaluation.classified_results(workspace.table("result_lines"), [DEP_DELAY, DISTANCE, *DAY_FIELDS])
     labelled = evaluation.with_actual_label(results, workspace.table("flights"))
-    scored = workspace.classifiers.load().predict_requests(labelled.withColumnRenamed("prediction", "old_prediction"))
+    return labelled.withColumnRenamed("prediction", "old_prediction")
+
+
+def compare_with_results(workspace: Workspace) -> Comparison:
+    """Measure past results, then the model in service on the same requests, against the real arrivals."""
+    scored = workspace.classifiers.load().predict_requests(arrived_results(workspace))
     scored = materialize(scored.select("line_no", "label", "old_prediction", F.col("prediction").alias("new_prediction")))
     return _compare(
         measure(scored, "past results", "old_prediction"), measure(scored, "the same, rescored", "new_prediction"), scored

@@ -65,6 +65,25 @@ def with_actual_label(results: DataFrame, flights: DataFrame) -> DataFrame:
     return labelled.drop("actual_class")
 
 
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per class and band of stated probability, how often the class came true.
+
+    ``scored`` has ``label`` and ``p_0`` to ``p_3``. Where the probabilities can be taken at their word,
+    ``observed_share`` is close to ``mean_probability``.
+    """
+    stated = F.posexplode(F.array(*(f"p_{value}" for value in CLASSES))).alias("delay_class", "probability")
+    band = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)) / bins
+    return (
+        scored.select("label", stated)
+        .groupBy("delay_class", band.alias("lower_edge"))
+        .agg(
+            F.count("*").alias("result_count"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg((F.col("label") == F.col("delay_class")).cast("int")).alias("observed_share"),
+        )
+    )
+
+
 def _outcomes(results: DataFrame, flights: DataFrame, *groups: str) -> DataFrame:
     """Counts of ``results`` per flight and prediction, with the flight's ``actual_class`` where it is known."""
     counts = materialize(results.groupBy(*groups, *FLIGHT_KEYS, "prediction").agg(F.count("*").alias("results")))

@@ -20,8 +20,8 @@ REGRESSOR_FEATURES = FeatureSet(
 )
 SHRINKAGE_ROWS = 20
 
-_MAX_ITERATIONS = 40
-_TOLERANCE = 1e-4
+# Each iteration is a pass over the rows, and the error hardly moves after a dozen.
+_ITERATIONS = 12
 
 
 class DelayRegressor(Model):
@@ -53,8 +53,7 @@ def fit_regressor(
             labelCol="arr_delay",
             predictionCol="delay",
             solver="l-bfgs",
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
+            maxIter=_ITERATIONS,
             standardization=False,
             # MLlib weighs the penalty against the mean error, in units of the label's standard deviation.
             regParam=shrinkage_rows * spread / row_count,

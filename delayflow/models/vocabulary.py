@@ -45,10 +45,11 @@ class Vocabulary:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """Number each column's values from 0: the most frequent first, ties by code point."""
         counts = materialize(category_counts(rows, columns))
-        ranked = with_position(counts, ["field_name"], [F.desc("row_count"), "category"])
-        table = materialize(ranked.select(*counts.columns, (F.col("position") - 1).cast("int").alias("category_index")))
-        sizes = dict(table.groupBy("field_name").count().collect())
-        return cls(table, {column: sizes.get(FEATURE_KEYS[column], 0) for column in columns})
+        sizes = dict(counts.groupBy("field_name").count().collect())
+        order = [F.desc("row_count"), "category"]
+        ranked = with_position(counts, ["field_name"], order, largest_group=max(sizes.values(), default=0))
+        table = ranked.select(*counts.columns, (F.col("position") - 1).cast("int").alias("category_index"))
+        return cls(materialize(table), {column: sizes.get(FEATURE_KEYS[column], 0) for column in columns})
 
     def encode(self, rows: DataFrame, unseen: Unseen = "keep") -> DataFrame:
         """Add ``<column>_index`` for every column, marked as categorical for MLlib.

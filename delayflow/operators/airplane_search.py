@@ -130,8 +130,10 @@ def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _rank(matches: DataFrame) -> DataFrame:
-    scored = matches.select("query", "airplane_id", "owner_name", F.size(F.array_remove("shared", _ANYTHING)).alias("score"))
-    return with_position(materialize(scored), ["query"], [F.asc_nulls_last("owner_name"), F.desc("score"), "airplane_id"])
+    score = F.size(F.array_remove("shared", _ANYTHING))
+    scored = materialize(matches.select("query", "airplane_id", "owner_name", score.alias("score")))
+    order = [F.asc_nulls_last("owner_name"), F.desc("score"), "airplane_id"]
+    return with_position(scored, ["query"], order, largest_group=scored.count())
 
 
 def _rank_mixed(mixed: DataFrame, ranked: DataFrame, index: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.functions.documents import Field, parse_object
@@ -16,11 +18,17 @@ def decode(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     A field that is absent or unreadable is null and leaves the others intact. All fields are null where
     the text is no JSON object.
     """
-    # Filters are not pushed through a generator, so a later condition on a field does not parse again.
-    parsed = rows.withColumn("_document", F.explode(F.array(parse_object(text, fields))))
+    document, values = _expressions(rows.sparkSession.sparkContext, text, tuple(fields))
+    return rows.withColumn("_document", document).select(*rows.columns, *values)
+
+
+@lru_cache(maxsize=64)
+def _expressions(context: SparkContext, text: str, fields: tuple[Field, ...]) -> tuple[Column, list[Column]]:
+    """A layout's expressions, which take thousands of calls into the JVM to build and so are kept per context."""
     document = F.col("_document")
     values = (field.kind.read(document[field.column]).alias(field.column) for field in fields)
-    return parsed.select(*rows.columns, document.isNotNull().alias("is_object"), *values)
+    # Filters are not pushed through a generator, so a later condition on a field does not parse again.
+    return F.explode(F.array(parse_object(text, fields))), [document.isNotNull().alias("is_object"), *values]
 
 
 def decode_objects(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:

@@ -64,10 +64,10 @@ def preview(features: DataFrame, count: int = 20) -> DataFrame:
 
 
 def spot_check(
-    features: DataFrame, count: int = 6, fraction: float = SPOT_CHECK_FRACTION, seed: int = SPOT_CHECK_SEED
+    flights: DataFrame, count: int = 6, fraction: float = SPOT_CHECK_FRACTION, seed: int = SPOT_CHECK_SEED
 ) -> DataFrame:
-    """The earliest departures of a thin sample, which span more days than the very first rows would."""
-    sample = repeatable_sample(features.where(is_present("crs_dep_time")), fraction, seed)
+    """The features of the earliest departures in a thin sample, which span more days than the very first would."""
+    sample = flight_features(repeatable_sample(flights, fraction, seed)).where(is_present("crs_dep_time"))
     return first_rows(sample, ["crs_dep_time", *EXPORT_ORDER, *TIE_ORDER], count)
 
 

@@ -6,10 +6,12 @@ of criteria that is in use, at most 64, and meets its queries in an equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import compress
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayflow.functions.values import filled
+from delayflow.functions.values import is_filled
 from delayflow.operators import paging
 from delayflow.operators.positions import with_position
 from delayflow.sources.scratch import materialize
@@ -18,35 +20,40 @@ PAGE_SIZE = 15
 CRITERIA = ("carrier", "flight_date", "origin", "dest", "tail_num", "flight_num")
 SHOWN = ("flight_date", "dep_time", "carrier", "flight_num", "origin", "dest", "tail_num", "air_time", "distance")
 
-_UNUSED = ""
-
 
 def search(requests: DataFrame, flights: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each request's page of the flights that equal all its non-empty criteria, ignoring case.
 
     Matches are ordered by the shown columns, nulls last, and every row carries their ``total_count``.
     """
-    criteria = F.struct(*(F.coalesce(F.lower(name), F.lit(_UNUSED)).alias(name) for name in CRITERIA))
-    searches = paging.as_searches(requests, criteria)
+    searches = paging.as_searches(requests, F.concat_ws("", *(F.when(is_filled(name), _clause(name)) for name in CRITERIA)))
     queries = materialize(paging.distinct_queries(searches, page_size))
-    keyed = _under_each_key(flights, queries)
-    leading = keyed.join(materialize(_leading_days(keyed, queries)), ["query", "day"]).drop("day")
-    ranked = with_position(materialize(leading), ["query"], [F.asc_nulls_last(name) for name in SHOWN])
+    keyed = _under_each_query(flights, _combinations(requests))
+    leading = materialize(keyed.join(materialize(_leading_days(keyed, queries)), ["query", "day"]).drop("day"))
+    ranked = with_position(leading, ["query"], [F.asc_nulls_last(name) for name in SHOWN], largest_group=leading.count())
     ranked = ranked.withColumn("total_count", F.col("match_count"))
     return paging.answer(searches, paging.cut_pages(searches, ranked, page_size), SHOWN)
 
 
-def _under_each_key(flights: DataFrame, queries: DataFrame) -> DataFrame:
-    """Every flight once per combination of criteria in use, with the ``query`` that would find it."""
-    combinations = queries.select(*(F.col("query")[name] != _UNUSED for name in CRITERIA)).distinct().collect()
-    keys = [
-        F.struct(*((F.col(f"_{name}") if used else F.lit(_UNUSED)).alias(name) for name, used in zip(CRITERIA, uses)))
-        for uses in combinations or [[True] * len(CRITERIA)]
-    ]
-    # An empty value becomes null, or it would pass for a criterion that is not in use.
-    folded = flights.withColumns({f"_{name}": F.lower(filled(name)) for name in CRITERIA})
-    # Inside a struct, a null date joins like any other.
-    return folded.select(F.explode(F.array(*keys)).alias("query"), F.struct("flight_date").alias("day"), *SHOWN)
+def _clause(name: str) -> Column:
+    """One criterion as part of a query. The length keeps any value from being mistaken for several clauses."""
+    value = F.lower(name)
+    return F.concat(F.lit(str(CRITERIA.index(name))), F.octet_length(value).cast("string"), F.lit(":"), value)
+
+
+def _combinations(requests: DataFrame) -> list[list[str]]:
+    """The combinations of criteria that are in use."""
+    uses = requests.select(*(is_filled(name).eqNullSafe(True) for name in CRITERIA)).distinct().collect()
+    return [list(compress(CRITERIA, used)) for used in sorted(uses)]
+
+
+def _under_each_query(flights: DataFrame, combinations: list[list[str]]) -> DataFrame:
+    """Every flight once per combination, with the ``query`` that would find it and a ``day`` that is never null."""
+    clauses = {f"_{name}": _clause(name) for name in CRITERIA}
+    day = F.coalesce(F.concat(F.lit("0"), "flight_date"), F.lit("1"))
+    queries = (F.concat(F.lit(""), *(f"_{name}" for name in combination)) for combination in combinations)
+    query = F.explode(F.array(*queries).cast("array<string>"))
+    return flights.withColumns({**clauses, "day": day}).select(query.alias("query"), "day", *SHOWN)
 
 
 def _leading_days(keyed: DataFrame, queries: DataFrame) -> DataFrame:
@@ -56,6 +63,6 @@ def _leading_days(keyed: DataFrame, queries: DataFrame) -> DataFrame:
     """
     daily = keyed.groupBy("query", "day").agg(F.count("*").alias("matches")).join(queries, "query", "left_semi")
     query = Window.partitionBy("query")
-    earlier = F.sum("matches").over(query.orderBy(F.asc_nulls_last("day.flight_date"))) - F.col("matches")
+    earlier = F.sum("matches").over(query.orderBy("day")) - F.col("matches")
     counted = daily.withColumns({"earlier": earlier, "match_count": F.sum("matches").over(query)})
     return counted.join(queries, "query").where(F.col("earlier") < F.col("depth")).select("query", "day", "match_count")

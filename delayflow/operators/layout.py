@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.values import ColumnOrName
 
 COPIES_PER_BUNDLE = 1_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def task_count(spark: SparkSession) -> int:
@@ -17,6 +18,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if, written out as text, they fit ``BROADCAST_BYTES``; else leave them to a shuffle."""
+    (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
 def sort_across_tasks(rows: DataFrame, order: Sequence[ColumnOrName], tasks: int | None = None) -> DataFrame:
     """Sort like ``orderBy``, except that rows which tie may be split over neighbouring tasks.
 

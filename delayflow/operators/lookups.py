@@ -34,8 +34,8 @@ def list_route_flights(requests: DataFrame, flights: DataFrame) -> DataFrame:
     """The flights of each requested route and day, numbered in order of departure."""
     keys = ["origin", "dest", "flight_date"]
     shown = ["dep_time", "arr_time", "carrier", "flight_num", "tail_num", "air_time", "distance"]
-    wanted = flights.select(*keys, *shown).join(materialize(requests.select(*keys).distinct()), keys, "left_semi")
-    return with_position(materialize(wanted), keys, shown).select(
+    wanted = materialize(flights.select(*keys, *shown).join(requests.select(*keys).distinct(), keys, "left_semi"))
+    return with_position(wanted, keys, shown, largest_group=wanted.count()).select(
         *keys, F.col("position").cast("int"), F.col("total_count").alias("flight_count"), *shown
     )
 

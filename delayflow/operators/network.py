@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_filled, is_finite
 from delayflow.operators.distances import ROUTE_KEYS
+from delayflow.operators.layout import broadcast_if_small, task_count
 from delayflow.sources.scratch import materialize
 
 LEGS_PER_PASS = 4
@@ -21,14 +22,11 @@ def cheapest_trips(routes: DataFrame, starts: DataFrame, network: Sequence[str]
     equal values of the ``network`` columns. Only trips that have just become cheaper are extended, until
     none has. Every few legs the trips are written out, so a lost executor costs at most one pass.
     """
-    stays = routes.select(*network, F.col("dest").alias("origin")).unionByName(starts).distinct()
-    stays = stays.withColumns({"dest": F.col("origin"), "cost": F.lit(0)})
-    # A free move that stays in place carries each known trip through the same join that extends the fresh ones.
-    moves = routes.withColumn("fresh", F.lit(True)).unionByName(stays.withColumn("fresh", F.explode(F.lit([True, False]))))
-    moves = materialize(moves.select(*network, "fresh", "origin", "dest", "cost").toDF(*network, "fresh", "dest", "next", "step"))
-
+    moves = broadcast_if_small(materialize(_moves(routes, starts, network)))
     trips = starts.distinct().withColumns({"dest": F.col("origin"), "cost": F.lit(0), "fresh": F.lit(True)})
     while True:
+        # While the moves are few enough to be broadcast, this is the only shuffle of a pass.
+        trips = trips.repartition(task_count(trips.sparkSession), *network, "origin")
         for _ in range(LEGS_PER_PASS):
             trips = _extend(trips, moves, network)
         trips = materialize(trips)
@@ -36,6 +34,18 @@ def cheapest_trips(routes: DataFrame, starts: DataFrame, network: Sequence[str]
             return trips.drop("fresh")
 
 
+def _moves(routes: DataFrame, starts: DataFrame, network: Sequence[str]) -> DataFrame:
+    """Where a trip that has reached ``dest`` can go ``next``, and at what ``step`` in cost.
+
+    Any trip may stay where it is for free, so one join both extends the fresh trips and keeps the known ones.
+    """
+    airports = routes.select(*network, F.col("dest").alias("origin")).unionByName(starts).distinct()
+    stays = airports.select(*network, F.explode(F.lit([True, False])), "origin", "origin", F.lit(0))
+    legs = routes.select(*network, F.lit(True), "origin", "dest", "cost")
+    names = [*network, "fresh", "dest", "next", "step"]
+    return legs.toDF(*names).union(stays.toDF(*names))
+
+
 def _extend(trips: DataFrame, moves: DataFrame, network: Sequence[str]) -> DataFrame:
     cheapest = F.min(F.col("cost") + F.col("step"))
     known = F.min(F.when(F.col("step") == 0, F.col("cost")))
@@ -65,5 +75,9 @@ def fewest_legs(forms: DataFrame, flights: DataFrame) -> DataFrame:
     keys = ["carrier", *ROUTE_KEYS]
     asked = forms.where(is_filled(*keys)).groupBy(*keys).agg(F.count("*").alias("form_count"))
     routes = materialize(_between_airports(flights).select(*keys).distinct().withColumn("cost", F.lit(1)))
-    trips = cheapest_trips(routes, asked.select("carrier", "origin"), network=["carrier"])
-    return asked.join(trips.withColumnRenamed("cost", "leg_count"), keys, "left")
+    # Most trips are a single leg. The network is searched only from where one that is not could succeed.
+    indirect = _between_airports(asked).join(routes, keys, "left_anti").join(routes, ["carrier", "dest"], "left_semi")
+    trips = cheapest_trips(routes, materialize(indirect.select("carrier", "origin")), network=["carrier"])
+    fewest = trips.unionByName(routes).groupBy(*keys).agg(F.min("cost").alias("legs"))
+    leg_count = F.when(F.col("origin") == F.col("dest"), 0).otherwise(F.col("legs"))
+    return asked.join(fewest, keys, "left").select(*asked.columns, leg_count.alias("leg_count"))

@@ -1,28 +1,58 @@
-"""Numbering ordered rows without giving a whole group to one task."""
+"""Numbering ordered rows without giving a large group to one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import ColumnOrName
 from delayflow.operators.layout import sort_across_tasks
 from delayflow.sources.scratch import materialize
 
+# The largest group that is left to a plain window, and so to a single task.
+WINDOW_ROWS = 200_000
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], largest_group: int | None = None
+) -> DataFrame:
     """Add ``position``, counting from 1 within each group of ``keys``, and the group's size, ``total_count``.
 
-    This is ``row_number`` for groups of any size. The rows are range-sorted and numbered within each task,
-    which cuts a large group into runs. A window over just the runs' lengths then tells how far each run has
-    to be shifted.
+    This is ``row_number`` for groups of any size. The groups are counted first, unless ``largest_group``
+    shows that all are small, so the rows should be cheap to read again.
+    """
+    if largest_group is not None and largest_group <= WINDOW_ROWS:
+        return _by_window(rows, keys, order)
+    large = materialize(rows.groupBy(_group(keys).alias("_group")).count().where(F.col("count") > WINDOW_ROWS))
+    if large.isEmpty():
+        return _by_window(rows, keys, order)
+    is_large = _group(keys) == large["_group"]
+    small_groups = _by_window(rows.join(large, is_large, "left_anti"), keys, order)
+    return small_groups.unionByName(_by_runs(rows.join(large, is_large, "left_semi"), keys, order))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value. Inside a struct, nulls join like any other value."""
+    return F.struct(*keys) if keys else F.lit(0)
+
+
+def _by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {"position": F.row_number().over(ordered).cast("bigint"), "total_count": F.count("*").over(whole)}
+    )
+
+
+def _by_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Range-sort the rows and number them within each task, which cuts a group into runs.
+
+    A window over just the runs' lengths then tells how far each run's numbers have to be shifted.
     """
-    ordered = sort_across_tasks(rows, [*keys, *order])
-    numbered = materialize(ordered.withColumns({"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
-    # Inside a struct, null keys join like any other value.
-    numbered = numbered.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    numbers = {"_group": _group(keys), "_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = materialize(sort_across_tasks(rows, [*keys, *order]).withColumns(numbers))
     runs = numbered.groupBy("_group", "_task").agg(F.count("*").alias("_length"), F.max("_serial").alias("_last"))
     group = Window.partitionBy("_group")
     shifts = runs.select(
@@ -31,7 +61,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
         (F.sum("_length").over(group.orderBy("_task")) - F.col("_last")).alias("_shift"),
         F.sum("_length").over(group).alias("total_count"),
     )
-    shifted = numbered.join(shifts, ["_group", "_task"])
+    shifted = numbered.join(materialize(shifts), ["_group", "_task"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "total_count")
 
 

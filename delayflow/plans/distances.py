@@ -20,6 +20,26 @@ def export_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_ROUTE_DISTANCES_SQL = f"SELECT origin, dest, avg({sql.finite('distance')}) AS distance FROM flights GROUP BY 1, 2"
 
 
+def longest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty routes of the greatest mean distance, asked in Spark SQL as an analyst would."""
+    return scratch_workspace(spark, data_dir).sql(
+        """
+        SELECT origin, dest, count(*) AS flight_count, avg(distance) AS distance
+        FROM {flights}
+        WHERE origin <> '' AND dest <> '' AND abs(distance) < double('Infinity')
+        GROUP BY origin, dest
+        ORDER BY distance DESC, origin, dest
+        LIMIT 20
+        """
+    )
+
+
+LONGEST_ROUTES_SQL = """
+SELECT origin, dest, count(*) AS flight_count, avg(distance) AS distance FROM flights
+WHERE origin <> '' AND dest <> '' AND isfinite(distance) GROUP BY 1, 2 ORDER BY 4 DESC, 1, 2 LIMIT 20
+"""
+
+
 def import_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table after the waiting revisions have been upserted into it."""
     workspace = scratch_workspace(spark, data_dir)

@@ -63,7 +63,7 @@ def sample_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_sampled_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spot check of the features: the six earliest departures in a thousandth of them."""
-    earliest = features.spot_check(features.flight_features(table(spark, data_dir, "flights")))
+    earliest = features.spot_check(table(spark, data_dir, "flights"))
     return earliest.select("position", "crs_dep_time", "carrier", "flight_num", "origin", "dest", "dep_delay", "arr_delay")
 
 

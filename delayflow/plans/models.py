@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delayflow.jobs import training
 from delayflow.models.classifier import CLASSIFIER_FEATURES, ForestSettings, fit_classifier
 from delayflow.models.encoding import FeatureSet
+from delayflow.models.evaluation import calibration
 from delayflow.operators import features, forms
 from delayflow.plans.context import model_workspace, scratch_workspace, with_classifier, with_regressor
 from delayflow.schemas import REQUEST_MONDAY
@@ -90,6 +91,12 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_with_results(with_classifier(spark, data_dir)).scored
 
 
+def class_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved classifier's probabilities for past requests match how their flights really arrived."""
+    workspace = with_classifier(spark, data_dir)
+    return calibration(workspace.classifiers.load().request_probabilities(training.arrived_results(workspace)))
+
+
 def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the regressor on the feature export; each training row with its delay and estimate."""
     trained = training.train_regressor(model_workspace(spark, data_dir))

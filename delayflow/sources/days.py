@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from delayflow.sources import files
@@ -79,23 +79,18 @@ class DayFolders:
         return self.spark.read.load(folders, self.format, schema, basePath=self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._by_day(rows)).save(self.path, mode="append")
+        self._writer(rows).save(self.path, mode="append")
 
     def replace(self, rows: DataFrame, days: DayRange | None = None) -> None:
         """Make the rows the whole content of their days, and empty any other day of ``days``."""
-        earlier = self.stored_days(days) if days else []
-        rows, written = self._by_day(rows), Observation()
-        if earlier:
-            rows = rows.observe(written, F.collect_set(F.col(self.day_column).cast("string")).alias("days"))
+        folders = [self.folder(day) for day in self.stored_days(days)] if days else []
+        witnesses = {folder: files.any_data_file(self.spark, folder) for folder in folders}
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        # A dynamic overwrite passes over the days for which it has no rows.
-        for day in earlier:
-            if day not in written.get["days"]:
-                empty_table(self.spark, self.data_schema).write.save(self.folder(day), self.format, "overwrite")
-
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into few files. Unlike a repartition, a rebalance splits a very busy day."""
-        return rows.hint("rebalance", self.day_column)
+        # A dynamic overwrite passes over the days for which it has no rows: their files are still there.
+        for folder, witness in witnesses.items():
+            if witness and files.exists(self.spark, witness):
+                empty_table(self.spark, self.data_schema).write.save(folder, self.format, "overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).partitionBy(self.day_column)
+        """Gather each day into few files. Unlike a repartition, a rebalance splits a very busy day."""
+        return rows.hint("rebalance", self.day_column).write.format(self.format).partitionBy(self.day_column)

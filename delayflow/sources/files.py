@@ -75,6 +75,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the files that a reader of the folder would see, if there is any."""
+    file_system, location = _locate(spark, f"{glob_escape(folder)}/[!_.]*")
+    return next((status.getPath().toString() for status in file_system.globStatus(location) or []), None)
+
+
 def partition_values(spark: SparkSession, path: str, name: str, finished_only: bool = False) -> list[str]:
     """The values of the ``name=value`` folders directly under a path."""
     pattern = f"{glob_escape(path)}/{name}=*" + (f"/{FINISHED_MARKER}" if finished_only else "")
