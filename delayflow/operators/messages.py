@@ -100,7 +100,8 @@ def busiest_routes(messages: DataFrame, share: float = 0.004) -> DataFrame:
         F.call_function("approx_top_k_accumulate", "route", F.lit(_TRACKED_ROUTES)).alias("sketch"),
         F.count("*").alias("messages"),
     )
-    merged = sketches.agg(
+    # Under a constant key a task without rows sends nothing; an ungrouped merge would fail on it.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_ROUTES)).alias("sketch"),
         F.sum("messages").alias("total_count"),
     )
