@@ -68,9 +68,10 @@ def fetched_requests(workspace: Workspace, days: DayRange | None = None) -> Data
 
 def score_requests(workspace: Workspace, days: DayRange | None = None) -> None:
     """Replace the result folders of some days with their request folders as the model in service scores them."""
-    files.require(workspace.spark, request_folders(workspace).path)
+    requests = request_folders(workspace)
+    files.require(workspace.spark, requests.path)
     scored = workspace.classifiers.load().predict_requests(fetched_requests(workspace, days))
-    result_folders(workspace).replace(results.encode_results(scored), days)
+    result_folders(workspace).replace(results.encode_results(scored), days or requests.stored_days())
 
 
 def load_results(
@@ -83,21 +84,23 @@ def load_results(
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode is one of {LOAD_MODES}, not {mode!r}")
+    covered = days
     if lines is None:
-        files.require(workspace.spark, result_folders(workspace).path)
-        lines = result_folders(workspace).read(days)
+        folders = result_folders(workspace)
+        files.require(workspace.spark, folders.path)
+        lines, covered = folders.read(days), days or folders.stored_days()
     elif days:
         lines = lines.where(days.covers("result_day"))
     decoded = results.decode_results(lines)
     decoded = materialize(decoded.withColumn("line_text", F.when(~F.col("is_object"), F.col("line_text"))))
 
     broken = decoded.where(~is_blank("line_text")).select("line_no", "line_text", "result_day")
-    broken_result_lines(workspace).replace(broken, days)
+    broken_result_lines(workspace).replace(broken, covered)
 
     collection = result_collection(workspace)
     documents = decoded.where("is_object").drop("is_object", "line_text")
     if mode == "replace":
-        collection.replace(documents, days)
+        collection.replace(documents, covered)
     elif mode == "merge":
         distinct = earliest_per_key(documents, _RESULT_KEYS, ["line_no"])
         collection.append(distinct.join(collection.read(days), _RESULT_KEYS, "left_anti"))

@@ -76,7 +76,8 @@ def import_revisions(workspace: Workspace, path: str) -> LoadReport:
 
 
 def distance_collection(workspace: Workspace) -> Store:
-    return workspace.dataset("distance_documents", f"line_no bigint, {TABLE_SCHEMAS['stored_distances']}, document string")
+    schema = f"line_no bigint, {TABLE_SCHEMAS['stored_distances']}, document string"
+    return workspace.dataset("distance_documents", schema)
 
 
 def load_collection(workspace: Workspace, path: str, replace: bool = False) -> LoadReport:

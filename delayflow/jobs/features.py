@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.documents import column_schema
 from delayflow.functions.values import is_present
 from delayflow.operators import features
+from delayflow.operators.layout import broadcast_if_small
 from delayflow.schemas import FEATURE_FIELDS
 from delayflow.sources import files, lines
 from delayflow.sources.literals import empty_table
@@ -60,7 +61,8 @@ def refresh_features(workspace: Workspace, flights: DataFrame | None = None) ->
     if count:
         # The lower bound lets the scan skip the files of older deliveries.
         recent = flights.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest)))
-        rows = features.flight_features(recent.join(pending, "loaded_at", "left_semi"), keep=["loaded_at"])
+        delivered = recent.join(broadcast_if_small(pending), "loaded_at", "left_semi")
+        rows = features.flight_features(delivered, keep=["loaded_at"])
         rows = rows.where(is_present("flight_date")).select(
             *features.FEATURE_COLUMNS,
             F.trunc("flight_date", "month").alias("month_start"),

@@ -137,7 +137,8 @@ def screen_requests(workspace: Workspace, streams: StreamGroup) -> None:
 
 def drop_retries(workspace: Workspace, streams: StreamGroup) -> None:
     """Pass each request of the request topic on once."""
-    streams.append("distinct", intake.without_retries(workspace.stream("request_messages")), distinct_requests(workspace))
+    requests = intake.without_retries(workspace.stream("request_messages"))
+    streams.append("distinct", requests, distinct_requests(workspace))
 
 
 def archive_requests(workspace: Workspace, streams: StreamGroup) -> None:

@@ -144,10 +144,10 @@ def arrived_results(workspace: Workspace) -> DataFrame:
 def compare_with_results(workspace: Workspace) -> Comparison:
     """Measure past results, then the model in service on the same requests, against the real arrivals."""
     scored = workspace.classifiers.load().predict_requests(arrived_results(workspace))
-    scored = materialize(scored.select("line_no", "label", "old_prediction", F.col("prediction").alias("new_prediction")))
-    return _compare(
-        measure(scored, "past results", "old_prediction"), measure(scored, "the same, rescored", "new_prediction"), scored
-    )
+    scored = scored.withColumnRenamed("prediction", "new_prediction")
+    scored = materialize(scored.select("line_no", "label", "old_prediction", "new_prediction"))
+    old = measure(scored, "past results", "old_prediction")
+    return _compare(old, measure(scored, "past results, scored again", "new_prediction"), scored)
 
 
 def tune_classifier(

@@ -100,7 +100,9 @@ def _weigh(queries: DataFrame, index: DataFrame, common_above: int) -> DataFrame
     terms = queries.withColumn("term", F.explode("query"))
     holders = summarize_wanted(_postings(index), terms, ["term"], F.count("*").alias("holders"))
     weights = F.collect_list(F.struct("term", F.zeroifnull("holders").alias("holders")))
-    weighted = terms.join(holders, "term", "left").groupBy("query", "depth").agg(F.sort_array(weights).alias("weighted"))
+    weighted = (
+        terms.join(holders, "term", "left").groupBy("query", "depth").agg(F.sort_array(weights).alias("weighted"))
+    )
     common = F.filter("weighted", lambda entry: entry["holders"] > common_above)
     is_mixed = (F.size(common) < F.size("query")) & _covers(common["term"], F.col("query"))
     return weighted.withColumn("base", F.when(is_mixed, common))

@@ -13,6 +13,7 @@ from delayflow.functions.times import clock_minutes, instant_on, iso_date, overn
 from delayflow.functions.values import finite, is_blank, is_present
 from delayflow.operators.counting import tabulate
 from delayflow.operators.decoding import decode, decode_objects
+from delayflow.operators.history import FLIGHT_KEYS
 from delayflow.operators.positions import first_rows
 from delayflow.operators.sampling import repeatable_sample
 from delayflow.schemas import FEATURE_FIELDS
@@ -25,6 +26,9 @@ TIE_ORDER = ("flight_date", "dep_delay", "arr_delay", "distance", "day_of_month"
 TRAINING_FRACTION, TRAINING_SEED = 0.1, 27
 SPOT_CHECK_FRACTION, SPOT_CHECK_SEED = 0.001, 18
 
+# What tells one report of a flight from another.
+_DRAWN_BY = (*FLIGHT_KEYS, "crs_dep_time", "distance", "dep_delay", "arr_delay", "loaded_at")
+
 
 def with_both_delays(flights: DataFrame) -> DataFrame:
     """Leave out cancelled and diverted flights, which have no delay to learn from."""
@@ -33,7 +37,7 @@ def with_both_delays(flights: DataFrame) -> DataFrame:
 
 def training_sample(flights: DataFrame, fraction: float = TRAINING_FRACTION, seed: int = TRAINING_SEED) -> DataFrame:
     """A repeatable share of the flights that have both delays."""
-    return with_both_delays(repeatable_sample(flights, fraction, seed))
+    return with_both_delays(repeatable_sample(flights, _DRAWN_BY, fraction, seed))
 
 
 def flight_features(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +71,7 @@ def spot_check(
     flights: DataFrame, count: int = 6, fraction: float = SPOT_CHECK_FRACTION, seed: int = SPOT_CHECK_SEED
 ) -> DataFrame:
     """The features of the earliest departures in a thin sample, which span more days than the very first would."""
-    sample = flight_features(repeatable_sample(flights, fraction, seed)).where(is_present("crs_dep_time"))
+    sample = flight_features(repeatable_sample(flights, _DRAWN_BY, fraction, seed)).where(is_present("crs_dep_time"))
     return first_rows(sample, ["crs_dep_time", *EXPORT_ORDER, *TIE_ORDER], count)
 
 

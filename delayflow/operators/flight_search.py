@@ -1,7 +1,7 @@
 """Flight searches: any combination of six criteria, answered a sorted page at a time.
 
-Searches are never compared with flights one by one. Each flight is given one key for every combination
-of criteria that is in use, at most 64, and meets its queries in an equi-join.
+Searches are never compared with flights one by one. A query is a text made of its criteria. Each flight is
+given that text for every combination of criteria in use, at most 64, and meets its queries in an equi-join.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_filled
 from delayflow.operators import paging
+from delayflow.operators.layout import broadcast_if_small
 from delayflow.operators.positions import with_position
 from delayflow.sources.scratch import materialize
 
@@ -20,19 +21,23 @@ PAGE_SIZE = 15
 CRITERIA = ("carrier", "flight_date", "origin", "dest", "tail_num", "flight_num")
 SHOWN = ("flight_date", "dep_time", "carrier", "flight_num", "origin", "dest", "tail_num", "air_time", "distance")
 
+# A combination with more distinct queries than this is searched apart from the others.
+FEW_QUERIES = 5_000
+
+Combination = tuple[bool, ...]
+
 
 def search(requests: DataFrame, flights: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each request's page of the flights that equal all its non-empty criteria, ignoring case.
 
     Matches are ordered by the shown columns, nulls last, and every row carries their ``total_count``.
     """
-    searches = paging.as_searches(requests, F.concat_ws("", *(F.when(is_filled(name), _clause(name)) for name in CRITERIA)))
-    queries = materialize(paging.distinct_queries(searches, page_size))
-    keyed = _under_each_query(flights, _combinations(requests))
-    leading = materialize(keyed.join(materialize(_leading_days(keyed, queries)), ["query", "day"]).drop("day"))
-    ranked = with_position(leading, ["query"], [F.asc_nulls_last(name) for name in SHOWN], largest_group=leading.count())
-    ranked = ranked.withColumn("total_count", F.col("match_count"))
-    return paging.answer(searches, paging.cut_pages(searches, ranked, page_size), SHOWN)
+    order = [F.asc_nulls_last(name) for name in SHOWN]
+    leading = materialize(paging.within_depth(_contenders(requests, flights, page_size), order))
+    ranked = with_position(leading, ["query"], order, largest_group=leading.count())
+    searches = paging.as_searches(requests, _query())
+    pages = paging.cut_pages(searches, ranked.withColumn("total_count", F.col("match_count")), page_size)
+    return paging.answer(searches, pages, SHOWN)
 
 
 def _clause(name: str) -> Column:
@@ -41,28 +46,57 @@ def _clause(name: str) -> Column:
     return F.concat(F.lit(str(CRITERIA.index(name))), F.octet_length(value).cast("string"), F.lit(":"), value)
 
 
-def _combinations(requests: DataFrame) -> list[list[str]]:
-    """The combinations of criteria that are in use."""
-    uses = requests.select(*(is_filled(name).eqNullSafe(True) for name in CRITERIA)).distinct().collect()
-    return [list(compress(CRITERIA, used)) for used in sorted(uses)]
+def _query() -> Column:
+    return F.concat_ws("", *(F.when(is_filled(name), _clause(name)) for name in CRITERIA))
+
+
+def _contenders(requests: DataFrame, flights: DataFrame, page_size: int) -> DataFrame:
+    """The matches that may lie on a requested page, with their query's ``depth`` and ``match_count``.
+
+    Broad combinations have few distinct queries. Kept apart from the rest, those stay small enough to
+    broadcast, so that the history is shuffled only under the narrow combinations, and only once.
+    """
+    used = F.array(*(is_filled(name).eqNullSafe(True) for name in CRITERIA))
+    sizes = requests.groupBy(used).agg(F.approx_count_distinct(_query(), 0.15)).collect()
+    few = [tuple(combination) for combination, size in sizes if size <= FEW_QUERIES]
+    many = [tuple(combination) for combination, size in sizes if size > FEW_QUERIES]
+
+    def queries_of(combinations: list[Combination]) -> DataFrame:
+        chosen = requests.where(used.isin([F.lit(list(combination)) for combination in combinations]))
+        return broadcast_if_small(materialize(paging.distinct_queries(paging.as_searches(chosen, _query()), page_size)))
+
+    contenders = _in_leading_hours(_under_each_query(flights, few), queries_of(few))
+    if many:
+        queries = queries_of(many)
+        matches = materialize(_under_each_query(flights, many).join(queries, "query", "left_semi"))
+        contenders = contenders.unionByName(_in_leading_hours(matches, queries))
+    return contenders
+
+
+def _nulls_last(text: Column) -> Column:
+    """Text that sorts the same with nulls last, but is never null and so can be joined on."""
+    return F.coalesce(F.concat(F.lit("0"), text), F.lit("1"))
 
 
-def _under_each_query(flights: DataFrame, combinations: list[list[str]]) -> DataFrame:
-    """Every flight once per combination, with the ``query`` that would find it and a ``day`` that is never null."""
+def _under_each_query(flights: DataFrame, combinations: list[Combination]) -> DataFrame:
+    """Every flight once per combination, with the ``query`` that would find it and its ``day`` and ``hour``."""
     clauses = {f"_{name}": _clause(name) for name in CRITERIA}
-    day = F.coalesce(F.concat(F.lit("0"), "flight_date"), F.lit("1"))
-    queries = (F.concat(F.lit(""), *(f"_{name}" for name in combination)) for combination in combinations)
+    hours = {"day": _nulls_last(F.col("flight_date")), "hour": _nulls_last(F.substring("dep_time", 1, 2))}
+    queries = (F.concat(F.lit(""), *compress(clauses, combination)) for combination in sorted(combinations))
     query = F.explode(F.array(*queries).cast("array<string>"))
-    return flights.withColumns({**clauses, "day": day}).select(query.alias("query"), "day", *SHOWN)
+    return flights.withColumns(clauses | hours).select(query.alias("query"), *hours, *SHOWN)
 
 
-def _leading_days(keyed: DataFrame, queries: DataFrame) -> DataFrame:
-    """The days on which each query's requested pages lie, with its ``match_count`` over all days.
+def _in_leading_hours(keyed: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each query's matches up to the hour in which its last requested page ends.
 
-    Matches sort by date first, so counting them per day spares a broad query from sorting the history.
+    Matches sort by date and time first, so counting them per hour spares a broad query from sorting the
+    history.
     """
-    daily = keyed.groupBy("query", "day").agg(F.count("*").alias("matches")).join(queries, "query", "left_semi")
+    keys = ["query", "day", "hour"]
+    hourly = keyed.groupBy(*keys).agg(F.count("*").alias("matches")).join(queries, "query", "left_semi")
     query = Window.partitionBy("query")
-    earlier = F.sum("matches").over(query.orderBy("day")) - F.col("matches")
-    counted = daily.withColumns({"earlier": earlier, "match_count": F.sum("matches").over(query)})
-    return counted.join(queries, "query").where(F.col("earlier") < F.col("depth")).select("query", "day", "match_count")
+    earlier = F.sum("matches").over(query.orderBy("day", "hour")) - F.col("matches")
+    counted = hourly.withColumns({"earlier": earlier, "match_count": F.sum("matches").over(query)})
+    leading = counted.join(queries, "query").where(F.col("earlier") < F.col("depth")).drop("matches", "earlier")
+    return keyed.join(broadcast_if_small(materialize(leading)), keys).drop("day", "hour")

@@ -25,12 +25,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def sort_across_tasks(rows: DataFrame, order: Sequence[ColumnOrName], tasks: int | None = None) -> DataFrame:
-    """Sort like ``orderBy``, except that rows which tie may be split over neighbouring tasks.
-
-    Without ``tasks``, adaptive execution chooses how many there are.
-    """
+    """Sort like ``orderBy``, except that rows which tie may be split over neighbouring tasks."""
     tagged = rows.withColumn("_source_task", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*([tasks] if tasks else []), *order, "_source_task")
+    ranged = tagged.repartitionByRange(tasks or task_count(rows.sparkSession), *order, "_source_task")
     return ranged.drop("_source_task").sortWithinPartitions(*order)
 
 

@@ -34,7 +34,9 @@ def list_route_flights(requests: DataFrame, flights: DataFrame) -> DataFrame:
     """The flights of each requested route and day, numbered in order of departure."""
     keys = ["origin", "dest", "flight_date"]
     shown = ["dep_time", "arr_time", "carrier", "flight_num", "tail_num", "air_time", "distance"]
-    wanted = materialize(flights.select(*keys, *shown).join(requests.select(*keys).distinct(), keys, "left_semi"))
+    # Adaptive execution splits a busy route's partition only if the other side comes straight from a table.
+    asked = materialize(requests.select(*keys).distinct())
+    wanted = materialize(flights.select(*keys, *shown).join(asked, keys, "left_semi"))
     return with_position(wanted, keys, shown, largest_group=wanted.count()).select(
         *keys, F.col("position").cast("int"), F.col("total_count").alias("flight_count"), *shown
     )

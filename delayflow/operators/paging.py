@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.operators.keys import look_up
@@ -25,6 +25,13 @@ def distinct_queries(searches: DataFrame, page_size: int) -> DataFrame:
     return searches.groupBy("query").agg((F.max("skip") + page_size).alias("depth"))
 
 
+def within_depth(matches: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Leave out the matches that even among those of their own task rank beyond their query's ``depth``."""
+    rank = F.row_number().over(Window.partitionBy("query", "_task").orderBy(*order))
+    ranked = matches.withColumn("_task", F.spark_partition_id()).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") <= F.col("depth")).select(*matches.columns)
+
+
 def cut_pages(searches: DataFrame, ranked: DataFrame, page_size: int) -> DataFrame:
     """The rows of each distinct page, from matches with ``query``, ``position`` and ``total_count``.
 

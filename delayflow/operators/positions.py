@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import ColumnOrName
-from delayflow.operators.layout import sort_across_tasks
+from delayflow.operators.layout import broadcast_if_small, sort_across_tasks
 from delayflow.sources.scratch import materialize
 
 # The largest group that is left to a plain window, and so to a single task.
@@ -28,6 +28,7 @@ def with_position(
     large = materialize(rows.groupBy(_group(keys).alias("_group")).count().where(F.col("count") > WINDOW_ROWS))
     if large.isEmpty():
         return _by_window(rows, keys, order)
+    large = broadcast_if_small(large)
     is_large = _group(keys) == large["_group"]
     small_groups = _by_window(rows.join(large, is_large, "left_anti"), keys, order)
     return small_groups.unionByName(_by_runs(rows.join(large, is_large, "left_semi"), keys, order))
@@ -61,7 +62,7 @@ def _by_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
         (F.sum("_length").over(group.orderBy("_task")) - F.col("_last")).alias("_shift"),
         F.sum("_length").over(group).alias("total_count"),
     )
-    shifted = numbered.join(materialize(shifts), ["_group", "_task"])
+    shifted = numbered.join(broadcast_if_small(materialize(shifts)), ["_group", "_task"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "total_count")
 
 

@@ -45,7 +45,11 @@ def decode_tasks(lines: DataFrame) -> DataFrame:
 def encode_results(scored_tasks: DataFrame) -> DataFrame:
     """Scored tasks as the lines of their day's result folder. A result keeps its task's id."""
     typed = scored_tasks.withColumns(
-        {"doc_id": F.col("task_id"), "requested_at": iso_instant("requested_at"), "flight_date": iso_date("flight_date")}
+        {
+            "doc_id": F.col("task_id"),
+            "requested_at": iso_instant("requested_at"),
+            "flight_date": iso_date("flight_date"),
+        }
     )
     return typed.select(to_document(RESULT_FIELDS).alias("line_text"), F.col("request_day").alias("result_day"))
 

@@ -11,7 +11,7 @@ from delayflow.operators import results
 from delayflow.operators.decoding import decode_objects
 from delayflow.plans import sql
 from delayflow.plans.context import scratch_workspace, table, with_classifier
-from delayflow.schemas import DAY_FIELDS, DISTANCE, FORM_FIELDS, PREDICTION, RESULT_FIELDS
+from delayflow.schemas import DERIVED_FIELDS, FORM_FIELDS, PREDICTION, RESULT_FIELDS
 from delayflow.sources.days import DayRange
 
 _AS_TASK = {"doc_id": "task_id", "result_day": "request_day"}
@@ -22,7 +22,7 @@ def queue_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = scratch_workspace(spark, data_dir)
     daily.queue_requests(workspace)
     queue = daily.task_queue(workspace).read().withColumn("requested_at", iso_instant("requested_at"))
-    return queue.select("form_id", "requested_at", *column_names([*FORM_FIELDS, DISTANCE, *DAY_FIELDS]))
+    return queue.select("form_id", "requested_at", *column_names(FORM_FIELDS + DERIVED_FIELDS))
 
 
 QUEUE_BATCH_REQUESTS_SQL = f"SELECT * FROM {sql.BUILT_REQUESTS}"

@@ -17,7 +17,9 @@ def export_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.exported_distances(workspace)
 
 
-EXPORT_ROUTE_DISTANCES_SQL = f"SELECT origin, dest, avg({sql.finite('distance')}) AS distance FROM flights GROUP BY 1, 2"
+EXPORT_ROUTE_DISTANCES_SQL = f"""
+SELECT origin, dest, avg({sql.finite("distance")}) AS distance FROM flights GROUP BY 1, 2
+"""
 
 
 def longest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,9 @@ SELECT origin, dest, coalesce(flights, 0) AS flight_count, flown_distance, {sql.
         WHEN abs(flown_distance - stored_distance) > 10 THEN 'differs'
         ELSE 'agrees'
     END AS status
-FROM (SELECT origin, dest, count(*) AS flights, avg({sql.finite("distance")}) AS flown_distance FROM flights GROUP BY 1, 2) f
+FROM (
+    SELECT origin, dest, count(*) AS flights, avg({sql.finite("distance")}) AS flown_distance FROM flights GROUP BY 1, 2
+) f
 FULL JOIN stored_distances s USING (origin, dest)
 WHERE origin <> '' AND dest <> ''
 """
@@ -141,7 +145,8 @@ WITH RECURSIVE routes AS (
     UNION ALL (
         SELECT DISTINCT t.carrier, t.origin, r.dest, t.leg_count + 1
         FROM reached t JOIN routes r ON r.carrier = t.carrier AND r.origin = t.dest
-        ANTI JOIN recurring.reached known ON known.carrier = t.carrier AND known.origin = t.origin AND known.dest = r.dest
+        ANTI JOIN recurring.reached known
+            ON known.carrier = t.carrier AND known.origin = t.origin AND known.dest = r.dest
     )
 )
 SELECT * FROM asked LEFT JOIN reached USING (carrier, origin, dest)

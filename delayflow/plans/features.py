@@ -64,7 +64,8 @@ def sample_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_sampled_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spot check of the features: the six earliest departures in a thousandth of them."""
     earliest = features.spot_check(table(spark, data_dir, "flights"))
-    return earliest.select("position", "crs_dep_time", "carrier", "flight_num", "origin", "dest", "dep_delay", "arr_delay")
+    shown = ["crs_dep_time", "carrier", "flight_num", "origin", "dest", "dep_delay", "arr_delay"]
+    return earliest.select("position", *shown)
 
 
 def refresh_features_by_delivery(spark: SparkSession, data_dir: str, since: datetime = REFRESHED_FROM) -> DataFrame:
@@ -153,7 +154,10 @@ FROM {sql.categories(sql.FEATURE_OBJECTS)} GROUP BY field_name, category
 def _with_indexes(rows: str) -> str:
     """SQL for rows with the list ``indexes``, which holds null for an unseen value, and the list ``sizes``."""
     fields = {"Carrier": "r.carrier", "Origin": "r.origin", "Dest": "r.dest", "Route": "r.origin || '-' || r.dest"}
-    indexes = (f"(SELECT category_index FROM v WHERE field_name = '{key}' AND category = {fields[key]})" for key in fields)
+    indexes = (
+        f"(SELECT category_index FROM v WHERE field_name = '{key}' AND category = {value})"
+        for key, value in fields.items()
+    )
     sizes = (f"(SELECT count(*) FROM v WHERE field_name = '{key}')" for key in fields)
     return f"""(
         WITH v AS MATERIALIZED ({FIT_CATEGORY_VOCABULARIES_SQL})
@@ -187,7 +191,8 @@ ASSEMBLE_REQUEST_VECTORS_SQL = f"""
 SELECT task_id, numbers || [coalesce(indexes[i], sizes[i])::DOUBLE FOR i IN [1, 2, 3, 4]] AS features,
     len([n FOR n IN numbers IF isnan(n)])::INTEGER AS missing_count, (4 - list_count(indexes))::INTEGER AS unseen_count
 FROM (
-    SELECT *, [coalesce(n, 'NaN') FOR n IN [dep_delay, distance, day_of_month, day_of_week + 1.0, day_of_year]] AS numbers
+    SELECT *, [dep_delay, distance, day_of_month, day_of_week + 1.0, day_of_year] AS given,
+        [coalesce(n, 'NaN') FOR n IN given] AS numbers
     FROM {_with_indexes("prediction_tasks")}
 )
 """

@@ -133,7 +133,8 @@ def delays_by_airplane_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELAYS_BY_AIRPLANE_AGE_SQL = rf"""
-SELECT CASE WHEN regexp_full_match(manufacturer_year, '\d{{4}}') AND age BETWEEN 0 AND 100 THEN age::INTEGER END AS age_years,
+SELECT
+    CASE WHEN regexp_full_match(manufacturer_year, '\d{{4}}') AND age BETWEEN 0 AND 100 THEN age::INT END AS age_years,
     count(*) AS flight_count, avg(arr_delay) AS mean_arr_delay, avg((arr_delay >= 30)::INTEGER) AS very_late_share
 FROM (
     SELECT arr_delay, manufacturer_year, flight_year - TRY_CAST(manufacturer_year AS BIGINT) AS age
@@ -155,10 +156,11 @@ WITH legs AS (
         AND isfinite(dep_delay) AND isfinite(arr_delay) AND regexp_full_match(crs_dep_time, '\d{1,4}')
     ORDER BY loaded_at DESC, arr_delay DESC, dep_delay DESC, origin DESC, dest DESC
 ), marked AS (
-    SELECT *, coalesce(dep_delay >= 30 AND lag(arr_delay) OVER day >= 30 AND lag(dest) OVER day = origin, false) AS follows
+    SELECT *, (dep_delay >= 30 AND lag(arr_delay) OVER day >= 30 AND lag(dest) OVER day = origin) IS TRUE AS follows
     FROM legs WINDOW day AS (PARTITION BY tail_num, flight_date ORDER BY departs)
 ), chained AS (
-    SELECT *, count(*) FILTER (NOT follows) OVER (PARTITION BY tail_num, flight_date ORDER BY departs) AS chain FROM marked
+    SELECT *, count(*) FILTER (NOT follows) OVER (PARTITION BY tail_num, flight_date ORDER BY departs) AS chain
+    FROM marked
 )
 SELECT tail_num, flight_date, min(departs) AS first_dep_time, first(origin ORDER BY departs) AS first_origin,
     last(dest ORDER BY departs) AS last_dest, count(*)::INTEGER AS leg_count, sum(arr_delay) AS total_arr_delay

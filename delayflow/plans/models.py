@@ -10,6 +10,7 @@ from delayflow.jobs import training
 from delayflow.models.classifier import CLASSIFIER_FEATURES, ForestSettings, fit_classifier
 from delayflow.models.encoding import FeatureSet
 from delayflow.models.evaluation import calibration
+from delayflow.models.regressor import REGRESSOR_FEATURES
 from delayflow.operators import features, forms
 from delayflow.plans.context import model_workspace, scratch_workspace, with_classifier, with_regressor
 from delayflow.schemas import REQUEST_MONDAY
@@ -107,7 +108,5 @@ def regress_request_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted form with the saved regressor's estimate of its arrival delay in minutes."""
     workspace = with_regressor(spark, data_dir)
     requests = forms.build_requests(workspace.table("request_forms"), workspace.table("stored_distances"))
-    return workspace.regressors.load().estimate(
-        requests.select("form_id", "origin", "dest", "flight_num", "distance", "day_of_month", "day_of_week", "day_of_year"),
-        REQUEST_MONDAY,
-    )
+    requests = requests.select("form_id", *REGRESSOR_FEATURES.categories, *REGRESSOR_FEATURES.numbers)
+    return workspace.regressors.load().estimate(requests, REQUEST_MONDAY)

@@ -43,7 +43,8 @@ WITH sides AS (
 ), bins AS (
     SELECT field_name, unnest([-1, 0, 1, 2, 3, 4]) AS bin_no FROM (VALUES ('DepDelay'), ('Distance')) v(field_name)
 )
-SELECT bins.field_name, bins.bin_no, count(*) FILTER (trains) AS train_count, count(*) FILTER (NOT trains) AS request_count,
+SELECT bins.field_name, bins.bin_no,
+    count(*) FILTER (trains) AS train_count, count(*) FILTER (NOT trains) AS request_count,
     train_count / (SELECT nullif(count(*), 0) FROM sides WHERE trains) AS train_share,
     request_count / (SELECT nullif(count(*), 0) FROM prediction_tasks) AS request_share
 FROM bins LEFT JOIN binned USING (field_name, bin_no) GROUP BY 1, 2
@@ -53,7 +54,8 @@ _OUTCOMES = f"""(
     SELECT result_day, prediction, actual
     FROM {sql.RESULTS} r
     LEFT JOIN (
-        SELECT carrier, flight_date AS date_text, flight_num, origin, dest, {sql.delay_class("avg(arr_delay)")} AS actual
+        SELECT carrier, flight_date AS date_text, flight_num, origin, dest,
+            {sql.delay_class("avg(arr_delay)")} AS actual
         FROM flights WHERE isfinite(arr_delay) GROUP BY 1, 2, 3, 4, 5
     ) f USING (carrier, date_text, flight_num, origin, dest)
     WHERE prediction IN (0, 1, 2, 3)

@@ -87,7 +87,8 @@ ORDER BY uuid, msg_offset DESC
 
 def response_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, whether requests are answered within the expected 15 seconds and the five-minute limit."""
-    return responses.hourly_latency(table(spark, data_dir, "request_forms"), table(spark, data_dir, "response_messages"))
+    submitted = table(spark, data_dir, "request_forms")
+    return responses.hourly_latency(submitted, table(spark, data_dir, "response_messages"))
 
 
 RESPONSE_LATENCY_BY_HOUR_SQL = f"""

@@ -121,7 +121,7 @@ def airplanes_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AIRPLANES_PER_CARRIER_SQL = """
-SELECT carrier, list(DISTINCT tail_num ORDER BY tail_num) AS tail_numbers, count(DISTINCT tail_num)::INTEGER AS fleet_count
+SELECT carrier, list(DISTINCT tail_num ORDER BY tail_num) AS tail_numbers, len(tail_numbers)::INTEGER AS fleet_count
 FROM flights WHERE carrier <> '' AND tail_num <> '' GROUP BY 1
 """
 
@@ -144,7 +144,7 @@ def flights_per_airplane(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LEG = "struct_pack(carrier, flight_date, flight_num, origin, dest)"
-_LEG_ORDER = "carrier NULLS FIRST, flight_date NULLS FIRST, flight_num NULLS FIRST, origin NULLS FIRST, dest NULLS FIRST"
+_LEG_ORDER = ", ".join(f"{name} NULLS FIRST" for name in fleets.LEG_COLUMNS)
 
 FLIGHTS_PER_AIRPLANE_SQL = f"""
 SELECT tail_num, count(*) AS flight_count, list({_LEG} ORDER BY {_LEG_ORDER}) AS flight_list
@@ -199,6 +199,7 @@ FROM (
     SELECT lower_edge, lead(lower_edge) OVER (ORDER BY lower_edge) AS upper_edge
     FROM (SELECT unnest([1, 5, 10, 15, 30, 60, 120, 240, 480]) AS lower_edge)
 ) bins
-LEFT JOIN flights ON isfinite(weather_delay) AND weather_delay >= lower_edge AND coalesce(weather_delay < upper_edge, true)
+LEFT JOIN flights
+    ON isfinite(weather_delay) AND weather_delay >= lower_edge AND coalesce(weather_delay < upper_edge, true)
 GROUP BY 1, 2
 """

@@ -31,7 +31,10 @@ def decimal(text: str) -> str:
 def clock_time(text: str) -> str:
     padded = f"lpad({text}, 4, '0')"
     return rf"""CASE WHEN regexp_full_match({text}, '\d{{1,4}}') THEN
-        CASE WHEN {padded} LIKE '24%' THEN TIME '23:59' ELSE try_strptime({padded}[:2] || ':' || {padded}[3:], '%H:%M')::TIME END
+        CASE
+            WHEN {padded} LIKE '24%' THEN TIME '23:59'
+            ELSE try_strptime({padded}[:2] || ':' || {padded}[3:], '%H:%M')::TIME
+        END
     END"""
 
 
@@ -50,11 +53,13 @@ def json_text(path: str) -> str:
 
 
 def json_number(path: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> '$.{path}' AS DOUBLE) END"
+    is_number = f"json_type(doc, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN TRY_CAST(doc ->> '$.{path}' AS DOUBLE) END"
 
 
 def json_integer(path: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> '$.{path}' AS INTEGER) END"
+    is_whole = f"json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_whole} THEN TRY_CAST(doc ->> '$.{path}' AS INTEGER) END"
 
 
 def documents(table: str, text: str) -> str:
@@ -81,7 +86,8 @@ def categories(rows: str) -> str:
     """One row per row and non-null value of the four categorical features."""
     return f"""(
         SELECT * FROM (
-            SELECT carrier AS "Carrier", origin AS "Origin", dest AS "Dest", origin || '-' || dest AS "Route" FROM {rows}
+            SELECT carrier AS "Carrier", origin AS "Origin", dest AS "Dest", origin || '-' || dest AS "Route"
+            FROM {rows}
         ) UNPIVOT (category FOR field_name IN ("Carrier", "Origin", "Dest", "Route"))
     )"""
 
@@ -105,7 +111,7 @@ BUILT_REQUESTS = rf"""(
         dayofyear(typed)::INTEGER AS day_of_year
     FROM (
         SELECT *, split_part(flight_date, 'T', 1) AS cut,
-            CASE WHEN regexp_full_match(cut, '\d{{8}}') THEN cut[:4] || '-' || cut[5:6] || '-' || cut[7:] ELSE cut END AS dashed,
+            if(regexp_full_match(cut, '\d{{8}}'), concat_ws('-', cut[:4], cut[5:6], cut[7:]), cut) AS dashed,
             {real_date("dashed")} AS typed
         FROM request_forms
     ) f
@@ -113,7 +119,9 @@ BUILT_REQUESTS = rf"""(
 )"""
 
 REGISTRY = "(SELECT DISTINCT ON (tail_num) * FROM airplanes WHERE tail_num <> '' ORDER BY tail_num, airplane_id)"
-AIRLINE_DIRECTORY = "(SELECT DISTINCT ON (carrier_code) *, carrier_code AS carrier FROM airlines ORDER BY carrier_code, airline_id)"
+AIRLINE_DIRECTORY = """(
+    SELECT DISTINCT ON (carrier_code) *, carrier_code AS carrier FROM airlines ORDER BY carrier_code, airline_id
+)"""
 
 LABEL = """CASE prediction
     WHEN 0 THEN 'Early (15+ Minutes Early)' WHEN 1 THEN 'Slightly Early (0-15 Minute Early)'

@@ -97,16 +97,18 @@ FEATURE_FIELDS = (
     Field("CRSArrTime", "crs_arr_time", INSTANT),
 )
 
+# A distance is passed on as the lookup table holds it, even where plain JSON has no such number.
+STORED_DISTANCE = DISTANCE.of(EXTENDED_NUMBER)
+
 # A request is published with its date as typed, and the date is checked when the request is read.
 FORM_FIELDS = (DEP_DELAY, CARRIER, FLIGHT_DATE_TEXT, FLIGHT_NUM, ORIGIN, DEST)
-TYPED_REQUEST_FIELDS = (UUID, REQUESTED_AT, *FORM_FIELDS, DISTANCE, *DAY_FIELDS)
-
-_TRIP_FIELDS = (FLIGHT_NUM, ORIGIN, DEST, DEP_DELAY, DISTANCE, *DAY_FIELDS)
-REQUEST_FIELDS = (UUID, REQUESTED_AT, CARRIER, FLIGHT_DATE, *_TRIP_FIELDS)
+DERIVED_FIELDS = (STORED_DISTANCE, *DAY_FIELDS)
+TYPED_REQUEST_FIELDS = (UUID, REQUESTED_AT, *FORM_FIELDS, *DERIVED_FIELDS)
+REQUEST_FIELDS = (UUID, REQUESTED_AT, CARRIER, FLIGHT_DATE, FLIGHT_NUM, ORIGIN, DEST, DEP_DELAY, *DERIVED_FIELDS)
 RESPONSE_FIELDS = (*(field for field in REQUEST_FIELDS if field != FLIGHT_NUM), ROUTE, PREDICTION)
 
 # The daily batch exchanges Extended JSON with a document store.
-_EXTENDED_TRIP_FIELDS = tuple(field.of(EXTENDED_NUMBER) if field.kind == NUMBER else field for field in _TRIP_FIELDS)
+_EXTENDED_TRIP_FIELDS = (FLIGHT_NUM, ORIGIN, DEST, DEP_DELAY.of(EXTENDED_NUMBER), *DERIVED_FIELDS)
 TASK_FIELDS = (
     Field("_id", "task_id", OBJECT_ID),
     REQUESTED_AT.of(TEXT),

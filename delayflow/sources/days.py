@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -66,7 +67,7 @@ class DayFolders:
     def folder(self, day: date | str) -> str:
         return f"{self.path}/{self.day_column}={day}"
 
-    def stored_days(self, days: DayRange | None = None) -> list[str]:
+    def stored_days(self, days: Container[str] | None = None) -> list[str]:
         stored = files.partition_values(self.spark, self.path, self.day_column)
         return [day for day in stored if days is None or day in days]
 
@@ -81,7 +82,7 @@ class DayFolders:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="append")
 
-    def replace(self, rows: DataFrame, days: DayRange | None = None) -> None:
+    def replace(self, rows: DataFrame, days: Container[str] | None = None) -> None:
         """Make the rows the whole content of their days, and empty any other day of ``days``."""
         folders = [self.folder(day) for day in self.stored_days(days)] if days else []
         witnesses = {folder: files.any_data_file(self.spark, folder) for folder in folders}

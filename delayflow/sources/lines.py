@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.documents import Field, column_names
 from delayflow.functions.values import ColumnOrName
-from delayflow.operators.layout import sort_across_tasks, task_count
+from delayflow.operators.layout import sort_across_tasks
 from delayflow.operators.positions import with_position
 from delayflow.schemas import LINE_SCHEMA
 from delayflow.sources import files
@@ -53,7 +53,7 @@ def write_export(
 
     ``single_file`` is for handing a small export to another tool: one task then writes everything.
     """
-    ordered = sort_across_tasks(rows, order, 1 if single_file else task_count(rows.sparkSession))
+    ordered = sort_across_tasks(rows, order, 1 if single_file else None)
     documents = ordered.select(*(F.col(field.column).alias(field.key) for field in fields))
     writer = documents.write.mode("overwrite").option("timeZone", "UTC")
     writer.json(path, compression=compression, ignoreNullFields=False)

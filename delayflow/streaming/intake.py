@@ -37,7 +37,9 @@ def without_retries(incoming: DataFrame) -> DataFrame:
     so that the task which owns it sees only a few copies.
     """
     salt = F.pmod(F.hash("msg_offset"), F.lit(task_count(incoming.sparkSession)))
-    requests = messages.identified(incoming).select("uuid", "payload", digest("payload").alias("digest"), salt.alias("salt"))
+    requests = messages.identified(incoming).select(
+        "uuid", "payload", digest("payload").alias("digest"), salt.alias("salt")
+    )
     return requests.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).select("uuid", "payload")
 
 
@@ -55,4 +57,5 @@ def preview(streams: StreamGroup, incoming: DataFrame, record: BatchSink, rows:
             first.show(rows, truncate=False)
             record.write_batch(first, name)
 
-    streams.for_each_batch("preview", messages.identified(incoming, REQUEST_FIELDS).drop("appended_at", "payload"), show)
+    requests = messages.identified(incoming, REQUEST_FIELDS).drop("appended_at", "payload")
+    streams.for_each_batch("preview", requests, show)

@@ -56,7 +56,8 @@ class Workspace:
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL in which ``{flights}`` and the like stand for the input tables."""
-        return self.spark.sql(statement, **{name: self.table(name) for name in TABLE_SCHEMAS if f"{{{name}}}" in statement})
+        tables = {name: self.table(name) for name in TABLE_SCHEMAS if f"{{{name}}}" in statement}
+        return self.spark.sql(statement, **tables)
 
     def dataset(self, name: str, schema: str | None = None) -> Store:
         """An output that is appended to or replaced whole. One named like an input table can serve as that."""

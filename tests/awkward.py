@@ -19,7 +19,8 @@ VALUES = {
     "carrier": (["K1", "K2"], [None, "", "k1", "K1 ", "K9"]),
     "date": (
         ["2024-12-05", "2024-12-06"],
-        [None, "", "2024-02-29", "2023-02-29", "2024-1-5", "20241205", "2024-12-05T23:30:00-05:00", "2024-12-05\n", "n/a"],
+        [None, "", "2024-02-29", "2023-02-29", "2024-1-5", "20241205", "2024-12-05T23:30:00-05:00", "2024-12-05\n",
+         "n/a"],
     ),
     "flight_num": (["99", "100"], [None, "", "0099"]),
     "tail": (["T1", "T2", "T3"], [None, "", "t1", "T9", " T1"]),
@@ -35,7 +36,10 @@ VALUES = {
         [datetime(2024, 6, 5, 6, tzinfo=UTC), datetime(2025, 1, 5, 6, tzinfo=UTC)],
         [datetime(2024, 7, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC)],
     ),
-    "typed_delay": (["5", "-12"], [None, "", " 7 ", "+15", "3e0", ".5", "5.", "12,5", "NaN", "inf", "1e999", "5d", "0x10"]),
+    "typed_delay": (
+        ["5", "-12"],
+        [None, "", " 7 ", "+15", "3e0", ".5", "5.", "12,5", "NaN", "inf", "1e999", "5d", "0x10"],
+    ),
     "uuid": ([f"id-{number}" for number in range(25)], [None, "", "ID-1", "00000000-0000-4000-8000-00000000c0de"]),
     "seconds": ([0, 8, 15, 150, 300, 450], [-0.000001, 15.000001, 300.000001, 299.999999, 600, 43_199, 43_201]),
     "stamp": (

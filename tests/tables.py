@@ -39,7 +39,8 @@ def at(seconds: float) -> datetime:
 def _arrow(schema: str, rows: Iterable[Row]) -> pa.Table:
     columns = [column.split() for column in TABLE_SCHEMAS.get(schema, schema).split(",")]
     layout = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows], layout)
+    named = [row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, layout)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Row]) -> DataFrame:

@@ -67,6 +67,14 @@ def test_a_day_whose_tasks_are_gone_keeps_no_results(spark, serving):
     assert len(untouched) == 3 and untouched < files_under(serving.base_path)
 
 
+def test_scoring_and_loading_all_days_notices_a_day_that_was_emptied(spark, serving):
+    for days, tasks in ((None, TASKS), (DayRange.of(FIFTH), [])):
+        daily.fetch_requests(serving, days, frame(spark, "prediction_tasks", tasks))
+        daily.score_requests(serving)
+        daily.load_results(serving, mode="replace")
+    assert published(serving) == [(SIXTH, "next")]
+
+
 def test_a_first_run_may_find_no_tasks(serving):
     add_rows(serving.base_path, "prediction_tasks", [])
     daily.run_days(serving, DayRange.of(FIFTH))
@@ -77,7 +85,8 @@ def test_a_first_run_may_find_no_tasks(serving):
 def test_loading_a_day_twice(spark, workspace, mode, stored):
     # Result lines made up for the test; one is cut off on purpose.
     texts = ['{"Prediction":1}', '{"Prediction":1}', '{"Prediction": 1}', '{"Predic', "", None]
-    lines = frame(spark, "result_lines", [*((number, FIFTH, text) for number, text in enumerate(texts)), (9, SIXTH, texts[0])])
+    fifth = [(number, FIFTH, text) for number, text in enumerate(texts)]
+    lines = frame(spark, "result_lines", [*fifth, (9, SIXTH, texts[0])])
     daily.load_results(workspace, DayRange.of(SIXTH), mode, lines)
     for _ in range(2):
         daily.load_results(workspace, DayRange.of(FIFTH), mode, lines)

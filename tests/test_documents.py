@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,10 +15,17 @@ from delayflow.operators.decoding import decode
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import INF, NAN, frame, numbered
 
-FIELDS = [Field("Name", "name", TEXT), Field("name", "small_name", TEXT), Field("N", "n", NUMBER), Field("I", "i", INTEGER)]
+FIELDS = [
+    Field("Name", "name", TEXT),
+    Field("name", "small_name", TEXT),
+    Field("N", "n", NUMBER),
+    Field("I", "i", INTEGER),
+]
 
 SCALARS = st.none() | st.booleans() | st.integers(-(2**40), 2**40) | st.floats(allow_nan=False, allow_infinity=False)
-VALUES = st.recursive(SCALARS | st.text(), lambda inner: st.lists(inner) | st.dictionaries(st.just("N"), inner), max_leaves=4)
+VALUES = st.recursive(
+    SCALARS | st.text(), lambda inner: st.lists(inner) | st.dictionaries(st.just("N"), inner), max_leaves=4
+)
 OBJECTS = st.dictionaries(st.sampled_from(["Name", "name", "N", "I", "end_mark", "fault", "items"]), VALUES)
 
 
@@ -34,13 +42,15 @@ def test_a_field_is_read_only_as_its_own_type(spark, objects, escaped):
         integer = fields["I"] if type(fields.get("I")) is int and -(2**31) <= fields["I"] < 2**31 else None
         return True, *texts, number, integer
 
-    assert decoded(spark, [json.dumps(fields, ensure_ascii=escaped) for fields in objects]) == list(map(expected, objects))
+    texts = [json.dumps(fields, ensure_ascii=escaped) for fields in objects]
+    assert decoded(spark, texts) == list(map(expected, objects))
 
 
 def test_damage_at_any_place_is_judged_as_a_strict_parser_would(spark):
     sound = '{"Name": "a\\"b\\u00e9", "N": -1.5e3, "x": [true, {"I": null}], "I": 7}'
     texts = [sound[:cut] for cut in range(len(sound) + 1)] + [sound[cut:] for cut in range(len(sound))]
-    texts += [sound[:cut] + extra + sound[cut + skip :] for cut in range(len(sound) + 1) for extra in "\t\\\"',]}0" for skip in (0, 1)]
+    for cut, extra, skip in product(range(len(sound) + 1), "\t\\\"',]}0", (0, 1)):
+        texts.append(sound[:cut] + extra + sound[cut + skip :])
     texts += ["{}{}", "{},{}", '{},{"end_mark":"0"}]}', "1,2", "42", " 42 ", "42 x", "null", '"text"', "[{}]"]
 
     def verdict(text):
@@ -63,7 +73,8 @@ def test_non_finite_numbers_are_no_json(spark):
 
 
 def test_extended_json_ids_and_instants(spark):
-    stamps = ["1970-01-01T00:00:01Z", {"$date": "1970-01-01T01:00:01+01:00"}, {"$date": 1000}, {"$date": {"$numberLong": "1000"}}]
+    dates = ["1970-01-01T01:00:01+01:00", 1000, {"$numberLong": "1000"}]
+    stamps = ["1970-01-01T00:00:01Z", *({"$date": value} for value in dates)]
     texts = [json.dumps({"_id": {"$oid": "ab"}, "Timestamp": stamp}) for stamp in stamps]
     texts += ['{"_id": "ab", "Timestamp": 1000}', '{"_id": {"$oid": 5}, "Timestamp": {"$date": 1e18}}']
     expected = [(True, "ab", datetime(1970, 1, 1, 0, 0, 1))] * 4 + [(True, None, None)] * 2

@@ -69,7 +69,8 @@ def test_delay_quantiles_are_close_in_rank(spark):
     delays = {"HUB": [draw.expovariate(0.05) for _ in range(60_000)], "hub": [3.0], "TIED": [1.0] * 90 + [2.0] * 10}
     rows = [(origin, delay) for origin in delays for delay in delays[origin]]
     rows += [("HUB", NAN), ("HUB", INF), ("HUB", None), ("", 1.0), (None, 1.0)]
-    estimated = rows_of(punctuality.origin_delay_quantiles(frame(spark, "origin string, arr_delay double", rows).repartition(8)))
+    flights = frame(spark, "origin string, arr_delay double", rows).repartition(8)
+    estimated = rows_of(punctuality.origin_delay_quantiles(flights))
     assert {row[0]: row[1] for row in estimated} == {origin: len(delays[origin]) for origin in delays}
     for origin, _, *quantiles in estimated:
         assert_quantiles(quantiles, delays[origin], (0.5, 0.9, 0.99), 0.005)
@@ -102,7 +103,7 @@ def test_airplane_estimates_are_close_and_ignore_repeats(spark):
 
 
 def test_busy_routes_stand_out_among_more_routes_than_the_sketch_tracks(spark):
-    counts = {("HUB", "A"): 30_000, ("HUB-A", "B"): 900, ("HUB", "A-B"): 500, ("hub", 'é"'): 460, ("JUST", "UNDER"): 250}
+    counts = {("HUB", "A"): 30_000, ("HUB-A", "B"): 900, ("HUB", "A-B"): 500, ("hub", 'é"'): 460, ("TOO", "FEW"): 250}
     counts |= {(f"X{number}", "Y"): 1 for number in range(58_000)}
     payloads = [json.dumps({"Origin": origin, "Dest": dest}) for origin, dest in Counter(counts).elements()]
     total = len(payloads)

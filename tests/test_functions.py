@@ -76,11 +76,13 @@ def test_every_clock_text_of_up_to_four_digits(spark):
 
     texts = [f"{number:0{width}d}" for width in range(1, 5) for number in range(10**width)]
     assert apply(spark, times.clock_minutes, "string", texts) == [minutes(text) for text in texts]
-    assert set(apply(spark, times.clock_minutes, "string", ["", "7:45", "00905", " 905", "+905", "٩٠٥", None])) == {None}
+    malformed = ["", "7:45", "00905", " 905", "+905", "٩٠٥", None]
+    assert set(apply(spark, times.clock_minutes, "string", malformed)) == {None}
 
 
 def test_only_an_arrival_strictly_before_its_departure_is_overnight(spark):
-    legs = frame(spark, "leg int, departs int, arrives int", [(1, 1410, 70), (2, 600, 600), (3, None, 70), (4, 70, None)])
+    minutes = [(1, 1410, 70), (2, 600, 600), (3, None, 70), (4, 70, None)]
+    legs = frame(spark, "leg int, departs int, arrives int", minutes)
     arrivals = legs.select("leg", times.overnight_minutes("departs", "arrives").alias("arrives"))
     assert rows_of(arrivals) == [(1, 1510), (2, 600), (3, 70), (4, None)]
 
@@ -93,7 +95,10 @@ def test_keys_are_null_if_a_part_is(spark):
 
 @given(st.lists(st.dates(), min_size=1), st.sampled_from([0, 1]))
 def test_date_parts_agree_with_the_calendar(spark, days, monday):
-    parts = apply(spark, lambda text: F.array(*times.date_parts(times.iso_date(text), monday)), "string", map(str, days))
+    def parts_of(text):
+        return F.array(*times.date_parts(times.iso_date(text), monday))
+
+    parts = apply(spark, parts_of, "string", map(str, days))
     assert parts == [(day.day, day.weekday() + monday, day.timetuple().tm_yday) for day in days]
 
 
@@ -102,7 +107,8 @@ ZONES = st.integers(-12 * 60, 14 * 60).map(lambda minutes: timezone(timedelta(mi
 
 @given(st.lists(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1), timezones=ZONES), min_size=1))
 def test_instants_are_read_and_written_in_utc(spark, instants):
-    written = apply(spark, lambda text: times.utc_text(times.iso_instant(text)), "string", map(datetime.isoformat, instants))
+    texts = [instant.isoformat() for instant in instants]
+    written = apply(spark, lambda text: times.utc_text(times.iso_instant(text)), "string", texts)
     assert written == [f"{instant.astimezone(UTC):%F %T.%f}".rstrip("0").rstrip(".") for instant in instants]
 
 

@@ -11,7 +11,10 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.tables import NAN, frame, session_settings
 
 ROWS = 9_000
-AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(autouse=True)

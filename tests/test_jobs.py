@@ -29,7 +29,8 @@ def stop(*_):
 
 
 def documents_in(folder):
-    contents = (bz2.decompress(path.read_bytes()) if path.suffix == ".bz2" else path.read_bytes() for path in sorted(files_under(folder)))
+    paths = sorted(files_under(folder))
+    contents = (bz2.decompress(path.read_bytes()) if path.suffix == ".bz2" else path.read_bytes() for path in paths)
     return [json.loads(line) for content in contents for line in content.splitlines()]
 
 
@@ -80,7 +81,8 @@ def test_exported_distances_are_ordered_and_can_be_imported(workspace, descendin
     miles = [document["Distance"] for document in documents_in(workspace.path(distances.EXPORT))]
     assert miles == sorted(miles, reverse=descending)
     assert distances.import_revisions(workspace, workspace.path(distances.EXPORT)) == distances.LoadReport(20, 0)
-    assert_same_rows(distances.current_distances(workspace).drop("flight_count"), distances.exported_distances(workspace))
+    imported = distances.current_distances(workspace).drop("flight_count")
+    assert_same_rows(imported, distances.exported_distances(workspace))
 
 
 @pytest.fixture

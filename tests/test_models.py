@@ -69,7 +69,11 @@ def test_the_classifier_is_accurate_on_flights_it_has_not_seen(classifier, held_
 
 
 def test_missing_numbers_and_unseen_codes_still_get_a_class(spark, classifier):
-    odd = [{}, {"dep_delay": NAN, "distance": INF, "day_of_week": 2**31 - 1}, {"carrier": "", "origin": "??", "dest": "AAA"}]
+    odd = [
+        {},
+        {"dep_delay": NAN, "distance": INF, "day_of_week": 2**31 - 1},
+        {"carrier": "", "origin": "??", "dest": "AAA"},
+    ]
     tasks = frame(spark, "prediction_tasks", odd)
     assert classifier.predict_requests(tasks).columns == [*tasks.columns, "route", "prediction"]
     scored = rows_of(classifier.request_probabilities(tasks), "prediction", "p_0", "p_1", "p_2", "p_3")
@@ -111,10 +115,12 @@ def test_training_on_nothing_is_refused(held_out, fit):
 
 def test_the_regressor_finds_an_airports_effect_and_copes_with_odd_rows(spark):
     def flights(count, seed):
-        return [{**row, "arr_delay": 40.0 * (row["origin"] == "AAA") + row["arr_delay"] / 10} for row in plausible_flights(count, seed)]
+        rows = plausible_flights(count, seed)
+        return [{**row, "arr_delay": 40.0 * (row["origin"] == "AAA") + row["arr_delay"] / 10} for row in rows]
 
     regressor = fit_regressor(features_of(spark, flights(3_000, 1)))
-    errors = [estimate - actual for estimate, actual in rows_of(regressor.estimate(features_of(spark, flights(300, 2))), "delay", "arr_delay")]
+    estimated = regressor.estimate(features_of(spark, flights(300, 2)))
+    errors = [estimate - actual for estimate, actual in rows_of(estimated, "delay", "arr_delay")]
     assert sum(error**2 for error in errors) / len(errors) < 20
 
     usual = flights(1, 3)[0]

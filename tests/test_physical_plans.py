@@ -43,20 +43,26 @@ def test_a_filter_on_a_decoded_field_does_not_parse_again(spark, awkward_dir, ex
     assert explain(requests.where("dep_delay > 0")).count("from_json(StructField(items") == 1
 
 
-def test_scoring_a_form_needs_neither_a_shuffle_nor_python(spark, awkward_dir, classifier, explain):
-    built = forms.build_requests(table(spark, awkward_dir, "request_forms"), table(spark, awkward_dir, "stored_distances"))
+@pytest.fixture
+def built(spark, awkward_dir):
+    submitted = table(spark, awkward_dir, "request_forms")
+    return forms.build_requests(submitted, table(spark, awkward_dir, "stored_distances"))
+
+
+def test_scoring_a_form_needs_neither_a_shuffle_nor_python(built, classifier, explain):
     used = operators(explain(scoring.respond(forms.as_messages(built), classifier)))
     assert "BroadcastHashJoin" in used and not [name for name in used if re.match("Exchange|.*Python|.*Pandas", name)]
 
 
-def test_lookups_fall_back_to_a_shuffle_beyond_the_broadcast_threshold(spark, awkward_dir, classifier, explain):
+def test_lookups_fall_back_to_a_shuffle_beyond_the_broadcast_threshold(spark, built, classifier, explain):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        built = forms.build_requests(table(spark, awkward_dir, "request_forms"), table(spark, awkward_dir, "stored_distances"))
         assert "BroadcastExchange" not in operators(explain(classifier.predict_requests(built)))
 
 
 @pytest.mark.parametrize(
-    "name", ["prediction_distribution", "unseen_category_report", "request_feature_drift", "flight_lookup", "request_status"]
+    "name",
+    ["prediction_distribution", "unseen_category_report", "request_feature_drift", "flight_lookup", "request_status"],
 )
 def test_totals_and_grids_need_no_cross_join(spark, awkward_dir, explain, name):
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(explain(catalog()[name](spark, awkward_dir))))
+    used = operators(explain(catalog()[name](spark, awkward_dir)))
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(used)

@@ -83,7 +83,8 @@ def test_tune_delay_classifier(spark, data_root):
 
 
 def test_feature_importances(spark, sample_dir):
-    ranks, names, shares = zip(*rows_of(models.feature_importances(spark, sample_dir), "importance_rank", "feature_name", "importance"))
+    importances = models.feature_importances(spark, sample_dir)
+    ranks, names, shares = zip(*rows_of(importances, "importance_rank", "feature_name", "importance"))
     assert ranks == tuple(range(1, 10)) and names[0] == "DepDelay"
     assert list(shares) == sorted(shares, reverse=True) and shares[3] > 0 and sum(shares) == pytest.approx(1)
 
@@ -163,8 +164,7 @@ def test_backfill_daily_predictions(spark, awkward_dir, scored):
 
 def test_stream_publish_requests(spark, awkward_dir):
     published = streams.stream_publish_requests(spark, awkward_dir)
-    expected = f"SELECT * REPLACE ({sql.finite('distance')} AS distance) FROM {sql.BUILT_REQUESTS}"
-    assert_matches_sql(published.drop("uuid"), expected, awkward_dir)
+    assert_matches_sql(published.drop("uuid"), daily.QUEUE_BATCH_REQUESTS_SQL, awkward_dir)
     ids = rows_of(published.join(table(spark, awkward_dir, "request_forms"), "form_id"), "request_uuid", "uuid")
     new = [uuid.UUID(sent) for given, sent in ids if not given]
     assert all(given == sent for given, sent in ids if given) and 0 < len(new) == len(set(new))
@@ -183,14 +183,16 @@ def test_stream_predict_delays(spark, awkward_dir, scored):
 
 def test_stream_predict_to_collection(spark, awkward_dir, scored):
     sinks = streams.stream_predict_to_collection(spark, awkward_dir)
-    expected = scored(f"SELECT unnest(['collection', 'topic']) AS sink, * EXCLUDE (doc, prediction) FROM {sql.REQUESTS}")
+    expected = scored(f"""
+        SELECT unnest(['collection', 'topic']) AS sink, * EXCLUDE (doc, prediction) FROM {sql.REQUESTS}
+    """)
     assert_same_rows(sinks, expected.select(*sinks.columns))
 
 
 def test_stream_form_to_answer(spark, awkward_dir, scored):
     answers = streams.stream_form_to_answer(spark, awkward_dir)
     expected = scored(f"""
-        SELECT DISTINCT ON (request_uuid) request_uuid AS uuid, b.* REPLACE ({sql.finite("distance")} AS distance)
+        SELECT DISTINCT ON (request_uuid) request_uuid AS uuid, b.*
         FROM {sql.BUILT_REQUESTS} b JOIN request_forms USING (form_id)
         WHERE request_uuid <> '' ORDER BY form_id DESC
     """)

@@ -13,21 +13,25 @@ def test_pages_at_and_past_the_end_carry_the_true_total(spark):
     flights = frame(spark, "flights", [{"carrier": "K1", "flight_date": f"2024-01-{day:02d}"} for day in range(1, 17)])
     requests = [{"search_id": start, "carrier": "k1", "page_start": start} for start in (-4, 15, 30)]
     requests.append({"search_id": 99, "carrier": "k1 "})
-    pages = rows_of(flight_search.search(frame(spark, "search_requests", requests), flights), "search_id", "position", "total_count", "flight_date")
+    found = flight_search.search(frame(spark, "search_requests", requests), flights)
+    pages = rows_of(found, "search_id", "position", "total_count", "flight_date")
     first_page = [(-4, day, 16, f"2024-01-{day:02d}") for day in range(1, 16)]
     assert pages == [*first_page, (15, 16, 16, "2024-01-16"), (30, 0, 16, None), (99, 0, 0, None)]
 
 
 def test_a_value_cannot_pass_for_two_criteria(spark):
     flights = frame(spark, "flights", [{"carrier": "a", "flight_date": "b"}, {"carrier": "a11:b"}, {"carrier": "ab"}])
-    requests = frame(spark, "search_requests", [{"search_id": 1, "carrier": "a", "flight_date": "b"}, {"search_id": 2, "carrier": "a11:b"}])
-    assert rows_of(flight_search.search(requests, flights), "search_id", "total_count", "carrier") == [(1, 1, "a"), (2, 1, "a11:b")]
+    requests = [{"search_id": 1, "carrier": "a", "flight_date": "b"}, {"search_id": 2, "carrier": "a11:b"}]
+    found = flight_search.search(frame(spark, "search_requests", requests), flights)
+    assert rows_of(found, "search_id", "total_count", "carrier") == [(1, 1, "a"), (2, 1, "a11:b")]
 
 
 def test_relevance_orders_the_airplanes_of_one_owner(spark):
     registered = [(1, None, "jet"), (2, "B", "jet"), (3, "B", "Jet Mark-2"), (4, "A", "mark"), (5, "A", "glider")]
-    airplanes = frame(spark, "airplanes", [dict(zip(("airplane_id", "owner_name", "model_name"), row)) for row in registered])
-    requests = frame(spark, "search_requests", [{"search_id": 1, "model_name": "MARK jet jet"}, {"search_id": 2, "model_name": "--"}])
+    columns = ("airplane_id", "owner_name", "model_name")
+    airplanes = frame(spark, "airplanes", [dict(zip(columns, row)) for row in registered])
+    asked = [{"search_id": 1, "model_name": "MARK jet jet"}, {"search_id": 2, "model_name": "--"}]
+    requests = frame(spark, "search_requests", asked)
     found = rows_of(airplane_search.search(requests, airplanes), "search_id", "position", "airplane_id", "score")
     assert found == [(1, 1, 4, 1), (1, 2, 3, 2), (1, 3, 2, 1), (1, 4, 1, 1), (2, 0, None, None)]
 
@@ -43,3 +47,9 @@ def test_sharing_common_terms_gives_the_result_of_comparing_all_pairs(spark, awk
 def test_results_stay_the_same_when_groups_are_split_across_tasks(monkeypatch, spark, awkward_dir, name):
     monkeypatch.setattr(positions, "WINDOW_ROWS", 10)
     assert_matches_sql(getattr(site, name)(spark, awkward_dir), getattr(site, f"{name.upper()}_SQL"), awkward_dir)
+
+
+@pytest.mark.parametrize("few_queries", [0, 2])
+def test_results_stay_the_same_when_narrow_searches_are_joined_apart(monkeypatch, spark, awkward_dir, few_queries):
+    monkeypatch.setattr(flight_search, "FEW_QUERIES", few_queries)
+    assert_matches_sql(site.search_flights(spark, awkward_dir), site.SEARCH_FLIGHTS_SQL, awkward_dir)

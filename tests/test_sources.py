@@ -40,9 +40,9 @@ def test_the_greatest_version_wins_whole_and_then_the_last_write(spark, table):
 def test_an_unfinished_upsert_stays_invisible(spark, table):
     table.upsert(frame(spark, KEYED, [("a", 1, "first")]))
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(1).select(F.lit("a").alias("key"), F.lit(2).alias("version"), F.raise_error("stopped").cast("string").alias("value")))
-    half_written = frame(spark, KEYED, [("a", 9, "half written")]).write
-    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/change=2", "overwrite")
+        table.upsert(frame(spark, KEYED, [("a", 2)]).withColumn("value", F.raise_error("stopped").cast("string")))
+    half_written = frame(spark, KEYED, [("a", 9, "half written")]).write.mode("overwrite")
+    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/change=2")
     assert rows_of(table.read()) == [("a", 1, "first")]
     table.upsert(frame(spark, KEYED, [("a", 2, "second")]))
     assert rows_of(table.read()) == [("a", 2, "second")]
@@ -135,8 +135,10 @@ def test_an_existing_folder_is_never_adopted_as_temporary(spark, tmp_path):
 def test_addresses_name_their_connectors(spark):
     topic = store_at(spark, "kafka://one:9092,two:9092/requests")
     assert isinstance(topic, KafkaTopic)
-    assert topic.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "requests", "topic": "requests"}
-    assert store_at(spark, "mongodb://host/db/results").options == {"connection.uri": "mongodb://host/db", "collection": "results"}
+    assert topic.options["kafka.bootstrap.servers"] == "one:9092,two:9092"
+    assert topic.options["subscribe"] == topic.options["topic"] == "requests"
+    collection = store_at(spark, "mongodb://host/db/results")
+    assert collection.options == {"connection.uri": "mongodb://host/db", "collection": "results"}
     assert store_at(spark, "cassandra://delays/responses").options == {"keyspace": "delays", "table": "responses"}
     for address in ("kafka://no-topic", "ftp://host/file", "/some/path"):
         with pytest.raises(ValueError):
