@@ -27,6 +27,7 @@ from delayflow.models.regressor import REGRESSOR_FEATURES, fit_regressor
 from delayflow.models.store import Model
 from delayflow.operators import features
 from delayflow.schemas import DAY_FIELDS, DEP_DELAY, DISTANCE
+from delayflow.session import side_by_side
 from delayflow.sources.lines import read_lines
 from delayflow.sources.scratch import materialize
 from delayflow.workspace import Workspace
@@ -162,7 +163,10 @@ def tune_classifier(
     held_out = F.col("day_of_month") >= first_day
     candidates = sorted(candidates)
     classifiers = fit_classifiers(rows.where(~held_out), candidates)
-    scores = [measure(classifier.predict(rows.where(held_out)), "validation rows") for classifier in classifiers]
+    validation = rows.where(held_out)
+    scores = side_by_side(
+        workspace.spark, lambda classifier: measure(classifier.predict(validation), "validation rows"), classifiers
+    )
     best = max(range(len(scores)), key=lambda index: scores[index].accuracy or 0)
     version = workspace.classifiers.save(classifiers[best])
     log.info("Saved %s as classifier version %d: %s", candidates[best], version, scores[best])

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +19,7 @@ from delayflow.models.vocabulary import Unseen
 from delayflow.operators.features import with_label
 from delayflow.operators.layout import deal_by_content
 from delayflow.schemas import FEATURE_KEYS, HISTORY_MONDAY, REQUEST_MONDAY
+from delayflow.session import side_by_side
 from delayflow.sources.literals import literal_table
 
 CLASSIFIER_FEATURES = FeatureSet(
@@ -30,8 +29,7 @@ CLASSIFIER_FEATURES = FeatureSet(
 
 _NUMBER_BINS = 32
 _FEWEST_TASKS = 8
-_ROWS_PER_TASK = 1_000_000
-_PARALLEL_FITS = 3
+_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -95,31 +93,28 @@ def fit_classifiers(
 ) -> list[DelayClassifier]:
     """One classifier per candidate, all from a single encoding of the rows."""
     trainable = trainable_rows(rows, features)
-    row_count = trainable.count()
+    row_count, mean_label = trainable.agg(F.count("*"), F.avg("label")).first()
     if not row_count:
         raise ValueError("No row has all features and an arrival delay, so there is nothing to train on")
-    encoder = Encoder.fit(rows, features)
+    encoder = Encoder.fit(with_label(rows), features, outcome=F.col("label") - mean_label)
     assembler = encoder.assembler()
     inputs = encoder.inputs(trainable).select("label", *assembler.getInputCols())
     inputs = deal_by_content(inputs, max(_FEWEST_TASKS, math.ceil(row_count / _ROWS_PER_TASK)))
     vectors = assembler.transform(inputs).select("label", "features")
     vectors = vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}).persist()
 
-    @inheritable_thread_target(rows.sparkSession)
     def fit(settings: ForestSettings) -> DelayClassifier:
         forest = RandomForestClassifier(
             maxDepth=settings.max_depth,
             numTrees=settings.tree_count,
             seed=settings.seed,
             maxMemoryInMB=settings.histogram_memory_mb,
-            # Every category needs a bin, and so does the index that stands for unseen ones.
-            maxBins=max([_NUMBER_BINS, *(size + 1 for size in encoder.vocabulary.sizes.values())]),
+            maxBins=max(_NUMBER_BINS, encoder.vocabulary.largest_index + 1),
         )
         stages = PipelineModel([assembler, forest.fit(vectors)])
         return DelayClassifier(encoder, stages, {**asdict(settings), "class_edges": CLASS_EDGES, "rows": row_count})
 
     try:
-        with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-            return list(pool.map(fit, candidates))
+        return side_by_side(rows.sparkSession, fit, candidates)
     finally:
         vectors.unpersist()

@@ -24,8 +24,9 @@ def unseen_categories(
 ) -> DataFrame:
     """The codes in the tasks that no training row has, with the number and share of tasks that name each."""
     asked, seen = (category_counts(rows.withColumn("route", route_key()), columns) for rows in (tasks, training))
-    unseen = asked.join(seen, ["field_name", "category"], "left_anti").withColumnRenamed("row_count", "task_count")
-    return unseen.withColumn("task_share", F.col("task_count") / grand_total(tasks, F.count("*")))
+    keys, count = ["field_name", "category"], F.col("row_count")
+    share = count / grand_total(tasks, F.count("*"))
+    return asked.join(seen, keys, "left_anti").select(*keys, count.alias("task_count"), share.alias("task_share"))
 
 
 def number_drift(

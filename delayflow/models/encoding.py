@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.delays import route_key
 from delayflow.functions.values import is_finite, is_present
 from delayflow.models.vocabulary import Unseen, Vocabulary, index_column
-from delayflow.schemas import HISTORY_MONDAY
+from delayflow.schemas import FEATURE_KEYS, HISTORY_MONDAY
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,10 @@ class FeatureSet:
     numbers: Sequence[str]
     categories: Sequence[str]
 
+    def __post_init__(self) -> None:
+        if not self.categories or not FEATURE_KEYS.keys() >= set(self.columns):
+            raise ValueError(f"Features are among {list(FEATURE_KEYS)} and include a category, unlike {self}")
+
     @property
     def columns(self) -> list[str]:
         return [*self.numbers, *self.categories]
@@ -40,9 +44,9 @@ class Encoder:
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet) -> Encoder:
+    def fit(cls, rows: DataFrame, features: FeatureSet, outcome: Column | None = None) -> Encoder:
         """Learn the categories of all given rows, complete or not."""
-        return cls(features, Vocabulary.fit(rows.withColumn("route", route_key()), features.categories))
+        return cls(features, Vocabulary.fit(rows.withColumn("route", route_key()), features.categories, outcome))
 
     @property
     def number_inputs(self) -> list[str]:

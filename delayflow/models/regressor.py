@@ -59,5 +59,5 @@ def fit_regressor(
             regParam=shrinkage_rows * spread / row_count,
         ),
     ]
-    fitted = Pipeline(stages=stages if flags else stages[1:]).fit(encoder.inputs(trainable))
+    fitted = Pipeline(stages=stages).fit(encoder.inputs(trainable))
     return DelayRegressor(encoder, fitted, {"shrinkage_rows": shrinkage_rows, "rows": row_count})

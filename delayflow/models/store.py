@@ -49,12 +49,13 @@ class ModelStore(Generic[ModelType]):
         """Put a model into service and return its version."""
         version = files.next_number(self.spark, self.path, "version")
         folder = f"{self.path}/version={version}"
+        vocabulary = model.encoder.vocabulary
         description = {
             "features": asdict(model.encoder.features),
-            "vocabulary_sizes": model.encoder.vocabulary.sizes,
+            "vocabulary": {"sizes": vocabulary.sizes, "by_effect": vocabulary.by_effect},
             "settings": model.settings,
         }
-        files.write_folder(model.encoder.vocabulary.table, f"{folder}/vocabulary")
+        files.write_folder(vocabulary.table, f"{folder}/vocabulary")
         model.stages.write().overwrite().save(f"{folder}/stages")
         files.write_text(self.spark, f"{folder}/model.json", json.dumps(description, indent=2))
         files.mark(self.spark, folder)
@@ -70,5 +71,5 @@ class ModelStore(Generic[ModelType]):
         folder = f"{self.path}/version={version}"
         description = json.loads(files.read_text(self.spark, f"{folder}/model.json"))
         table = self.spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
-        encoder = Encoder(FeatureSet(**description["features"]), Vocabulary(table, description["vocabulary_sizes"]))
+        encoder = Encoder(FeatureSet(**description["features"]), Vocabulary(table, **description["vocabulary"]))
         return self.model_type(encoder, PipelineModel.load(f"{folder}/stages"), description["settings"], version)

@@ -10,12 +10,14 @@ the common terms are searched once for all such queries, and each adds only what
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_filled, tokens
 from delayflow.operators import paging
-from delayflow.operators.keys import summarize_wanted
+from delayflow.operators.keys import look_up, summarize_wanted
 from delayflow.operators.positions import with_position
 from delayflow.sources.scratch import materialize
 
@@ -59,10 +61,14 @@ def search(
     return paging.answer(searches, pages, ["score", "airplane_id", *CRITERIA])
 
 
-def _tag(words: Column, name: str) -> Column:
-    """Words as terms, each led by the digit of its column; none where the column is null or empty."""
-    terms = F.transform(words, lambda word: F.concat(F.lit(str(CRITERIA.index(name))), word))
-    return F.when(is_filled(name), terms).otherwise(F.array())
+def _terms(words_of: Callable[[Column], Column]) -> Column:
+    """The words of a row's non-empty columns, each led by the digit of its column."""
+
+    def tagged(text: Column, digit: Column) -> Column:
+        terms = F.transform(words_of(text), lambda word: F.concat(digit.cast("string"), word))
+        return F.when(is_filled(text), terms).otherwise(F.array())
+
+    return F.flatten(F.transform(F.array(*CRITERIA), tagged))
 
 
 def _or_else(words: Column, fallback: str) -> Column:
@@ -70,13 +76,12 @@ def _or_else(words: Column, fallback: str) -> Column:
 
 
 def _held_terms() -> Column:
-    return F.concat(F.lit([_ANYTHING]), *(_tag(tokens(name), name) for name in CRITERIA))
+    return F.array_append(_terms(tokens), _ANYTHING)
 
 
 def _asked_terms() -> Column:
     """A criterion without tokens asks for the empty word, which no airplane holds."""
-    terms = F.concat(*(_tag(_or_else(tokens(name), ""), name) for name in CRITERIA))
-    return _or_else(F.sort_array(terms), _ANYTHING)
+    return _or_else(F.sort_array(_terms(lambda text: _or_else(tokens(text), ""))), _ANYTHING)
 
 
 def _columns_of(terms: Column) -> Column:
@@ -100,9 +105,8 @@ def _weigh(queries: DataFrame, index: DataFrame, common_above: int) -> DataFrame
     terms = queries.withColumn("term", F.explode("query"))
     holders = summarize_wanted(_postings(index), terms, ["term"], F.count("*").alias("holders"))
     weights = F.collect_list(F.struct("term", F.zeroifnull("holders").alias("holders")))
-    weighted = (
-        terms.join(holders, "term", "left").groupBy("query", "depth").agg(F.sort_array(weights).alias("weighted"))
-    )
+    counted = look_up(terms, holders, ["term"], "query")
+    weighted = counted.groupBy("query", "depth").agg(F.sort_array(weights).alias("weighted"))
     common = F.filter("weighted", lambda entry: entry["holders"] > common_above)
     is_mixed = (F.size(common) < F.size("query")) & _covers(common["term"], F.col("query"))
     return weighted.withColumn("base", F.when(is_mixed, common))

@@ -16,22 +16,27 @@ WINDOW_ROWS = 200_000
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], largest_group: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    weight: str | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``position``, counting from 1 within each group of ``keys``, and the group's size, ``total_count``.
 
-    This is ``row_number`` for groups of any size. The groups are counted first, unless ``largest_group``
-    shows that all are small, so the rows should be cheap to read again.
+    This is ``row_number`` for groups of any size. With ``weight``, a row counts as that many and gets the
+    last of their positions. The groups are measured first, unless ``largest_group`` shows that all are small,
+    so the rows should be cheap to read again.
     """
     if largest_group is not None and largest_group <= WINDOW_ROWS:
-        return _by_window(rows, keys, order)
+        return _by_window(rows, keys, order, weight)
     large = materialize(rows.groupBy(_group(keys).alias("_group")).count().where(F.col("count") > WINDOW_ROWS))
     if large.isEmpty():
-        return _by_window(rows, keys, order)
+        return _by_window(rows, keys, order, weight)
     large = broadcast_if_small(large)
     is_large = _group(keys) == large["_group"]
-    small_groups = _by_window(rows.join(large, is_large, "left_anti"), keys, order)
-    return small_groups.unionByName(_by_runs(rows.join(large, is_large, "left_semi"), keys, order))
+    small_groups = _by_window(rows.join(large, is_large, "left_anti"), keys, order, weight)
+    return small_groups.unionByName(_by_runs(rows.join(large, is_large, "left_semi"), keys, order, weight))
 
 
 def _group(keys: Sequence[str]) -> Column:
@@ -39,31 +44,33 @@ def _group(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
-def _by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: str | None) -> DataFrame:
+    ordered, count = Window.partitionBy(*keys).orderBy(*order), F.sum(weight or F.lit(1))
     return rows.withColumns(
-        {"position": F.row_number().over(ordered).cast("bigint"), "total_count": F.count("*").over(whole)}
+        {
+            "position": count.over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "total_count": count.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
 
 
-def _by_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def _by_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: str | None) -> DataFrame:
     """Range-sort the rows and number them within each task, which cuts a group into runs.
 
     A window over just the runs' lengths then tells how far each run's numbers have to be shifted.
     """
     numbers = {"_group": _group(keys), "_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     numbered = materialize(sort_across_tasks(rows, [*keys, *order]).withColumns(numbers))
-    runs = numbered.groupBy("_group", "_task").agg(F.count("*").alias("_length"), F.max("_serial").alias("_last"))
-    group = Window.partitionBy("_group")
-    shifts = runs.select(
-        "_group",
-        "_task",
-        (F.sum("_length").over(group.orderBy("_task")) - F.col("_last")).alias("_shift"),
-        F.sum("_length").over(group).alias("total_count"),
+    if weight:
+        run = Window.partitionBy("_group", "_task").orderBy("_serial")
+        numbered = numbered.withColumn("_serial", F.sum(weight).over(run))
+    runs = numbered.groupBy("_group", "_task").agg(
+        F.sum(weight or F.lit(1)).alias("_length"), F.max("_serial").alias("_last")
     )
-    shifted = numbered.join(broadcast_if_small(materialize(shifts)), ["_group", "_task"])
-    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "total_count")
+    run_ends = materialize(_by_window(runs, ["_group"], ["_task"], "_length"))
+    position = F.col("position") - (F.col("_last") - F.col("_serial"))
+    shifted = numbered.join(broadcast_if_small(run_ends), ["_group", "_task"])
+    return shifted.select(*rows.columns, position.alias("position"), "total_count")
 
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:

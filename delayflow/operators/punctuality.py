@@ -14,6 +14,8 @@ from delayflow.functions.values import bin_number, finite, is_filled, is_finite,
 from delayflow.operators.counting import sum_if, tabulate
 from delayflow.operators.distances import ROUTE_KEYS
 from delayflow.operators.fleets import airline_directory
+from delayflow.operators.positions import with_position
+from delayflow.sources.scratch import materialize
 
 # Minutes at which the bins of the weather chart begin.
 WEATHER_BIN_EDGES = (1, 5, 10, 15, 30, 60, 120, 240, 480)
@@ -88,20 +90,16 @@ def by_airport_and_hour(flights: DataFrame) -> DataFrame:
 def route_profiles(flights: DataFrame) -> DataFrame:
     """Each route's usual arrival: exact median, minutes made up in the air, and commonest class.
 
-    Delays are minutes and repeat, so the median is read off each route's histogram. The window runs over
-    a route's distinct delays, not over its flights.
+    Delays repeat, so the median is read off each route's histogram instead of its sorted flights.
     """
-    histogram = (
+    histogram = materialize(
         flights.where(is_filled(*ROUTE_KEYS) & is_finite("dep_delay", "arr_delay"))
         .groupBy(*ROUTE_KEYS, "arr_delay")
         .agg(F.count("*").alias("flights"), F.sum(F.col("dep_delay") - F.col("arr_delay")).alias("recovered"))
     )
-    route = Window.partitionBy(*ROUTE_KEYS)
-    running = histogram.withColumns(
-        {"reached": F.sum("flights").over(route.orderBy("arr_delay")), "half": F.sum("flights").over(route) / 2}
-    )
+    running = with_position(histogram, ROUTE_KEYS, ["arr_delay"], weight="flights", largest_group=histogram.count())
     # One bar spans the halfway mark, or two bars meet at it.
-    in_middle = F.col("half").between(F.col("reached") - F.col("flights"), F.col("reached"))
+    in_middle = (F.col("total_count") / 2).between(F.col("position") - F.col("flights"), F.col("position"))
     per_class = [sum_if(delay_class("arr_delay") == value, "flights") for value in CLASSES]
     return running.groupBy(*ROUTE_KEYS).agg(
         F.sum("flights").alias("flight_count"),

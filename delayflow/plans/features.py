@@ -141,7 +141,7 @@ FROM {sql.FEATURE_OBJECTS} f
 
 def fit_category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the vocabularies of carrier, origin, destination and route, and read them back."""
-    return training.fit_vocabularies(scratch_workspace(spark, data_dir)).vocabulary.table
+    return training.fit_vocabularies(scratch_workspace(spark, data_dir)).vocabulary.table.drop("effect")
 
 
 FIT_CATEGORY_VOCABULARIES_SQL = f"""

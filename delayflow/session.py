@@ -1,9 +1,17 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""Setting up and sharing a Spark session. The settings are advice: the library works in any session."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,3 +27,12 @@ SETTINGS = {
 def session_builder(name: str = "delayflow") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partitions are left to the cluster."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
+) -> list[Result]:
+    """Run Spark work for several items at once, so that the gaps between one's jobs are filled by another's."""
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

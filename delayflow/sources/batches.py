@@ -30,7 +30,7 @@ class BatchFolders:
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Store a batch unless an earlier attempt already finished it."""
         folder = f"{self.path}/batch={batch}"
-        if not files.exists(self.spark, f"{folder}/{files.FINISHED_MARKER}"):
+        if not files.is_finished(self.spark, folder):
             files.write_folder(rows, folder)
 
     def batches(self) -> list[str]:

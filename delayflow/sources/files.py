@@ -53,6 +53,10 @@ def mark(spark: SparkSession, folder: str, marker: str = FINISHED_MARKER) -> Non
     file_system.createNewFile(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{FINISHED_MARKER}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, such as a model's settings, without starting a job."""
     file_system, location = _locate(spark, path)

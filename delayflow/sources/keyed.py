@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -45,9 +46,9 @@ class ParquetKeyedTable:
         return not any(self._contents())
 
     def upsert(self, rows: DataFrame) -> None:
-        snapshot, changes = self._contents()
+        _, changes = self._contents()
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        folder = f"{self.path}/change={max(changes, default=snapshot) + 1}"
+        folder = f"{self.path}/change={changes.stop}"
         files.write_folder(latest_per_key(rows, self.keys, self.precedence), folder)
 
     def read(self) -> DataFrame:
@@ -70,10 +71,19 @@ class ParquetKeyedTable:
     def _finished(self, name: str) -> list[int]:
         return files.finished_numbers(self.spark, self.path, name)
 
-    def _contents(self) -> tuple[int, list[int]]:
-        """The latest snapshot, or 0 without one, and the changes since."""
+    def _contents(self) -> tuple[int, range]:
+        """The latest snapshot, or 0 without one, and the changes since.
+
+        Changes are numbered without gaps, so their end is found by bisection, however long a stream has run.
+        """
         snapshot = max(self._finished("snapshot"), default=0)
-        return snapshot, [number for number in self._finished("change") if number > snapshot]
+        possible = range(snapshot + 1, snapshot + 2)
+        while not self._is_missing(possible[-1]):
+            possible = range(possible.start, possible.stop + len(possible))
+        return snapshot, possible[: bisect_left(possible, True, key=self._is_missing)]
+
+    def _is_missing(self, change: int) -> bool:
+        return not files.is_finished(self.spark, f"{self.path}/change={change}")
 
     def _scan(self, name: str, numbers: Sequence[int]) -> DataFrame:
         if not numbers:

@@ -7,7 +7,7 @@ next, so an id that is used all day long is spread over many keys and never comp
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ class Waitlist:
 
     A watermarked outer join would report a form for good once its deadline passes, and be wrong when the
     response is merely read late. Here such a response strikes the form off again. A micro-batch reads only
-    the days that it touches, and writing one twice does no harm.
+    the times that it touches, and writing one twice does no harm.
     """
 
     spark: SparkSession
@@ -94,20 +94,26 @@ class Waitlist:
         return forms.agg(F.bool_or("answered").alias("answered")).where(~F.col("answered")).drop("answered")
 
     def _record(self, batch: DataFrame) -> None:
-        patience, is_form = interval(PATIENCE_SECONDS), is_present("form_id")
+        is_form = is_present("form_id")
         with cached(batch) as events:
-            first, last = events.agg(utc_date(F.min("at") - patience), utc_date(F.max("at") + patience)).first()
+            first, last = events.agg(F.unix_seconds(F.min("at")), F.unix_seconds(F.max("at"))).first()
             if first is None:
                 return
-            days = DayRange(first, last)
+            # Only forms and responses this close to the batch in time can be affected by it.
+            start = datetime.fromtimestamp(first - 2 * PATIENCE_SECONDS, UTC)
+            end = datetime.fromtimestamp(last + 2 * PATIENCE_SECONDS, UTC)
+            days = DayRange(start.date(), end.date())
+
             spans = events.where(~is_form).groupBy("request_uuid", _slot("at").alias("slot"))
             spans = spans.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
             self._heard.append(spans.withColumn("day", utc_date("slot")))
+            heard = self._heard.read(days).where(F.col("slot").between(start, end))
 
             arrived = events.where(is_form).withColumnRenamed("at", "received_at").withColumn("listed", F.lit(False))
-            forms = arrived.unionByName(self._waiting(days).withColumn("listed", F.lit(True)))
+            listed = self._waiting(days).where(F.col("received_at").between(start, end))
+            forms = arrived.unionByName(listed.withColumn("listed", F.lit(True)))
             # Only two cases change the list: a listed form is now answered, or a new one is not.
-            changes = _judge(forms, self._heard.read(days)).where(F.col("answered") == F.col("listed"))
+            changes = _judge(forms, heard).where(F.col("answered") == F.col("listed"))
             self._entries.append(changes.drop("listed").withColumn("day", utc_date("received_at")))
 
 

@@ -50,6 +50,16 @@ def test_positions_equal_a_plain_window(monkeypatch, skewed, group, window_rows)
     assert_same_rows(positions.with_position(rows, group, order), expected)
 
 
+@pytest.mark.parametrize("window_rows", [100, ROWS])
+def test_weighted_positions_are_running_totals(monkeypatch, skewed, window_rows):
+    monkeypatch.setattr(positions, "WINDOW_ROWS", window_rows)
+    rows, group = skewed.withColumn("copies", F.col("id") % 4 + 1), Window.partitionBy("key")
+    expected = rows.withColumns(
+        {"position": F.sum("copies").over(group.orderBy("id")), "total_count": F.sum("copies").over(group)}
+    )
+    assert_same_rows(positions.with_position(rows, ["key"], ["id"], weight="copies"), expected)
+
+
 def test_a_sort_splits_rows_that_tie(skewed):
     ordered = layout.sort_across_tasks(skewed.fillna({"key": "", "value": 0}), ["key", "value"], 8)
     in_task_order = [(row.key, row.value) for row in ordered.collect()]

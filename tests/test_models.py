@@ -87,6 +87,21 @@ def test_the_same_rows_in_another_layout_give_the_saved_model(spark, classifier,
     assert_same_rows(refitted.request_probabilities(held_out), classifier.request_probabilities(held_out))
 
 
+def test_a_category_with_too_many_values_for_a_tree_enters_by_its_effect(spark, workspace):
+    def flights(count, seed):
+        """Origin AAA is always very late, and two flights in three have an origin of their own."""
+        rows = plausible_flights(count, seed)
+        for number, row in enumerate(rows):
+            row["origin"] = f"once {seed} {number}" if number % 3 else row["origin"]
+            row["arr_delay"] = 90.0 if row["origin"] == "AAA" else row["arr_delay"]
+        return features_of(spark, rows)
+
+    workspace.classifiers.save(fit_classifier(flights(33_000, 1), features=FeatureSet(["dep_delay"], ["origin"])))
+    loaded = workspace.classifiers.load()
+    assert loaded.encoder.vocabulary.by_effect == ["origin"]
+    assert evaluation.measure(loaded.predict(trainable_rows(flights(900, 2))), "hold-out rows").accuracy > 0.98
+
+
 def test_a_model_is_replaced_only_by_a_save_that_finishes(monkeypatch, workspace, classifier, held_out):
     store = workspace.classifiers
     with pytest.raises(FileNotFoundError):

@@ -59,6 +59,12 @@ def test_compaction_keeps_the_content_and_removes_nothing(spark, table):
     assert rows_of(table.read()) == [("a", 2, "later"), *content[1:]]
 
 
+def test_every_change_is_found_however_many_there_are(spark, table):
+    for number in range(1, 10):
+        table.upsert(frame(spark, KEYED, [(str(number), 1, "x")]))
+        assert table.read().count() == number
+
+
 def test_a_database_is_sent_one_row_per_key(spark, tmp_path):
     database = DatabaseKeyedTable(Store(spark, "orc", {"path": str(tmp_path / "table")}), ["key"], ["version"])
     database.upsert(frame(spark, KEYED, [("a", 2, "new"), ("a", 1, "old")]))
