@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +81,10 @@ _FOREST = (
 )
 
 
+def _assignments(entries: Sequence[str]) -> dict[str, str]:
+    return {key: value for key, _, value in (entry.partition("=") for entry in entries)}
+
+
 def _days(options: Namespace) -> DayRange | None:
     return DayRange.of(options.day, options.last_day) if options.day else None
 
@@ -239,14 +244,16 @@ def _audit_responses(workspace: Workspace, options: Namespace) -> object:
     _argument("--interval", default=DEFAULT_INTERVAL, help="time between micro-batches"),
     _argument("--catch-up", action="store_true", help="work off what has arrived, then end"),
     _argument("--lateness", help="forget state, and ignore rows, that are older than this"),
+    _argument("--source-option", action="append", default=[], metavar="KEY=VALUE", help="as maxFilesPerTrigger=50"),
     _argument("--preview", action="store_true", help="also print the responses"),
 )
 def _serve(workspace: Workspace, options: Namespace) -> object:
     """Run a streaming service from its saved position."""
     service = _SERVICES[options.service]
     given = {name: value for name, value in vars(options).items() if name in ("lateness", "preview") and value}
-    for name in given.keys() - inspect.signature(service).parameters.keys():
-        raise ValueError(f"{options.service} takes no --{name}")
+    if unknown := given.keys() - inspect.signature(service).parameters.keys():
+        raise ValueError(f"{options.service} takes no --{min(unknown)}")
+    workspace = replace(workspace, stream_options=_assignments(options.source_option))
     return services.run(workspace, service, None if options.catch_up else options.interval, **given)
 
 
@@ -271,8 +278,7 @@ def build_parser() -> ArgumentParser:
 
 
 def _open_workspace(spark: SparkSession, options: Namespace) -> Workspace:
-    addresses = (entry.partition("=") for entry in options.store)
-    stores = {name: store_at(spark, address) for name, _, address in addresses}
+    stores = {name: store_at(spark, address) for name, address in _assignments(options.store).items()}
     return Workspace(spark, options.base_path, options.input_path, options.model_path, stores)
 
 

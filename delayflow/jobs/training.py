@@ -128,7 +128,7 @@ def train_regressor(workspace: Workspace, lines: DataFrame | None = None) -> Reg
 
 def evaluate_holdout(workspace: Workspace, first_held_out: date) -> Comparison:
     """Fit on the flights before a date and measure on those from it on. Nothing is saved."""
-    usable = trainable_rows(features.flight_features(workspace.table("flights")))
+    usable = trainable_rows(features.flight_features(workspace.table("flights", spread=True)))
     earlier = usable.where(F.col("flight_date") < first_held_out)
     classifier = fit_classifier(earlier)
     scored = materialize(classifier.predict(usable.where(F.col("flight_date") >= first_held_out)))

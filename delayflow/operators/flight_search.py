@@ -1,17 +1,18 @@
 """Flight searches: any combination of six criteria, answered a sorted page at a time.
 
-Searches are never compared with flights one by one. A query is a text made of its criteria. Each flight is
-given that text for every combination of criteria in use, at most 64, and meets its queries in an equi-join.
+Searches are never compared with flights one by one. Each flight is given a fingerprint for every
+combination of criteria in use, at most 64, and meets its queries in an equi-join on that number. Only the
+pairs that meet have their texts compared.
 """
 
 from __future__ import annotations
 
-from itertools import compress
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayflow.functions.values import is_filled
+from delayflow.functions.values import all_of, filled
 from delayflow.operators import paging
 from delayflow.operators.layout import broadcast_if_small
 from delayflow.operators.positions import with_position
@@ -24,7 +25,8 @@ SHOWN = ("flight_date", "dep_time", "carrier", "flight_num", "origin", "dest", "
 # A combination with more distinct queries than this is searched apart from the others.
 FEW_QUERIES = 5_000
 
-Combination = tuple[bool, ...]
+_HOUR = ["day", "hour"]
+_MEETING = ["combination", "fingerprint"]
 
 
 def search(requests: DataFrame, flights: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -32,71 +34,83 @@ def search(requests: DataFrame, flights: DataFrame, page_size: int = PAGE_SIZE)
 
     Matches are ordered by the shown columns, nulls last, and every row carries their ``total_count``.
     """
+    searches = paging.as_searches(requests, F.struct(*(F.lower(filled(name)).alias(name) for name in CRITERIA)))
+    queries = materialize(_describe_queries(paging.distinct_queries(searches, page_size)))
     order = [F.asc_nulls_last(name) for name in SHOWN]
-    leading = materialize(paging.within_depth(_contenders(requests, flights, page_size), order))
+    leading = materialize(paging.within_depth(_contenders(queries, _describe_flights(flights)), order))
     ranked = with_position(leading, ["query"], order, largest_group=leading.count())
-    searches = paging.as_searches(requests, _query())
     pages = paging.cut_pages(searches, ranked.withColumn("total_count", F.col("match_count")), page_size)
     return paging.answer(searches, pages, SHOWN)
 
 
-def _clause(name: str) -> Column:
-    """One criterion as part of a query. The length keeps any value from being mistaken for several clauses."""
-    value = F.lower(name)
-    return F.concat(F.lit(str(CRITERIA.index(name))), F.octet_length(value).cast("string"), F.lit(":"), value)
+def _describe_queries(queries: DataFrame) -> DataFrame:
+    """Add each query's ``combination``, with one bit for every criterion it uses, and its ``fingerprint``."""
+    asked = [F.col("query")[name] for name in CRITERIA]
+    bits = (F.when(value.isNotNull(), 1 << bit).otherwise(0) for bit, value in enumerate(asked))
+    hashes = {f"{name}_hash": F.xxhash64(value) for name, value in zip(CRITERIA, asked)}
+    return _with_fingerprint(queries.withColumns({"combination": sum(bits, F.lit(0)), **hashes})).drop(*hashes)
 
 
-def _query() -> Column:
-    return F.concat_ws("", *(F.when(is_filled(name), _clause(name)) for name in CRITERIA))
+def _describe_flights(flights: DataFrame) -> DataFrame:
+    """``day`` and ``hour`` sort like the date and time with nulls last, but are never null and so can be joined on."""
 
+    def nulls_last(text: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("0"), text), F.lit("1"))
 
-def _contenders(requests: DataFrame, flights: DataFrame, page_size: int) -> DataFrame:
-    """The matches that may lie on a requested page, with their query's ``depth`` and ``match_count``.
-
-    Broad combinations have few distinct queries. Kept apart from the rest, those stay small enough to
-    broadcast, so that the history is shuffled only under the narrow combinations, and only once.
-    """
-    used = F.array(*(is_filled(name).eqNullSafe(True) for name in CRITERIA))
-    sizes = requests.groupBy(used).agg(F.approx_count_distinct(_query(), 0.15)).collect()
-    few = [tuple(combination) for combination, size in sizes if size <= FEW_QUERIES]
-    many = [tuple(combination) for combination, size in sizes if size > FEW_QUERIES]
+    return flights.select(
+        *(F.xxhash64(F.lower(name)).alias(f"{name}_hash") for name in CRITERIA),
+        nulls_last(F.col("flight_date")).alias("day"),
+        nulls_last(F.substring("dep_time", 1, 2)).alias("hour"),
+        *SHOWN,
+    )
 
-    def queries_of(combinations: list[Combination]) -> DataFrame:
-        chosen = requests.where(used.isin([F.lit(list(combination)) for combination in combinations]))
-        return broadcast_if_small(materialize(paging.distinct_queries(paging.as_searches(chosen, _query()), page_size)))
 
-    contenders = _in_leading_hours(_under_each_query(flights, few), queries_of(few))
-    if many:
-        queries = queries_of(many)
-        matches = materialize(_under_each_query(flights, many).join(queries, "query", "left_semi"))
-        contenders = contenders.unionByName(_in_leading_hours(matches, queries))
-    return contenders
+def _with_fingerprint(rows: DataFrame) -> DataFrame:
+    used = (F.col(f"{name}_hash") * F.getbit("combination", F.lit(bit)) for bit, name in enumerate(CRITERIA))
+    return rows.withColumn("fingerprint", F.xxhash64(*used))
 
 
-def _nulls_last(text: Column) -> Column:
-    """Text that sorts the same with nulls last, but is never null and so can be joined on."""
-    return F.coalesce(F.concat(F.lit("0"), text), F.lit("1"))
+def _match(flights: DataFrame, queries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """The pairs of a flight, under the ``combination`` it comes with, and a query that it satisfies."""
+    met = (F.col("query")[name].isNull() | F.col("query")[name].eqNullSafe(F.lower(name)) for name in CRITERIA)
+    return _with_fingerprint(flights).join(queries, [*_MEETING, *also_on]).where(all_of(met))
 
 
-def _under_each_query(flights: DataFrame, combinations: list[Combination]) -> DataFrame:
-    """Every flight once per combination, with the ``query`` that would find it and its ``day`` and ``hour``."""
-    clauses = {f"_{name}": _clause(name) for name in CRITERIA}
-    hours = {"day": _nulls_last(F.col("flight_date")), "hour": _nulls_last(F.substring("dep_time", 1, 2))}
-    queries = (F.concat(F.lit(""), *compress(clauses, combination)) for combination in sorted(combinations))
-    query = F.explode(F.array(*queries).cast("array<string>"))
-    return flights.withColumns(clauses | hours).select(query.alias("query"), *hours, *SHOWN)
-
+def _contenders(queries: DataFrame, flights: DataFrame) -> DataFrame:
+    """The matches that may lie on a requested page, with their query's ``depth`` and ``match_count``.
 
-def _in_leading_hours(keyed: DataFrame, queries: DataFrame) -> DataFrame:
-    """Each query's matches up to the hour in which its last requested page ends.
+    Broad combinations have few distinct queries. Kept apart from the rest, those stay small enough to
+    broadcast, so that the history is shuffled only under the narrow combinations, and only once.
+    """
+    sizes = queries.groupBy("combination").count().collect()
+    few = sorted(combination for combination, size in sizes if size <= FEW_QUERIES)
+    many = sorted(combination for combination, size in sizes if size > FEW_QUERIES)
+
+    def matches_under(combinations: list[int]) -> DataFrame:
+        chosen = broadcast_if_small(queries.where(F.col("combination").isin(combinations)))
+        repeated = flights.withColumn("combination", F.explode(F.lit(combinations).cast("array<int>")))
+        return _match(repeated, chosen).select(*queries.columns, *_HOUR, *SHOWN)
+
+    # Broad matches are too many to keep, so those of the leading hours are found a second time.
+    hours = _leading_hours(matches_under(few))
+    in_those_hours = flights.join(broadcast_if_small(hours.select(*_HOUR, "combination").distinct()), _HOUR)
+    columns = ["query", "depth", "match_count", *SHOWN]
+    contenders = _match(in_those_hours, broadcast_if_small(hours), _HOUR).select(*columns)
+    if not many:
+        return contenders
+    matches = materialize(matches_under(many))
+    narrow = matches.drop("depth").join(_leading_hours(matches), ["query", *_HOUR])
+    return contenders.union(narrow.select(*columns))
+
+
+def _leading_hours(matches: DataFrame) -> DataFrame:
+    """Each query's hours with matches, up to the one in which its last requested page ends.
 
     Matches sort by date and time first, so counting them per hour spares a broad query from sorting the
     history.
     """
-    keys = ["query", "day", "hour"]
-    hourly = keyed.groupBy(*keys).agg(F.count("*").alias("matches")).join(queries, "query", "left_semi")
+    hourly = matches.groupBy("query", "depth", *_MEETING, *_HOUR).agg(F.count("*").alias("matches"))
     query = Window.partitionBy("query")
-    earlier = F.sum("matches").over(query.orderBy("day", "hour")) - F.col("matches")
+    earlier = F.sum("matches").over(query.orderBy(*_HOUR)) - F.col("matches")
     counted = hourly.withColumns({"earlier": earlier, "match_count": F.sum("matches").over(query)})
-    leading = counted.join(queries, "query").where(F.col("earlier") < F.col("depth")).drop("matches", "earlier")
-    return keyed.join(broadcast_if_small(materialize(leading)), keys).drop("day", "hour")
+    return materialize(counted.where(F.col("earlier") < F.col("depth")).drop("matches", "earlier"))

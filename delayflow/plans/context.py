@@ -21,8 +21,8 @@ def scratch_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace(spark, scratch_path(spark, "workspace"), input_path=str(data_dir).rstrip("/"))
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return scratch_workspace(spark, data_dir).table(name)
+def table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return scratch_workspace(spark, data_dir).table(name, spread)
 
 
 def model_workspace(spark: SparkSession, data_dir: str) -> Workspace:

@@ -69,7 +69,7 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_classifier(rows)
     workspace.classifiers.save(fitted)
 
-    tasks = workspace.table("prediction_tasks")
+    tasks = workspace.table("prediction_tasks", spread=True)
     for name, classifier in {"fitted_prediction": fitted, "loaded_prediction": workspace.classifiers.load()}.items():
         tasks = classifier.predict_requests(tasks).withColumnRenamed("prediction", name)
     return tasks.select("task_id", "dep_delay", "fitted_prediction", "loaded_prediction")
@@ -78,7 +78,7 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queued request's probability of every delay class."""
     workspace = with_classifier(spark, data_dir)
-    scored = workspace.classifiers.load().request_probabilities(workspace.table("prediction_tasks"))
+    scored = workspace.classifiers.load().request_probabilities(workspace.table("prediction_tasks", spread=True))
     return scored.select("task_id", "dep_delay", "p_0", "p_1", "p_2", "p_3", "prediction")
 
 

@@ -92,7 +92,8 @@ SEARCH_FLIGHTS_SQL = _pages(
 
 def search_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every text search of the registry: one page of five, by owner and relevance, and the total."""
-    return airplane_search.search(_requests(spark, data_dir, "airplane_search"), table(spark, data_dir, "airplanes"))
+    airplanes = table(spark, data_dir, "airplanes", spread=True)
+    return airplane_search.search(_requests(spark, data_dir, "airplane_search"), airplanes)
 
 
 _TOKENS = ", ".join(

@@ -27,6 +27,7 @@ class Workspace:
 
     Input tables are read from ``<input_path>/<name>.parquet`` and models from ``model_path``; both default
     to the base path. ``stores`` moves single datasets elsewhere by name, such as a topic to Kafka.
+    ``stream_options`` go to every streaming source, for instance to limit the size of a micro-batch.
     """
 
     spark: SparkSession
@@ -34,6 +35,7 @@ class Workspace:
     input_path: str | None = None
     model_path: str | None = None
     stores: Mapping[str, Store] = field(default_factory=dict)
+    stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.base_path}/{name}"
@@ -48,11 +50,19 @@ class Workspace:
     def has_table(self, name: str) -> bool:
         return name in self.stores or files.exists(self.spark, self.table_path(name))
 
-    def table(self, name: str) -> DataFrame:
-        return self._spread(self.source(name).read(), name)
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        """An input table's rows.
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        return self._spread(self.source(name).read_stream(**options), name)
+        A small table reads as fewer splits than there are cores. Ask for ``spread`` ahead of costly work per
+        row, and such a table is dealt out to all of them first. Tables of JSON text always are.
+        """
+        rows = self.source(name).read()
+        return self._spread(rows, name) if spread or name in JSON_TABLES else rows
+
+    def stream(self, name: str) -> DataFrame:
+        """An input table's rows as they arrive."""
+        rows = self.source(name).read_stream(**self.stream_options)
+        return self._spread(rows, name) if name in JSON_TABLES else rows
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL in which ``{flights}`` and the like stand for the input tables."""
@@ -90,10 +100,8 @@ class Workspace:
         return f"{self.model_path or self.path('models')}/{name}"
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Hand a small table of JSON text to all cores: it reads as few splits, yet is costly to parse."""
-        if name not in JSON_TABLES or name in self.stores:
+        if name in self.stores:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         size = files.size_in_bytes(self.spark, self.table_path(name))
-        worthwhile = _SPREAD_FROM_BYTES <= size < cores * _SPREAD_BELOW_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if worthwhile else rows
+        return rows.repartition(cores) if _SPREAD_FROM_BYTES <= size < cores * _SPREAD_BELOW_BYTES_PER_CORE else rows

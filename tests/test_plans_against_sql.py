@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from delayflow.plans import catalog
+from delayflow.schemas import TABLE_SCHEMAS
 from tests.comparing import assert_matches_sql
+from tests.tables import add_rows
 
 STATEMENTS = {
     name: statement
@@ -16,11 +19,24 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(params=["awkward", "sf0.001"])
-def data_dir(request, awkward_dir, data_root) -> str:
-    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_root, tmp_path_factory):
+    """The selected comparisons, several running at a time because a plan on small tables leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": data_root / "sf0.001", "empty": tmp_path_factory.mktemp("empty")}
+    for table in TABLE_SCHEMAS:
+        add_rows(folders["empty"], table, [])
+
+    def compare(tables, name):
+        data_dir = str(folders[tables])
+        assert_matches_sql(catalog()[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(catalog()[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+def test_plan_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -19,11 +19,12 @@ def test_pages_at_and_past_the_end_carry_the_true_total(spark):
     assert pages == [*first_page, (15, 16, 16, "2024-01-16"), (30, 0, 16, None), (99, 0, 0, None)]
 
 
-def test_a_value_cannot_pass_for_two_criteria(spark):
-    flights = frame(spark, "flights", [{"carrier": "a", "flight_date": "b"}, {"carrier": "a11:b"}, {"carrier": "ab"}])
-    requests = [{"search_id": 1, "carrier": "a", "flight_date": "b"}, {"search_id": 2, "carrier": "a11:b"}]
-    found = flight_search.search(frame(spark, "search_requests", requests), flights)
-    assert rows_of(found, "search_id", "total_count", "carrier") == [(1, 1, "a"), (2, 1, "a11:b")]
+def test_colliding_fingerprints_match_nothing_extra(monkeypatch, spark, awkward_dir):
+    def colliding(rows):
+        return rows.withColumn("fingerprint", rows["combination"])
+
+    monkeypatch.setattr(flight_search, "_with_fingerprint", colliding)
+    assert_matches_sql(site.search_flights(spark, awkward_dir), site.SEARCH_FLIGHTS_SQL, awkward_dir)
 
 
 def test_relevance_orders_the_airplanes_of_one_owner(spark):

@@ -210,6 +210,13 @@ def test_the_preview_prints_and_records_the_first_requests(spark, tmp_path, caps
     assert "id-10" in printed and "id-11" not in printed
 
 
+def test_a_backlog_can_be_cut_into_bounded_batches(workspace):
+    for offset in range(3):
+        add_rows(workspace.base_path, "request_messages", [message(offset, UUID="a")])
+    catch_up(replace(workspace, stream_options={"maxFilesPerTrigger": "1"}), services.preview_requests)
+    assert rows_of(services.previewed_requests(workspace).read(), "batch_no") == [(0,), (1,), (2,)]
+
+
 def test_a_running_service_answers_a_form_that_arrives_later(serving):
     add_rows(serving.base_path, "stored_distances", [("AAA", "BBB", 200.0)])
     add_rows(serving.base_path, "request_forms", [])
