@@ -301,7 +301,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder(f"delayflow {_dashed(options.handler)}").getOrCreate()
     try:
         _present(options.handler(_open_workspace(spark, options), options), options.output)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"delayflow: {error}", file=sys.stderr)
         return 1
     return 0

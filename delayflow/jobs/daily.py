@@ -1,7 +1,7 @@
 """The daily batch: queue requests, fetch a day's into a folder, score it, and publish the results.
 
-Every step handles a whole range of days in one Spark job, and running it again changes nothing.
-Wherever ``days`` is left out, it means all days.
+Every step handles a whole range of days at once, without a loop over them. Wherever ``days`` is left out,
+it means all days.
 """
 
 from __future__ import annotations
@@ -102,13 +102,21 @@ def load_results(
     if mode == "replace":
         collection.replace(documents, covered)
     elif mode == "merge":
-        distinct = earliest_per_key(documents, _RESULT_KEYS, ["line_no"])
-        collection.append(distinct.join(collection.read(days), _RESULT_KEYS, "left_anti"))
+        collection.append(_not_yet_stored(documents, collection))
     else:
         collection.append(documents)
     return decoded
 
 
+def _not_yet_stored(documents: DataFrame, collection: DayFolders) -> DataFrame:
+    """The distinct documents that their day lacks. Of the collection, only those days' digests are read."""
+    first, last = documents.agg(F.min("result_day"), F.max("result_day")).first()
+    if first is None:
+        return documents
+    distinct = earliest_per_key(documents, _RESULT_KEYS, ["line_no"])
+    return distinct.join(collection.read(DayRange(first, last)), _RESULT_KEYS, "left_anti")
+
+
 def send_results(workspace: Workspace, store: Store, days: DayRange | None = None) -> None:
     """Copy published results to a document store. Each carries an ``_id``, by which such a store merges repeats."""
     published = result_collection(workspace).read(days)

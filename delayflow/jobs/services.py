@@ -1,4 +1,7 @@
-"""The long-running services: each wires streaming queries to the topics and tables of a workspace."""
+"""The long-running services: each wires streaming queries to the topics and tables of a workspace.
+
+A saved position belongs to a query, not to a service, so a service that is made of others shares theirs.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +26,7 @@ def run(
     workspace: Workspace, service: Callable[..., None], interval: str | None = DEFAULT_INTERVAL, **options: object
 ) -> None:
     """Run a service from its saved position until it fails, or with ``interval=None`` until it has caught up."""
-    with StreamGroup(workspace.path(f"checkpoints/{service.__name__}"), interval) as streams:
+    with StreamGroup(workspace.path("checkpoints"), interval) as streams:
         service(workspace, streams, **options)
         streams.wait()
 
@@ -138,14 +141,16 @@ def screen_requests(workspace: Workspace, streams: StreamGroup) -> None:
 def drop_retries(workspace: Workspace, streams: StreamGroup) -> None:
     """Pass each request of the request topic on once."""
     requests = intake.without_retries(workspace.stream("request_messages"))
-    streams.append("distinct", requests, distinct_requests(workspace))
+    streams.append("distinct_requests", requests, distinct_requests(workspace))
 
 
 def archive_requests(workspace: Workspace, streams: StreamGroup) -> None:
     """Copy the request topic to the archive, noting which start of the service wrote each message."""
-    run_no = files.next_number(workspace.spark, streams.checkpoint_path, "start")
-    files.mark(workspace.spark, f"{streams.checkpoint_path}/start={run_no}")
-    intake.archive(streams, workspace.source("request_messages").read_stream(), request_archive(workspace), run_no)
+    runs = workspace.path("runs/archive")
+    run_no = files.next_number(workspace.spark, runs, "run")
+    files.mark(workspace.spark, f"{runs}/run={run_no}")
+    unparsed = workspace.source("request_messages").read_stream(**workspace.stream_options)
+    intake.archive(streams, unparsed, request_archive(workspace), run_no)
 
 
 def preview_requests(workspace: Workspace, streams: StreamGroup) -> None:
@@ -156,7 +161,7 @@ def preview_requests(workspace: Workspace, streams: StreamGroup) -> None:
 def store_responses(workspace: Workspace, streams: StreamGroup) -> None:
     """Keep the response table current from the response topic."""
     responses = messages.identified(workspace.stream("response_messages"), RESPONSE_FIELDS)
-    streams.upsert("table", messages.as_response_rows(responses), response_table(workspace))
+    streams.upsert("stored_responses", messages.as_response_rows(responses), response_table(workspace))
 
 
 def deliver_responses(workspace: Workspace, streams: StreamGroup, lateness: str | None = None) -> None:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delayflow.sources import files
 from delayflow.sources.literals import empty_table
+from delayflow.sources.stores import BatchId
 
 
 class BatchSink(Protocol):
-    def write_batch(self, rows: DataFrame, batch: str) -> None:
-        """Store one micro-batch, whose name is the same when it is replayed."""
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        """Store one micro-batch, whose id is the same when it is replayed."""
 
     def read(self) -> DataFrame:
         """The rows of all stored batches."""
@@ -21,15 +22,15 @@ class BatchSink(Protocol):
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """One ``batch=<name>`` folder of Parquet per micro-batch. Readers see only finished folders."""
+    """One ``batch=<id>`` folder of Parquet per micro-batch. Readers see only finished folders."""
 
     spark: SparkSession
     path: str
     schema: str
 
-    def write_batch(self, rows: DataFrame, batch: str) -> None:
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Store a batch unless an earlier attempt already finished it."""
-        folder = f"{self.path}/batch={batch}"
+        folder = f"{self.path}/batch={batch.query_id}-{batch.number:010d}"
         if not files.is_finished(self.spark, folder):
             files.write_folder(rows, folder)
 

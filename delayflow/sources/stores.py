@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from delayflow.sources import files
 
 
+class BatchId(NamedTuple):
+    """Names a micro-batch. Only a replay of the same batch, from the same checkpoint, has the same id."""
+
+    query_id: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Store:
     """A data source's name and options. Filters and column lists on ``read()`` are pushed down to it."""
@@ -30,13 +38,16 @@ class Store:
         """Append rows, or make them the dataset's whole content."""
         rows.write.format(self.format).options(**self.options).mode("overwrite" if replace else "append").save()
 
-    def write_batch(self, rows: DataFrame, batch: str) -> None:
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Append a micro-batch. One that is replayed arrives again, unless the source merges by key."""
         self.write(rows)
 
     def write_stream(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format(self.format).options(**self.options)
 
+    def check_open_to_new_stream(self) -> None:
+        """Raise if a stream without a saved position must not start writing here."""
+
     def _configure(self, reader):
         reader = reader.format(self.format).options(**self.options)
         return reader.schema(self.schema) if self.schema else reader
@@ -64,6 +75,11 @@ class ParquetStore(Store):
             options = {**options, "path": f"{folder}/{{{name}}}"}
         return super().read_stream(**options)
 
+    def check_open_to_new_stream(self) -> None:
+        """Spark's file sink would hide files that it did not write, and skip batch numbers that it has seen."""
+        if files.is_file(self.spark, self.path) or files.any_data_file(self.spark, self.path):
+            raise FileExistsError(f"A new stream needs a folder of its own, but {self.path} already holds data")
+
 
 def console(spark: SparkSession, rows: int = 20) -> Store:
     """A sink that prints the first rows of every micro-batch."""

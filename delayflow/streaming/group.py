@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from delayflow.sources import files
 from delayflow.sources.keyed import KeyedTable
-from delayflow.sources.stores import Store
+from delayflow.sources.stores import BatchId, Store
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -47,6 +48,8 @@ class StreamGroup:
 
     def append(self, name: str, rows: DataFrame, store: Store) -> None:
         """Append a stream to a store through the store's own streaming sink."""
+        if not files.exists(rows.sparkSession, f"{self.checkpoint_path}/{name}"):
+            store.check_open_to_new_stream()
         self._start(name, rows.sparkSession, store.write_stream(rows))
 
     def upsert(self, name: str, rows: DataFrame, table: KeyedTable) -> None:
@@ -54,14 +57,14 @@ class StreamGroup:
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
         self._start(name, rows.sparkSession, writer)
 
-    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
-        """Call ``handle`` with each micro-batch and a name for it that only a replay of that batch shares."""
+    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, BatchId], None]) -> None:
+        """Call ``handle`` with each micro-batch and its id."""
 
-        def named(batch: DataFrame, number: int) -> None:
+        def identified(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{number:010d}")
+            handle(batch, BatchId(query_id, number))
 
-        self._start(name, rows.sparkSession, rows.writeStream.foreachBatch(named))
+        self._start(name, rows.sparkSession, rows.writeStream.foreachBatch(identified))
 
     def wait(self) -> None:
         """Block until every query has ended. The first failure of any is raised at once."""

@@ -12,7 +12,7 @@ from delayflow.operators.layout import task_count
 from delayflow.operators.positions import first_rows
 from delayflow.schemas import REQUEST_FIELDS
 from delayflow.sources.batches import BatchSink
-from delayflow.sources.stores import Store
+from delayflow.sources.stores import BatchId, Store
 from delayflow.streaming.group import StreamGroup, cached
 
 PREVIEW_ROWS = 10
@@ -21,12 +21,12 @@ PREVIEW_SCHEMA = f"batch_no bigint, position int, msg_offset bigint, {column_sch
 
 def publish_requests(streams: StreamGroup, submitted: DataFrame, distances: DataFrame, topic: Store) -> None:
     """Publish one enriched request message per form."""
-    streams.append("requests", forms.as_messages(forms.build_requests(submitted, distances)), topic)
+    streams.append("published_requests", forms.as_messages(forms.build_requests(submitted, distances)), topic)
 
 
 def screen(streams: StreamGroup, incoming: DataFrame, accepted: Store, quarantine: Store) -> None:
     """Send each message either to ``accepted`` or, with the reason, to ``quarantine``."""
-    streams.append("accepted", messages.identified(incoming).drop("uuid"), accepted)
+    streams.append("accepted_requests", messages.identified(incoming).drop("uuid"), accepted)
     streams.append("quarantine", messages.rejected(incoming), quarantine)
 
 
@@ -51,11 +51,11 @@ def archive(streams: StreamGroup, incoming: DataFrame, store: Store, run_no: int
 def preview(streams: StreamGroup, incoming: DataFrame, record: BatchSink, rows: int = PREVIEW_ROWS) -> None:
     """Print the first requests of every micro-batch, and keep a record of what was printed."""
 
-    def show(batch: DataFrame, name: str) -> None:
-        number = F.lit(int(name.rpartition("-")[2])).cast("bigint").alias("batch_no")
+    def show(batch: DataFrame, batch_id: BatchId) -> None:
+        number = F.lit(batch_id.number).cast("bigint").alias("batch_no")
         with cached(first_rows(batch, ["msg_offset"], rows).select(number, "*")) as first:
             first.show(rows, truncate=False)
-            record.write_batch(first, name)
+            record.write_batch(first, batch_id)
 
     requests = messages.identified(incoming, REQUEST_FIELDS).drop("appended_at", "payload")
     streams.for_each_batch("preview", requests, show)

@@ -16,6 +16,7 @@ from delayflow.operators.counting import sum_if
 from delayflow.operators.messages import identified
 from delayflow.schemas import CARRIER, DEST, FLIGHT_DATE_TEXT, ORIGIN, PREDICTION, REQUESTED_AT
 from delayflow.sources.batches import BatchSink
+from delayflow.sources.stores import BatchId
 from delayflow.streaming.group import StreamGroup, bound_state, cached
 
 LATE_AFTER_SECONDS = 300
@@ -70,14 +71,14 @@ def tally_accuracy(streams: StreamGroup, messages: DataFrame, flights: DataFrame
     fields = [CARRIER, FLIGHT_DATE_TEXT, ORIGIN, DEST, PREDICTION]
     responses = identified(messages, fields).where(F.col("prediction").isin(*CLASSES) & is_present(*_TRIP_KEYS))
 
-    def tally(batch: DataFrame, name: str) -> None:
+    def tally(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("responses"))) as trips:
             checked = trips.join(actual_classes(_on_dates_of(flights, trips), trips, _TRIP_KEYS), _TRIP_KEYS)
             counts = checked.groupBy("carrier").agg(
                 F.sum("responses").alias("matched_count"),
                 sum_if(F.col("prediction") == F.col("actual_class"), "responses").alias("correct_count"),
             )
-            tallies.write_batch(counts, name)
+            tallies.write_batch(counts, batch_id)
 
     streams.for_each_batch("accuracy", responses.select(*_TRIP_KEYS, "prediction"), tally)
 

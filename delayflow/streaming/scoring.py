@@ -11,7 +11,7 @@ from delayflow.operators import messages
 from delayflow.schemas import REQUEST_FIELDS, RESPONSE_FIELDS
 from delayflow.sources.batches import BatchSink
 from delayflow.sources.keyed import KeyedTable
-from delayflow.sources.stores import Store, console
+from delayflow.sources.stores import BatchId, Store, console
 from delayflow.streaming.group import StreamGroup, cached
 
 RESPONSE_SCHEMA = f"msg_offset bigint, {column_schema(RESPONSE_FIELDS)}, model_version int"
@@ -41,11 +41,11 @@ def predict_to_table(
     Each sink has its own query and saved position, so a slow one does not hold the others back.
     """
     responses = respond(incoming, classifier)
-    streams.upsert("table", messages.as_response_rows(responses), table)
-    streams.append("responses", messages.as_response_messages(responses), topic)
-    streams.append("quarantine", messages.rejected(incoming), quarantine)
+    streams.upsert("scored_to_table", messages.as_response_rows(responses), table)
+    streams.append("scored_to_topic", messages.as_response_messages(responses), topic)
+    streams.append("unscored", messages.rejected(incoming), quarantine)
     if preview:
-        streams.append("console", responses, console(incoming.sparkSession))
+        streams.append("scored_to_console", responses, console(incoming.sparkSession))
 
 
 def predict_to_collection(
@@ -53,10 +53,10 @@ def predict_to_collection(
 ) -> None:
     """Score each micro-batch once and write the same responses to a collection and a topic."""
 
-    def write(batch: DataFrame, name: str) -> None:
+    def write(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch) as responses:
             if responses.count():
-                collection.write_batch(responses, name)
-                topic.write_batch(messages.as_response_messages(responses), name)
+                collection.write_batch(responses, batch_id)
+                topic.write_batch(messages.as_response_messages(responses), batch_id)
 
-    streams.for_each_batch("collection", respond(incoming, classifier), write)
+    streams.for_each_batch("scored_to_collection", respond(incoming, classifier), write)

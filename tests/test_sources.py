@@ -13,7 +13,7 @@ from delayflow.sources.batches import BatchFolders
 from delayflow.sources.connectors import KafkaTopic, from_records, store_at, to_records
 from delayflow.sources.days import DayFolders, DayRange, day_of
 from delayflow.sources.keyed import DatabaseKeyedTable, ParquetKeyedTable
-from delayflow.sources.stores import Store
+from delayflow.sources.stores import BatchId, Store
 from tests.comparing import rows_of
 from tests.tables import NOON, files_under, frame, message, numbered, session_settings
 
@@ -74,7 +74,7 @@ def test_a_database_is_sent_one_row_per_key(spark, tmp_path):
 def test_a_store_appends_or_replaces(spark, tmp_path):
     store, rows = Store(spark, "json", {"path": str(tmp_path / "store")}, KEYED), frame(spark, KEYED, [("a", 1, "x")])
     store.write(rows)
-    store.write_batch(rows, "any")
+    store.write_batch(rows, BatchId("query", 0))
     assert store.read().count() == 2
     store.write(rows, replace=True)
     assert rows_of(store.read()) == [("a", 1, "x")]
@@ -83,9 +83,9 @@ def test_a_store_appends_or_replaces(spark, tmp_path):
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     folders = BatchFolders(spark, str(tmp_path), KEYED)
     assert folders.read().isEmpty()
-    for batch in ("0", "1", "1"):
-        folders.write_batch(frame(spark, KEYED, [(batch, 1, "x")]), batch)
-    assert rows_of(folders.read(), "key") == [("0",), ("1",)]
+    for batch in (BatchId("one", 0), BatchId("one", 1), BatchId("one", 1), BatchId("other", 0)):
+        folders.write_batch(frame(spark, KEYED, [batch]), batch)
+    assert rows_of(folders.read(), "key", "version") == [("one", 0), ("one", 1), ("other", 0)]
 
 
 def test_a_day_is_taken_as_written():

@@ -81,7 +81,9 @@ def catch_up(workspace, service, **options):
 
 def forget_last_commit(workspace):
     """Leave each query as a crash would that comes after its sink has written and before Spark notes so."""
-    for commits in Path(workspace.path("checkpoints")).glob("*/*/commits"):
+    logs = list(Path(workspace.path("checkpoints")).glob("*/commits"))
+    assert logs
+    for commits in logs:
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
@@ -146,6 +148,23 @@ def test_a_form_keeps_its_new_id_and_is_published_once(spark, workspace, tmp_pat
     assert messages.identified(topic).select("uuid").distinct().count() == 2
 
 
+def test_a_combined_service_continues_where_its_parts_stopped(serving):
+    add_rows(serving.base_path, "stored_distances", [])
+    for form_id, service in enumerate((services.publish_requests, services.answer_forms)):
+        add_rows(serving.base_path, "request_forms", [form(form_id, 0, f"id-{form_id}")])
+        catch_up(serving, service)
+    assert rows_of(services.response_table(serving).read(), "uuid") == [("id-0",), ("id-1",)]
+
+
+def test_a_new_stream_refuses_a_folder_that_something_else_has_written(workspace):
+    add_rows(workspace.base_path, "stored_distances", [])
+    add_rows(workspace.base_path, "request_forms", [form(1, 0, "new")])
+    add_rows(workspace.base_path, "request_messages", [message(7, UUID="earlier")])
+    with pytest.raises(FileExistsError):
+        catch_up(workspace, services.publish_requests)
+    assert rows_of(workspace.table("request_messages"), "msg_offset") == [(7,)]
+
+
 def test_a_late_message_does_not_overwrite_a_later_response(serving, classifier):
     sent = {"UUID": "a", "Carrier": "K1", "Origin": "AAA", "Dest": "BBB", "Prediction": 0, "Route_index": 3}
     for arrival in ([message(9, DepDelay=70, **sent)], [message(1, DepDelay=-25, **sent), (2, at(0), "plain text")]):
@@ -210,6 +229,14 @@ def test_the_preview_prints_and_records_the_first_requests(spark, tmp_path, caps
     assert "id-10" in printed and "id-11" not in printed
 
 
+def test_no_two_services_share_a_saved_position_by_accident(monkeypatch, serving, awkward_dir):
+    names = []
+    monkeypatch.setattr(StreamGroup, "_start", lambda streams, name, *_: names.append(name))
+    for service in set(services.SERVICES) - {services.answer_forms}:
+        catch_up(replace(serving, input_path=awkward_dir), service)
+    assert len(set(names)) == len(names) >= len(services.SERVICES)
+
+
 def test_a_backlog_can_be_cut_into_bounded_batches(workspace):
     for offset in range(3):
         add_rows(workspace.base_path, "request_messages", [message(offset, UUID="a")])
