@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_present
+from delayflow.operators.layout import broadcast_if_small
 from delayflow.operators.positions import with_position
 from delayflow.schemas import FEATURE_KEYS
 from delayflow.sources.scratch import materialize
@@ -76,6 +78,10 @@ class Vocabulary:
     def largest_index(self) -> int:
         return max((size for column, size in self.sizes.items() if column not in self.by_effect), default=0)
 
+    @cached_property
+    def _join_side(self) -> DataFrame:
+        return broadcast_if_small(self.table)
+
     def encode(self, rows: DataFrame, unseen: Unseen = "keep") -> DataFrame:
         """Add ``<column>_index`` for every column, marked as categorical for MLlib.
 
@@ -92,7 +98,7 @@ class Vocabulary:
             value = F.col(column).cast("string")
             if unseen == "error":
                 fallback = F.raise_error(F.format_string(f"Unseen {column}: %s", value))
-            known = self.table.where(F.col("field_name") == FEATURE_KEYS[column])
+            known = self._join_side.where(F.col("field_name") == FEATURE_KEYS[column])
             known = known.select(F.col("category").alias("_category"), code.alias("_code"))
             encoded = F.coalesce("_code", F.lit(fallback)).cast("double")
             rows = rows.join(known, value == F.col("_category"), "inner" if unseen == "skip" else "left").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.documents import ANY, TEXT, Field, variant_number, variant_text
 from delayflow.functions.values import decimal_number, filled, finite, is_blank, is_filled, is_finite
 from delayflow.operators.decoding import decode
+from delayflow.operators.layout import broadcast_if_small
 from delayflow.schemas import DISTANCE_FIELDS
 
 ROUTE_KEYS = ["origin", "dest"]
@@ -39,11 +40,11 @@ def measured_routes(flights: DataFrame) -> DataFrame:
 def with_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
     """Add the stored ``distance`` of each row's directed pair; null if it is unknown or a code is empty.
 
-    There is no broadcast hint: Spark broadcasts the table while its measured size allows, and otherwise
-    splits a popular route's partition adaptively.
+    The table is broadcast while its measured size allows. Beyond that the join shuffles, and adaptive
+    execution splits a popular route's partition.
     """
     known = distances.where(is_filled(*ROUTE_KEYS)).select(*ROUTE_KEYS, "distance")
-    return rows.join(known, ROUTE_KEYS, "left")
+    return rows.join(broadcast_if_small(known), ROUTE_KEYS, "left")
 
 
 def distance_revisions(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.delays import class_label
 from delayflow.functions.times import interval, micros_between, period_start, utc_date
 from delayflow.functions.values import is_filled, is_present
+from delayflow.operators.keys import look_up
 from delayflow.operators.messages import identified
 from delayflow.operators.responses import PATIENCE_SECONDS
 from delayflow.schemas import PREDICTION
@@ -127,5 +128,5 @@ def _judge(forms: DataFrame, spans: DataFrame) -> DataFrame:
         .agg(F.max("last_at").alias("last_at"), F.min("first_at").alias("first_at"))
     )
     answered = (F.col("last_at") >= F.col("received_at")) | (F.col("first_at") <= _deadline())
-    judged = forms.withColumn("slot", _slot("received_at")).join(nearest, ["request_uuid", "slot"], "left")
+    judged = look_up(forms.withColumn("slot", _slot("received_at")), nearest, ["request_uuid", "slot"], "form_id")
     return judged.select(*forms.columns, answered.eqNullSafe(True).alias("answered"))

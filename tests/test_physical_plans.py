@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from delayflow.operators import forms, messages, results
+from delayflow.operators import forms, layout, messages, results
 from delayflow.plans import catalog
 from delayflow.plans.context import table
 from delayflow.schemas import REQUEST_FIELDS
@@ -44,19 +44,26 @@ def test_a_filter_on_a_decoded_field_does_not_parse_again(spark, awkward_dir, ex
 
 
 @pytest.fixture
-def built(spark, awkward_dir):
-    submitted = table(spark, awkward_dir, "request_forms")
-    return forms.build_requests(submitted, table(spark, awkward_dir, "stored_distances"))
+def scoring_operators(spark, awkward_dir, model_home, explain):
+    """What it takes to get from forms to responses when Spark broadcasts nothing of its own accord."""
 
+    def plan():
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            submitted = table(spark, awkward_dir, "request_forms")
+            built = forms.build_requests(submitted, table(spark, awkward_dir, "stored_distances"))
+            return operators(explain(scoring.respond(forms.as_messages(built), model_home.classifiers.load())))
 
-def test_scoring_a_form_needs_neither_a_shuffle_nor_python(built, classifier, explain):
-    used = operators(explain(scoring.respond(forms.as_messages(built), classifier)))
+    return plan
+
+
+def test_scoring_a_form_needs_neither_a_shuffle_nor_python(scoring_operators):
+    used = scoring_operators()
     assert "BroadcastHashJoin" in used and not [name for name in used if re.match("Exchange|.*Python|.*Pandas", name)]
 
 
-def test_lookups_fall_back_to_a_shuffle_beyond_the_broadcast_threshold(spark, built, classifier, explain):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "BroadcastExchange" not in operators(explain(classifier.predict_requests(built)))
+def test_lookups_fall_back_to_a_shuffle_beyond_the_broadcast_limit(monkeypatch, scoring_operators):
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 10)
+    assert "BroadcastExchange" not in scoring_operators()
 
 
 @pytest.mark.parametrize(
