@@ -178,6 +178,12 @@ def _compare(workspace: Workspace, options: Namespace) -> object:
     return training.compare_with_results(workspace)
 
 
+@_command()
+def _fit_vocabularies(workspace: Workspace, options: Namespace) -> object:
+    """Fit and save the vocabularies of the categorical features."""
+    return training.fit_vocabularies(workspace).vocabulary.sizes
+
+
 @_command(_LINES)
 def _train_regressor(workspace: Workspace, options: Namespace) -> object:
     """Train the regressor on a feature export and put it into service."""
@@ -202,10 +208,15 @@ def _score(workspace: Workspace, options: Namespace) -> object:
     return daily.score_requests(workspace, _days(options))
 
 
-@_command(*_ANY_DAYS, _argument("--mode", choices=daily.LOAD_MODES, default="append"))
+@_command(
+    *_ANY_DAYS,
+    _argument("--mode", choices=daily.LOAD_MODES, default="append"),
+    _argument("--from-table", action="store_true", help="read result_lines instead of the result folders"),
+)
 def _load_results(workspace: Workspace, options: Namespace) -> object:
     """Load result folders into the results collection."""
-    return daily.load_results(workspace, _days(options), options.mode).groupBy("result_day", "is_object").count()
+    lines = workspace.table("result_lines") if options.from_table else None
+    return daily.load_results(workspace, _days(options), options.mode, lines).groupBy("result_day", "is_object").count()
 
 
 @_command(*_SOME_DAYS)

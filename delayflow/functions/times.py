@@ -59,6 +59,11 @@ def utc_text(instant: ColumnOrName) -> Column:
     return _utc_clock(instant).cast("string")
 
 
+def iso_text(instant: ColumnOrName) -> Column:
+    """The inverse of :func:`iso_instant`, written without a zone."""
+    return F.translate(utc_text(instant), " ", "T")
+
+
 def period_start(instant: ColumnOrName, seconds: int) -> Column:
     """The start of the period that holds an instant, for equal periods counted from 1970 in UTC."""
     micros = F.unix_micros(instant)

@@ -28,6 +28,7 @@ from delayflow.models.store import Model
 from delayflow.operators import features
 from delayflow.schemas import DAY_FIELDS, DEP_DELAY, DISTANCE
 from delayflow.session import side_by_side
+from delayflow.sources import files
 from delayflow.sources.lines import read_lines
 from delayflow.sources.scratch import materialize
 from delayflow.workspace import Workspace
@@ -86,10 +87,11 @@ def train_classifier(
     rows = materialize(features.decode_all_lines(lines))
     null_counts = {row.field_name: row.null_count for row in features.null_profile(rows).collect()}
     log.info("Fields with nulls: %s", null_counts)
-    version = workspace.classifiers.save(fit_classifier(rows, settings))
-    scored = materialize(workspace.classifiers.load(version).predict(trainable_rows(rows)))
+    classifier = fit_classifier(rows, settings)
+    scored = materialize(classifier.predict(trainable_rows(rows)))
     accuracy = measure(scored, "training rows")
     unusable = rows.count() - accuracy.rows
+    version = workspace.classifiers.save(classifier)
     log.info("Saved classifier version %d, leaving out %d unusable lines: %s", version, unusable, accuracy)
     return ClassifierTraining(version, null_counts, unusable, accuracy, scored)
 
@@ -98,12 +100,18 @@ def retrain(
     workspace: Workspace, fraction: float | None = None, settings: ForestSettings = ForestSettings()
 ) -> ClassifierTraining:
     """Export the history's features, then train on that export. A retry reuses an export that was finished."""
+    export = workspace.path(feature_jobs.EXPORT)
+
+    def extract() -> None:
+        feature_jobs.export_features(workspace, fraction)
 
     def train() -> ClassifierTraining:
-        return train_classifier(workspace, read_lines(workspace.spark, workspace.path(feature_jobs.EXPORT)), settings)
+        # Between two attempts, another job may have begun to replace the export and failed.
+        if not files.is_finished(workspace.spark, export):
+            extract()
+        return train_classifier(workspace, read_lines(workspace.spark, export), settings)
 
-    steps = {"extract": lambda: feature_jobs.export_features(workspace, fraction), "train": train}
-    return run_steps(workspace, "retrain", steps)["train"]
+    return run_steps(workspace, f"retrain_{fraction or 'all'}", {"extract": extract, "train": train})["train"]
 
 
 def fit_vocabularies(workspace: Workspace) -> Encoder:
@@ -118,10 +126,11 @@ def train_regressor(workspace: Workspace, lines: DataFrame | None = None) -> Reg
     """Fit the regressor on a feature export, by default ``feature_lines``, and put it into service."""
     lines = workspace.table("feature_lines") if lines is None else lines
     rows = materialize(features.decode_features(lines, ["arr_delay", *REGRESSOR_FEATURES.columns]))
-    version = workspace.regressors.save(fit_regressor(rows))
-    scored = workspace.regressors.load(version).estimate(trainable_rows(rows, REGRESSOR_FEATURES))
+    regressor = fit_regressor(rows)
+    scored = regressor.estimate(trainable_rows(rows, REGRESSOR_FEATURES))
     squared_error = F.avg((F.col("delay") - F.col("arr_delay")) ** 2)
     error, deviation = scored.agg(F.sqrt(squared_error), F.stddev_pop("arr_delay")).first()
+    version = workspace.regressors.save(regressor)
     log.info("Saved regressor version %d: training error %.2f minutes, deviation %.2f", version, error, deviation)
     return RegressorTraining(version, error, deviation, scored)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.documents import column_names, to_document
 from delayflow.functions.ids import document_id, name_uuid
-from delayflow.functions.times import date_parts, form_date, utc_text
+from delayflow.functions.times import date_parts, form_date, iso_text
 from delayflow.functions.values import decimal_number, fails, filled, finite, is_filled, is_finite
 from delayflow.operators.distances import ROUTE_KEYS, with_distance
 from delayflow.schemas import REQUEST_MONDAY, TASK_FIELDS, TYPED_REQUEST_FIELDS
@@ -37,7 +37,7 @@ def as_tasks(requests: DataFrame) -> DataFrame:
     tasks = requests.withColumns(
         {
             "task_id": document_id("requested_at", "form_id"),
-            "requested_at": F.translate(utc_text("requested_at"), " ", "T"),
+            "requested_at": iso_text("requested_at"),
         }
     )
     return tasks.select(*column_names(TASK_FIELDS), "form_id")

@@ -8,6 +8,7 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -105,4 +106,4 @@ def next_number(spark: SparkSession, path: str, name: str) -> int:
 
 def write_folder(rows: DataFrame, path: str) -> None:
     """Write Parquet to a folder, which counts as finished only once every file is in place."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    rows.write.mode("overwrite").options(**MARK_WHEN_FINISHED).parquet(path)

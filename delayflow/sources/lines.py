@@ -55,7 +55,7 @@ def write_export(
     """
     ordered = sort_across_tasks(rows, order, 1 if single_file else None)
     documents = ordered.select(*(F.col(field.column).alias(field.key) for field in fields))
-    writer = documents.write.mode("overwrite").option("timeZone", "UTC")
+    writer = documents.write.mode("overwrite").options(timeZone="UTC", **files.MARK_WHEN_FINISHED)
     writer.json(path, compression=compression, ignoreNullFields=False)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from delayflow.cli import main
 from tests.comparing import rows_of
-from tests.tables import add_rows, at, plausible_flights
+from tests.tables import add_rows, at, files_under, plausible_flights
 
 
 @pytest.fixture
@@ -35,6 +35,25 @@ def test_from_the_history_to_answers_by_batch_and_by_stream(run, tmp_path):
     assert "responses/change=1" in run("compact", "response-table")
 
 
+@pytest.mark.parametrize(
+    ("arguments", "written"),
+    [
+        (["merge-deliveries"], "flight_history"),
+        (["export-features", "--fraction", "0.5", "--single-file"], "feature_export"),
+        (["refresh-features"], "feature_table"),
+        (["publish-summary", "fleets"], "fleets.parquet"),
+        (["fit-vocabularies"], "models/encoder"),
+        (["train", "--trees", "1", "--max-depth", "1"], "models/classifier"),
+        (["fetch"], "daily_requests/request_day=2024-12-06"),
+        (["load-results", "2024-10-02", "--from-table", "--mode", "merge"], "results/result_day=2024-10-02"),
+    ],
+)
+def test_a_job_reads_the_input_path_and_writes_only_under_the_base_path(run, tmp_path, awkward_dir, arguments, written):
+    inputs = files_under(awkward_dir)
+    run(*arguments, "--input-path", awkward_dir)
+    assert files_under(tmp_path / written) and files_under(awkward_dir) == inputs
+
+
 def test_sql_over_the_input_tables_is_written_out(spark, run, tmp_path):
     add_rows(tmp_path, "flights", plausible_flights(5))
     run("sql", "SELECT count(*) AS flights FROM {flights}", "--output", str(tmp_path / "answer"))

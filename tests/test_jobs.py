@@ -157,8 +157,8 @@ def test_failed_training_keeps_the_old_model_and_its_retry_reuses_the_export(mon
     add_rows(workspace.base_path, "flights", plausible_flights(200))
     workspace.classifiers.save(classifier)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(training, "fit_classifier", stop)
-        training.retrain(workspace)
+        patch.setattr(training, "measure", stop)
+        training.retrain(workspace, settings=SMALL_FOREST)
     assert workspace.classifiers.versions() == [1]
     export = files_under(workspace.path(features.EXPORT))
     assert training.retrain(workspace, settings=SMALL_FOREST).version == 2

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from delayflow.models.evaluation import measure
+from delayflow.operators.features import decode_features
 from delayflow.plans import daily, features, models, sql, streams
-from delayflow.plans.context import table, with_classifier
+from delayflow.plans.context import table, with_classifier, with_regressor
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 
 LABEL = f"({sql.delay_class('arr_delay')})::DOUBLE AS label"
@@ -54,6 +55,9 @@ def test_train_delay_classifier(spark, sample_dir):
     expected = f"SELECT line_no, {ROUTE}, dep_delay, {LABEL} FROM {sql.FEATURE_OBJECTS} WHERE {TRAINABLE}"
     assert_matches_sql(trained.drop("prediction"), expected, sample_dir)
     assert_beats_baseline(trained, 0.08)
+    saved = with_classifier(spark, sample_dir).classifiers.load()
+    again = saved.predict(decode_features(table(spark, sample_dir, "feature_lines")))
+    assert trained.drop("label").exceptAll(again.select(*trained.drop("label").columns)).isEmpty()
 
 
 def test_retrain_from_history(spark, data_root):
@@ -120,6 +124,9 @@ def test_train_delay_regressor(spark, sample_dir):
     error = F.col("delay") - F.col("arr_delay")
     bias, unexplained = trained.agg(F.avg(error), F.avg(error * error) / F.var_pop("arr_delay")).first()
     assert abs(bias) < 0.01 and unexplained <= 0.99
+    saved = with_regressor(spark, sample_dir).regressors.load()
+    again = saved.estimate(decode_features(table(spark, sample_dir, "feature_lines")))
+    assert trained.exceptAll(again.select(*trained.columns)).isEmpty()
 
 
 def test_regress_request_delays(spark, sample_dir):
