@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -93,7 +93,15 @@ def _lines(workspace: Workspace, options: Namespace) -> DataFrame | None:
     return read_lines(workspace.spark, options.lines) if options.lines else None
 
 
-@_command(_argument("name", choices=sorted(plans.catalog()), metavar="NAME"))
+def _query_name(parser: ArgumentParser) -> None:
+    """The argument that names a query, with every query's purpose at the end of the help."""
+    catalog = plans.catalog()
+    parser.add_argument("name", choices=sorted(catalog), metavar="NAME")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "queries:\n" + "\n".join(f"  {name}\n      {plan.__doc__}" for name, plan in catalog.items())
+
+
+@_command(_query_name)
 def _query(workspace: Workspace, options: Namespace) -> object:
     """Run a ready-made query on the input tables."""
     return plans.catalog()[options.name](workspace.spark, workspace.input_path or workspace.base_path)

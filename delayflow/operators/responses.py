@@ -66,7 +66,7 @@ def hourly_latency(forms: DataFrame, messages: DataFrame) -> DataFrame:
         F.count_if((wait > EXPECTED_SECONDS) & (wait <= PATIENCE_SECONDS)).alias("slow_count"),
         F.count_if(wait > PATIENCE_SECONDS).alias("overdue_count"),
         F.count_if(wait.isNull()).alias("unanswered_count"),
-        F.avg(wait).alias("mean_wait_seconds"),
+        (F.avg("wait_micros") / MICROS_PER_SECOND).alias("mean_wait_seconds"),
         F.max(wait).alias("max_wait_seconds"),
     )
 

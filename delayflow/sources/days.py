@@ -84,8 +84,10 @@ class DayFolders:
 
     def replace(self, rows: DataFrame, days: Container[str] | None = None) -> None:
         """Make the rows the whole content of their days, and empty any other day of ``days``."""
-        folders = [self.folder(day) for day in self.stored_days(days)] if days else []
-        witnesses = {folder: files.any_data_file(self.spark, folder) for folder in folders}
+        folders = [self.folder(day) for day in self.stored_days(days)]
+        for folder in folders:
+            files.check_replaceable(self.spark, folder)
+        witnesses = {folder: files.any_data_file(self.spark, folder) for folder in folders if days}
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over the days for which it has no rows: their files are still there.
         for folder, witness in witnesses.items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 FINISHED_MARKER = "_SUCCESS"
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_VISIBLE = "[!_.]*"
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -80,17 +83,27 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    """The status of each entry of a folder that fits a glob pattern."""
+    file_system, location = _locate(spark, f"{glob_escape(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one of the files that a reader of the folder would see, if there is any."""
-    file_system, location = _locate(spark, f"{glob_escape(folder)}/[!_.]*")
-    return next((status.getPath().toString() for status in file_system.globStatus(location) or []), None)
+    return next((status.getPath().toString() for status in _matching(spark, folder, _VISIBLE)), None)
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but the part files of an earlier output."""
+    if is_file(spark, path) or len(_matching(spark, path, _VISIBLE)) > len(_matching(spark, path, "part-*")):
+        raise FileExistsError(f"Will not replace {path}, which holds more than the output of a job")
 
 
 def partition_values(spark: SparkSession, path: str, name: str, finished_only: bool = False) -> list[str]:
     """The values of the ``name=value`` folders directly under a path."""
-    pattern = f"{glob_escape(path)}/{name}=*" + (f"/{FINISHED_MARKER}" if finished_only else "")
-    file_system, location = _locate(spark, pattern)
-    found = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    pattern = f"{name}=*/{FINISHED_MARKER}" if finished_only else f"{name}=*"
+    found = (status.getPath().toString() for status in _matching(spark, path, pattern))
     return sorted(match.rpartition(f"/{name}=")[2].partition("/")[0] for match in found)
 
 

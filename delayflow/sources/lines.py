@@ -53,6 +53,7 @@ def write_export(
 
     ``single_file`` is for handing a small export to another tool: one task then writes everything.
     """
+    files.check_replaceable(rows.sparkSession, path)
     ordered = sort_across_tasks(rows, order, 1 if single_file else None)
     documents = ordered.select(*(F.col(field.column).alias(field.key) for field in fields))
     writer = documents.write.mode("overwrite").options(timeZone="UTC", **files.MARK_WHEN_FINISHED)

@@ -75,6 +75,11 @@ class ParquetStore(Store):
             options = {**options, "path": f"{folder}/{{{name}}}"}
         return super().read_stream(**options)
 
+    def write(self, rows: DataFrame, replace: bool = False) -> None:
+        if replace:
+            files.check_replaceable(self.spark, self.path)
+        super().write(rows, replace)
+
     def check_open_to_new_stream(self) -> None:
         """Spark's file sink would hide files that it did not write, and skip batch numbers that it has seen."""
         if files.is_file(self.spark, self.path) or files.any_data_file(self.spark, self.path):

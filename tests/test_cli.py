@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from delayflow.cli import main
+from delayflow.plans import catalog
 from tests.comparing import rows_of
 from tests.tables import add_rows, at, files_under, plausible_flights
 
@@ -60,6 +61,13 @@ def test_sql_over_the_input_tables_is_written_out(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(5,)]
 
 
+def test_the_help_gives_every_querys_purpose(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(name in printed and plan.__doc__ in printed for name, plan in catalog().items())
+
+
 def test_mistakes_end_with_a_message(run):
     assert "Input not found: missing.jsonl" in run("import-distances", "missing.jsonl", status=1)
     assert "takes no --lateness" in run("serve", "predict", "--lateness", "1 hour", status=1)

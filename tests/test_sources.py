@@ -8,12 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from delayflow.schemas import ORIGIN
 from delayflow.sources import files, lines, scratch
 from delayflow.sources.batches import BatchFolders
 from delayflow.sources.connectors import KafkaTopic, from_records, store_at, to_records
 from delayflow.sources.days import DayFolders, DayRange, day_of
 from delayflow.sources.keyed import DatabaseKeyedTable, ParquetKeyedTable
-from delayflow.sources.stores import BatchId, Store
+from delayflow.sources.stores import BatchId, ParquetStore, Store
 from tests.comparing import rows_of
 from tests.tables import NOON, files_under, frame, message, numbered, session_settings
 
@@ -106,6 +107,23 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark,
     assert all(f"day={THIRD}" in name for name in folders.read(DayRange.of(THIRD)).inputFiles())
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "p", "partners.csv"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, name):
+    folders = DayFolders(spark, str(tmp_path), "day", "origin string")
+    rows, kept = frame(spark, "origin string, day date", [("AAA", FIRST)]), tmp_path / f"day={FIRST}" / name
+    kept.parent.mkdir()
+    kept.write_text("by hand")
+    for replace in (
+        lambda: folders.replace(rows),
+        lambda: lines.write_export(rows, str(kept.parent), [ORIGIN], ["origin"]),
+        lambda: ParquetStore(spark, str(kept)).write(rows, replace=True),
+        lambda: ParquetStore(spark, str(tmp_path)).write(rows, replace=True),
+    ):
+        with pytest.raises(FileExistsError):
+            replace()
+    assert kept.read_text() == "by hand"
+
+
 def test_lines_are_numbered_through_split_and_compressed_files(spark, tmp_path):
     texts = [f"line {number}" if number % 50 else "" for number in range(3000)]
     (tmp_path / "a.jsonl").write_text("\n".join(texts[:2001]) + "\n")
