@@ -6,6 +6,7 @@ against its baseline.
 
 from __future__ import annotations
 
+import math
 import statistics
 import uuid
 
@@ -27,6 +28,32 @@ USABLE_FLIGHTS = f"""
     FROM ({features.EXTRACT_FEATURES_SQL}) WHERE {TRAINABLE}
 """
 
+# For each plan that scores known arrivals: the column that the model fills, and SQL for all the others.
+ROWS = {
+    models.train_delay_classifier: (
+        "prediction",
+        f"SELECT line_no, {ROUTE}, dep_delay, {LABEL} FROM {sql.FEATURE_OBJECTS} WHERE {TRAINABLE}",
+    ),
+    models.retrain_from_history: ("prediction", USABLE_FLIGHTS),
+    models.holdout_delay_classifier: ("prediction", f"{USABLE_FLIGHTS} AND flight_date >= DATE '2024-07-01'"),
+    models.compare_model_versions: (
+        "new_prediction",
+        f"""
+        SELECT line_no, ({sql.delay_class("avg(f.arr_delay)")})::DOUBLE AS label, prediction AS old_prediction
+        FROM (SELECT * REPLACE (date_text AS flight_date) FROM {sql.RESULTS}) r
+        JOIN flights f USING (carrier, flight_date, flight_num, origin, dest)
+        WHERE prediction IN (0, 1, 2, 3) AND isfinite(f.arr_delay) GROUP BY line_no, prediction
+        """,
+    ),
+    models.train_delay_regressor: (
+        "delay",
+        f"""
+        SELECT line_no, origin, dest, flight_num, arr_delay FROM {sql.FEATURE_OBJECTS}
+        WHERE {HAS_NUMBERS} AND origin || dest || flight_num IS NOT NULL
+        """,
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def sample_dir(data_root):
@@ -50,10 +77,22 @@ def assert_beats_baseline(rows, margin, prediction="prediction"):
     assert measured.accuracy >= measured.baseline + margin
 
 
+def run_checked(spark, plan, data_dir):
+    """A plan's result, after making sure that it has the right rows and that the model answered each."""
+    answer, statement = ROWS[plan]
+    result = plan(spark, data_dir)
+    assert_matches_sql(result.drop(answer), statement, data_dir)
+    assert result.where(F.isnull(answer) | F.isnan(answer)).isEmpty()
+    return result
+
+
+@pytest.mark.parametrize("plan", ROWS, ids=lambda plan: plan.__name__)
+def test_among_odd_rows_exactly_the_usable_ones_are_scored(spark, awkward_dir, plan):
+    assert not run_checked(spark, plan, awkward_dir).isEmpty()
+
+
 def test_train_delay_classifier(spark, sample_dir):
-    trained = models.train_delay_classifier(spark, sample_dir)
-    expected = f"SELECT line_no, {ROUTE}, dep_delay, {LABEL} FROM {sql.FEATURE_OBJECTS} WHERE {TRAINABLE}"
-    assert_matches_sql(trained.drop("prediction"), expected, sample_dir)
+    trained = run_checked(spark, models.train_delay_classifier, sample_dir)
     assert_beats_baseline(trained, 0.08)
     saved = with_classifier(spark, sample_dir).classifiers.load()
     again = saved.predict(decode_features(table(spark, sample_dir, "feature_lines")))
@@ -61,17 +100,11 @@ def test_train_delay_classifier(spark, sample_dir):
 
 
 def test_retrain_from_history(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    trained = models.retrain_from_history(spark, data_dir)
-    assert_matches_sql(trained.drop("prediction"), USABLE_FLIGHTS, data_dir)
-    assert_beats_baseline(trained, 0.08)
+    assert_beats_baseline(run_checked(spark, models.retrain_from_history, str(data_root / "sf0.001")), 0.08)
 
 
 def test_holdout_delay_classifier(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    later = models.holdout_delay_classifier(spark, data_dir)
-    assert_matches_sql(later.drop("prediction"), f"{USABLE_FLIGHTS} AND flight_date >= DATE '2024-07-01'", data_dir)
-    assert_beats_baseline(later, 0.05)
+    assert_beats_baseline(run_checked(spark, models.holdout_delay_classifier, str(data_root / "sf0.001")), 0.05)
 
 
 def test_tune_delay_classifier(spark, data_root):
@@ -100,14 +133,7 @@ def test_request_class_probabilities_follow_the_departure_delay(spark, sample_di
 
 
 def test_compare_model_versions_and_calibration(spark, sample_dir):
-    compared = models.compare_model_versions(spark, sample_dir)
-    expected = f"""
-        SELECT line_no, ({sql.delay_class("avg(f.arr_delay)")})::DOUBLE AS label, prediction AS old_prediction
-        FROM (SELECT * REPLACE (date_text AS flight_date) FROM {sql.RESULTS}) r
-        JOIN flights f USING (carrier, flight_date, flight_num, origin, dest)
-        WHERE prediction IN (0, 1, 2, 3) AND isfinite(f.arr_delay) GROUP BY line_no, prediction
-    """
-    assert_matches_sql(compared.drop("new_prediction"), expected, sample_dir)
+    compared = run_checked(spark, models.compare_model_versions, sample_dir)
     assert_beats_baseline(compared, 0.03, "new_prediction")
     bands = models.class_probability_calibration(spark, sample_dir).collect()
     assert sum(band.result_count for band in bands) == 4 * compared.count()
@@ -115,12 +141,7 @@ def test_compare_model_versions_and_calibration(spark, sample_dir):
 
 
 def test_train_delay_regressor(spark, sample_dir):
-    trained = models.train_delay_regressor(spark, sample_dir)
-    expected = f"""
-        SELECT line_no, origin, dest, flight_num, arr_delay FROM {sql.FEATURE_OBJECTS}
-        WHERE {HAS_NUMBERS} AND origin || dest || flight_num IS NOT NULL
-    """
-    assert_matches_sql(trained.drop("delay"), expected, sample_dir)
+    trained = run_checked(spark, models.train_delay_regressor, sample_dir)
     error = F.col("delay") - F.col("arr_delay")
     bias, unexplained = trained.agg(F.avg(error), F.avg(error * error) / F.var_pop("arr_delay")).first()
     assert abs(bias) < 0.01 and unexplained <= 0.99
@@ -140,6 +161,14 @@ def test_regress_request_delays(spark, sample_dir):
     assert_matches_sql(stated, expected, sample_dir)
 
 
+def test_an_odd_form_gets_no_estimate_exactly_if_a_number_is_missing(spark, awkward_dir):
+    answers = rows_of(models.regress_request_delays(spark, awkward_dir), "distance", "day_of_year", "delay")
+    assert len(answers) == table(spark, awkward_dir, "request_forms").count()
+    for distance, day, delay in answers:
+        is_complete = distance is not None and math.isfinite(distance) and day is not None
+        assert math.isfinite(delay) if is_complete else delay is None
+
+
 def test_model_reload_check(spark, awkward_dir, scored):
     expected = scored("SELECT * FROM prediction_tasks").selectExpr(
         "task_id", "dep_delay", "prediction AS fitted_prediction", "prediction AS loaded_prediction"
