@@ -24,6 +24,12 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -61,11 +67,15 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, such as a model's settings, without starting a job."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -83,6 +93,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made earlier in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     """The status of each entry of a folder that fits a glob pattern."""
     file_system, location = _locate(spark, f"{glob_escape(folder)}/{pattern}")

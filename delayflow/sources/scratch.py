@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from delayflow.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_written_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -53,4 +55,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with _lock:
+        _written_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so only folders that this application made are ever removed.
+    """
+    for table in tables:
+        with _lock:
+            path = _written_tables.pop(table, None)
+        if path:
+            files.remove_own_folder(table.sparkSession, path)
