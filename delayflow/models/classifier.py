@@ -28,8 +28,9 @@ CLASSIFIER_FEATURES = FeatureSet(
 )
 
 _NUMBER_BINS = 32
+# The tasks follow the rows and not the cluster, since MLlib's seeded draws depend on how rows are split.
 _FEWEST_TASKS = 8
-_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True, order=True)
@@ -93,10 +94,10 @@ def fit_classifiers(
 ) -> list[DelayClassifier]:
     """One classifier per candidate, all from a single encoding of the rows."""
     trainable = trainable_rows(rows, features)
-    row_count, mean_label = trainable.agg(F.count("*"), F.avg("label")).first()
+    row_count = trainable.count()
     if not row_count:
         raise ValueError("No row has all features and an arrival delay, so there is nothing to train on")
-    encoder = Encoder.fit(with_label(rows), features, outcome=F.col("label") - mean_label)
+    encoder = Encoder.fit(with_label(rows), features)
     assembler = encoder.assembler()
     inputs = encoder.inputs(trainable).select("label", *assembler.getInputCols())
     inputs = deal_by_content(inputs, max(_FEWEST_TASKS, math.ceil(row_count / _ROWS_PER_TASK)))

@@ -20,8 +20,9 @@ REGRESSOR_FEATURES = FeatureSet(
 )
 SHRINKAGE_ROWS = 20
 
-# Each iteration is a pass over the rows, and the error hardly moves after a dozen.
-_ITERATIONS = 12
+# The fit ends when its loss changes by less than this share. One that has not by the last iteration fails.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 2_000
 
 
 class DelayRegressor(Model):
@@ -53,11 +54,16 @@ def fit_regressor(
             labelCol="arr_delay",
             predictionCol="delay",
             solver="l-bfgs",
-            maxIter=_ITERATIONS,
+            tol=TOLERANCE,
+            maxIter=MAX_ITERATIONS,
             standardization=False,
             # MLlib weighs the penalty against the mean error, in units of the label's standard deviation.
             regParam=shrinkage_rows * spread / row_count,
         ),
     ]
     fitted = Pipeline(stages=stages).fit(encoder.inputs(trainable))
-    return DelayRegressor(encoder, fitted, {"shrinkage_rows": shrinkage_rows, "rows": row_count})
+    iterations = fitted.stages[-1].summary.totalIterations
+    if iterations >= MAX_ITERATIONS:
+        raise ValueError(f"The regression has not converged after {iterations} iterations")
+    settings = {"shrinkage_rows": shrinkage_rows, "rows": row_count, "iterations": iterations}
+    return DelayRegressor(encoder, fitted, settings)

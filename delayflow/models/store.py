@@ -52,7 +52,7 @@ class ModelStore(Generic[ModelType]):
         vocabulary = model.encoder.vocabulary
         description = {
             "features": asdict(model.encoder.features),
-            "vocabulary": {"sizes": vocabulary.sizes, "by_effect": vocabulary.by_effect},
+            "vocabulary": {"sizes": vocabulary.sizes},
             "settings": model.settings,
         }
         files.write_folder(vocabulary.table, f"{folder}/vocabulary")
@@ -70,6 +70,8 @@ class ModelStore(Generic[ModelType]):
             raise FileNotFoundError(f"No such saved model under {self.path}; its versions are {versions}")
         folder = f"{self.path}/version={version}"
         description = json.loads(files.read_text(self.spark, f"{folder}/model.json"))
+        if description["vocabulary"].get("by_effect"):
+            raise ValueError(f"Version {version} encodes categories in a way that is no longer supported; retrain it")
         table = self.spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
-        encoder = Encoder(FeatureSet(**description["features"]), Vocabulary(table, **description["vocabulary"]))
+        encoder = Encoder(FeatureSet(**description["features"]), Vocabulary(table, description["vocabulary"]["sizes"]))
         return self.model_type(encoder, PipelineModel.load(f"{folder}/stages"), description["settings"], version)

@@ -11,72 +11,54 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_present
 from delayflow.operators.layout import broadcast_if_small
 from delayflow.operators.positions import with_position
 from delayflow.schemas import FEATURE_KEYS
-from delayflow.sources.scratch import materialize
+from delayflow.sources.scratch import materialize, release
 
 Unseen = Literal["keep", "skip", "error"]
 
-VOCABULARY_SCHEMA = "field_name string, category string, row_count bigint, category_index int, effect double"
-
-# MLlib's trees need time that grows with the square of a category's values.
-MOST_INDEXED_VALUES = 20_000
-# The mean of fewer rows than this would mostly give away their own labels.
-FEWEST_ROWS_FOR_EFFECT = 30
+VOCABULARY_SCHEMA = "field_name string, category string, row_count bigint, category_index int"
 
 
 def index_column(column: str) -> str:
     return f"{column}_index"
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str], outcome: Column | None = None) -> DataFrame:
-    """The ``row_count`` of every non-null ``category`` of every ``field_name``, from one pass.
-
-    ``effect`` is the category's mean outcome, where enough rows have one.
-    """
+def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of every non-null ``category`` of every ``field_name``, from one pass."""
     values = [F.col(column).cast("string").alias(FEATURE_KEYS[column]) for column in columns]
-    rows = rows.withColumn("outcome", F.lit(outcome).cast("double"))
-    long = rows.unpivot("outcome", values, "field_name", "category")
-    effect = F.when(F.count("outcome") >= FEWEST_ROWS_FOR_EFFECT, F.avg("outcome"))
-    categories = long.where(is_present("category")).groupBy("field_name", "category")
-    return categories.agg(F.count("*").alias("row_count"), effect.alias("effect"))
+    long = rows.unpivot([], values, "field_name", "category")
+    return long.where(is_present("category")).groupBy("field_name", "category").agg(F.count("*").alias("row_count"))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table in the layout of ``VOCABULARY_SCHEMA``, and the number of values of each column.
-
-    The columns in ``by_effect`` are encoded as a number, each value's effect, instead of as an index.
-    """
+    """A table in the layout of ``VOCABULARY_SCHEMA``, and the number of values of each column."""
 
     table: DataFrame
     sizes: Mapping[str, int]
-    by_effect: Sequence[str] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], outcome: Column | None = None) -> Vocabulary:
-        """Number each column's values from 0: the most frequent first, ties by code point.
-
-        Given an ``outcome`` whose mean is zero, a column with too many values for a tree is encoded by effect.
-        """
-        counts = materialize(category_counts(rows, columns, outcome))
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        """Number each column's values from 0: the most frequent first, ties by code point."""
+        counts = materialize(category_counts(rows, columns))
         counted = dict(counts.groupBy("field_name").count().collect())
         sizes = {column: counted.get(FEATURE_KEYS[column], 0) for column in columns}
         order = [F.desc("row_count"), "category"]
         ranked = with_position(counts, ["field_name"], order, largest_group=max(sizes.values()))
         index = (F.col("position") - 1).cast("int").alias("category_index")
-        table = materialize(ranked.select("field_name", "category", "row_count", index, "effect"))
-        too_large = [column for column, size in sizes.items() if size > MOST_INDEXED_VALUES]
-        return cls(table, sizes, too_large if outcome is not None else ())
+        table = materialize(ranked.select("field_name", "category", "row_count", index))
+        release(counts)
+        return cls(table, sizes)
 
     @property
     def largest_index(self) -> int:
-        return max((size for column, size in self.sizes.items() if column not in self.by_effect), default=0)
+        return max(self.sizes.values())
 
     @cached_property
     def _join_side(self) -> DataFrame:
@@ -85,21 +67,18 @@ class Vocabulary:
     def encode(self, rows: DataFrame, unseen: Unseen = "keep") -> DataFrame:
         """Add ``<column>_index`` for every column, marked as categorical for MLlib.
 
-        A null or unseen value gets the vocabulary's size, or no effect (``keep``), loses its row (``skip``)
+        A null or unseen value gets the vocabulary's size (``keep``), loses its row (``skip``)
         or fails the job (``error``).
         """
         if unseen not in get_args(Unseen):
             raise ValueError(f"unseen is one of {get_args(Unseen)}, not {unseen!r}")
         for column, size in self.sizes.items():
-            if column in self.by_effect:
-                code, fallback, attribute = F.zeroifnull("effect"), 0, {"type": "numeric"}
-            else:
-                code, fallback, attribute = F.col("category_index"), size, {"type": "nominal", "num_vals": size + 1}
+            fallback, attribute = size, {"type": "nominal", "num_vals": size + 1}
             value = F.col(column).cast("string")
             if unseen == "error":
                 fallback = F.raise_error(F.format_string(f"Unseen {column}: %s", value))
             known = self._join_side.where(F.col("field_name") == FEATURE_KEYS[column])
-            known = known.select(F.col("category").alias("_category"), code.alias("_code"))
+            known = known.select(F.col("category").alias("_category"), F.col("category_index").alias("_code"))
             encoded = F.coalesce("_code", F.lit(fallback)).cast("double")
             rows = rows.join(known, value == F.col("_category"), "inner" if unseen == "skip" else "left").select(
                 *rows.columns, encoded.alias(index_column(column), metadata={"ml_attr": attribute})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.delays import CLASS_EDGES
 from delayflow.models import evaluation
+from delayflow.models import regressor as regression
 from delayflow.models.classifier import ForestSettings, fit_classifier, trainable_rows
 from delayflow.models.encoding import Encoder, FeatureSet
 from delayflow.models.regressor import fit_regressor
@@ -87,19 +88,15 @@ def test_the_same_rows_in_another_layout_give_the_saved_model(spark, classifier,
     assert_same_rows(refitted.request_probabilities(held_out), classifier.request_probabilities(held_out))
 
 
-def test_a_category_with_too_many_values_for_a_tree_enters_by_its_effect(spark, workspace):
-    def flights(count, seed):
-        """Origin AAA is always very late, and two flights in three have an origin of their own."""
-        rows = plausible_flights(count, seed)
-        for number, row in enumerate(rows):
-            row["origin"] = f"once {seed} {number}" if number % 3 else row["origin"]
-            row["arr_delay"] = 90.0 if row["origin"] == "AAA" else row["arr_delay"]
-        return features_of(spark, rows)
-
-    workspace.classifiers.save(fit_classifier(flights(33_000, 1), features=FeatureSet(["dep_delay"], ["origin"])))
+def test_a_category_stays_unordered_however_many_values_it_has(spark, workspace):
+    flight = plausible_flights(1)[0]
+    flights = [{**flight, "origin": f"{number:05d}", "arr_delay": 90.0 * (number % 2)} for number in range(20_100)]
+    rows = trainable_rows(features_of(spark, flights))
+    workspace.classifiers.save(fit_classifier(rows, STUMP, FeatureSet([], ["origin"])))
     loaded = workspace.classifiers.load()
-    assert loaded.encoder.vocabulary.by_effect == ["origin"]
-    assert evaluation.measure(loaded.predict(trainable_rows(flights(900, 2))), "hold-out rows").accuracy > 0.98
+    codes = loaded.encoder.inputs(rows).select("origin_index")
+    assert codes.schema[0].metadata["ml_attr"] == {"type": "nominal", "num_vals": 20_101}
+    assert codes.distinct().count() == 20_100
 
 
 def test_a_model_is_replaced_only_by_a_save_that_finishes(monkeypatch, workspace, classifier, held_out):
@@ -144,6 +141,16 @@ def test_the_regressor_finds_an_airports_effect_and_copes_with_odd_rows(spark):
     assert without_distance == without_date == (None,) and 0 < unseen < 20
 
 
+def test_the_regression_ends_on_its_tolerance_or_fails(monkeypatch, spark):
+    flights = [{**row, "flight_num": str(int(number**0.7))} for number, row in enumerate(plausible_flights(2_000))]
+    rows = features_of(spark, flights)
+    iterations = fit_regressor(rows).settings["iterations"]
+    assert 12 < iterations < regression.MAX_ITERATIONS
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 12)
+    with pytest.raises(ValueError, match="not converged"):
+        fit_regressor(rows)
+
+
 def test_calibration_compares_stated_and_observed_shares(spark):
     layout = "label double, p_0 double, p_1 double, p_2 double, p_3 double"
     scored = frame(spark, layout, [(0, 1.0, 0, 0, 0), (0, 0.5, 0.5, 0, 0), (1, 0.75, 0.25, 0, 0)])
