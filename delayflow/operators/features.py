@@ -13,7 +13,7 @@ from delayflow.functions.times import clock_minutes, instant_on, iso_date, overn
 from delayflow.functions.values import finite, is_blank, is_present
 from delayflow.operators.counting import tabulate
 from delayflow.operators.decoding import decode, decode_objects
-from delayflow.operators.history import FLIGHT_KEYS
+from delayflow.operators.layout import with_copy_number
 from delayflow.operators.positions import first_rows
 from delayflow.operators.sampling import repeatable_sample
 from delayflow.schemas import FEATURE_FIELDS
@@ -26,9 +26,6 @@ TIE_ORDER = ("flight_date", "dep_delay", "arr_delay", "distance", "day_of_month"
 TRAINING_FRACTION, TRAINING_SEED = 0.1, 27
 SPOT_CHECK_FRACTION, SPOT_CHECK_SEED = 0.001, 18
 
-# What tells one report of a flight from another.
-_DRAWN_BY = (*FLIGHT_KEYS, "crs_dep_time", "distance", "dep_delay", "arr_delay", "loaded_at")
-
 
 def with_both_delays(flights: DataFrame) -> DataFrame:
     """Leave out cancelled and diverted flights, which have no delay to learn from."""
@@ -37,7 +34,7 @@ def with_both_delays(flights: DataFrame) -> DataFrame:
 
 def training_sample(flights: DataFrame, fraction: float = TRAINING_FRACTION, seed: int = TRAINING_SEED) -> DataFrame:
     """A repeatable share of the flights that have both delays."""
-    return with_both_delays(repeatable_sample(flights, _DRAWN_BY, fraction, seed))
+    return with_both_delays(repeatable_sample(flights, fraction, seed))
 
 
 def flight_features(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +68,8 @@ def spot_check(
     flights: DataFrame, count: int = 6, fraction: float = SPOT_CHECK_FRACTION, seed: int = SPOT_CHECK_SEED
 ) -> DataFrame:
     """The features of the earliest departures in a thin sample, which span more days than the very first would."""
-    sample = flight_features(repeatable_sample(flights, _DRAWN_BY, fraction, seed)).where(is_present("crs_dep_time"))
+    scheduled = flight_features(flights).where(is_present("crs_dep_time"))
+    sample = repeatable_sample(with_copy_number(scheduled), fraction, seed).drop("copy")
     return first_rows(sample, ["crs_dep_time", *EXPORT_ORDER, *TIE_ORDER], count)
 
 
@@ -86,13 +84,18 @@ def decode_all_lines(lines: DataFrame) -> DataFrame:
     return decode(lines.where(~is_blank("line_text")), "line_text", FEATURE_FIELDS).drop("line_text")
 
 
-def null_profile(rows: DataFrame, fields: Sequence[Field] = FEATURE_FIELDS) -> DataFrame:
-    """The fields that have nulls, with how many, from a single pass."""
+def null_counts(rows: DataFrame, fields: Sequence[Field] = FEATURE_FIELDS) -> DataFrame:
+    """Every field's ``null_count`` beside the ``row_count``, from a single pass."""
     lines = (
         {"field_name": field.key, "null_count": F.count_if(F.col(field.column).isNull()), "row_count": F.count("*")}
         for field in fields
     )
-    return tabulate(rows, lines).where(F.col("null_count") > 0)
+    return tabulate(rows, lines)
+
+
+def null_profile(rows: DataFrame, fields: Sequence[Field] = FEATURE_FIELDS) -> DataFrame:
+    """The fields that have nulls, with how many."""
+    return null_counts(rows, fields).where(F.col("null_count") > 0)
 
 
 def with_label(features: DataFrame) -> DataFrame:

@@ -18,19 +18,39 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if, written out as text, they fit ``BROADCAST_BYTES``; else leave them to a shuffle."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows, written out as text, fit ``BROADCAST_BYTES``."""
     (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if their measured size allows; else leave them to a shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def sort_across_tasks(rows: DataFrame, order: Sequence[ColumnOrName], tasks: int | None = None) -> DataFrame:
-    """Sort like ``orderBy``, except that rows which tie may be split over neighbouring tasks."""
+    """Sort like ``orderBy``, except that rows which tie may be split over neighbouring tasks.
+
+    Unless ``tasks`` fixes their number, adaptive execution merges those that would get little.
+    """
     tagged = rows.withColumn("_source_task", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(tasks or task_count(rows.sparkSession), *order, "_source_task")
+    ranged = tagged.repartitionByRange(*([tasks] if tasks else []), *order, "_source_task")
     return ranged.drop("_source_task").sortWithinPartitions(*order)
 
 
+def _bundles(rows: DataFrame) -> DataFrame:
+    """Each distinct row once per bundle of its copies, with the number of the bundle's last copy as ``_left``."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return counted.withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-COPIES_PER_BUNDLE))))
+
+
+def with_copy_number(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts identical rows from 1, without sorting them in one task."""
+    first = F.greatest(F.col("_left") - COPIES_PER_BUNDLE, F.lit(0)) + 1
+    return _bundles(rows).select(*rows.columns, F.explode(F.sequence(first, "_left")).alias("copy"))
+
+
 def deal_by_content(rows: DataFrame, tasks: int) -> DataFrame:
     """Lay rows out evenly in a way that depends only on their values, not on how they were stored.
 
@@ -38,8 +58,6 @@ def deal_by_content(rows: DataFrame, tasks: int) -> DataFrame:
     travel as counted bundles, which are dealt out separately.
     """
     columns = rows.columns
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    bundles = counted.withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-COPIES_PER_BUNDLE))))
-    dealt = bundles.repartition(tasks, *columns, "_left").sortWithinPartitions(*columns, "_left")
+    dealt = _bundles(rows).repartition(tasks, *columns, "_left").sortWithinPartitions(*columns, "_left")
     copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(COPIES_PER_BUNDLE)).cast("int"))
     return dealt.select(*columns, F.explode(copies)).select(*columns)

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _DRAW_BITS = 53
 
 
-def repeatable_sample(rows: DataFrame, columns: Sequence[str], fraction: float, seed: int) -> DataFrame:
+def repeatable_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row with probability ``fraction``, without a shuffle.
 
-    The draw is a hash of the seed and some columns, so unlike ``DataFrame.sample`` it does not depend on
-    the order or splitting of the input. Rows that agree in those columns are drawn together.
+    The draw is a hash of the seed and the whole row, so unlike ``DataFrame.sample`` it does not depend on
+    the order or splitting of the input. Only exact copies are drawn together.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"A sample fraction lies between 0 and 1, not at {fraction}")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _DRAW_BITS)
+    # The hash passes over nulls, so it is told where they are.
+    nulls = F.array(*map(F.isnull, rows.columns))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), nulls, *rows.columns), 64 - _DRAW_BITS)
     return rows.where(draw < int(fraction * 2**_DRAW_BITS))

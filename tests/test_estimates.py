@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from delayflow.operators import features, messages, punctuality, responses
+from delayflow.operators.sampling import repeatable_sample
 from delayflow.plans import catalog
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import INF, NAN, add_rows, at, frame, message, plausible_flights
@@ -54,6 +55,17 @@ def test_a_sample_depends_on_its_seed_and_not_on_the_layout(spark, history):
     assert features.training_sample(flights, 1.0).count() == features.with_both_delays(flights).count()
 
 
+def test_rows_that_differ_anywhere_are_drawn_apart_and_copies_too_in_the_spot_check(spark):
+    flight = plausible_flights(1)[0]
+    flights = frame(spark, "flights", [{**flight, "tail_num": str(number)} for number in range(30_000)])
+    assert abs(features.training_sample(flights).count() - 3_000) < 200
+    assert features.spot_check(flights).count() == features.spot_check(flights.drop("tail_num")).count() == 6
+
+    mirrored = frame(spark, "a int, b int", [row for value in range(500) for row in ((value, None), (None, value))])
+    drawn = Counter(max(a or 0, b or 0) for a, b in repeatable_sample(mirrored, 0.5, seed=1).collect())
+    assert Counter(drawn.values())[1] > 200
+
+
 def test_the_spot_check_shows_the_earliest_departures_of_its_sample(spark, tmp_path, history):
     add_rows(tmp_path, "flights", history)
     flights = frame(spark, "flights", history)
