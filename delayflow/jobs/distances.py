@@ -14,7 +14,7 @@ from delayflow.operators.distances import ROUTE_KEYS
 from delayflow.schemas import DISTANCE_FIELDS, LINE_SCHEMA, TABLE_SCHEMAS
 from delayflow.sources import lines
 from delayflow.sources.keyed import KeyedTable
-from delayflow.sources.scratch import materialize
+from delayflow.sources.scratch import materialize, release
 from delayflow.sources.stores import Store
 from delayflow.workspace import Workspace
 
@@ -43,8 +43,9 @@ def exported_distances(workspace: Workspace) -> DataFrame:
 
 
 def distance_table(workspace: Workspace) -> KeyedTable:
-    """The lookup table. ``flight_count`` is the number of flights that a distance was measured from."""
-    return workspace.keyed_table("distances", f"{TABLE_SCHEMAS['stored_distances']}, flight_count bigint", ROUTE_KEYS)
+    """The lookup table. In Parquet it also has ``flight_count``, the flights that a distance was measured from."""
+    schema = f"{TABLE_SCHEMAS['stored_distances']}, flight_count bigint"
+    return workspace.keyed_table("distances", schema, ROUTE_KEYS, own=["flight_count"])
 
 
 def seeded_distance_table(workspace: Workspace) -> KeyedTable:
@@ -92,6 +93,8 @@ def _unmeasured(routes: DataFrame) -> DataFrame:
 
 
 def _report(rows: DataFrame, loaded: Column, path: str) -> LoadReport:
+    """Count and log the outcome of a load, and free its decoded lines."""
     report = LoadReport(*rows.agg(F.count_if(loaded), F.count_if(~loaded)).first())
+    release(rows)
     log.info("Loaded %d records from %s and rejected %d", report.loaded, path, report.rejected)
     return report

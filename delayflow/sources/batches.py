@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delayflow.sources import files
 from delayflow.sources.literals import empty_table
 from delayflow.sources.stores import BatchId
+from delayflow.sources.tiers import TieredLog
 
 
 class BatchSink(Protocol):
@@ -22,7 +24,7 @@ class BatchSink(Protocol):
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """One ``batch=<id>`` folder of Parquet per micro-batch. Readers see only finished folders."""
+    """A :class:`TieredLog` of micro-batches for each query that writes here. Readers see only finished batches."""
 
     spark: SparkSession
     path: str
@@ -30,15 +32,17 @@ class BatchFolders:
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Store a batch unless an earlier attempt already finished it."""
-        folder = f"{self.path}/batch={batch.query_id}-{batch.number:010d}"
-        if not files.is_finished(self.spark, folder):
-            files.write_folder(rows, folder)
+        self._log(batch.query_id).append(rows, lambda tier: tier.hint("rebalance"), f"BATCH_{batch.number}")
 
-    def batches(self) -> list[str]:
-        return files.partition_values(self.spark, self.path, "batch", finished_only=True)
+    def batch_count(self) -> int:
+        return sum(log.last() for log in self._logs())
 
     def read(self) -> DataFrame:
-        folders = [f"{self.path}/batch={batch}" for batch in self.batches()]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        stored = (log.scan(log.parts()).drop("_written") for log in self._logs())
+        return reduce(DataFrame.unionByName, stored, empty_table(self.spark, self.schema))
+
+    def _log(self, query_id: str) -> TieredLog:
+        return TieredLog(self.spark, f"{self.path}/query={query_id}", self.schema)
+
+    def _logs(self) -> list[TieredLog]:
+        return [self._log(query_id) for query_id in files.partition_values(self.spark, self.path, "query")]

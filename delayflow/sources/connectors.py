@@ -1,7 +1,8 @@
 """Kafka, MongoDB and Cassandra as stores. Each needs its Spark connector on the class path.
 
 Jobs see a topic as ``msg_offset``, ``appended_at`` and ``payload``, so a Parquet folder with those
-columns can stand in for one.
+columns can stand in for one. Where a topic has partitions they also see ``partition_no``, and the offsets count
+within a partition.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from delayflow.schemas import UUID
-from delayflow.sources.stores import Store
+from delayflow.sources.stores import ParquetStore, Store
 
 
 def from_records(records: DataFrame) -> DataFrame:
@@ -20,6 +21,7 @@ def from_records(records: DataFrame) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("appended_at"),
         F.col("value").cast("string").alias("payload"),
+        F.col("partition").alias("partition_no"),
     )
 
 
@@ -50,13 +52,29 @@ class KafkaTopic(Store):
         return super().write_stream(to_records(rows))
 
 
+class PartitionedTopic(ParquetStore):
+    """A Parquet copy of a topic with any number of partitions, whose offsets are unrelated to each other."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "partition_no int, partition_offset bigint, appended_at timestamp, payload string"
+        super().__init__(spark, path, schema)
+
+    def read(self) -> DataFrame:
+        return super().read().withColumnRenamed("partition_offset", "msg_offset")
+
+    def read_stream(self, **options: str) -> DataFrame:
+        return super().read_stream(**options).withColumnRenamed("partition_offset", "msg_offset")
+
+
 def store_at(spark: SparkSession, address: str) -> Store:
     """The store that an address names.
 
-    The forms are ``kafka://servers/topic``, ``mongodb://hosts/database/collection`` and
+    The forms are ``kafka://servers/topic``, ``partitioned://folder``, ``mongodb://hosts/database/collection`` and
     ``cassandra://keyspace/table``. Cassandra's hosts and credentials come from the session's settings.
     """
     scheme, _, rest = address.partition("://")
+    if scheme == "partitioned" and rest:
+        return PartitionedTopic(spark, rest)
     parent, _, name = rest.rpartition("/")
     if parent and name:
         if scheme == "kafka":

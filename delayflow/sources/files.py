@@ -133,6 +133,9 @@ def next_number(spark: SparkSession, path: str, name: str) -> int:
     return max(finished_numbers(spark, path, name), default=0) + 1
 
 
-def write_folder(rows: DataFrame, path: str) -> None:
-    """Write Parquet to a folder, which counts as finished only once every file is in place."""
-    rows.write.mode("overwrite").options(**MARK_WHEN_FINISHED).parquet(path)
+def write_folder(rows: DataFrame, path: str, marker: str | None = None) -> None:
+    """Write Parquet to a folder, which counts as finished only once every file, and any ``marker``, is in place."""
+    rows.write.mode("overwrite").options(**dict.fromkeys(MARK_WHEN_FINISHED, not marker)).parquet(path)
+    if marker:
+        mark(rows.sparkSession, path, marker)
+        mark(rows.sparkSession, path)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delayflow.operators.keys import latest_per_key
+from delayflow.operators.layout import broadcast_if_small
 from delayflow.sources import files
-from delayflow.sources.literals import empty_table
+from delayflow.sources.scratch import materialize, release
 from delayflow.sources.stores import Store
+from delayflow.sources.tiers import TieredLog
 
 
 class KeyedTable(Protocol):
@@ -29,11 +31,11 @@ class KeyedTable(Protocol):
 
 @dataclass(frozen=True)
 class ParquetKeyedTable:
-    """Each upsert adds a ``change=N`` folder, and reading keeps the winning row of each key.
+    """A snapshot, if any, and a :class:`TieredLog` of the upserts since. Reading keeps each key's winning row.
 
-    The row that is greatest by ``precedence`` wins, and among equals the one written last. An upsert costs
-    as much as its own rows and never touches earlier files, so a stop leaves the table as it was.
-    There may be one writer at a time; ``compact`` may run beside it.
+    The row that is greatest by ``precedence`` wins, and among equals the one written last. An upsert never
+    touches earlier files, so a stop leaves the table as it was. There may be one writer at a time; ``compact``
+    may run beside it.
     """
 
     spark: SparkSession
@@ -43,78 +45,84 @@ class ParquetKeyedTable:
     precedence: Sequence[str] = ()
 
     def is_new(self) -> bool:
-        return not any(self._contents())
+        return not self._log().last()
 
     def upsert(self, rows: DataFrame) -> None:
-        _, changes = self._contents()
-        rows = rows.select(*StructType.fromDDL(self.schema).names)
-        folder = f"{self.path}/change={changes.stop}"
-        files.write_folder(latest_per_key(rows, self.keys, self.precedence), folder)
-
-    def read(self) -> DataFrame:
-        return self._merge(*self._contents())
+        self._log().append(latest_per_key(self._own_columns(rows), self.keys, self.precedence), self._winners)
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """One row per key. With ``wanted``, only for the keys in it; other rows are dropped before any shuffle."""
+        log = self._log()
+        parts = log.parts()
+        rows = log.scan(parts)
+        if log.after:
+            snapshot = self.spark.read.schema(self.schema).parquet(self._snapshot(log.after))
+            rows = rows.unionByName(snapshot.withColumn("_written", F.lit(log.after)))
+        if wanted is not None:
+            keys = broadcast_if_small(wanted.select(F.struct(*self.keys).alias("_key")))
+            rows = rows.join(keys, F.struct(*self.keys) == F.col("_key"), "left_semi")
+        return (self._winners(rows) if len(parts) + bool(log.after) > 1 else rows).drop("_written")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make rows with distinct keys the whole content, in one step. This counts as a write."""
+        files.write_folder(self._own_columns(rows), self._snapshot(self._log().last() + 1))
 
     def compact(self) -> list[str]:
-        """Fold all changes into a ``snapshot=N`` folder, which reads without a shuffle.
+        """Fold everything into a snapshot, which reads without a shuffle.
 
         Returns the folders that new readers no longer need. They stay, since older readers may.
         """
-        snapshot, changes = self._contents()
-        if changes:
-            files.write_folder(self._merge(snapshot, changes), f"{self.path}/snapshot={changes[-1]}")
-            snapshot = changes[-1]
+        log = self._log()
+        last = log.last()
+        if last > log.after:
+            files.write_folder(self.read(), self._snapshot(last))
+        logged = ((kind, files.finished_numbers(self.spark, self.path, kind)) for kind in ("change", "merged"))
         return [
-            *(f"{self.path}/change={number}" for number in self._finished("change") if number <= snapshot),
-            *(f"{self.path}/snapshot={number}" for number in self._finished("snapshot") if number < snapshot),
+            *(f"{self.path}/{kind}={number}" for kind, numbers in logged for number in numbers if number <= last),
+            *(self._snapshot(number) for number in self._snapshots() if number < last),
         ]
 
-    def _finished(self, name: str) -> list[int]:
-        return files.finished_numbers(self.spark, self.path, name)
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*StructType.fromDDL(self.schema).names)
 
-    def _contents(self) -> tuple[int, range]:
-        """The latest snapshot, or 0 without one, and the changes since.
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*self.precedence, "_written"])
 
-        Changes are numbered without gaps, so their end is found by bisection, however long a stream has run.
-        """
-        snapshot = max(self._finished("snapshot"), default=0)
-        possible = range(snapshot + 1, snapshot + 2)
-        while not self._is_missing(possible[-1]):
-            possible = range(possible.start, possible.stop + len(possible))
-        return snapshot, possible[: bisect_left(possible, True, key=self._is_missing)]
-
-    def _is_missing(self, change: int) -> bool:
-        return not files.is_finished(self.spark, f"{self.path}/change={change}")
-
-    def _scan(self, name: str, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
-            return empty_table(self.spark, f"{self.schema}, _written bigint")
-        reader = self.spark.read.schema(f"{self.schema}, {name} bigint").option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}={number}" for number in numbers))
-        return rows.withColumnRenamed(name, "_written")
-
-    def _merge(self, snapshot: int, changes: Sequence[int]) -> DataFrame:
-        snapshots = [snapshot] if snapshot else []
-        rows = self._scan("change", changes)
-        if snapshots:
-            rows = rows.unionByName(self._scan("snapshot", snapshots))
-        if len(snapshots) + len(changes) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.precedence, "_written"])
-        return rows.drop("_written")
+    def _snapshot(self, number: int) -> str:
+        return f"{self.path}/snapshots/snapshot={number}"
+
+    def _snapshots(self) -> list[int]:
+        return files.finished_numbers(self.spark, f"{self.path}/snapshots", "snapshot")
+
+    def _log(self) -> TieredLog:
+        return TieredLog(self.spark, self.path, self.schema, after=max(self._snapshots(), default=0))
 
 
 @dataclass(frozen=True)
 class DatabaseKeyedTable:
     """A database table in which an insert replaces the row with the same primary key.
 
-    ``precedence`` decides within one write and is not stored; between writes the later one wins.
+    Only the ``stored`` columns are sent. The database lets the later write win, so where rows have a precedence of
+    their own, a ``ledger`` remembers that of each key and an older row is held back.
     """
 
     store: Store
     keys: Sequence[str]
-    precedence: Sequence[str] = ()
+    stored: Sequence[str]
+    ledger: ParquetKeyedTable | None = None
 
     def upsert(self, rows: DataFrame) -> None:
-        self.store.write(latest_per_key(rows, self.keys, self.precedence).drop(*self.precedence))
+        if self.ledger is None:
+            self.store.write(latest_per_key(rows.select(*self.stored), self.keys, ()))
+            return
+        order = self.ledger.precedence
+        offered = materialize(latest_per_key(rows, self.keys, order))
+        # An offer wins a tie, so rows that reached the ledger just before a stop are sent when they are replayed.
+        rivals = offered.withColumn("_offered", F.lit(True)).unionByName(self.ledger.read(offered), True)
+        winners = latest_per_key(rivals, self.keys, [*order, "_offered"]).where("_offered")
+        self.ledger.upsert(offered)
+        self.store.write(winners.select(*self.stored))
+        release(offered)
 
     def read(self) -> DataFrame:
         return self.store.read()

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from delayflow.models.classifier import DelayClassifier
 from delayflow.models.regressor import DelayRegressor
@@ -73,10 +74,17 @@ class Workspace:
         """An output that is appended to or replaced whole. One named like an input table can serve as that."""
         return self.stores.get(name) or ParquetStore(self.spark, self.path(f"{name}.parquet"), schema)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = ()) -> KeyedTable:
-        if name in self.stores:
-            return DatabaseKeyedTable(self.stores[name], keys, precedence)
-        return ParquetKeyedTable(self.spark, self.path(name), schema, keys, precedence)
+    def keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], precedence: Sequence[str] = (), own: Sequence[str] = ()
+    ) -> KeyedTable:
+        """A table with one row per key. The columns in ``own`` are the library's, and a database is not sent them."""
+        if name not in self.stores:
+            return ParquetKeyedTable(self.spark, self.path(name), schema, keys, precedence)
+        fields = StructType.fromDDL(schema)
+        ordering = StructType([fields[column] for column in (*keys, *precedence)]).toDDL()
+        ledger = ParquetKeyedTable(self.spark, self.path(f"{name}_ledger"), ordering, keys, precedence)
+        stored = [column for column in fields.names if column not in own]
+        return DatabaseKeyedTable(self.stores[name], keys, stored, ledger if precedence else None)
 
     def batch_folders(self, name: str, schema: str) -> BatchSink:
         return self.stores.get(name) or BatchFolders(self.spark, self.path(name), schema)

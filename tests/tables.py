@@ -61,6 +61,16 @@ def message(offset: int, seconds: float = 0, **fields: object) -> tuple:
     return offset, at(seconds), json.dumps(fields)
 
 
+def records(columns: str, rows: Iterable[Sequence[object]], **fixed: object) -> list[dict]:
+    """Rows that give only some columns, named in one string, and share the ``fixed`` ones."""
+    return [{**dict(zip(columns.split(), row)), **fixed} for row in rows]
+
+
+def stop(*_: object) -> None:
+    """Stands in for a step at which a job is to fail."""
+    raise RuntimeError("stopped")
+
+
 def numbered(texts: Iterable[str | None]) -> list[tuple]:
     return list(enumerate(texts, start=1))
 

@@ -2,21 +2,24 @@ from __future__ import annotations
 
 import bz2
 import json
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from delayflow.schemas import ORIGIN
-from delayflow.sources import files, lines, scratch
+from delayflow.sources import files, lines, scratch, tiers
 from delayflow.sources.batches import BatchFolders
 from delayflow.sources.connectors import KafkaTopic, from_records, store_at, to_records
 from delayflow.sources.days import DayFolders, DayRange, day_of
-from delayflow.sources.keyed import DatabaseKeyedTable, ParquetKeyedTable
+from delayflow.sources.keyed import ParquetKeyedTable
 from delayflow.sources.stores import BatchId, ParquetStore, Store
 from tests.comparing import rows_of
-from tests.tables import NOON, files_under, frame, message, numbered, session_settings
+from tests.tables import NOON, files_under, frame, message, numbered, session_settings, stop
 
 KEYED = "key string, version int, value string"
 FIRST, SECOND, THIRD = (date(2024, 12, day) for day in (1, 2, 3))
@@ -60,16 +63,49 @@ def test_compaction_keeps_the_content_and_removes_nothing(spark, table):
     assert rows_of(table.read()) == [("a", 2, "later"), *content[1:]]
 
 
-def test_every_change_is_found_however_many_there_are(spark, table):
-    for number in range(1, 10):
-        table.upsert(frame(spark, KEYED, [(str(number), 1, "x")]))
-        assert table.read().count() == number
+def folders_read(rows):
+    return {Path(name).parent.name for name in rows.inputFiles()}
 
 
-def test_a_database_is_sent_one_row_per_key(spark, tmp_path):
-    database = DatabaseKeyedTable(Store(spark, "orc", {"path": str(tmp_path / "table")}), ["key"], ["version"])
-    database.upsert(frame(spark, KEYED, [("a", 2, "new"), ("a", 1, "old")]))
-    assert rows_of(database.read()) == [("a", "new")]
+def test_every_change_is_found_in_few_folders_however_many_there_are(monkeypatch, spark, table):
+    monkeypatch.setattr(tiers, "FAN_IN", 3)
+    for number in range(1, 14):
+        table.upsert(frame(spark, KEYED, [(str(number), 1, "x"), ("same", 1, str(100 - number))]))
+        content = rows_of(table.read())
+        assert len(content) == number + 1 and content[-1] == ("same", 1, str(100 - number))
+    assert folders_read(table.read()) == {"merged=9", "merged=12", "change=13"}
+    table.replace(frame(spark, KEYED, [("only", 1, "x")]))
+    table.upsert(frame(spark, KEYED, [("later", 1, "x")]))
+    assert rows_of(table.read(), "key") == [("later",), ("only",)]
+
+
+def test_batches_are_merged_and_a_stopped_merge_loses_nothing(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(tiers, "FAN_IN", 2)
+    folders, write_folder = BatchFolders(spark, str(tmp_path), KEYED), files.write_folder
+
+    def failing_the_first_merge(rows, path, *marker):
+        (stop if path.endswith("merged=2") else write_folder)(rows, path, *marker)
+
+    for number in range(1, 6):
+        rows, batch = frame(spark, KEYED, [("a", number)]), BatchId("query", 10 * number)
+        with monkeypatch.context() as patch, suppress(RuntimeError):
+            patch.setattr(files, "write_folder", failing_the_first_merge)
+            folders.write_batch(rows, batch)
+        folders.write_batch(rows, batch)
+        assert rows_of(folders.read(), "version") == list(zip(range(1, number + 1)))
+    assert folders_read(folders.read()) == {"merged=4", "change=5"}
+
+
+def test_a_database_is_sent_one_row_per_key_and_never_an_older_one(monkeypatch, spark, workspace):
+    workspace = replace(workspace, stores={"table": Store(spark, "orc", {"path": workspace.path("database")})})
+    database = workspace.keyed_table("table", KEYED, ["key"], ["version"], own=["version"])
+    rows = frame(spark, KEYED, [("a", 2, "new"), ("a", 1, "old")])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Store, "write", stop)
+        database.upsert(rows)
+    database.upsert(rows)
+    database.upsert(frame(spark, KEYED, [("a", 1, "late"), ("b", 1, "first")]))
+    assert rows_of(database.read()) == [("a", "new"), ("b", "first")]
 
 
 def test_a_store_appends_or_replaces(spark, tmp_path):
@@ -113,14 +149,14 @@ def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, name):
     rows, kept = frame(spark, "origin string, day date", [("AAA", FIRST)]), tmp_path / f"day={FIRST}" / name
     kept.parent.mkdir()
     kept.write_text("by hand")
-    for replace in (
+    for overwrite in (
         lambda: folders.replace(rows),
         lambda: lines.write_export(rows, str(kept.parent), [ORIGIN], ["origin"]),
         lambda: ParquetStore(spark, str(kept)).write(rows, replace=True),
         lambda: ParquetStore(spark, str(tmp_path)).write(rows, replace=True),
     ):
         with pytest.raises(FileExistsError):
-            replace()
+            overwrite()
     assert kept.read_text() == "by hand"
 
 
@@ -144,6 +180,18 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in name for name in written)
 
 
+def test_only_an_intermediate_table_itself_can_be_released(spark, tmp_path):
+    def on_disk(rows):
+        return [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, written = spark.read.parquet(str(tmp_path / "given")), scratch.materialize(spark.range(3))
+    scratch.release(given, written.select("id"))
+    assert all(path.exists() for path in on_disk(given) + on_disk(written))
+    scratch.release(written)
+    assert not any(path.exists() for path in on_disk(written))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "k8s://https://head"])
 def test_a_cluster_is_never_given_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -174,4 +222,5 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     records = to_records(messages)
     assert records.first().key == "id-1" and json.loads(records.first().value)["Carrier"] == "mañana"
     received = records.select(F.lit(7).alias("offset"), F.lit(NOON).alias("timestamp"), F.col("value").cast("binary"))
-    assert rows_of(from_records(received)) == rows_of(messages)
+    from_partition = from_records(received.withColumn("partition", F.lit(3)))
+    assert rows_of(from_partition) == rows_of(messages.withColumn("partition_no", F.lit(3)))
