@@ -27,8 +27,6 @@ from delayflow.workspace import Workspace
 LoadMode = Literal["append", "merge", "replace"]
 LOAD_MODES = get_args(LoadMode)
 
-_RESULT_KEYS = ["result_day", "line_digest"]
-
 
 def task_queue(workspace: Workspace) -> Store:
     return workspace.dataset("prediction_tasks", f"{TABLE_SCHEMAS['prediction_tasks']}, form_id bigint")
@@ -80,7 +78,8 @@ def load_results(
     """Load result lines, by default those of the result folders, into the collection.
 
     ``append`` adds every document, ``merge`` only lines that the same day does not hold yet, and ``replace``
-    makes the documents their days' whole content. Broken lines are kept aside. Returns all lines, decoded.
+    makes the documents their days' whole content. Broken lines are kept aside in the same way.
+    Returns all lines, decoded.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode is one of {LOAD_MODES}, not {mode!r}")
@@ -95,26 +94,25 @@ def load_results(
     decoded = materialize(decoded.withColumn("line_text", F.when(~F.col("is_object"), F.col("line_text"))))
 
     broken = decoded.where(~is_blank("line_text")).select("line_no", "line_text", "result_day")
-    broken_result_lines(workspace).replace(broken, covered)
-
-    collection = result_collection(workspace)
     documents = decoded.where("is_object").drop("is_object", "line_text")
-    if mode == "replace":
-        collection.replace(documents, covered)
-    elif mode == "merge":
-        collection.append(_not_yet_stored(documents, collection))
-    else:
-        collection.append(documents)
+    for folders, rows, identity in (
+        (broken_result_lines(workspace), broken, "line_text"),
+        (result_collection(workspace), documents, "line_digest"),
+    ):
+        if mode == "replace":
+            folders.replace(rows, covered)
+        else:
+            folders.append(_not_yet_stored(rows, folders, identity) if mode == "merge" else rows)
     return decoded
 
 
-def _not_yet_stored(documents: DataFrame, collection: DayFolders) -> DataFrame:
-    """The distinct documents that their day lacks. Of the collection, only those days' digests are read."""
-    first, last = documents.agg(F.min("result_day"), F.max("result_day")).first()
+def _not_yet_stored(rows: DataFrame, folders: DayFolders, identity: str) -> DataFrame:
+    """The distinct lines that their day lacks. Of the folders, only those days' ``identity`` column is read."""
+    first, last = rows.agg(F.min("result_day"), F.max("result_day")).first()
     if first is None:
-        return documents
-    distinct = earliest_per_key(documents, _RESULT_KEYS, ["line_no"])
-    return distinct.join(collection.read(DayRange(first, last)), _RESULT_KEYS, "left_anti")
+        return rows
+    keys = ["result_day", identity]
+    return earliest_per_key(rows, keys, ["line_no"]).join(folders.read(DayRange(first, last)), keys, "left_anti")
 
 
 def send_results(workspace: Workspace, store: Store, days: DayRange | None = None) -> None:

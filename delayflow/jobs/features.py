@@ -14,7 +14,7 @@ from delayflow.operators.layout import broadcast_if_small
 from delayflow.schemas import FEATURE_FIELDS
 from delayflow.sources import files, lines
 from delayflow.sources.literals import empty_table
-from delayflow.sources.scratch import materialize
+from delayflow.sources.scratch import materialize, release
 from delayflow.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,16 @@ def export_features(
         flights = features.training_sample(flights, fraction, seed)
     rows = features.flight_features(flights)
     lines.write_export(rows, workspace.path(EXPORT), FEATURE_FIELDS, features.EXPORT_ORDER, "bzip2", single_file)
+    files.mark(workspace.spark, workspace.path(EXPORT), _draw_marker(fraction, seed))
+
+
+def has_export(workspace: Workspace, fraction: float | None = None, seed: int = features.TRAINING_SEED) -> bool:
+    """Whether the export is finished and holds just this sample, or without a fraction the whole history."""
+    return files.exists(workspace.spark, f"{workspace.path(EXPORT)}/{_draw_marker(fraction, seed)}")
+
+
+def _draw_marker(fraction: float | None, seed: int) -> str:
+    return "_ALL_FLIGHTS" if fraction is None else f"_SAMPLE_{fraction}_SEED_{seed}"
 
 
 def exported_features(workspace: Workspace) -> DataFrame:
@@ -49,14 +59,15 @@ def parse_export(export_lines: DataFrame) -> tuple[DataFrame, int]:
 
 
 def refresh_features(workspace: Workspace, flights: DataFrame | None = None) -> int:
-    """Add the features of deliveries that are not in the stored table yet, and return how many those were.
+    """Add the features of deliveries that are new or have grown, and return how many those were.
 
     Each delivery has its own folder within each month. Writing it again after a stop replaces just that
-    folder, and the delivery is noted as done only afterwards.
+    folder, and the delivery is noted as done, with its number of rows, only afterwards.
     """
     flights = workspace.table("flights") if flights is None else flights
-    done = workspace.keyed_table("feature_deliveries", "loaded_at timestamp", ["loaded_at"])
-    pending = materialize(flights.select("loaded_at").distinct().join(done.read(), "loaded_at", "left_anti"))
+    done = workspace.keyed_table("feature_deliveries", "loaded_at timestamp, row_count bigint", ["loaded_at"])
+    deliveries = flights.groupBy("loaded_at").agg(F.count("*").alias("row_count"))
+    pending = materialize(deliveries.join(done.read(), deliveries.columns, "left_anti"))
     count, earliest = pending.agg(F.count("*"), F.min(F.unix_micros("loaded_at"))).first()
     if count:
         # The lower bound lets the scan skip the files of older deliveries.
@@ -71,6 +82,7 @@ def refresh_features(workspace: Workspace, flights: DataFrame | None = None) ->
         writer = rows.hint("rebalance", "month_start", "delivery").write.partitionBy("month_start", "delivery")
         writer.option("partitionOverwriteMode", "dynamic").parquet(workspace.path(FEATURE_TABLE), mode="overwrite")
         done.upsert(pending)
+    release(pending)
     log.info("Extracted the features of %d new deliveries", count)
     return count
 

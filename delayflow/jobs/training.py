@@ -28,9 +28,8 @@ from delayflow.models.store import Model
 from delayflow.operators import features
 from delayflow.schemas import DAY_FIELDS, DEP_DELAY, DISTANCE
 from delayflow.session import side_by_side
-from delayflow.sources import files
 from delayflow.sources.lines import read_lines
-from delayflow.sources.scratch import materialize
+from delayflow.sources.scratch import materialize, release
 from delayflow.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -85,12 +84,14 @@ def train_classifier(
     """Fit the classifier on a feature export, by default ``feature_lines``, and put it into service."""
     lines = workspace.table("feature_lines") if lines is None else lines
     rows = materialize(features.decode_all_lines(lines))
-    null_counts = {row.field_name: row.null_count for row in features.null_profile(rows).collect()}
+    profile = features.null_counts(rows).collect()
+    null_counts = {row.field_name: row.null_count for row in profile if row.null_count}
     log.info("Fields with nulls: %s", null_counts)
     classifier = fit_classifier(rows, settings)
     scored = materialize(classifier.predict(trainable_rows(rows)))
+    release(rows)
     accuracy = measure(scored, "training rows")
-    unusable = rows.count() - accuracy.rows
+    unusable = profile[0].row_count - accuracy.rows
     version = workspace.classifiers.save(classifier)
     log.info("Saved classifier version %d, leaving out %d unusable lines: %s", version, unusable, accuracy)
     return ClassifierTraining(version, null_counts, unusable, accuracy, scored)
@@ -106,8 +107,8 @@ def retrain(
         feature_jobs.export_features(workspace, fraction)
 
     def train() -> ClassifierTraining:
-        # Between two attempts, another job may have begun to replace the export and failed.
-        if not files.is_finished(workspace.spark, export):
+        # Between two attempts, another job may have replaced the export, or begun to.
+        if not feature_jobs.has_export(workspace, fraction):
             extract()
         return train_classifier(workspace, read_lines(workspace.spark, export), settings)
 

@@ -81,8 +81,8 @@ def test_a_first_run_may_find_no_tasks(serving):
     assert rows_of(daily.account(serving, DayRange.of(FIFTH))) == [(FIFTH, 0, 0, 0, 0, 0, 0)]
 
 
-@pytest.mark.parametrize(("mode", "stored"), [("append", 6), ("merge", 2), ("replace", 3)])
-def test_loading_a_day_twice(spark, workspace, mode, stored):
+@pytest.mark.parametrize(("mode", "stored", "broken"), [("append", 6, 2), ("merge", 2, 1), ("replace", 3, 1)])
+def test_loading_a_day_twice(spark, workspace, mode, stored, broken):
     # Result lines made up for the test; one is cut off on purpose.
     texts = ['{"Prediction":1}', '{"Prediction":1}', '{"Prediction": 1}', '{"Predic', "", None]
     fifth = [(number, FIFTH, text) for number, text in enumerate(texts)]
@@ -91,7 +91,14 @@ def test_loading_a_day_twice(spark, workspace, mode, stored):
     for _ in range(2):
         daily.load_results(workspace, DayRange.of(FIFTH), mode, lines)
     assert published(workspace) == [(FIFTH, None)] * stored + [(SIXTH, None)]
-    assert rows_of(daily.broken_result_lines(workspace).read()) == [(3, '{"Predic', FIFTH)]
+    assert rows_of(daily.broken_result_lines(workspace).read()) == [(3, '{"Predic', FIFTH)] * broken
+
+
+@pytest.mark.parametrize("mode", ["append", "merge"])
+def test_a_second_load_keeps_the_broken_lines_of_the_first(spark, workspace, mode):
+    for text in ("first broken line", "second broken line"):
+        daily.load_results(workspace, DayRange.of(FIFTH), mode, frame(spark, "result_lines", [(1, FIFTH, text)]))
+    assert daily.broken_result_lines(workspace).read().distinct().count() == 2
 
 
 def test_a_form_reaches_the_report_and_a_document_store(spark, serving):

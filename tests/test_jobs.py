@@ -5,6 +5,7 @@ from __future__ import annotations
 import bz2
 import json
 import logging
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -18,16 +19,13 @@ from delayflow.operators.features import EXPORT_ORDER, flight_features
 from delayflow.schemas import FEATURE_FIELDS, FEATURE_KEYS
 from delayflow.sources.keyed import ParquetKeyedTable
 from delayflow.sources.lines import read_lines
+from delayflow.sources.stores import ParquetStore
 from tests.comparing import assert_same_rows, rows_of
-from tests.tables import add_rows, at, files_under, frame, message, numbered, plausible_flights
+from tests.tables import add_rows, at, files_under, frame, message, numbered, plausible_flights, stop
 
 SMALL_FOREST = ForestSettings(max_depth=2, tree_count=2)
 
 
-def stop(*_):
-    raise RuntimeError("stopped")
-
-
 def documents_in(folder):
     paths = sorted(files_under(folder))
     contents = (bz2.decompress(path.read_bytes()) if path.suffix == ".bz2" else path.read_bytes() for path in paths)
@@ -74,6 +72,14 @@ def test_a_refresh_touches_only_months_with_new_rows_and_survives_a_stop(monkeyp
     assert_same_rows(features.stored_features(workspace).drop("month_start"), everything)
 
 
+def test_a_delivery_that_was_still_arriving_is_extracted_again(workspace):
+    delivery = [{**flight, "loaded_at": at(0)} for flight in plausible_flights(40)]
+    for part in (delivery[:20], delivery[20:]):
+        add_rows(workspace.base_path, "flights", part)
+        assert features.refresh_features(workspace) == 1
+    assert features.stored_features(workspace).count() == 40
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_exported_distances_are_ordered_and_can_be_imported(workspace, descending):
     add_rows(workspace.base_path, "flights", plausible_flights(300))
@@ -112,8 +118,8 @@ def test_importing_twice_equals_importing_once(workspace, revision_file):
 
 
 def test_the_collection_is_appended_to_or_replaced(workspace, revision_file):
-    for replace, size in ((False, 5), (False, 10), (True, 5)):
-        assert distances.load_collection(workspace, revision_file, replace) == distances.LoadReport(5, 1)
+    for replacing, size in ((False, 5), (False, 10), (True, 5)):
+        assert distances.load_collection(workspace, revision_file, replacing) == distances.LoadReport(5, 1)
         assert distances.distance_collection(workspace).read().count() == size
 
 
@@ -126,6 +132,22 @@ def test_a_correction_stands_in_whatever_order_deliveries_are_merged(spark, work
     assert rows_of(history.rejected_flights(workspace).read(), "dest") == [("",)]
 
 
+def test_a_database_gets_all_columns_of_the_history_and_no_older_delivery(spark, workspace):
+    workspace = replace(workspace, stores={"flight_history": ParquetStore(spark, workspace.path("database"))})
+    first, corrected = ({**plausible_flights(1)[0], "loaded_at": at(seconds)} for seconds in (0, 1))
+    for delivery in (corrected, first):
+        history.merge_deliveries(workspace, frame(spark, "flights", [delivery]))
+    assert_same_rows(history.flight_history(workspace).read(), frame(spark, "flights", [corrected]))
+
+
+def test_a_database_gets_only_the_three_columns_of_a_distance(spark, workspace, revision_file):
+    database = ParquetStore(spark, workspace.path("database"))
+    database.write(frame(spark, "stored_distances", []))
+    distances.import_revisions(replace(workspace, stores={"distances": database}), revision_file)
+    sent = spark.read.parquet(database.path, mergeSchema=True)
+    assert rows_of(sent) == [("AAA", "BBB", 120.5), ("CCC", "", 0.0), ("DDD", "AAA", 0.0)]
+
+
 def test_a_summary_replaces_the_older_one(workspace):
     for total in (1, 2):
         add_rows(workspace.base_path, "airplanes", [{"airplane_id": total, "manufacturer": "ACME"}])
@@ -165,6 +187,15 @@ def test_failed_training_keeps_the_old_model_and_its_retry_reuses_the_export(mon
     assert files_under(workspace.path(features.EXPORT)) == export
 
 
+def test_a_retry_does_not_train_on_another_jobs_sample(monkeypatch, workspace):
+    add_rows(workspace.base_path, "flights", plausible_flights(200))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(training, "train_classifier", stop)
+        training.retrain(workspace)
+    features.export_features(workspace, fraction=0.1)
+    assert training.retrain(workspace, settings=SMALL_FOREST).accuracy.rows == 200
+
+
 def test_training_reports_nulls_and_unusable_lines(workspace):
     sound = {key: "2024-01-01T00:00:00Z" for key in FEATURE_KEYS.values()}
     sound |= dict.fromkeys(["ArrDelay", "DepDelay", "Distance", "DayOfMonth", "DayOfWeek", "DayOfYear"], 1)
