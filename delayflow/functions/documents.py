@@ -92,6 +92,12 @@ def _read_extended_number(value: Column) -> Column:
     return F.coalesce(variant_number(value), variant_text(_unwrap(value, "$numberDouble")).try_cast("double"))
 
 
+def _read_any_double(value: Column) -> Column:
+    spelled = variant_text(_unwrap(value, "$numberDouble"))
+    non_finite = F.when(spelled.isin("NaN", "Infinity", "-Infinity"), spelled.try_cast("double"))
+    return F.coalesce(finite(variant_number(value)), non_finite)
+
+
 def _write_extended_number(number: Column) -> Column:
     spelled = F.to_variant_object(F.struct(number.cast("string").alias("$numberDouble")))
     return F.when(~is_finite(number), spelled).otherwise(number.cast("variant"))
@@ -100,7 +106,7 @@ def _write_extended_number(number: Column) -> Column:
 ANY = Kind("variant", "variant")
 TEXT = Kind("string", "variant", variant_text)
 INTEGER = Kind("int", "int")
-NUMBER = Kind("double", "double", write=finite)
+NUMBER = Kind("double", "double", finite, finite)
 DATE = Kind("date", "string", iso_date)
 INSTANT = Kind("timestamp", "string", iso_instant)
 DATE_OR_INSTANT = Kind("date", "string", _read_utc_date)
@@ -109,6 +115,8 @@ DATE_OR_INSTANT = Kind("date", "string", _read_utc_date)
 OBJECT_ID = Kind("string", "variant", _read_object_id, _write_object_id)
 EXTENDED_INSTANT = Kind("timestamp", "variant", _read_extended_instant)
 EXTENDED_NUMBER = Kind("double", "variant", _read_extended_number, _write_extended_number)
+# Plain JSON, which borrows that spelling only for the three doubles that it has no number for.
+ANY_DOUBLE = Kind("double", "variant", _read_any_double, _write_extended_number)
 
 
 def _end_mark(text: Column) -> Column:

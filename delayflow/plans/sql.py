@@ -54,7 +54,7 @@ def json_text(path: str) -> str:
 
 def json_number(path: str) -> str:
     is_number = f"json_type(doc, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
-    return f"CASE WHEN {is_number} THEN TRY_CAST(doc ->> '$.{path}' AS DOUBLE) END"
+    return finite(f"CASE WHEN {is_number} THEN TRY_CAST(doc ->> '$.{path}' AS DOUBLE) END")
 
 
 def json_integer(path: str) -> str:

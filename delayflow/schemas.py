@@ -1,6 +1,7 @@
 """The layouts of the input tables and of every JSON document that the service exchanges."""
 
 from delayflow.functions.documents import (
+    ANY_DOUBLE,
     DATE,
     DATE_OR_INSTANT,
     EXTENDED_INSTANT,
@@ -97,18 +98,20 @@ FEATURE_FIELDS = (
     Field("CRSArrTime", "crs_arr_time", INSTANT),
 )
 
-# A distance is passed on as the lookup table holds it, even where plain JSON has no such number.
-STORED_DISTANCE = DISTANCE.of(EXTENDED_NUMBER)
+REQUEST_FIELDS = (UUID, REQUESTED_AT, CARRIER, FLIGHT_DATE, FLIGHT_NUM, ORIGIN, DEST, DEP_DELAY, DISTANCE, *DAY_FIELDS)
+RESPONSE_FIELDS = (*(field for field in REQUEST_FIELDS if field != FLIGHT_NUM), ROUTE, PREDICTION)
 
+# The library's own request topic passes a distance on as the lookup table holds it, even if it is not finite.
 # A request is published with its date as typed, and the date is checked when the request is read.
+STORED_DISTANCE = DISTANCE.of(ANY_DOUBLE)
 FORM_FIELDS = (DEP_DELAY, CARRIER, FLIGHT_DATE_TEXT, FLIGHT_NUM, ORIGIN, DEST)
 DERIVED_FIELDS = (STORED_DISTANCE, *DAY_FIELDS)
 TYPED_REQUEST_FIELDS = (UUID, REQUESTED_AT, *FORM_FIELDS, *DERIVED_FIELDS)
-REQUEST_FIELDS = (UUID, REQUESTED_AT, CARRIER, FLIGHT_DATE, FLIGHT_NUM, ORIGIN, DEST, DEP_DELAY, *DERIVED_FIELDS)
-RESPONSE_FIELDS = (*(field for field in REQUEST_FIELDS if field != FLIGHT_NUM), ROUTE, PREDICTION)
+PUBLISHED_REQUEST_FIELDS = tuple(STORED_DISTANCE if field == DISTANCE else field for field in REQUEST_FIELDS)
 
 # The daily batch exchanges Extended JSON with a document store.
-_EXTENDED_TRIP_FIELDS = (FLIGHT_NUM, ORIGIN, DEST, DEP_DELAY.of(EXTENDED_NUMBER), *DERIVED_FIELDS)
+_EXTENDED_NUMBERS = (DEP_DELAY.of(EXTENDED_NUMBER), DISTANCE.of(EXTENDED_NUMBER))
+_EXTENDED_TRIP_FIELDS = (FLIGHT_NUM, ORIGIN, DEST, *_EXTENDED_NUMBERS, *DAY_FIELDS)
 TASK_FIELDS = (
     Field("_id", "task_id", OBJECT_ID),
     REQUESTED_AT.of(TEXT),

@@ -72,6 +72,18 @@ def test_non_finite_numbers_are_no_json(spark):
     ]
 
 
+def test_only_the_librarys_own_topic_spells_numbers_and_only_those_that_are_not_finite(spark):
+    texts = [json.dumps({"Distance": {"$numberDouble": text}}) for text in ("12", "inf", "-Infinity")]
+    texts.append('{"Distance": 1e999}')
+    for fields, expected in (
+        (schemas.REQUEST_FIELDS, [None] * 4),
+        (schemas.RESPONSE_FIELDS, [None] * 4),
+        (schemas.PUBLISHED_REQUEST_FIELDS, [None, None, -INF, None]),
+    ):
+        distance = [field for field in fields if field.column == "distance"]
+        assert [value for _, value in decoded(spark, texts, distance)] == expected
+
+
 def test_extended_json_ids_and_instants(spark):
     dates = ["1970-01-01T01:00:01+01:00", 1000, {"$numberLong": "1000"}]
     stamps = ["1970-01-01T00:00:01Z", *({"$date": value} for value in dates)]
