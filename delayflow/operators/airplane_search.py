@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from delayflow.functions.values import is_filled, tokens
 from delayflow.operators import paging
 from delayflow.operators.keys import look_up, summarize_wanted
-from delayflow.operators.positions import with_position
 from delayflow.sources.scratch import materialize
 
 PAGE_SIZE = 5
@@ -46,13 +45,13 @@ def search(
 
     ``common_above`` is the number of airplanes beyond which a term is common. It only affects speed.
     """
-    searches = materialize(paging.as_searches(requests, _asked_terms()))
+    searches = paging.as_searches(requests, _asked_terms())
     index = materialize(airplanes.select("airplane_id", "owner_name", _held_terms().alias("held")))
     queries = materialize(_weigh(paging.distinct_queries(searches, page_size), index, common_above))
 
-    direct = queries.select(F.coalesce("base", "weighted").alias("weighted")).distinct()
-    probes = direct.select(F.col("weighted.term").alias("query"), _most_selective(F.col("weighted")).alias("seeds"))
-    ranked = _rank(_matches(probes, index))
+    direct = queries.groupBy(F.coalesce("base", "weighted").alias("weighted")).agg(F.max("depth").alias("depth"))
+    seeds = _most_selective(F.col("weighted")).alias("seeds")
+    ranked = _rank(_matches(direct.select(F.col("weighted.term").alias("query"), "depth", seeds), index))
     mixed = queries.where(F.col("base").isNotNull())
     if not mixed.isEmpty():
         ranked = ranked.unionByName(_rank_mixed(mixed, ranked, index))
@@ -137,9 +136,8 @@ def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
 
 def _rank(matches: DataFrame) -> DataFrame:
     score = F.size(F.array_remove("shared", _ANYTHING))
-    scored = materialize(matches.select("query", "airplane_id", "owner_name", score.alias("score")))
-    order = [F.asc_nulls_last("owner_name"), F.desc("score"), "airplane_id"]
-    return with_position(scored, ["query"], order, largest_group=scored.count())
+    scored = matches.select("query", "depth", "airplane_id", "owner_name", score.alias("score"))
+    return paging.rank_to_depth(scored, [F.asc_nulls_last("owner_name"), F.desc("score"), F.asc("airplane_id")])
 
 
 def _rank_mixed(mixed: DataFrame, ranked: DataFrame, index: DataFrame) -> DataFrame:
@@ -155,10 +153,11 @@ def _rank_mixed(mixed: DataFrame, ranked: DataFrame, index: DataFrame) -> DataFr
     leaders = borrowing.withColumn("position", F.explode(F.sequence(F.lit(1), F.least("depth", "found"))))
     borrowed = leaders.join(base_ranks, ["base", "position"])
 
-    own = materialize(_matches(mixed.withColumn("seeds", F.array_except("query", "base")), index))
+    own = _matches(mixed.withColumn("seeds", F.array_except("query", "base")), index)
     beyond_base = own.where(~_covers(F.array_intersect("shared", "base"), F.col("query")))
     found = borrowing.select("query", "found").unionByName(beyond_base.select("query", F.lit(1).alias("found")))
     totals = found.groupBy("query").agg(F.sum("found").alias("total_count"))
 
-    contenders = own.select("query", "airplane_id").unionByName(borrowed.select("query", "airplane_id"))
+    pair = ["query", "depth", "airplane_id"]
+    contenders = own.select(*pair).unionByName(borrowed.select(*pair))
     return _rank(_verify(contenders, index)).drop("total_count").join(totals, "query")

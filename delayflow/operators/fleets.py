@@ -57,15 +57,14 @@ def profiles(airlines: DataFrame, carrier_fleets: DataFrame) -> DataFrame:
 def flight_lists(flights: DataFrame) -> DataFrame:
     """Each airplane's flights as one sorted list.
 
-    A list is a single row, however long it grows. Where that is too much, as when a feed fills in one
-    placeholder tail number, :func:`flight_log_pages` holds the same entries in rows of bounded size.
+    Equal legs travel as one counted row and are spelled out last. Still, a list is a single row, however long it
+    grows. Where that is too much, :func:`flight_log_pages` holds the same entries in rows of bounded size.
     """
-    lists = (
-        flights.where(is_filled("tail_num"))
-        .groupBy("tail_num")
-        .agg(F.count("*").alias("flight_count"), F.collect_list(F.struct(*LEG_COLUMNS)).alias("flight_list"))
-    )
-    return lists.withColumn("flight_list", F.sort_array("flight_list"))
+    legs = flights.where(is_filled("tail_num")).groupBy("tail_num", *LEG_COLUMNS).agg(F.count("*").alias("copies"))
+    counted = F.struct(F.struct(*LEG_COLUMNS).alias("leg"), F.col("copies").cast("int").alias("copies"))
+    lists = legs.groupBy("tail_num").agg(F.sum("copies").alias("flight_count"), F.collect_list(counted).alias("legs"))
+    repeated = F.transform(F.sort_array("legs"), lambda entry: F.array_repeat(entry.leg, entry.copies))
+    return lists.select("tail_num", "flight_count", F.flatten(repeated).alias("flight_list"))
 
 
 def flight_log_pages(flights: DataFrame, page_size: int = 100) -> DataFrame:

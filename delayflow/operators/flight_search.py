@@ -8,14 +8,15 @@ pairs that meet have their texts compared.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import all_of, filled
 from delayflow.operators import paging
-from delayflow.operators.layout import broadcast_if_small
-from delayflow.operators.positions import with_position
+from delayflow.operators.keys import sift
+from delayflow.operators.layout import broadcast_if_small, is_small
 from delayflow.sources.scratch import materialize
 
 PAGE_SIZE = 15
@@ -37,8 +38,7 @@ def search(requests: DataFrame, flights: DataFrame, page_size: int = PAGE_SIZE)
     searches = paging.as_searches(requests, F.struct(*(F.lower(filled(name)).alias(name) for name in CRITERIA)))
     queries = materialize(_describe_queries(paging.distinct_queries(searches, page_size)))
     order = [F.asc_nulls_last(name) for name in SHOWN]
-    leading = materialize(paging.within_depth(_contenders(queries, _describe_flights(flights)), order))
-    ranked = with_position(leading, ["query"], order, largest_group=leading.count())
+    ranked = paging.rank_to_depth(_contenders(queries, _describe_flights(flights)), order)
     pages = paging.cut_pages(searches, ranked.withColumn("total_count", F.col("match_count")), page_size)
     return paging.answer(searches, pages, SHOWN)
 
@@ -73,34 +73,33 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
 def _match(flights: DataFrame, queries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """The pairs of a flight, under the ``combination`` it comes with, and a query that it satisfies."""
     met = (F.col("query")[name].isNull() | F.col("query")[name].eqNullSafe(F.lower(name)) for name in CRITERIA)
-    return _with_fingerprint(flights).join(queries, [*_MEETING, *also_on]).where(all_of(met))
+    flights = _with_fingerprint(flights)
+    if is_small(queries):
+        queries = F.broadcast(queries)
+    else:
+        flights = sift(flights, queries, _MEETING)
+    return flights.join(queries, [*_MEETING, *also_on]).where(all_of(met))
 
 
 def _contenders(queries: DataFrame, flights: DataFrame) -> DataFrame:
     """The matches that may lie on a requested page, with their query's ``depth`` and ``match_count``.
 
     Broad combinations have few distinct queries. Kept apart from the rest, those stay small enough to
-    broadcast, so that the history is shuffled only under the narrow combinations, and only once.
+    broadcast. Under the narrow combinations, only flights that pass a sieve of the queries are shuffled.
     """
     sizes = queries.groupBy("combination").count().collect()
     few = sorted(combination for combination, size in sizes if size <= FEW_QUERIES)
     many = sorted(combination for combination, size in sizes if size > FEW_QUERIES)
+    groups = (few, many) if few and many else (few + many,)
+    return reduce(DataFrame.union, (_contenders_under(combinations, queries, flights) for combinations in groups))
 
-    def matches_under(combinations: list[int]) -> DataFrame:
-        chosen = broadcast_if_small(queries.where(F.col("combination").isin(combinations)))
-        repeated = flights.withColumn("combination", F.explode(F.lit(combinations).cast("array<int>")))
-        return _match(repeated, chosen).select(*queries.columns, *_HOUR, *SHOWN)
 
-    # Broad matches are too many to keep, so those of the leading hours are found a second time.
-    hours = _leading_hours(matches_under(few))
+def _contenders_under(combinations: list[int], queries: DataFrame, flights: DataFrame) -> DataFrame:
+    """Matches are too many to keep, so they are only counted, and those of the leading hours found a second time."""
+    repeated = flights.withColumn("combination", F.explode(F.lit(combinations).cast("array<int>")))
+    hours = _leading_hours(_match(repeated, queries.where(F.col("combination").isin(combinations))))
     in_those_hours = flights.join(broadcast_if_small(hours.select(*_HOUR, "combination").distinct()), _HOUR)
-    columns = ["query", "depth", "match_count", *SHOWN]
-    contenders = _match(in_those_hours, broadcast_if_small(hours), _HOUR).select(*columns)
-    if not many:
-        return contenders
-    matches = materialize(matches_under(many))
-    narrow = matches.drop("depth").join(_leading_hours(matches), ["query", *_HOUR])
-    return contenders.union(narrow.select(*columns))
+    return _match(in_those_hours, hours, _HOUR).select("query", "depth", "match_count", *SHOWN)
 
 
 def _leading_hours(matches: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from delayflow.operators.layout import task_count
 
+# The most 64-bit words in a sieve, which is thus small enough to broadcast however many keys it holds.
+SIEVE_WORDS = 1 << 20
+
 
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
@@ -44,6 +47,18 @@ def look_up(requests: DataFrame, answers: DataFrame, keys: Sequence[str], reques
     return salted.join(wanted, [*keys, "_salt"], "left").drop("_salt")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin rows out ahead of a shuffle: all whose keys occur in ``wanted`` stay, and by chance a few others.
+
+    Each wanted key sets one bit of a sieve, by its hash. A row passes if its own bit is set.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(code, F.lit(64)).cast("int"))
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(sieve, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def summarize_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a large table by key, for only the keys that occur in ``wanted``.
 

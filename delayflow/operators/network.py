@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_filled, is_finite
 from delayflow.operators.distances import ROUTE_KEYS
 from delayflow.operators.layout import broadcast_if_small, task_count
-from delayflow.sources.scratch import materialize
+from delayflow.sources.scratch import materialize, release, scratch_path
 
 LEGS_PER_PASS = 4
 
@@ -20,38 +20,43 @@ def cheapest_trips(routes: DataFrame, starts: DataFrame, network: Sequence[str]
 
     ``routes`` has ``origin``, ``dest`` and a positive ``cost``; ``starts`` has ``origin``. Trips stay within
     equal values of the ``network`` columns. Only trips that have just become cheaper are extended, until
-    none has. Every few legs the trips are written out, so a lost executor costs at most one pass.
+    none has. Every few legs the trips are written out, so a lost executor costs at most one pass, and the
+    starts whose trips have all settled are set aside. Only the last two passes are ever on storage.
     """
-    moves = broadcast_if_small(materialize(_moves(routes, starts, network)))
-    trips = starts.distinct().withColumns({"dest": F.col("origin"), "cost": F.lit(0), "fresh": F.lit(True)})
+    spark, start = routes.sparkSession, [*network, "origin"]
+    moves = materialize(_moves(routes, starts, network))
+    join_side, settled = broadcast_if_small(moves), scratch_path(spark, "trips")
+    trips = written = starts.distinct().withColumns({"dest": F.col("origin"), "cost": F.lit(0), "fresh": F.lit(True)})
     while True:
         # While the moves are few enough to be broadcast, this is the only shuffle of a pass.
-        trips = trips.repartition(task_count(trips.sparkSession), *network, "origin")
+        trips = trips.repartition(task_count(spark), *start)
         for _ in range(LEGS_PER_PASS):
-            trips = _extend(trips, moves, network)
-        trips = materialize(trips)
-        if trips.where("fresh").isEmpty():
-            return trips.drop("fresh")
+            trips = _extend(trips, join_side, network)
+        spent, written = written, materialize(trips.withColumn("open", F.max("fresh").over(Window.partitionBy(*start))))
+        release(spent)
+        finished = written.where(~F.col("open")).drop("fresh", "open")
+        finished.write.parquet(settled, mode="append")
+        trips = written.where("open").drop("open")
+        if trips.isEmpty():
+            release(moves, written)
+            return spark.read.schema(finished.schema).parquet(settled)
 
 
 def _moves(routes: DataFrame, starts: DataFrame, network: Sequence[str]) -> DataFrame:
-    """Where a trip that has reached ``dest`` can go ``next``, and at what ``step`` in cost.
-
-    Any trip may stay where it is for free, so one join both extends the fresh trips and keeps the known ones.
-    """
+    """Where a trip can go ``next`` from its ``last`` airport, and at what ``step`` in cost. It may stay for free."""
     airports = routes.select(*network, F.col("dest").alias("origin")).unionByName(starts).distinct()
-    stays = airports.select(*network, F.explode(F.lit([True, False])), "origin", "origin", F.lit(0))
-    legs = routes.select(*network, F.lit(True), "origin", "dest", "cost")
-    names = [*network, "fresh", "dest", "next", "step"]
-    return legs.toDF(*names).union(stays.toDF(*names))
+    stays = airports.select(*network, "origin", "origin", F.lit(0))
+    names = [*network, "last", "next", "step"]
+    return routes.select(*network, "origin", "dest", "cost").toDF(*names).union(stays.toDF(*names))
 
 
 def _extend(trips: DataFrame, moves: DataFrame, network: Sequence[str]) -> DataFrame:
-    cheapest = F.min(F.col("cost") + F.col("step"))
-    known = F.min(F.when(F.col("step") == 0, F.col("cost")))
+    """Add a leg to the fresh trips. The others have no key to join on, and only defend their cost."""
+    moved = trips.withColumn("last", F.when(F.col("fresh"), F.col("dest"))).join(moves, [*network, "last"], "left")
+    step = F.zeroifnull("step")
+    cheapest, known = F.min(F.col("cost") + step), F.min(F.when(step == 0, F.col("cost")))
     return (
-        trips.join(moves, [*network, "dest", "fresh"])
-        .groupBy(*network, "origin", "next")
+        moved.groupBy(*network, "origin", F.coalesce("next", "dest"))
         .agg(cheapest.alias("cheapest"), (~cheapest.eqNullSafe(known)).alias("improved"))
         .toDF(*network, "origin", "dest", "cost", "fresh")
     )

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.operators.keys import look_up
+from delayflow.operators.positions import with_position
+from delayflow.sources.scratch import materialize
 
 
 def as_searches(requests: DataFrame, query: Column) -> DataFrame:
@@ -25,11 +27,20 @@ def distinct_queries(searches: DataFrame, page_size: int) -> DataFrame:
     return searches.groupBy("query").agg((F.max("skip") + page_size).alias("depth"))
 
 
-def within_depth(matches: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Leave out the matches that even among those of their own task rank beyond their query's ``depth``."""
-    rank = F.row_number().over(Window.partitionBy("query", "_task").orderBy(*order))
-    ranked = matches.withColumn("_task", F.spark_partition_id()).withColumn("_rank", rank)
-    return ranked.where(F.col("_rank") <= F.col("depth")).select(*matches.columns)
+def rank_to_depth(matches: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Each query's matches up to its ``depth``, with ``position`` and the ``total_count`` of all its matches.
+
+    What each task has found is counted and cut to that depth first, so only those leaders are written and sorted.
+    """
+    own = Window.partitionBy("query", "_task").orderBy(*order)
+    found = F.count("*").over(own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = matches.withColumn("_task", F.spark_partition_id()).withColumns(
+        {"_rank": F.row_number().over(own), "_found": found}
+    )
+    leaders = materialize(ranked.where(F.col("_rank") <= F.col("depth")))
+    totals = leaders.where(F.col("_rank") == 1).groupBy("query").agg(F.sum("_found").alias("total_count"))
+    placed = with_position(leaders, ["query"], order, largest_group=leaders.count())
+    return placed.where(F.col("position") <= F.col("depth")).select(*matches.columns, "position").join(totals, "query")
 
 
 def cut_pages(searches: DataFrame, ranked: DataFrame, page_size: int) -> DataFrame:

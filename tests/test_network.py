@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 from itertools import product
+from pathlib import Path
 
 from delayflow.operators import network
+from delayflow.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.tables import INF, NAN, at, frame
 
@@ -32,6 +34,22 @@ def test_shortest_distances_equal_those_of_trying_every_stopover(spark):
     assert rows_of(network.shortest_distances(flights_of(spark, legs))) == expected
 
 
+def test_a_long_search_keeps_at_most_two_passes(monkeypatch, spark):
+    passes, kept_at_once = [], []
+
+    def noted(rows):
+        written = materialize(rows)
+        if "fresh" in rows.columns:
+            passes.append(Path(written.inputFiles()[0].removeprefix("file:")))
+            kept_at_once.append(sum(path.exists() for path in passes))
+        return written
+
+    monkeypatch.setattr(network, "materialize", noted)
+    chain = flights_of(spark, [("K", f"A{stop}", f"A{stop + 1}", 1.0) for stop in range(10)])
+    assert network.shortest_distances(chain).count() == 55
+    assert kept_at_once == [1, 2, 2] and not any(path.exists() for path in passes)
+
+
 def test_legs_are_counted_within_one_carrier_and_without_limit(spark):
     flights = flights_of(spark, [("K1", f"A{stop}", f"A{stop + 1}") for stop in range(11)] + [("K2", "A0", "A11")])
     expected = [

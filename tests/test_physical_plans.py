@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from delayflow.operators import forms, layout, messages, results
+from delayflow.operators import fleets, forms, layout, messages, results
 from delayflow.plans import catalog
 from delayflow.plans.context import table
 from delayflow.schemas import REQUEST_FIELDS
@@ -38,6 +38,11 @@ def test_a_summary_reads_only_its_columns(spark, awkward_dir, explain):
     assert "ReadSchema: struct<weather_delay:double>" in plan and "GreaterThanOrEqual(weather_delay,1.0)" in plan
 
 
+def test_equal_legs_of_an_airplane_are_counted_before_the_shuffle(spark, awkward_dir, explain):
+    before_the_shuffle = explain(fleets.flight_lists(table(spark, awkward_dir, "flights"))).partition(") Exchange")[0]
+    assert "partial_count" in before_the_shuffle and "collect_list" not in before_the_shuffle
+
+
 def test_a_filter_on_a_decoded_field_does_not_parse_again(spark, awkward_dir, explain):
     requests = messages.identified(table(spark, awkward_dir, "request_messages"), REQUEST_FIELDS)
     assert explain(requests.where("dep_delay > 0")).count("from_json(StructField(items") == 1

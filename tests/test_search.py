@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import pytest
 
-from delayflow.operators import airplane_search, flight_search, lookups, positions
+from delayflow.operators import airplane_search, flight_search, keys, layout, lookups, paging, positions
 from delayflow.plans import site
 from delayflow.plans.context import table
+from delayflow.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import frame
+from tests.tables import frame, plausible_flights, records
 
 
 def test_pages_at_and_past_the_end_carry_the_true_total(spark):
@@ -54,3 +55,30 @@ def test_results_stay_the_same_when_groups_are_split_across_tasks(monkeypatch, s
 def test_results_stay_the_same_when_narrow_searches_are_joined_apart(monkeypatch, spark, awkward_dir, few_queries):
     monkeypatch.setattr(flight_search, "FEW_QUERIES", few_queries)
     assert_matches_sql(site.search_flights(spark, awkward_dir), site.SEARCH_FLIGHTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1_000])
+def test_results_stay_the_same_when_the_queries_are_too_many_to_broadcast(monkeypatch, spark, awkward_dir, sieve_words):
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keys, "SIEVE_WORDS", sieve_words)
+    assert_matches_sql(site.search_flights(spark, awkward_dir), site.SEARCH_FLIGHTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("searched", [flight_search, airplane_search], ids=["flights", "airplanes"])
+def test_what_is_written_follows_the_page_depth_and_not_the_matches(monkeypatch, spark, searched):
+    written = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        written.extend([stored.count()] if "query" in stored.columns else [])
+        return stored
+
+    for module in (searched, paging):
+        monkeypatch.setattr(module, "materialize", counted)
+    monkeypatch.setattr(flight_search, "FEW_QUERIES", 0)
+    if searched is flight_search:
+        rows = frame(spark, "flights", [{**flight, "tail_num": "T"} for flight in plausible_flights(5_000)])
+    else:
+        rows = frame(spark, "airplanes", records("airplane_id", zip(range(5_000)), tail_num="T"))
+    found = searched.search(frame(spark, "search_requests", [{"search_id": 1, "tail_num": "t"}]), rows)
+    assert rows_of(found, "total_count") == [(5_000,)] * searched.PAGE_SIZE and 0 < max(written) < 500
