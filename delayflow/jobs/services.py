@@ -5,12 +5,13 @@ A saved position belongs to a query, not to a service, so a service that is made
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from delayflow.functions.documents import Field
 from delayflow.jobs.distances import current_distances, seeded_distance_table
 from delayflow.operators import distances, messages
-from delayflow.schemas import MESSAGE_SCHEMA, RESPONSE_FIELDS
+from delayflow.schemas import MESSAGE_SCHEMA, PUBLISHED_REQUEST_FIELDS, REQUEST_FIELDS, RESPONSE_FIELDS
 from delayflow.sources import files
 from delayflow.sources.batches import BatchSink
 from delayflow.sources.keyed import KeyedTable
@@ -40,7 +41,8 @@ def response_topic(workspace: Workspace) -> Store:
 
 
 def response_table(workspace: Workspace) -> KeyedTable:
-    return workspace.keyed_table("responses", messages.RESPONSE_TABLE_SCHEMA, ["uuid"], ["msg_offset"])
+    schema = messages.RESPONSE_TABLE_SCHEMA
+    return workspace.keyed_table("responses", schema, ["uuid"], messages.TOPIC_ORDER, own=messages.PLACE_COLUMNS)
 
 
 def unscored_messages(workspace: Workspace) -> Store:
@@ -102,7 +104,9 @@ def publish_requests(workspace: Workspace, streams: StreamGroup) -> None:
     intake.publish_requests(streams, forms, current_distances(workspace), request_topic(workspace))
 
 
-def predict(workspace: Workspace, streams: StreamGroup, preview: bool = False) -> None:
+def predict(
+    workspace: Workspace, streams: StreamGroup, preview: bool = False, fields: Sequence[Field] = REQUEST_FIELDS
+) -> None:
     """Score the request topic into the response table and the response topic."""
     scoring.predict_to_table(
         streams,
@@ -112,6 +116,7 @@ def predict(workspace: Workspace, streams: StreamGroup, preview: bool = False) -
         response_topic(workspace),
         unscored_messages(workspace),
         preview,
+        fields,
     )
 
 
@@ -119,7 +124,7 @@ def answer_forms(workspace: Workspace, streams: StreamGroup, preview: bool = Fal
     """Run the whole real-time path, from submitted forms over the request topic to stored responses."""
     publish_requests(workspace, streams)
     streams.hand_over()
-    predict(replace(workspace, input_path=None), streams, preview)
+    predict(replace(workspace, input_path=None), streams, preview, PUBLISHED_REQUEST_FIELDS)
 
 
 def predict_to_collection(workspace: Workspace, streams: StreamGroup) -> None:

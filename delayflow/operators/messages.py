@@ -16,10 +16,15 @@ from delayflow.schemas import DEST, ORIGIN, RESPONSE_FIELDS, UUID
 # The id under which the uptime monitor sends its probes.
 MONITOR_UUID = "00000000-0000-4000-8000-00000000c0de"
 
+# Which of two messages is the later one; see ``with_topic_order``.
+TOPIC_ORDER = ("broker_time", "partition_no", "msg_offset")
+# What the response table notes beside a response about the message that brought it.
+PLACE_COLUMNS = ("appended_at", *TOPIC_ORDER)
+
 RESPONSE_TABLE_SCHEMA = (
     "uuid string, origin string, dayofweek int, dayofmonth int, dayofyear int, dest string, depdelay double, "
     "timestamp string, flightdate string, carrier string, distance double, route string, prediction double, "
-    "msg_offset bigint"
+    "appended_at timestamp, broker_time timestamp, partition_no int, msg_offset bigint"
 )
 
 _TRACKED_ROUTES = 20_000
@@ -32,6 +37,17 @@ def identified(messages: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     return decoded.where(is_filled("uuid")).drop("is_object")
 
 
+def with_topic_order(messages: DataFrame) -> DataFrame:
+    """Add the columns of ``TOPIC_ORDER``.
+
+    The offsets of different partitions are unrelated, so in a topic with partitions the broker's time decides
+    first. In one without, both are null and the offset alone decides.
+    """
+    if "partition_no" not in messages.columns:
+        messages = messages.withColumn("partition_no", F.lit(None).cast("int"))
+    return messages.withColumn("broker_time", F.when(F.isnotnull("partition_no"), F.col("appended_at")))
+
+
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason``, why a message cannot be answered; it is null for a request."""
     reason = (
@@ -58,7 +74,7 @@ def audit(messages: DataFrame, target: str = MONITOR_UUID) -> DataFrame:
 
 def as_response_rows(responses: DataFrame) -> DataFrame:
     """Responses as rows of the keyed response table, which holds times as text."""
-    return responses.select(
+    return with_topic_order(responses).select(
         "uuid",
         "origin",
         F.col("day_of_week").alias("dayofweek"),
@@ -72,7 +88,7 @@ def as_response_rows(responses: DataFrame) -> DataFrame:
         "distance",
         "route",
         "prediction",
-        "msg_offset",
+        *PLACE_COLUMNS,
     )
 
 

@@ -7,7 +7,7 @@ next, so an id that is used all day long is spread over many keys and never comp
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,16 @@ from delayflow.functions.delays import class_label
 from delayflow.functions.times import interval, micros_between, period_start, utc_date
 from delayflow.functions.values import is_filled, is_present
 from delayflow.operators.keys import look_up
+from delayflow.operators.layout import broadcast_if_small
 from delayflow.operators.messages import identified
 from delayflow.operators.responses import PATIENCE_SECONDS
 from delayflow.schemas import PREDICTION
-from delayflow.sources.days import DayFolders, DayRange
+from delayflow.sources.days import DayFolders
 from delayflow.streaming.group import StreamGroup, bound_state, cached
 
+# The forms of one id and slot are dealt over this many keys of the join. Saved state depends on it.
+SALTS = 8
+
 
 def _clients(forms: DataFrame) -> DataFrame:
     return forms.where(is_filled("request_uuid")).select("form_id", "request_uuid", "received_at")
@@ -36,14 +40,19 @@ def _deadline() -> Column:
 
 
 def deliveries(forms: DataFrame, messages: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Every pair of a form and a response to its id that came while the client was waiting."""
+    """Every pair of a form and a response to its id that came while the client was waiting.
+
+    Adaptive execution cannot split a stateful join, so forms are salted and the narrow responses copied to each salt.
+    """
     slots = F.array(_slot("received_at"), _slot("received_at") + interval(PATIENCE_SECONDS))
-    waiting = bound_state(_clients(forms).withColumn("open_slot", F.explode(slots)), "received_at", lateness)
+    salted = _clients(forms).withColumn("form_salt", F.pmod(F.hash("form_id"), F.lit(SALTS)))
+    waiting = bound_state(salted.withColumn("open_slot", F.explode(slots)), "received_at", lateness)
     responses = identified(messages, [PREDICTION]).drop("payload").withColumn("slot", _slot("appended_at"))
     pairs = waiting.join(
-        bound_state(responses, "appended_at", lateness),
+        bound_state(responses.withColumn("salt", F.explode(F.lit(list(range(SALTS))))), "appended_at", lateness),
         (F.col("uuid") == F.col("request_uuid"))
         & (F.col("slot") == F.col("open_slot"))
+        & (F.col("salt") == F.col("form_salt"))
         & F.col("appended_at").between(F.col("received_at"), _deadline()),
     )
     return pairs.select(
@@ -62,7 +71,7 @@ class Waitlist:
 
     A watermarked outer join would report a form for good once its deadline passes, and be wrong when the
     response is merely read late. Here such a response strikes the form off again. A micro-batch reads only
-    the times that it touches, and writing one twice does no harm.
+    the days that it touches, and writing one twice does no harm.
     """
 
     spark: SparkSession
@@ -77,7 +86,7 @@ class Waitlist:
 
     def timed_out(self, as_of: datetime | None = None) -> DataFrame:
         """The unanswered forms whose ``deadline`` lies before ``as_of``; without it, all of them."""
-        waiting = self._waiting().withColumn("deadline", _deadline())
+        waiting = _unanswered(self._entries.read()).withColumn("deadline", _deadline())
         return waiting.where(F.col("deadline") < as_of) if as_of else waiting
 
     @property
@@ -90,34 +99,38 @@ class Waitlist:
         schema = "request_uuid string, slot timestamp, first_at timestamp, last_at timestamp"
         return DayFolders(self.spark, f"{self.path}/heard", "day", schema)
 
-    def _waiting(self, days: DayRange | None = None) -> DataFrame:
-        forms = self._entries.read(days).groupBy("form_id", "request_uuid", "received_at")
-        return forms.agg(F.bool_or("answered").alias("answered")).where(~F.col("answered")).drop("answered")
-
     def _record(self, batch: DataFrame) -> None:
         is_form = is_present("form_id")
-        with cached(batch) as events:
-            first, last = events.agg(F.unix_seconds(F.min("at")), F.unix_seconds(F.max("at"))).first()
-            if first is None:
+        with cached(batch) as events, cached(_touched_slots(events)) as touched:
+            days = {day for (day,) in touched.select(utc_date("slot").cast("string")).distinct().collect()}
+            if not days:
                 return
-            # Only forms and responses this close to the batch in time can be affected by it.
-            start = datetime.fromtimestamp(first - 2 * PATIENCE_SECONDS, UTC)
-            end = datetime.fromtimestamp(last + 2 * PATIENCE_SECONDS, UTC)
-            days = DayRange(start.date(), end.date())
+            keys, touched = touched.columns, broadcast_if_small(touched)
 
             spans = events.where(~is_form).groupBy("request_uuid", _slot("at").alias("slot"))
             spans = spans.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
             self._heard.append(spans.withColumn("day", utc_date("slot")))
-            heard = self._heard.read(days).where(F.col("slot").between(start, end))
+            heard = self._heard.read(days).join(touched, keys, "left_semi")
 
             arrived = events.where(is_form).withColumnRenamed("at", "received_at").withColumn("listed", F.lit(False))
-            listed = self._waiting(days).where(F.col("received_at").between(start, end))
-            forms = arrived.unionByName(listed.withColumn("listed", F.lit(True)))
+            entries = self._entries.read(days).withColumn("slot", _slot("received_at")).join(touched, keys, "left_semi")
+            forms = arrived.unionByName(_unanswered(entries).withColumn("listed", F.lit(True)))
             # Only two cases change the list: a listed form is now answered, or a new one is not.
             changes = _judge(forms, heard).where(F.col("answered") == F.col("listed"))
             self._entries.append(changes.drop("listed").withColumn("day", utc_date("received_at")))
 
 
+def _touched_slots(events: DataFrame) -> DataFrame:
+    """The ids and slots whose stored forms and responses can bear on some events: their own and the two beside."""
+    near = F.array(*(_slot("at") + interval(step * PATIENCE_SECONDS) for step in (-1, 0, 1)))
+    return events.select("request_uuid", F.explode(near).alias("slot")).distinct()
+
+
+def _unanswered(entries: DataFrame) -> DataFrame:
+    forms = entries.groupBy("form_id", "request_uuid", "received_at")
+    return forms.agg(F.bool_or("answered").alias("answered")).where(~F.col("answered")).drop("answered")
+
+
 def _judge(forms: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``answered``, which the last response in a form's slot and the first in the next one decide."""
     own = spans.select("request_uuid", "slot", "last_at")

@@ -57,5 +57,5 @@ def preview(streams: StreamGroup, incoming: DataFrame, record: BatchSink, rows:
             first.show(rows, truncate=False)
             record.write_batch(first, batch_id)
 
-    requests = messages.identified(incoming, REQUEST_FIELDS).drop("appended_at", "payload")
+    requests = messages.identified(incoming, REQUEST_FIELDS).drop("appended_at", "partition_no", "payload")
     streams.for_each_batch("preview", requests, show)

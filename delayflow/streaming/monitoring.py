@@ -5,17 +5,21 @@ The windowed counts keep one row of state per window, not per message, and combi
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.functions.delays import CLASSES, class_counts
-from delayflow.functions.times import MICROS_PER_SECOND, micros_between
-from delayflow.functions.values import fails, is_present
-from delayflow.models.evaluation import actual_classes
+from delayflow.functions.delays import CLASSES, class_counts, delay_class
+from delayflow.functions.times import MICROS_PER_SECOND, iso_date, micros_between
+from delayflow.functions.values import fails, is_finite, is_present
 from delayflow.operators.counting import sum_if
+from delayflow.operators.layout import broadcast_if_small
 from delayflow.operators.messages import identified
 from delayflow.schemas import CARRIER, DEST, FLIGHT_DATE_TEXT, ORIGIN, PREDICTION, REQUESTED_AT
 from delayflow.sources.batches import BatchSink
+from delayflow.sources.days import DayFolders
+from delayflow.sources.scratch import scratch_path
 from delayflow.sources.stores import BatchId
 from delayflow.streaming.group import StreamGroup, bound_state, cached
 
@@ -30,7 +34,6 @@ TALLY_SCHEMA = "carrier string, matched_count bigint, correct_count bigint"
 
 # A response does not carry the flight number.
 _TRIP_KEYS = ["carrier", "flight_date", "origin", "dest"]
-_MOST_DATES_TO_PUSH_DOWN = 1_000
 
 
 def request_rates(messages: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -66,14 +69,16 @@ def _by_window_start(counts: DataFrame) -> DataFrame:
 def tally_accuracy(streams: StreamGroup, messages: DataFrame, flights: DataFrame, tallies: BatchSink) -> None:
     """Check each micro-batch of responses against the history, and store its counts per carrier.
 
-    A batch is reduced to counts per trip before it meets the history, of which only its dates are read.
+    The history is reduced once, at the start, to each trip's class. A batch reads only its own months of that.
     """
+    arrivals = _store_arrivals(flights)
     fields = [CARRIER, FLIGHT_DATE_TEXT, ORIGIN, DEST, PREDICTION]
     responses = identified(messages, fields).where(F.col("prediction").isin(*CLASSES) & is_present(*_TRIP_KEYS))
 
     def tally(batch: DataFrame, batch_id: BatchId) -> None:
-        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("responses"))) as trips:
-            checked = trips.join(actual_classes(_on_dates_of(flights, trips), trips, _TRIP_KEYS), _TRIP_KEYS)
+        with cached(_by_month(batch.groupBy(*batch.columns).agg(F.count("*").alias("responses")))) as trips:
+            months = {month for (month,) in trips.select(F.col("month").cast("string")).distinct().collect()}
+            checked = arrivals.read(months).join(broadcast_if_small(trips), _TRIP_KEYS)
             counts = checked.groupBy("carrier").agg(
                 F.sum("responses").alias("matched_count"),
                 sum_if(F.col("prediction") == F.col("actual_class"), "responses").alias("correct_count"),
@@ -83,10 +88,19 @@ def tally_accuracy(streams: StreamGroup, messages: DataFrame, flights: DataFrame
     streams.for_each_batch("accuracy", responses.select(*_TRIP_KEYS, "prediction"), tally)
 
 
-def _on_dates_of(flights: DataFrame, trips: DataFrame) -> DataFrame:
-    """The flights on the trips' dates, as a filter for the scan; all flights if the dates are too many to list."""
-    dates = [row.flight_date for row in trips.select("flight_date").distinct().take(_MOST_DATES_TO_PUSH_DOWN + 1)]
-    return flights if len(dates) > _MOST_DATES_TO_PUSH_DOWN else flights.where(F.col("flight_date").isin(dates))
+def _store_arrivals(flights: DataFrame) -> DayFolders:
+    """Each trip's ``actual_class``, by the mean delay of its flights, in a scratch folder per month."""
+    arrived = flights.where(is_finite("arr_delay") & is_present(*_TRIP_KEYS))
+    trips = arrived.groupBy(*_TRIP_KEYS).agg(delay_class(F.avg("arr_delay")).alias("actual_class"))
+    spark = flights.sparkSession
+    folders = DayFolders(spark, scratch_path(spark, "arrivals"), "month", trips.schema.toDDL())
+    folders.append(_by_month(trips))
+    return folders
+
+
+def _by_month(trips: DataFrame) -> DataFrame:
+    """Add the first day of the ``month``. Dates match as text, so those that are no real date share one folder."""
+    return trips.withColumn("month", F.coalesce(F.trunc(iso_date("flight_date"), "month"), F.lit(date(1970, 1, 1))))
 
 
 def running_accuracy(tallies: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.functions.documents import column_names, column_schema
+from delayflow.functions.documents import Field, column_names, column_schema
 from delayflow.models.classifier import DelayClassifier
 from delayflow.operators import messages
 from delayflow.schemas import REQUEST_FIELDS, RESPONSE_FIELDS
@@ -17,14 +19,15 @@ from delayflow.streaming.group import StreamGroup, cached
 RESPONSE_SCHEMA = f"msg_offset bigint, {column_schema(RESPONSE_FIELDS)}, model_version int"
 
 
-def respond(incoming: DataFrame, classifier: DelayClassifier) -> DataFrame:
-    """One response per request, with the version of the model that gave it.
+def respond(incoming: DataFrame, classifier: DelayClassifier, fields: Sequence[Field] = REQUEST_FIELDS) -> DataFrame:
+    """One response per request, with the request's place in its topic and the version of the model that gave it.
 
     Only the declared request fields are read, so a prediction or index that a client sends has no effect.
     """
-    requests = messages.identified(incoming, [field for field in REQUEST_FIELDS if field in RESPONSE_FIELDS])
+    columns, place = column_names(RESPONSE_FIELDS), incoming.drop("payload").columns
+    requests = messages.identified(incoming, [field for field in fields if field.column in columns])
     version = F.lit(classifier.version).cast("int").alias("model_version")
-    return classifier.predict_requests(requests).select("msg_offset", *column_names(RESPONSE_FIELDS), version)
+    return classifier.predict_requests(requests).select(*place, *columns, version)
 
 
 def predict_to_table(
@@ -35,12 +38,13 @@ def predict_to_table(
     topic: Store,
     quarantine: Store,
     preview: bool = False,
+    fields: Sequence[Field] = REQUEST_FIELDS,
 ) -> None:
     """Upsert and publish every response, and set aside what is no request.
 
     Each sink has its own query and saved position, so a slow one does not hold the others back.
     """
-    responses = respond(incoming, classifier)
+    responses = respond(incoming, classifier, fields)
     streams.upsert("scored_to_table", messages.as_response_rows(responses), table)
     streams.append("scored_to_topic", messages.as_response_messages(responses), topic)
     streams.append("unscored", messages.rejected(incoming), quarantine)
@@ -59,4 +63,5 @@ def predict_to_collection(
                 collection.write_batch(responses, batch_id)
                 topic.write_batch(messages.as_response_messages(responses), batch_id)
 
-    streams.for_each_batch("scored_to_collection", respond(incoming, classifier), write)
+    scored = respond(incoming, classifier).drop("appended_at", "partition_no")
+    streams.for_each_batch("scored_to_collection", scored, write)

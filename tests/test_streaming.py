@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,16 +13,20 @@ from pyspark.errors import StreamingQueryException
 
 from delayflow.jobs import services
 from delayflow.jobs.distances import distance_table
+from delayflow.models.classifier import ForestSettings, fit_classifier
 from delayflow.operators import messages
+from delayflow.operators.features import flight_features
 from delayflow.plans import streams as plans
+from delayflow.schemas import RESPONSE_FIELDS
 from delayflow.sources.batches import BatchFolders
+from delayflow.sources.days import DayFolders
 from delayflow.sources.stores import Store
-from delayflow.streaming import scoring
+from delayflow.streaming import delivery, scoring
 from delayflow.streaming.group import STATE_SETTINGS, StreamGroup
 from delayflow.streaming.monitoring import running_accuracy
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import add_rows, at, files_under, message
+from tests.tables import add_rows, at, files_under, frame, message, plausible_flights
 
 FORMS_AND_RESPONSES = ["request_forms", "response_messages"]
 
@@ -29,7 +34,7 @@ FORMS_AND_RESPONSES = ["request_forms", "response_messages"]
 EXPECTED = {
     services.store_responses: (
         ["response_messages"],
-        lambda workspace: services.response_table(workspace).read().drop("msg_offset"),
+        lambda workspace: services.response_table(workspace).read().drop(*messages.PLACE_COLUMNS),
         plans.STREAM_STORE_RESPONSES_SQL,
     ),
     services.deliver_responses: (
@@ -123,6 +128,69 @@ def test_a_response_that_is_read_late_takes_a_form_off_the_waitlist(workspace):
     assert rows_of(waitlist.timed_out(), "form_id") == [(2,)]
 
 
+@pytest.fixture
+def folders_read(monkeypatch):
+    """The names of the day folders that are opened from here on."""
+    names, read = set(), DayFolders.read
+
+    def noted(folders, days=None):
+        rows = read(folders, days)
+        names.update(Path(name).parent.name for name in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DayFolders, "read", noted)
+    return names
+
+
+def test_the_waitlist_takes_any_time_and_reads_only_the_days_touched(workspace, folders_read):
+    first, last = (instant.replace(tzinfo=UTC) for instant in (datetime.min, datetime.max))
+    daily = [form(day, day * 86_400, f"day {day}") for day in range(6)]
+    add_rows(workspace.base_path, "request_forms", [*daily, (10, first, "first"), (11, last, "last")])
+    add_rows(workspace.base_path, "response_messages", [(1, first, '{"UUID":"first"}'), (2, last, '{"UUID":"last"}')])
+    catch_up(workspace, services.watch_timeouts)
+    folders_read.clear()
+    heard = [message(10 + day, day * 86_400, UUID=f"day {day}") for day in (0, 5)]
+    add_rows(workspace.base_path, "response_messages", heard)
+    catch_up(workspace, services.watch_timeouts)
+    assert folders_read == {"day=2024-11-05", "day=2024-11-10"}
+    assert rows_of(services.waitlist(workspace).timed_out(), "form_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_accuracy_reads_the_history_only_at_the_start_and_then_a_batchs_months(workspace, folders_read):
+    flight = {"carrier": "K", "origin": "A", "dest": "B", "arr_delay": 90.0}
+    add_rows(workspace.base_path, "flights", [{**flight, "flight_date": f"2024-0{month}-09"} for month in (1, 2, 3)])
+    add_rows(workspace.base_path, "response_messages", [])
+    with StreamGroup(workspace.path("checkpoint"), interval="1 second") as streams:
+        services.check_responses(workspace, streams)
+        for path in files_under(workspace.table_path("flights")):
+            path.unlink()
+        trip = {"Carrier": "K", "FlightDate": "2024-02-09", "Origin": "A", "Dest": "B"}
+        add_rows(workspace.base_path, "response_messages", [message(1, UUID="a", Prediction=3, **trip)])
+        streams.queries[0].processAllAvailable()
+    assert rows_of(services.accuracy_tallies(workspace).read()) == [("K", 1, 1)]
+    assert folders_read == {"month=2024-02-01"}
+
+
+def test_a_burst_on_one_id_is_joined_by_several_tasks_across_a_restart(workspace):
+    burst = [form(form_id, 1, "hot" if form_id % 3 == 0 else f"id-{form_id}") for form_id in range(900)]
+    add_rows(workspace.base_path, "request_forms", burst)
+    for heard in ([], [message(1, 5, UUID="hot"), message(2, 6, UUID="hot")]):
+        add_rows(workspace.base_path, "response_messages", heard)
+        catch_up(workspace, services.deliver_responses)
+    pairs = services.delivered_responses(workspace).read()
+    assert rows_of(pairs, "form_id", "msg_offset") == [(hot, offset) for hot in range(0, 900, 3) for offset in (1, 2)]
+    per_task = [count for _, count in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert len(per_task) >= 4 and max(per_task) < 300
+
+
+def test_a_number_too_large_for_a_double_is_the_same_in_both_sinks(serving):
+    add_rows(serving.base_path, "request_messages", [(1, at(0), '{"UUID": "a", "DepDelay": 1e999}')])
+    catch_up(serving, services.predict_to_collection)
+    stored = services.response_collection(serving).read().drop("model_version")
+    published = messages.identified(services.response_batches(serving).read(), RESPONSE_FIELDS)
+    assert_same_rows(stored, published.select(stored.columns))
+
+
 def test_a_lateness_bound_lets_the_join_forget_its_state(workspace):
     for hour in (0, 5):
         add_rows(workspace.base_path, "request_forms", [form(hour, hour * 3_600, f"id-{hour}")])
@@ -132,7 +200,7 @@ def test_a_lateness_bound_lets_the_join_forget_its_state(workspace):
         streams.wait()
         (state,) = streams.queries[0].lastProgress["stateOperators"]
     assert services.delivered_responses(workspace).read().count() == 2
-    assert state["numRowsRemoved"] == state["numRowsTotal"] == 3
+    assert state["numRowsRemoved"] == state["numRowsTotal"] == 2 + delivery.SALTS
 
 
 def test_a_form_keeps_its_new_id_and_is_published_once(spark, workspace, tmp_path):
@@ -200,17 +268,19 @@ def test_a_crash_between_two_sinks_neither_loses_nor_repeats_a_response(monkeypa
     add_rows(serving.base_path, "request_messages", [message(3, ping="no id")])
     catch_up(serving, services.predict_to_collection)
     for sink in (services.response_collection(serving), services.response_batches(serving)):
-        assert rows_of(sink.read(), "msg_offset") == [(1,), (2,)] and len(sink.batches()) == 1
+        assert rows_of(sink.read(), "msg_offset") == [(1,), (2,)] and sink.batch_count() == 1
 
 
-def test_a_restart_picks_up_a_new_model_and_leaves_stored_responses_alone(workspace, classifier):
+def test_a_restart_picks_up_a_new_model_and_leaves_stored_responses_alone(spark, workspace, classifier):
+    always_early = frame(spark, "flights", [{**flight, "arr_delay": -40.0} for flight in plausible_flights(20)])
     stored = set()
-    for version in (1, 2):
-        workspace.classifiers.save(classifier)
-        add_rows(workspace.base_path, "request_messages", [message(10 * version, UUID="a")])
+    for offset, model in enumerate((classifier, fit_classifier(flight_features(always_early), ForestSettings(1, 1)))):
+        workspace.classifiers.save(model)
+        add_rows(workspace.base_path, "request_messages", [message(offset, UUID="a", DepDelay=70)])
         catch_up(workspace, services.predict_to_collection)
         assert stored < (stored := files_under(services.response_collection(workspace).path))
-    assert rows_of(services.response_collection(workspace).read(), "msg_offset", "model_version") == [(10, 1), (20, 2)]
+    answers = rows_of(services.response_collection(workspace).read(), "msg_offset", "model_version", "prediction")
+    assert answers == [(0, 1, 3), (1, 2, 0)]
 
 
 def test_the_archive_reads_only_what_is_new(workspace):
