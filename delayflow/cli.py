@@ -8,11 +8,12 @@ import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from delayflow import plans
-from delayflow.jobs import daily, distances, features, history, services, site, topics, training
+from delayflow.jobs import daily, distances, features, history, responses, services, site, topics, training
 from delayflow.models.classifier import ForestSettings
 from delayflow.operators import results
 from delayflow.operators.features import TRAINING_SEED
@@ -276,6 +277,21 @@ def _serve(workspace: Workspace, options: Namespace) -> object:
     return services.run(workspace, service, None if options.catch_up else options.interval, **given)
 
 
+@_command()
+def _recover(workspace: Workspace, options: Namespace) -> object:
+    """Answer every issued request id that has no stored response."""
+    return responses.recover_unanswered(workspace)
+
+
+@_command(
+    _argument("now", type=datetime.fromisoformat, help="the run's time as an ISO instant, UTC if without a zone"),
+    _argument("--retention-days", type=float, default=responses.RETENTION.days),
+)
+def _expire_responses(workspace: Workspace, options: Namespace) -> object:
+    """Move responses past their retention time to the dated archive."""
+    return responses.expire_responses(workspace, options.now, timedelta(days=options.retention_days))
+
+
 @_command(_argument("table", choices=list(_KEYED_TABLES)))
 def _compact(workspace: Workspace, options: Namespace) -> object:
     """Fold a keyed table's changes into a snapshot, and list the folders that are no longer needed."""

@@ -11,6 +11,11 @@ from delayflow.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
+def current_run(workspace: Workspace, job: str) -> int:
+    """The number, from 1, of the run that the next call of :func:`run_steps` starts or resumes."""
+    return files.next_number(workspace.spark, workspace.path(f"runs/{job}"), "run")
+
+
 def run_steps(
     workspace: Workspace, job: str, steps: Mapping[str, Callable[[], object]], stop_after: str | None = None
 ) -> dict[str, object]:
@@ -21,8 +26,7 @@ def run_steps(
     """
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"{job} has the steps {list(steps)}, not {stop_after!r}")
-    spark, runs = workspace.spark, workspace.path(f"runs/{job}")
-    folder = f"{runs}/run={files.next_number(spark, runs, 'run')}"
+    spark, folder = workspace.spark, workspace.path(f"runs/{job}/run={current_run(workspace, job)}")
     *_, last = steps
     outcomes = {}
     for name, step in steps.items():

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.functions.times import MICROS_PER_SECOND, micros_between, period_start, utc_date
 from delayflow.functions.values import is_filled, is_present
 from delayflow.operators.decoding import decode
 from delayflow.operators.keys import latest_per_key, look_up
-from delayflow.operators.messages import identified
+from delayflow.operators.messages import TOPIC_ORDER, identified, with_topic_order
 from delayflow.schemas import PREDICTION, REQUESTED_AT
 from delayflow.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def issued_ids(forms: DataFrame) -> DataFrame:
 def statuses(forms: DataFrame, messages: DataFrame) -> DataFrame:
     """What a polling client is told for each id: ``OK`` with the latest prediction, or ``WAIT``."""
     responses = identified(messages, [PREDICTION]).drop("payload")
-    latest = latest_per_key(responses, ["uuid"], ["msg_offset"])
+    latest = latest_per_key(with_topic_order(responses), ["uuid"], TOPIC_ORDER)
     return (
         issued_ids(forms)
         .join(latest, "uuid", "left")
@@ -71,6 +71,41 @@ def hourly_latency(forms: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def backlog_by_minute(forms: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per UTC minute: the requests opened, answered, timed out and carried in, and the most that waited at once.
+
+    No client waits for more than a few minutes, so each request is handed to all the minutes that it touches, and no
+    running total crosses them. Within a minute the total runs second by second, which splits even a rush.
+    """
+    second, minute, patience = (seconds * MICROS_PER_SECOND for seconds in (1, 60, PATIENCE_SECONDS))
+    opens, closes, start = F.col("opens"), F.col("closes"), F.col("start")
+    requests = first_waits(forms, messages).select(
+        F.unix_micros("received_at").alias("opens"),
+        (F.unix_micros("received_at") + F.least("wait_micros", F.lit(patience))).alias("closes"),
+        (F.col("wait_micros") <= patience).eqNullSafe(True).alias("answered"),
+    )
+    visits = requests.withColumn("start", F.explode(F.sequence(opens - F.pmod(opens, minute), closes, F.lit(minute))))
+    entry = F.struct(F.greatest(opens, start), F.when(opens < start, "carried").otherwise("opened"), F.lit(1))
+    exit_ = F.struct(closes, F.when(F.col("answered"), "answered").otherwise("timed_out"), F.lit(-1))
+    both = F.array(*(event.cast("struct<at:bigint,kind:string,step:int>") for event in (entry, exit_)))
+    events = visits.select(start, F.inline(both)).where(F.col("at") < start + minute)
+
+    counts = {f"{kind}_count": F.col("kind") == kind for kind in ("opened", "answered", "timed_out", "carried")}
+    totals = [F.sum(name).alias(name) for name in counts]
+    instants = events.groupBy("start", (F.col("at") - F.pmod("at", second)).alias("second"), "at").agg(
+        *(F.count_if(happens).alias(name) for name, happens in counts.items()), F.sum("step").alias("step")
+    )
+    risen = instants.withColumn("rise", F.sum("step").over(Window.partitionBy("start", "second").orderBy("at")))
+    # The level from before a second lasts into it, unless something happens at its very first instant.
+    rise = F.greatest(F.max("rise"), F.when(F.min("at") > F.col("second"), 0))
+    seconds = risen.groupBy("start", "second").agg(*totals, F.sum("step").alias("step"), rise.alias("rise"))
+    before = F.sum("step").over(Window.partitionBy("start").orderBy("second")) - F.col("step")
+    minutes = seconds.withColumn("peak", before + F.col("rise")).groupBy("start")
+    return minutes.agg(*totals, F.max("peak").alias("peak_waiting")).select(
+        F.timestamp_micros("start").alias("minute_start"), *counts, "peak_waiting"
+    )
+
+
 def daily_latency_quantiles(messages: DataFrame) -> DataFrame:
     """Per UTC day, sketched quantiles of the time from a request's stamp to its published response."""
     stamped = decode(messages, "payload", [REQUESTED_AT]).where(is_present("requested_at"))

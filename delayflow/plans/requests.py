@@ -104,6 +104,37 @@ GROUP BY 1
 """
 
 
+def request_backlog_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many clients wait for a prediction at once, to see when scoring falls behind."""
+    submitted = table(spark, data_dir, "request_forms")
+    return responses.backlog_by_minute(submitted, table(spark, data_dir, "response_messages"))
+
+
+REQUEST_BACKLOG_BY_MINUTE_SQL = f"""
+WITH requests AS (
+    SELECT {sql.utc("asked")} AS opens, count(appended_at) > 0 AS answered,
+        coalesce({sql.utc("min(appended_at)")}, opens + INTERVAL 300 SECOND) AS closes
+    FROM {_ISSUED} i LEFT JOIN {sql.RESPONSES} r
+        ON r.uuid = i.uuid AND epoch_us(appended_at) - epoch_us(asked) BETWEEN 0 AND 300000000
+    GROUP BY i.uuid, asked
+), visits AS (
+    SELECT *, unnest(generate_series(date_trunc('minute', opens), closes, INTERVAL 1 MINUTE)) AS minute_start
+    FROM requests
+), levels AS (
+    SELECT minute_start, count(*) FILTER (opens <= instant AND instant < closes) AS waiting
+    FROM visits JOIN (SELECT DISTINCT minute_start, greatest(opens, minute_start) AS instant FROM visits)
+        USING (minute_start)
+    GROUP BY minute_start, instant
+)
+SELECT minute_start, count(*) FILTER (opens >= minute_start) AS opened_count,
+    count(*) FILTER (answered AND date_trunc('minute', closes) = minute_start) AS answered_count,
+    count(*) FILTER (NOT answered AND date_trunc('minute', closes) = minute_start) AS timed_out_count,
+    count(*) FILTER (opens < minute_start) AS carried_count,
+    (SELECT max(waiting) FROM levels WHERE levels.minute_start = visits.minute_start) AS peak_waiting
+FROM visits GROUP BY 1
+"""
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated median and tail time from request to published response."""
     return responses.daily_latency_quantiles(table(spark, data_dir, "response_messages"))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayflow.functions.documents import column_names
-from delayflow.jobs import services
+from delayflow.jobs import responses, services
 from delayflow.jobs.distances import distance_table
 from delayflow.operators.decoding import decode
+from delayflow.operators.messages import PLACE_COLUMNS
 from delayflow.operators.responses import issued_ids
 from delayflow.plans import sql
 from delayflow.plans.context import scratch_workspace, with_classifier
@@ -18,6 +20,9 @@ from delayflow.schemas import CARRIER, DEP_DELAY, PREDICTION, ROUTE, TYPED_REQUE
 from delayflow.streaming.monitoring import running_accuracy
 from delayflow.workspace import Workspace
 
+# The times of three expiry runs, of which the last finds nothing left to move.
+EXPIRY_RUNS = tuple(datetime(2024, 11, day, 12, tzinfo=UTC) for day in (20, 29, 29))
+
 
 def _caught_up(workspace: Workspace, service: Callable[..., None]) -> Workspace:
     services.run(workspace, service, interval=None)
@@ -34,7 +39,7 @@ def stream_publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response table after the request topic has been scored with the saved classifier."""
     workspace = _caught_up(with_classifier(spark, data_dir), services.predict)
-    return services.response_table(workspace).read().drop("msg_offset")
+    return services.response_table(workspace).read().drop(*PLACE_COLUMNS)
 
 
 def stream_predict_to_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def stream_form_to_answer(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_store_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response table as the response topic leaves it, each id's last message winning."""
     workspace = _caught_up(scratch_workspace(spark, data_dir), services.store_responses)
-    return services.response_table(workspace).read().drop("msg_offset")
+    return services.response_table(workspace).read().drop(*PLACE_COLUMNS)
 
 
 STREAM_STORE_RESPONSES_SQL = f"""
@@ -71,6 +76,37 @@ FROM {sql.RESPONSES} ORDER BY uuid, msg_offset DESC
 """
 
 
+def recover_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response table once every issued id that the response topic left waiting has been answered in batch."""
+    workspace = _caught_up(with_classifier(spark, data_dir), services.store_responses)
+    for _ in range(2):
+        responses.recover_unanswered(workspace)
+    stored = services.response_table(workspace).read().withColumn("recovered", F.isnull("msg_offset"))
+    return stored.select("uuid", "recovered", "route", "depdelay", "distance", "prediction")
+
+
+def expire_stored_responses(spark: SparkSession, data_dir: str, runs: Sequence[datetime] = EXPIRY_RUNS) -> DataFrame:
+    """Where each stored response is after several runs have moved those older than a week to the archive."""
+    workspace = _caught_up(scratch_workspace(spark, data_dir), services.store_responses)
+    for now in runs:
+        responses.expire_responses(workspace, now)
+    live = services.response_table(workspace).read().withColumn("place", F.lit("live"))
+    archived = responses.response_archive(workspace).read().withColumn("place", F.lit("archive"))
+    both = live.unionByName(archived, allowMissingColumns=True)
+    return both.select("uuid", "place", "appended_at", "prediction", "archive_day", "run_no")
+
+
+EXPIRE_STORED_RESPONSES_SQL = f"""
+SELECT uuid, if(run_no IS NULL, 'live', 'archive') AS place, stamp AS appended_at, prediction,
+    if(run_no IS NULL, NULL, stamp::DATE) AS archive_day, run_no
+FROM (
+    SELECT DISTINCT ON (uuid) uuid, prediction, {sql.utc("appended_at")} AS stamp,
+        CASE WHEN stamp < '2024-11-13 12:00:00' THEN 1 WHEN stamp < '2024-11-22 12:00:00' THEN 2 END AS run_no
+    FROM {sql.RESPONSES} ORDER BY uuid, msg_offset DESC
+)
+"""
+
+
 def stream_deliver_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response paired with the forms that were waiting for it."""
     workspace = _caught_up(scratch_workspace(spark, data_dir), services.deliver_responses)

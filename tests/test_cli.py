@@ -34,6 +34,7 @@ def test_from_the_history_to_answers_by_batch_and_by_stream(run, tmp_path):
     assert "OK" in run("query", "request_status")
     assert "true" in run("audit-responses", "--target", "id-1")
     assert "responses/change=1" in run("compact", "response-table")
+    assert run("recover").startswith("0") and run("expire-responses", "2024-11-07", "--retention-days", "1")[0] == "1"
 
 
 @pytest.mark.parametrize(
