@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from delayflow.sources.scratch import materialize
 BROADCAST_ROWS = 1_000_000
 
 _DRAW_STEPS = 1 << 53
+_SALTS = 64
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -19,6 +22,11 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def valid_text(name: str) -> Column:
+    """A column as well-formed text: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
+
+
 def wrapped(documents: DataFrame) -> DataFrame:
     """The text beside the whole row as the struct ``row``; selecting ``row.*`` gives the input back."""
     return documents.select(F.struct("*").alias("row"), F.col("text").cast("string"))
@@ -42,6 +50,19 @@ def every_block(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
+def with_group_totals(rows: DataFrame, key: str, member: str, totals: Mapping[str, Column], keep: Column) -> DataFrame:
+    """The rows of the groups whose aggregates ``totals`` satisfy ``keep``, each with those aggregates.
+
+    Unlike a window it splits a large group. Rows are salted by their ``member``, and the aggregate notes in one
+    number which salts a group has, so that its totals are copied only to those.
+    """
+    salted = rows.withColumn("salt", block_of(F.col(member), F.lit(_SALTS)))
+    salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt"))).alias("salts")
+    groups = salted.groupBy(key).agg(salts, *(total.alias(name) for name, total in totals.items())).where(keep)
+    in_use = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
+    return salted.join(groups.select(key, *totals, F.explode(in_use).alias("salt")), [key, "salt"]).drop("salt")
+
+
 def bounded_sample(rows: DataFrame, budget: int, size: Column | None = None, stratum: str | None = None) -> DataFrame:
     """A repeatable random choice of distinct, whole rows whose sizes add up to at most ``budget``.
 

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.llm.frames import bounded_sample
+from delayflow.llm.frames import bounded_sample, valid_text
 from delayflow.llm.markup import Token, read_tokens
-from delayflow.llm.tasks import Columns, map_batches, map_texts, valid_text
+from delayflow.llm.tasks import Columns, map_batches, map_texts
 
 # What a tag that never lies inside an article costs, in words that always do.
 TAG_COST = 3.25
@@ -77,7 +77,7 @@ def fit_token_weights(pages: DataFrame, article: str | None = None, max_bytes: i
     ``<article>`` element. Pages with neither teach nothing. Without any labelled page the prior weights remain.
     """
     known = valid_text(article) if article else F.lit("")
-    rows = pages.select(valid_text("html").alias("html"), known.alias("article"))
+    rows = pages.select(valid_text("html"), known.alias("article"))
     sample = bounded_sample(rows, max_bytes, F.octet_length("html") + F.octet_length("article"))
     spread = sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
     counts = map_batches(spread, _count, "is_word boolean, zone string, name string, inside long, seen long")
@@ -101,7 +101,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, keep: Sequence[st
 
 
 def _feature(token: Token, is_marked: bool) -> Feature:
-    return token.words > 0, "inside" if is_marked and token.in_landmark else "outside" if is_marked else "unmarked", token.name
+    zone = "inside" if token.in_landmark else "outside"
+    return token.words > 0, zone if is_marked else "unmarked", token.name
 
 
 def _prior(is_word: bool, zone: str, name: str) -> float:
@@ -115,14 +116,14 @@ def _prior(is_word: bool, zone: str, name: str) -> float:
 
 
 def _labelled_region(tokens: Sequence[Token], article: str) -> range:
-    """From the first to the last token with words of the article. Known text is matched piece by piece, in order."""
+    """The article's words and the tags that enclose them. Known text is matched piece by piece, in order."""
     wanted, matched, found = "".join(article.split()), 0, []
     for index, token in enumerate(tokens):
         piece = "".join(token.text.split())
         if piece and (wanted.startswith(piece, matched) if wanted else token.in_landmark):
             matched += len(piece)
             found.append(index)
-    return range(found[0], found[-1] + 1) if found and matched >= len(wanted) else range(0)
+    return range(found[0] - 1, found[-1] + 2) if found and matched >= len(wanted) else range(0)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -134,7 +135,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for index, token in enumerate(tokens):
                 feature, size = _feature(token, is_marked), token.words or 1
                 seen[feature] += size
-                inside[feature] += size if index in region and (token.text or not token.words) else 0
+                belongs = index in region and token.text if token.words else index in region or token.in_landmark
+                inside[feature] += size if belongs else 0
     if seen:
         columns = dict(zip(("is_word", "zone", "name"), zip(*seen)))
         yield {**columns, "inside": [inside[feature] for feature in seen], "seen": list(seen.values())}

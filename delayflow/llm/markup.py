@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import takewhile
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 # Elements that sit inside a line of text, elements without content, and elements whose content is not markup.
@@ -104,8 +104,8 @@ def _scan(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
     """All elements, parents first, and the pieces in page order: an element with its text and words, or its tag."""
     current = _Element("")
     elements, pieces, open_names = [current], [], Counter()
-    parts = _MARKUP.split(page)
-    for text, slash, name, attributes in zip(parts[::5], [*parts[2::5], None], [*parts[3::5], None], [*parts[4::5], None]):
+    parts = [*_MARKUP.split(page), *[None] * _MARKUP.groups]
+    for text, _, slash, name, attributes in batched(parts, 1 + _MARKUP.groups):
         if text:
             text = _decoded(text)
             words = len(text.split())
