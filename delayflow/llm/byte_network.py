@@ -2,8 +2,10 @@
 
 A text is cut into overlapping chunks that cover all of it. In each chunk the bytes are embedded, learned filters
 slide over them, each filter keeps its strongest response, and a hidden layer turns those into a logit. The text's
-probability comes from the mean logit of its chunks. Pooling per chunk lets the network notice what a passage
-lacks, such as any variety, as well as what it holds.
+probability comes from the mean logit of its chunks.
+
+A byte that repeats what stood shortly before it gets a second learned vector added to its embedding. The filters can
+then recognise repetition as such, instead of having to see every repeated word in training.
 """
 
 from __future__ import annotations
@@ -23,8 +25,12 @@ CHUNK_STRIDE = 112
 EMBEDDING_SIZE = 8
 FILTERS = 32
 HIDDEN_UNITS = 24
+# A byte counts as repeated if the four bytes that it ends also stand at most this far back in its chunk.
+REPEAT_WITHIN = 24
 
+# Symbols are the byte values, the padding, and the byte values once more for repeated bytes.
 _PADDING = 256
+REPEATED = _PADDING + 1
 _CHUNKS_AT_ONCE = 256
 _TEXTS_PER_STEP = 48
 _CHUNKS_PER_TEXT_AND_STEP = 3
@@ -42,16 +48,27 @@ class Chunks:
         self.counts = -(-self._last_offsets // CHUNK_STRIDE) + 1
 
     def take(self, texts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """One row of byte values for each pair of a text and a chunk number."""
+        """One row of symbols for each pair of a text and a chunk number."""
         offsets = np.minimum(numbers * CHUNK_STRIDE, self._last_offsets[texts])
-        chunks = self._windows[self._starts[texts] + offsets].astype(np.intp)
-        chunks[np.arange(CHUNK_BYTES) >= self._sizes[texts, None]] = _PADDING
-        return chunks
+        chunks = self._windows[self._starts[texts] + offsets]
+        symbols = chunks + _repeats(chunks) * REPEATED
+        symbols[np.arange(CHUNK_BYTES) >= self._sizes[texts, None]] = _PADDING
+        return symbols
+
+
+def _repeats(chunks: np.ndarray) -> np.ndarray:
+    by_position = np.ascontiguousarray(chunks.T, np.uint32)
+    runs = by_position[:-3] << 24 | by_position[1:-2] << 16 | by_position[2:-1] << 8 | by_position[3:]
+    repeats = np.zeros(by_position.shape, bool)
+    for distance in range(1, REPEAT_WITHIN + 1):
+        repeats[3 + distance :] |= runs[distance:] == runs[:-distance]
+    return repeats.T
 
 
 @dataclass(frozen=True, eq=False)
 class ByteNetwork:
     embedding: np.ndarray
+    repetition: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
     hidden: np.ndarray
@@ -64,7 +81,8 @@ class ByteNetwork:
         """Random features under an output layer of zeros, which gives every text a probability of one half."""
         window = FILTER_BYTES * EMBEDDING_SIZE
         layers = (
-            random.normal(0, 0.5, (_PADDING + 1, EMBEDDING_SIZE)),
+            random.normal(0, 0.5, (REPEATED, EMBEDDING_SIZE)),
+            random.normal(0, 1, EMBEDDING_SIZE),
             random.normal(0, window**-0.5, (window, FILTERS)),
             np.full(FILTERS, -0.5),
             random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
@@ -94,14 +112,16 @@ class ByteNetwork:
         by_hidden = np.outer(by_logit, self.output) * (1 - hidden**2)
         by_peak = (by_hidden @ self.hidden.T) * (pooled > 0)
 
-        # Only the bytes under a filter's peak pass its gradient on: total it by byte value, offset and filter.
+        # Only the bytes under a filter's peak pass its gradient on: total it by symbol, offset and filter.
         peak_bytes = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(chunks))[:, None], peaks]
-        shape = (len(self.embedding), FILTER_BYTES, FILTERS)
+        shape = (2 * REPEATED, FILTER_BYTES, FILTERS)
         cells = np.ravel_multi_index((peak_bytes, np.arange(FILTER_BYTES), np.arange(FILTERS)[:, None]), shape)
         totals = np.bincount(cells.ravel(), np.repeat(by_peak.ravel(), FILTER_BYTES), np.prod(shape)).reshape(shape)
+        by_symbol = np.tensordot(totals, self.filters.reshape(FILTER_BYTES, EMBEDDING_SIZE, FILTERS), ([1, 2], [0, 2]))
         return (
-            np.einsum("bof,oef->be", totals, self.filters.reshape(FILTER_BYTES, EMBEDDING_SIZE, FILTERS)),
-            np.einsum("bof,be->oef", totals, self.embedding).reshape(self.filters.shape),
+            by_symbol[:REPEATED] + by_symbol[REPEATED:],
+            by_symbol[REPEATED:].sum(axis=0),
+            (self._symbol_vectors().T @ totals.swapaxes(0, 1)).reshape(self.filters.shape),
             by_peak.sum(axis=0),
             pooled.T @ by_hidden,
             by_hidden.sum(axis=0),
@@ -109,9 +129,12 @@ class ByteNetwork:
             by_logit.sum(keepdims=True),
         )
 
+    def _symbol_vectors(self) -> np.ndarray:
+        return np.concatenate([self.embedding, self.embedding + self.repetition])
+
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """The convolution, by position, chunk and filter."""
-        embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
+        embedded = self._symbol_vectors().take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::EMBEDDING_SIZE]
         return windows.swapaxes(0, 1) @ self.filters
 
