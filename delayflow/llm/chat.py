@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayflow.llm.frames import valid_text
 from delayflow.operators.positions import with_position
 
 TURNS_PER_PART = 256
@@ -42,8 +43,7 @@ def format_conversations(
     Turns are ordered by ``turn``, nulls last, then by role and text. A null role or text is empty, repeated rows are
     all kept, and the rows without a ``conv_id`` form one conversation.
     """
-    filled = (F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", "turn", *filled)
+    rows = turns.select("conv_id", "turn", valid_text("role"), valid_text("text"))
     numbered = with_position(rows, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     escaped = numbered.select(
         "*", F.floor((F.col("position") - 1) / turns_per_part).alias("part"), _escape_until_identical().alias("safe")
@@ -74,8 +74,8 @@ def unescape(text: Column) -> Column:
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between."""
-    masked = F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.end - span.start)))
-    return F.array_join(masked, "")
+    masked = F.transform(loss_spans, lambda span: F.substring(formatted, span.start + 1, span.end - span.start))
+    return F.array_join(F.transform(masked, unescape), "")
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:

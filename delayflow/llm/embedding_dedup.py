@@ -64,7 +64,8 @@ class StableHashes:
         radius = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = _WIDTH_IN_RADII * radius
         directions = math.ceil(math.log(_CHANCE_MEETINGS / max(rows, 1), collision_chance(math.sqrt(2), width)))
-        return cls(math.ceil(math.log(1 - recall, 1 - collision_chance(radius, width) ** directions)), directions, width)
+        found_per_table = collision_chance(radius, width) ** directions
+        return cls(math.ceil(math.log(1 - recall, 1 - found_per_table)), directions, width)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector, its bucket in each table."""
@@ -110,9 +111,10 @@ def link_embeddings(
     )
     components = connected_components(reports.select("a", "b"))
     links = reports.groupBy("serial").agg(F.sum("n_links").alias("n_links"))
-    outcomes = distinct.join(links, "serial", "left").join(components, "node", "left").select(
-        "digest", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root")
-    )
+    others = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
+    linked = distinct.join(links, "serial", "left").join(components, "node", "left")
+    outcomes = materialize(linked.select("digest", others, F.coalesce("root", "node").alias("root")))
+    release(distinct, reports, components)
     component = F.coalesce("root", "vec_id")
     return look_up(materialize(rows.select("vec_id", "digest")), outcomes, ["digest"], "vec_id").select(
         "vec_id",

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.llm.arrays import RangeHasher, borders_of, enumerate_runs
-from delayflow.llm.frames import bounded_sample, id_and_text
-from delayflow.llm.tasks import Columns, map_batches, map_texts, text_slices, valid_text
+from delayflow.llm.frames import bounded_sample, id_and_text, valid_text
+from delayflow.llm.tasks import Columns, map_batches, map_texts, text_slices
 
 UNDETERMINED = "und"
 TRAINING_BYTES = 16 * 1024 * 1024
@@ -127,7 +127,7 @@ def fit_language_model(
     Each language gets an equal share of the sample, and every word and n-gram in it enters the model, whose size is
     therefore bounded too. Copies of a text count once. Rows with a null in either column are ignored.
     """
-    labelled = documents.select(valid_text("text").alias("text"), F.col("lang").cast("string")).dropna()
+    labelled = documents.select(valid_text("text"), F.col("lang").cast("string")).dropna()
     sample = bounded_sample(labelled, max_bytes, F.octet_length("text"), "lang")
     spread = sample.repartition(documents.sparkSession.sparkContext.defaultParallelism)
     counts = map_batches(spread, partial(_count, longest_ngram), "lang string, length byte, feature long, count long")
@@ -149,7 +149,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first language in sorted order. Repeated rows are repeated. There is no shuffle.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return map_texts(id_and_text(documents), lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    added = "lang_pred string, score double"
+    return map_texts(id_and_text(documents), lambda texts: shared.value.predict(texts), added)
 
 
 def _count(longest_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

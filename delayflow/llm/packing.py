@@ -23,7 +23,7 @@ from delayflow.llm.arrays import list_column
 from delayflow.llm.frames import id_and_text
 from delayflow.llm.tasks import Columns, map_groups, map_texts
 from delayflow.llm.tokenizing import TOKENIZER_SLICE_BYTES, Vocabulary, count_tokens, share_encoder
-from delayflow.operators.layout import COPIES_PER_BUNDLE
+from delayflow.operators.layout import with_copy_number
 from delayflow.sources.scratch import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -76,10 +76,7 @@ def pack_lengths(
     """
     costs = _checked(costs)
     rows = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("length"))
-    counted = materialize(rows.where(F.col("length") > 0).groupBy("doc_id", "length").agg(F.count("*").alias("copies")))
-    bundles = counted.withColumn("last", F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_BUNDLE))))
-    first_of_bundle = F.greatest(F.col("last") - COPIES_PER_BUNDLE, F.lit(0)) + 1
-    numbered = bundles.withColumn("copy", F.explode(F.sequence(first_of_bundle, "last")))
+    numbered = materialize(with_copy_number(rows.where(F.col("length") > 0)))
     pieces = _cut(numbered, max(costs)).select("doc_id", "token_start", "n_tokens", "copy")
     return _place(pieces, costs, pieces_per_group).drop("copy")
 

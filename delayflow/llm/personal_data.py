@@ -6,6 +6,7 @@ tried where a run of its characters begins.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -65,7 +66,7 @@ PERSONAL_DATA = (
 
 def may_hold_entities(text: Column, detectors: Sequence[Detector]) -> Column:
     """False only for texts in which no detector can find anything, such as null."""
-    return F.coalesce(reduce(lambda found, next_: found | text.rlike(next_.hint), detectors, F.lit(False)), F.lit(False))
+    return reduce(operator.or_, (text.rlike(detector.hint) for detector in detectors)).eqNullSafe(True)
 
 
 def locate_matches(texts: DataFrame, keys: Sequence[str], pattern: Column) -> DataFrame:
@@ -73,7 +74,8 @@ def locate_matches(texts: DataFrame, keys: Sequence[str], pattern: Column) -> Da
 
     The keys identify a row. Offsets are running sums over the matches and the gaps between them.
     """
-    pieces = F.arrays_zip(F.split("text", pattern).alias("gap"), F.regexp_extract_all("text", pattern, 0).alias("value"))
+    gaps, values = F.split("text", pattern), F.regexp_extract_all("text", pattern, 0)
+    pieces = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
     matches = texts.select(*keys, F.posexplode(pieces).alias("number", "piece")).where(F.isnotnull("piece.value"))
     steps = matches.select(*keys, "number", "piece.value", F.length(F.concat("piece.gap", "piece.value")).alias("step"))
     end = F.sum("step").over(Window.partitionBy(*keys).orderBy("number"))
@@ -86,11 +88,10 @@ def locate_entities(texts: DataFrame, key: str, detectors: Sequence[Detector]) -
     def by_kind(choose: Callable[[Detector], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("kind") == detector.kind, choose(detector)) for detector in detectors))
 
-    hinted = reduce(
-        DataFrame.union,
-        (texts.where(F.col("text").rlike(detector.hint)).withColumn("kind", F.lit(detector.kind)) for detector in detectors),
-    )
-    value = F.col("value")
+    def hinted_by(detector: Detector) -> DataFrame:
+        return texts.where(F.col("text").rlike(detector.hint)).withColumn("kind", F.lit(detector.kind))
+
+    hinted, value = reduce(DataFrame.union, map(hinted_by, detectors)), F.col("value")
     matches = locate_matches(hinted, [key, "kind"], by_kind(lambda detector: F.lit(detector.pattern)))
     entity = by_kind(lambda detector: F.when(detector.is_valid(value), detector.identity(value)))
     return matches.select(key, "kind", entity.alias("entity"), "start", "end").where(F.isnotnull("entity"))

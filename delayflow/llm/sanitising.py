@@ -55,8 +55,8 @@ def find_sensitive_spans(documents: DataFrame, policy: Policy = Policy()) -> Dat
     count as documents but not as further support.
     """
     rows = id_and_text(documents)
-    digest = F.when(may_hold_entities(F.col("text"), policy.detectors), _digest())
-    spans = _spans_by_digest(rows, policy)
+    is_suspect = may_hold_entities(F.col("text"), policy.detectors)
+    digest, spans = F.when(is_suspect, _digest()), _spans_by_digest(rows, rows.where(is_suspect), policy)
     found = look_up(materialize(rows.select("doc_id", digest.alias("digest"))), spans, ["digest"], "doc_id")
     listed = F.transform("spans", lambda span: span.dropFields("covered"))
     return found.select("doc_id", F.coalesce(listed, F.array()).alias("spans"))
@@ -70,11 +70,11 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     rows = wrapped(documents)
     is_suspect = may_hold_entities(F.col("text"), policy.detectors)
-    suspects = materialize(rows.where(is_suspect).select("row", _digest(), F.monotonically_increasing_id().alias("serial")))
-    found = look_up(suspects, _spans_by_digest(rows, policy), ["digest"], "serial")
-    wide = found.select("row", "spans", F.encode("row.text", "UTF-32").alias("wide"))
-    text = F.coalesce(_rewritten(F.col("wide"), F.col("spans")), "row.text")
-    changed = wide.select(F.col("row").withField("text", text).alias("row"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    suspects = materialize(rows.where(is_suspect).select("row", _digest(), serial))
+    found = look_up(suspects, _spans_by_digest(rows, suspects.select("row.text"), policy), ["digest"], "serial")
+    text = F.coalesce(_rewritten(F.col("row.text"), F.col("spans")), "row.text")
+    changed = found.select(F.col("row").withField("text", text).alias("row"))
     return rows.where(~is_suspect).select("row").union(changed).select("row.*")
 
 
@@ -82,21 +82,23 @@ def _digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
-def _rewritten(wide: Column, spans: Column) -> Column:
-    """Splice replacements into UTF-32 text, where cutting at a code point takes constant time."""
+def _rewritten(text: Column, spans: Column) -> Column:
+    """Splice the replacements in. The text is encoded once as UTF-32, which is cut at a code point in constant time."""
+
+    def splice(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            byte_order_mark = F.lit("\ufeff".encode("utf-32-be"))
+            return F.decode(F.concat(byte_order_mark, F.substring(wide, start * 4 + 1, (end - start) * 4)), "UTF-32")
 
-    def between(start: Column, end: Column) -> Column:
-        byte_order_mark = F.lit("\ufeff".encode("utf-32-be"))
-        return F.decode(F.concat(byte_order_mark, F.substring(wide, start * 4 + 1, (end - start) * 4)), "UTF-32")
+        visible = F.filter(spans, lambda span: span.end > span.covered)
+        pieces = F.transform(visible, lambda span: F.concat(between(span.covered, span.start), span.replacement))
+        return F.concat(F.array_join(pieces, ""), between(F.array_max(spans.end), F.shiftright(F.length(wide), 2)))
 
-    visible = F.filter(spans, lambda span: span.end > span.covered)
-    pieces = F.transform(visible, lambda span: F.concat(between(span.covered, span.start), span.replacement))
-    return F.concat(F.array_join(pieces, ""), between(F.array_max(spans.end), F.shiftright(F.length(wide), 2)))
+    return F.transform(F.array(F.encode(text, "UTF-32")), splice)[0]
 
 
-def _spans_by_digest(rows: DataFrame, policy: Policy) -> DataFrame:
-    """The ``spans`` of each distinct text that has any. ``covered`` is how far the spans before one reach."""
-    suspects = rows.where(may_hold_entities(F.col("text"), policy.detectors))
+def _spans_by_digest(rows: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
+    """The ``spans`` of each distinct suspect text that has any. ``covered`` is how far the spans before one reach."""
     texts = materialize(suspects.groupBy("text").agg(F.count("*").alias("copies")).select(_digest(), "text", "copies"))
     mentions = materialize(locate_entities(texts, "digest", policy.detectors))
     unsafe = _unsafe_terms(rows, texts, mentions, policy)
@@ -128,7 +130,9 @@ def _circles(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame
     keys = ["kind", "entity"]
     held = mentions.select(*keys, "digest").distinct()
     entities = held.join(texts.select("digest", "copies"), "digest").groupBy(*keys).agg(
-        F.bit_xor(F.xxhash64("digest")).alias("circle"), F.sum("copies").alias("n_entity"), F.count("*").alias("support")
+        F.bit_xor(F.xxhash64("digest")).alias("circle"),
+        F.sum("copies").alias("n_entity"),
+        F.count("*").alias("support"),
     )
     supported = look_up(held, entities.where(F.col("support") >= policy.min_support), keys, "digest")
     return supported.where(F.isnotnull("circle")).select("digest", "circle", "n_entity").distinct()

@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from delayflow.llm.arrays import budget_ranges
+from delayflow.llm.frames import valid_text
 from delayflow.operators.layout import task_count
 from delayflow.sources import files
 from delayflow.sources.scratch import scratch_path
@@ -66,11 +66,6 @@ def map_texts(
     return map_batches(rows.withColumn(text, valid_text(text)), run, schema)
 
 
-def valid_text(name: str) -> Column:
-    """A column as text that Python can decode: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
-
-
 def text_slices(batch: pa.RecordBatch, text: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows into parts with about ``slice_bytes`` of text."""
     for start, end in budget_ranges(pc.binary_length(batch[text]).to_numpy(), slice_bytes):

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from delayflow.llm.arrays import borders_of, budget_ranges, matrix_column
 from delayflow.llm.components import connected_components
 from delayflow.llm.darts import WeightedSets, shingle_sets, signatures, weighted_jaccard
-from delayflow.llm.frames import block_count, block_of, broadcast_if_few, every_block, id_and_text
-from delayflow.llm.tasks import SLICE_BYTES, Columns, map_groups, map_texts, text_slices, valid_text
+from delayflow.llm.frames import block_count, block_of, broadcast_if_few, every_block, id_and_text, valid_text
+from delayflow.llm.tasks import SLICE_BYTES, Columns, map_groups, map_texts, text_slices
 from delayflow.operators.keys import look_up
 from delayflow.sources.scratch import materialize, release
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayflow.llm.arrays import borders_of, list_column
-from delayflow.llm.frames import id_and_text
-from delayflow.llm.tasks import Columns, map_batches, text_slices, valid_text
+from delayflow.llm.frames import id_and_text, valid_text
+from delayflow.llm.tasks import Columns, map_batches, text_slices
 from delayflow.llm.tokenizing import TOKENIZER_SLICE_BYTES, Vocabulary, share_encoder
 from delayflow.llm.wavelet import WaveletMatrix, encode_matrix
 from delayflow.operators.layout import sort_across_tasks, task_count

@@ -93,7 +93,8 @@ class _Encoder:
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         unseen = [word for word in distinct if word not in self._remembered]
         self._remembered.update(zip(unseen, self.packed(unseen)))
-        ids, word_borders = _unpacked(pa.array(map(self._remembered.get, distinct), pa.large_binary()).take(words.indices))
+        packed = pa.array(map(self._remembered.get, distinct), pa.large_binary())
+        ids, word_borders = _unpacked(packed.take(words.indices))
         return ids, word_borders[split.offsets.to_numpy()]
 
 
