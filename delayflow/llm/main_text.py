@@ -4,8 +4,8 @@ A page is a sequence of words and tags (see ``markup``). A word scores the chanc
 the article. A tag scores minus ``TAG_COST`` times the chance that tags like it lie outside. One linear scan finds the
 contiguous region with the greatest sum; furniture inside it, such as an advert between paragraphs, leaves no text.
 
-The chances are counted on labelled pages. Each is counted twice, with its landmark in view and without, so the weights
-also serve pages that do not mark their article.
+The chances are counted on labelled pages. Each is counted twice, with its own marks in view and without, so the
+weights also serve pages that do not mark their article.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from delayflow.llm.tasks import Columns, map_batches, map_texts
 
 # What a tag that never lies inside an article costs, in words that always do.
 TAG_COST = 3.25
+# A page whose best region is worth less than this has no article.
+LEAST_SCORE = 0.1
 TRAINING_BYTES = 16 * 1024 * 1024
 
-# Whether it is a word; ``inside`` or ``outside`` the landmark, or ``unmarked``; and the token's name.
+# Whether it is a word; its zone, one of ``article``, ``outside``, ``core`` and ``fringe``; and the token's name.
 Feature = tuple[bool, str, str]
 
 # Elements that make up running text. Before any labels, they are thought likely to belong to the article.
@@ -52,10 +54,11 @@ class TokenWeights:
 
     def extract(self, page: str) -> str:
         tokens = read_tokens(page)
-        is_marked = any(token.in_landmark for token in tokens)
-        weights = [self.weight(_feature(token, is_marked)) if token.name else 0 for token in tokens]
-        start, end = best_subsequence(weight * (token.words or 1) for weight, token in zip(weights, tokens))
-        return " ".join("".join(token.text for token in tokens[start:end]).split())
+        scores = [self.weight(_feature(token)) * (token.words or 1) if token.name else 0 for token in tokens]
+        region = slice(*best_subsequence(scores))
+        if sum(scores[region]) < LEAST_SCORE:
+            return ""
+        return " ".join("".join(token.text for token in tokens[region]).split())
 
 
 def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
@@ -73,8 +76,8 @@ def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
 def fit_token_weights(pages: DataFrame, article: str | None = None, max_bytes: int = TRAINING_BYTES) -> TokenWeights:
     """Count features on a random sample of whole pages with at most ``max_bytes`` of ``html``.
 
-    A page is labelled by its known text in the column ``article``, or else by its own landmark, such as an
-    ``<article>`` element. Pages with neither teach nothing. Without any labelled page the prior weights remain.
+    A page is labelled by its known text in the column ``article``, or else by its own ``<article>`` element.
+    Pages with neither teach nothing. Without any labelled page the prior weights remain.
     """
     known = valid_text(article) if article else F.lit("")
     rows = pages.select(valid_text("html"), known.alias("article"))
@@ -100,18 +103,18 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, keep: Sequence[st
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _feature(token: Token, is_marked: bool) -> Feature:
-    zone = "inside" if token.in_landmark else "outside"
-    return token.words > 0, zone if is_marked else "unmarked", token.name
+def _feature(token: Token, trust_marks: bool = True) -> Feature:
+    zone = token.marked if trust_marks and token.marked else "core" if token.in_core else "fringe"
+    return token.words > 0, zone, token.name
 
 
 def _prior(is_word: bool, zone: str, name: str) -> float:
     if zone == "outside" or (is_word and name == "furniture"):
         return 1e-6
-    if zone == "inside":
+    if zone != "fringe":
         return 0.999
     if is_word:
-        return 0.1 if name == "link" else 0.9
+        return {"h1": 0.9, "link": 0.005}.get(name, 0.03)
     return 0.9 if name in _PROSE else 0.3
 
 
@@ -120,7 +123,7 @@ def _labelled_region(tokens: Sequence[Token], article: str) -> range:
     wanted, matched, found = "".join(article.split()), 0, []
     for index, token in enumerate(tokens):
         piece = "".join(token.text.split())
-        if piece and (wanted.startswith(piece, matched) if wanted else token.in_landmark):
+        if piece and (wanted.startswith(piece, matched) if wanted else token.marked == "article"):
             matched += len(piece)
             found.append(index)
     return range(found[0] - 1, found[-1] + 2) if found and matched >= len(wanted) else range(0)
@@ -131,12 +134,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for page in (page for batch in batches for page in batch.to_pylist()):
         tokens = read_tokens(page["html"])
         region = _labelled_region(tokens, page["article"])
-        for is_marked in {False, any(token.in_landmark for token in tokens)} if region else ():
-            for index, token in enumerate(tokens):
-                feature, size = _feature(token, is_marked), token.words or 1
-                seen[feature] += size
-                belongs = index in region and token.text if token.words else index in region or token.in_landmark
-                inside[feature] += size if belongs else 0
+        for index, token in enumerate(tokens if region else ()):
+            belongs = index in region and token.text if token.words else index in region or token.marked == "article"
+            for feature in {_feature(token), _feature(token, trust_marks=False)}:
+                seen[feature] += token.words or 1
+                inside[feature] += token.words or 1 if belongs else 0
     if seen:
         columns = dict(zip(("is_word", "zone", "name"), zip(*seen)))
         yield {**columns, "inside": [inside[feature] for feature in seen], "seen": list(seen.values())}

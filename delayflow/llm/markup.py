@@ -55,48 +55,46 @@ class Token(NamedTuple):
     """A run of ``words`` words, or a tag or blank if there are none. A tag's text is what it leaves between words.
 
     ``name`` is a tag's element, or for words ``link``, ``furniture`` or the block element that holds them.
+    ``marked`` is what the page says about the token: ``article``, ``outside`` the element that it names as its
+    content, or nothing. ``in_core`` tells whether it lies in the container that holds the most running text.
     """
 
     name: str
     words: int
     text: str
-    in_landmark: bool
+    marked: str
+    in_core: bool
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
     name: str
+    attributes: str = ""
     parent: _Element | None = None
     is_furniture: bool = False
     landmark_rank: int = 0
     block: str = "body"
     in_link: bool = False
     words: int = 0
-    in_landmark: bool = False
+    marked: str = ""
+    in_core: bool = False
 
 
 def read_tokens(page: str) -> list[Token]:
-    """The page's tokens. Scripts, styles and comments leave none, and furniture only its outer tags and no text.
-
-    The landmark is the element that the page itself marks as its article, if it does.
-    """
+    """The page's tokens. Scripts, styles and comments leave none, and furniture only its outer tags and no text."""
     elements, pieces = _scan(page)
-    for element in elements[1:]:
-        element.is_furniture |= element.parent.is_furniture
-    landmark = _landmark(elements)
-    for element in elements[1:]:
-        element.in_landmark = element is landmark or element.parent.in_landmark
+    _classify(elements)
     tokens = []
     for element, text, words in pieces:
         if text is None:
             if not element.parent.is_furniture:
                 gap = "" if element.name in _INLINE else " "
-                tokens.append(Token(element.name, 0, gap, element.parent.in_landmark))
+                tokens.append(Token(element.name, 0, gap, element.parent.marked, element.in_core))
         elif not element.is_furniture:
             name = "" if not words else "link" if element.in_link else element.block
-            tokens.append(Token(name, words, text, element.in_landmark))
+            tokens.append(Token(name, words, text, element.marked, element.in_core))
         elif words:
-            tokens.append(Token("furniture", words, "", element.in_landmark))
+            tokens.append(Token("furniture", words, "", element.marked, element.in_core))
     return tokens
 
 
@@ -155,7 +153,8 @@ def _open(name: str, attributes: str, parent: _Element, open_names: Counter) ->
     if name in ("article", "main") and open_names["form"]:
         _excuse_form(parent)
     block = parent.block if name in _INLINE else name
-    return _Element(name, parent, bool(reasons), rank, block, parent.in_link or (name == "a" and "href" in attributes))
+    in_link = parent.in_link or (name == "a" and "href" in attributes)
+    return _Element(name, attributes, parent, bool(reasons), rank, block, in_link)
 
 
 def _excuse_form(element: _Element) -> None:
@@ -180,16 +179,46 @@ def _declared_purpose(name: str, attributes: str) -> tuple[frozenset[str], int]:
     return frozenset(reasons), 4 if name == "article" else int(bool(words & _CONTENT_WORDS))
 
 
-def _landmark(elements: list[_Element]) -> _Element | None:
-    """The element with the best claim to be the article: its words outside links and furniture, times its rank.
+def _classify(elements: list[_Element]) -> None:
+    """Total the words outside links and furniture, find the landmark and the core, and tell their descendants."""
+    root, *nested = elements
+    for element in nested:
+        element.is_furniture |= element.parent.is_furniture
+    candidates = [element for element in reversed(nested) if not element.is_furniture]
+    blocks = [element for element in candidates if element.name not in _INLINE]
+    for element in candidates:
+        if element.name in _INLINE:
+            element.parent.words, element.words = element.parent.words + element.words, 0
+    # A container's running text is its own and that of the blocks directly in it.
+    running_text = {element: element.words for element in (*blocks, root)}
+    container = {root: root}
+    for element in reversed(candidates):
+        container[element] = container[element.parent] if element.name in _INLINE else element
+        running_text[container[element.parent]] += element.words
+    for element in candidates:
+        element.parent.words += element.words
+
+    landmark = _landmark(candidates, root.words)
+    root.marked = "outside" if landmark else ""
+    for element in nested:
+        element.marked = "article" * (element.name == "article") if element is landmark else element.parent.marked
+    eligible = (element for element, words in running_text.items() if words and element.marked != "outside")
+    if core := max(eligible, key=running_text.get, default=None):
+        root.in_core = core is root
+        for element in nested:
+            element.in_core = element.parent.in_core or element is core or _are_twins(element, core)
+
+
+def _landmark(candidates: list[_Element], all_words: int) -> _Element | None:
+    """The element with the best claim to be the content, by its words times its rank.
 
     A claim by class or id alone counts only for an element with most of the page's words.
     """
-    for element in reversed(elements[1:]):
-        element.parent.words += 0 if element.is_furniture else element.words
-    claims = [
-        element
-        for element in reversed(elements)
-        if not element.is_furniture and element.landmark_rank > (element.words * 2 <= elements[0].words)
-    ]
+    claims = (element for element in candidates if element.landmark_rank > (element.words * 2 <= all_words))
     return max(claims, key=lambda element: element.words * element.landmark_rank, default=None)
+
+
+def _are_twins(one: _Element, other: _Element) -> bool:
+    """Whether two elements are sections of one whole: siblings with the same telling start tag."""
+    is_telling = bool(one.attributes) or one.name == "section"
+    return one.parent is other.parent and is_telling and (one.name, one.attributes) == (other.name, other.attributes)

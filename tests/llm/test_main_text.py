@@ -29,6 +29,11 @@ LAYOUTS = {
     f"<div class='post-body'>{BODY}</div><div class='sidebar'>{CHATTER}</div></div>"
     "<div class='cookie-notice'>We use cookies</div>",
     "bare containers": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}</div><div>Small print</div>",
+    "meaningless names": f"<div class='a1'><p>{prose(25, 'notice')}</p></div><div class='b2'>{BODY}</div><div>"
+    + "".join(f"<div class='c3'><span>Reader</span><p>{prose(45, seed)}</p></div>" for seed in range(9)),
+    "sections": "<main><h1>A title</h1><div class='x'>"
+    + BODY.partition("</h1>")[2].replace(f"<p>{SECOND}", f"</div><div class='x'><p>{SECOND}")
+    + f"</div><div><div><p>{prose(50, 'reader')}</p></div></div></main>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}</tr><tr><td>Small print</table>",
     "comments": f"<article>{BODY}<section id='comments'><article><p>{CHATTER}</p></article></section></article>",
     "unnamed comments": f"<article>{BODY}</article><div><h3>Readers say</h3><p>{CHATTER}</p></div>",
@@ -71,6 +76,11 @@ def test_known_texts_teach_what_the_prior_gets_wrong(spark):
     assert weights.extract(unseen) == article != TokenWeights().extract(unseen)
 
 
+@pytest.mark.parametrize("page", [LINKS, f"<article></article><div>{CHATTER}</div>"])
+def test_a_page_without_an_article_gives_no_text(page):
+    assert TokenWeights().extract(page) == ""
+
+
 def test_references_are_decoded_once_and_white_space_collapses():
     page = "<article><p> a&amp;amp;b &lt;p&gt;\n\t&#233;&#x1F6EB;&nbsp;1 < 2<br>x</p><pre>y   z</pre></article>"
     assert TokenWeights().extract(page) == "a&amp;b <p> é\U0001f6eb 1 < 2 x y z"
