@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_present
-from delayflow.operators.layout import broadcast_if_small
+from delayflow.operators.keys import LookupTable
 from delayflow.operators.positions import with_position
 from delayflow.schemas import FEATURE_KEYS
 from delayflow.sources.scratch import materialize, release
@@ -61,8 +61,9 @@ class Vocabulary:
         return max(self.sizes.values())
 
     @cached_property
-    def _join_side(self) -> DataFrame:
-        return broadcast_if_small(self.table)
+    def _codes(self) -> LookupTable:
+        codes = self.table.select("field_name", "category", "category_index")
+        return LookupTable(codes.toDF("_field", "_category", "_code"))
 
     def encode(self, rows: DataFrame, unseen: Unseen = "keep") -> DataFrame:
         """Add ``<column>_index`` for every column, marked as categorical for MLlib.
@@ -77,10 +78,9 @@ class Vocabulary:
             value = F.col(column).cast("string")
             if unseen == "error":
                 fallback = F.raise_error(F.format_string(f"Unseen {column}: %s", value))
-            known = self._join_side.where(F.col("field_name") == FEATURE_KEYS[column])
-            known = known.select(F.col("category").alias("_category"), F.col("category_index").alias("_code"))
+            is_known = (F.col("_field") == FEATURE_KEYS[column]) & (F.col("_category") == value)
             encoded = F.coalesce("_code", F.lit(fallback)).cast("double")
-            rows = rows.join(known, value == F.col("_category"), "inner" if unseen == "skip" else "left").select(
+            rows = self._codes.enrich(rows, is_known, "inner" if unseen == "skip" else "left").select(
                 *rows.columns, encoded.alias(index_column(column), metadata={"ml_attr": attribute})
             )
         return rows

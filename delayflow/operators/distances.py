@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.documents import ANY, TEXT, Field, variant_number, variant_text
 from delayflow.functions.values import decimal_number, filled, finite, is_blank, is_filled, is_finite
 from delayflow.operators.decoding import decode
-from delayflow.operators.layout import broadcast_if_small
+from delayflow.operators.keys import LookupTable
 from delayflow.schemas import DISTANCE_FIELDS
 
 ROUTE_KEYS = ["origin", "dest"]
@@ -38,13 +38,10 @@ def measured_routes(flights: DataFrame) -> DataFrame:
 
 
 def with_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
-    """Add the stored ``distance`` of each row's directed pair; null if it is unknown or a code is empty.
-
-    The table is broadcast while its measured size allows. Beyond that the join shuffles, and adaptive
-    execution splits a popular route's partition.
-    """
-    known = distances.where(is_filled(*ROUTE_KEYS)).select(*ROUTE_KEYS, "distance")
-    return rows.join(broadcast_if_small(known), ROUTE_KEYS, "left")
+    """Add the stored ``distance`` of each row's directed pair; null if it is unknown or a code is empty."""
+    known = distances.where(is_filled(*ROUTE_KEYS)).select(*ROUTE_KEYS, "distance").toDF("_from", "_to", "distance")
+    same_route = (F.col("origin") == F.col("_from")) & (F.col("dest") == F.col("_to"))
+    return LookupTable(known).enrich(rows, same_route).drop("_from", "_to")
 
 
 def distance_revisions(lines: DataFrame) -> DataFrame:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from delayflow.operators.layout import task_count
+from delayflow.operators.layout import is_small, task_count
 
 # The most 64-bit words in a sieve, which is thus small enough to broadcast however many keys it holds.
 SIEVE_WORDS = 1 << 20
+# How often a lookup table is copied when it is too large to broadcast.
+TABLE_COPIES = 16
 
 
 def _one_per_key(
@@ -47,6 +52,28 @@ def look_up(requests: DataFrame, answers: DataFrame, keys: Sequence[str], reques
     return salted.join(wanted, [*keys, "_salt"], "left").drop("_salt")
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A table for enriching batches and streams alike.
+
+    It is broadcast while its measured size allows. Beyond that it is copied to a fixed number of salts, over which
+    the rows of a popular key are dealt, since a stream cannot count on adaptive execution to split them.
+    """
+
+    table: DataFrame
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return is_small(self.table)
+
+    def enrich(self, rows: DataFrame, on: Column, how: str = "left") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), on, how)
+        plain = (rows[field.name] for field in rows.schema if isinstance(field.dataType, NumericType | StringType))
+        copies = self.table.withColumn("_copy", F.explode(F.lit(list(range(TABLE_COPIES)))))
+        return rows.join(copies, on & (F.pmod(F.hash(*plain), TABLE_COPIES) == F.col("_copy")), how).drop("_copy")
+
+
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin rows out ahead of a shuffle: all whose keys occur in ``wanted`` stay, and by chance a few others.
 

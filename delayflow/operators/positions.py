@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.values import ColumnOrName
 from delayflow.operators.layout import broadcast_if_small, sort_across_tasks
-from delayflow.sources.scratch import materialize
+from delayflow.sources.scratch import materialize, release
 
 # The largest group that is left to a plain window, and so to a single task.
 WINDOW_ROWS = 200_000
@@ -32,6 +32,7 @@ def with_position(
         return _by_window(rows, keys, order, weight)
     large = materialize(rows.groupBy(_group(keys).alias("_group")).count().where(F.col("count") > WINDOW_ROWS))
     if large.isEmpty():
+        release(large)
         return _by_window(rows, keys, order, weight)
     large = broadcast_if_small(large)
     is_large = _group(keys) == large["_group"]

@@ -74,6 +74,15 @@ def test_a_lookup_equals_a_left_join_and_spreads_popular_keys(spark, skewed):
     assert largest_task_share(found) < 0.25
 
 
+def test_a_table_too_large_to_broadcast_spreads_a_popular_key_without_adaptive_execution(monkeypatch, spark, skewed):
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 0)
+    answers = frame(spark, "known string, answer int", [("hot", 1), ("key 1", 3), (None, 5)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = keys.LookupTable(answers).enrich(skewed, F.col("key") == F.col("known"))
+        assert_same_rows(found, skewed.join(answers, F.col("key") == F.col("known"), "left"))
+        assert largest_task_share(found.where("key = 'hot'")) < 0.35
+
+
 def test_dealing_keeps_every_copy_and_ignores_the_input_layout(monkeypatch, skewed):
     monkeypatch.setattr(layout, "COPIES_PER_BUNDLE", 7)
     rows = skewed.drop("id")
