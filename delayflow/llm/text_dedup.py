@@ -7,8 +7,8 @@ a connected component of those links. It is found without listing the pairs insi
 2. Each band of a signature names a bucket. Candidates share several buckets, so every text can stay out of its
    most crowded ones, which are those that common passages make.
 3. A bucket's members are checked against its most central member. That connects groups of near copies.
-4. Where a bucket still holds several components, the members outside its largest one are compared with all
-   members of other components, in tiles of bounded size. No candidate that could join two classes is skipped.
+4. Where a bucket still holds several components, exact bounds (see ``prefix_filter``) leave only the pairs that
+   could join two of them, and those are checked too. No candidate is given up.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.llm.arrays import borders_of, budget_ranges, matrix_column
+from delayflow.llm.arrays import borders_of, budget_ranges, list_column, matrix_column
+from delayflow.llm.blocks import block_count, block_of
 from delayflow.llm.components import connected_components
 from delayflow.llm.darts import WeightedSets, shingle_sets, signatures, weighted_jaccard
-from delayflow.llm.frames import block_count, block_of, broadcast_if_few, every_block, id_and_text, valid_text
+from delayflow.llm.frames import broadcast_if_few, id_and_text, valid_text, with_group_totals
+from delayflow.llm.prefix_filter import possible_pairs, prefix_entries
 from delayflow.llm.tasks import SLICE_BYTES, Columns, map_groups, map_texts, text_slices
 from delayflow.operators.keys import look_up
 from delayflow.sources.scratch import materialize, release
@@ -130,15 +132,14 @@ def _may_be_similar(left: Column, right: Column, similarity: Similarity) -> Colu
 
 def _components(distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = materialize(_candidates(distinct, similarity))
-    named = texts.select(F.col("doc_id").alias("node"), valid_text("text").alias("text"))
+    named = texts.select(F.col("doc_id").alias("node"), valid_text("text"))
     candidate_texts = materialize(named.join(broadcast_if_few(candidates.select("node")), "node", "left_semi"))
     components = connected_components(_check(_pairs_with_centres(candidates, similarity), candidate_texts, similarity))
-    labelled = materialize(candidates.join(components, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    bridges = materialize(_check(_pairs_across_components(labelled, similarity), candidate_texts, similarity))
+    bridges = _bridges(_unsettled(candidates, components), candidate_texts, similarity)
     if not bridges.isEmpty():
         spent, components = components, connected_components(components.toDF("a", "b").union(bridges))
         release(spent)
-    release(candidates, candidate_texts, labelled, bridges)
+    release(candidates, candidate_texts, bridges)
     return components
 
 
@@ -149,13 +150,14 @@ def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     its ``shared_bands - 1`` largest.
     """
     entries = distinct.select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = entries.join(sizes, "bucket").groupBy("node").agg(
+    sized = with_group_totals(entries, "bucket", "node", {"size": F.count("*")}, F.col("size") > 1)
+    shared = sized.groupBy("node").agg(
         F.sum("size").alias("centrality"), F.array_sort(F.collect_list(F.struct("size", "bucket"))).alias("sized")
     )
     visited = F.size("sized") - (similarity.shared_bands - 1)
     buckets = F.slice("sized.bucket", 1, visited).alias("buckets")
-    return shared.where(visited > 0).select("node", "centrality", buckets).join(distinct.select("node", "sketch"), "node")
+    candidates = shared.where(visited > 0).select("node", "centrality", buckets)
+    return candidates.join(distinct.select("node", "sketch"), "node")
 
 
 def _pairs_with_centres(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,36 +173,36 @@ def _pairs_with_centres(candidates: DataFrame, similarity: Similarity) -> DataFr
     return paired.select(tile, F.col("centre.node").alias("a"), F.col("node").alias("b"))
 
 
-def _pairs_across_components(labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """``tile, a, b`` for the promising pairs that share a bucket but no ``root``, each from its first bucket."""
-    members = labelled.select("*", F.posexplode("buckets").alias("rank", "bucket")).select(
-        "node", "root", "sketch", "bucket", F.slice("buckets", 1, F.col("rank")).alias("earlier")
-    )
-    shares = members.groupBy("bucket", "root").agg(F.count("*").alias("share"))
-    totals = shares.groupBy("bucket").agg(F.sum("share").alias("size"), F.max(F.struct("share", "root")).alias("main"))
-    strays = F.col("size") - F.col("main.share")
-    mixed = totals.where(strays > 0).select(
-        "bucket",
-        F.col("main.root").alias("main_root"),
-        block_count(strays, similarity.block_rows).alias("rows"),
-        block_count(F.col("size"), similarity.block_rows).alias("columns"),
-    )
-    tiled = look_up(members, mixed, ["bucket"], "node").where(F.col("main_root").isNotNull())
-    left = tiled.where(F.col("root") != F.col("main_root")).select(
-        "*", block_of(F.col("node"), F.col("rows")).alias("row"), every_block(F.col("columns")).alias("column")
-    )
-    right = tiled.select(
-        "*", every_block(F.col("rows")).alias("row"), block_of(F.col("node"), F.col("columns")).alias("column")
-    )
-    wanted = (
-        (F.col("a.root") != F.col("b.root"))
-        & ((F.col("b.root") == F.col("b.main_root")) | (F.col("a.node") < F.col("b.node")))
-        & _may_be_similar(F.col("a.sketch"), F.col("b.sketch"), similarity)
-        & ~F.arrays_overlap("a.earlier", "b.earlier")
-    )
-    place = ["bucket", "row", "column"]
-    pairs = left.alias("a").join(right.alias("b"), place).where(wanted)
-    return pairs.select(F.xxhash64(*place).alias("tile"), F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+def _unsettled(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """``node, root, sketch`` of the members of buckets with several components. A bucket of two has been checked."""
+    labelled = candidates.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = labelled.select("node", "root", F.explode("buckets").alias("bucket"))
+    is_mixed = (F.count("*") > 2) & (F.min("root") != F.max("root"))
+    mixed = with_group_totals(members, "bucket", "node", {"is_mixed": is_mixed}, F.col("is_mixed"))
+    return mixed.groupBy("node").agg(F.min("root").alias("root")).join(candidates.select("node", "sketch"), "node")
+
+
+def _bridges(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between unsettled texts of different components."""
+
+    def shingle(batch: pa.Array) -> Columns:
+        sets = shingle_sets(batch, similarity.shingle_words)
+        return {
+            "elements": list_column(sets.elements.view(np.int64), sets.borders),
+            "weights": list_column(sets.weights, sets.borders),
+            "size": np.add.reduceat(sets.weights, sets.borders[:-1]),
+        }
+
+    shingled = map_texts(unsettled.join(texts, "node"), shingle, "elements array<long>, weights array<long>, size long")
+    # An id may have several texts, which the bounds must see apart.
+    sets = materialize(shingled.withColumns({"doc_id": F.col("node"), "node": F.monotonically_increasing_id()}))
+    entries = materialize(prefix_entries(sets, similarity.threshold))
+    pairs = possible_pairs(entries, similarity.block_rows)
+    promising = pairs.where(_may_be_similar(F.col("a.sketch"), F.col("b.sketch"), similarity))
+    one_per_tile = promising.select(F.xxhash64("a.doc_id", "b.doc_id"), "a.doc_id", "b.doc_id").toDF("tile", "a", "b")
+    bridges = materialize(_check(one_per_tile, texts, similarity))
+    release(sets, entries)
+    return bridges
 
 
 def _check(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
