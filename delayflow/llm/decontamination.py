@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.llm.frames import broadcast_if_few, id_and_text
-from delayflow.llm.tasks import Columns, map_batches, map_texts
+from delayflow.llm.tasks import Columns, columns_of, map_batches, map_texts
 from delayflow.llm.words import Words, encoded, split_words
 from delayflow.sources.scratch import materialize
 
@@ -126,7 +126,7 @@ def _combine(first: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             spans = [_merged(tuple(span.values()) for span in row) for row in batch["spans"].to_pylist()]
-            yield {**dict(zip(batch.column_names, batch.columns)), "spans": spans}
+            yield {**columns_of(batch), "spans": spans}
 
     return map_batches(joined, merge, first.schema)
 

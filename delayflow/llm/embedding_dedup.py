@@ -7,11 +7,15 @@ are compared exactly.
 Equal vectors are represented by one. Only ids are shuffled to find the buckets with several members, and only
 those receive vectors. A large bucket is cut into tiles of bounded size. A tile reports the number of links of each
 vector and a spanning forest, never its pairs, and counts a pair only in the first table that brings it together.
+
+In a crowd of near copies, the vectors within half the threshold's angle of the crowd's mean are all linked with each
+other. Such a clique is counted, and only compared with the vectors outside it.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -23,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayflow.llm.arrays import borders_of, budget_ranges, enumerate_runs, matrix_column, mix
+from delayflow.llm.blocks import Blocks
 from delayflow.llm.components import connected_components, local_roots
-from delayflow.llm.frames import block_count, block_of, every_block
-from delayflow.llm.tasks import Columns, map_batches, map_groups
+from delayflow.llm.frames import with_group_totals
+from delayflow.llm.tasks import Columns, columns_of, map_batches, map_groups
 from delayflow.operators.keys import look_up
 from delayflow.sources.scratch import materialize, release
 
@@ -40,9 +45,11 @@ _CHANCE_MEETINGS = 0.1
 # Vectors and directions are rounded to these grids, so projections are exact and every task finds the same buckets.
 _VECTOR_GRID, _DIRECTION_GRID = 2.0**24, 2.0**12
 _ROWS_AT_ONCE = 2_000
+_ROUNDING_MARGIN = 1e-9
 # From this many rows, a tile is compared by a matrix product.
 _DENSE_FROM = 12
 _TILE = ("bucket", "row", "column", "table", "scope")
+_REPORT = "serial long, n_links long, a long, b long"
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -105,16 +112,17 @@ def link_embeddings(
     distinct = materialize(_distinct_vectors(rows))
     (largest_scope,) = distinct.groupBy("scope").count().agg(F.zeroifnull(F.max("count"))).first()
     hashes = StableHashes.tuned(min_cosine, recall, largest_scope)
-    compare = partial(_compare_tiles, hashes, min_cosine)
-    reports = materialize(
-        map_groups(_tiles(distinct, hashes, block_rows), _TILE, compare, "serial long, n_links long, a long, b long")
-    )
+    members = materialize(_bucket_members(distinct, hashes))
+    cliques = _cliques(members.where(F.col("size") > block_rows), distinct, min_cosine)
+    tiles = _tiles(members, cliques, block_rows).join(distinct.drop("digest"), "serial")
+    compared = map_groups(tiles, _TILE, partial(_compare_tiles, hashes, min_cosine), _REPORT)
+    reports = materialize(compared.union(cliques.select(compared.columns)))
     components = connected_components(reports.select("a", "b"))
     links = reports.groupBy("serial").agg(F.sum("n_links").alias("n_links"))
     others = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
     linked = distinct.join(links, "serial", "left").join(components, "node", "left")
     outcomes = materialize(linked.select("digest", others, F.coalesce("root", "node").alias("root")))
-    release(distinct, reports, components)
+    release(distinct, members, cliques, reports, components)
     component = F.coalesce("root", "vec_id")
     return look_up(materialize(rows.select("vec_id", "digest")), outcomes, ["digest"], "vec_id").select(
         "vec_id",
@@ -144,19 +152,58 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return counted.withColumn("serial", F.monotonically_increasing_id())
 
 
-def _tiles(distinct: DataFrame, hashes: StableHashes, block_rows: int) -> DataFrame:
-    """The members of buckets that have several, once for each pairing of their block with a block of the bucket."""
+def _bucket_members(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
+    """``serial, table, bucket`` in the buckets with several members, their ``size`` and their least as ``anchor``."""
+
+    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _by_length(batches):
+            buckets = hashes.buckets(_unit_vectors(part["vector"])) ^ part["scope"].to_numpy()[:, None]
+            yield {"serial": part["serial"], "buckets": matrix_column(buckets)}
+
     vectors = distinct.select("serial", F.xxhash64("scope").alias("scope"), "vector")
-    hashed = map_batches(vectors, partial(_hash_vectors, hashes), "serial long, buckets array<long>")
+    hashed = map_batches(vectors, hash_vectors, "serial long, buckets array<long>")
     entries = hashed.select("serial", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    members = entries.join(sizes.select("bucket", block_count(F.col("count"), block_rows).alias("blocks")), "bucket")
-    members = members.join(distinct.drop("digest"), "serial")
-    paired = members.select(
-        "*", block_of(F.col("serial"), F.col("blocks")).alias("block"), every_block(F.col("blocks")).alias("other")
+    totals = {"size": F.count("*"), "anchor": F.min("serial")}
+    return with_group_totals(entries, "bucket", "serial", totals, F.col("size") > 1)
+
+
+def _cliques(crowded: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
+    """For each vector close to the mean of its crowd: its ``clique``, and its links in that as a tile reports them."""
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _by_length(batches):
+            yield {**columns_of(part), "unit": matrix_column(_unit_vectors(part["vector"]))}
+
+    anchored = crowded.groupBy("serial").agg(F.min("anchor").alias("anchor")).join(distinct, "serial")
+    crowds = anchored.select("serial", "node", "copies", F.concat_ws("/", "anchor", "scope").alias("crowd"), "vector")
+    units = map_batches(crowds, normalise, "serial long, node long, copies long, crowd string, unit array<double>")
+    sums = units.select("crowd", F.posexplode("unit")).groupBy("crowd", "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy("crowd").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"),
+        F.sqrt(F.sum(F.col("sum") ** 2)).alias("length"),
+    )
+    product = F.aggregate(F.zip_with("unit", "centre", operator.mul), F.lit(0.0), operator.add)
+    is_close = product > F.col("length") * (math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN)
+    close = materialize(look_up(units, centres, ["crowd"], "serial").where(is_close).drop("unit", "centre"))
+    totals = {"clique": F.min("serial"), "b": F.min("node"), "all_copies": F.sum("copies")}
+    counted = with_group_totals(close, "crowd", "serial", totals, F.lit(True))
+    n_links = (F.col("all_copies") - F.col("copies")).alias("n_links")
+    cliques = materialize(counted.select("serial", "clique", n_links, F.col("node").alias("a"), "b"))
+    release(close)
+    return cliques
+
+
+def _tiles(members: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """The members once for each tile that they take part in. A small bucket is one tile."""
+    labelled = members.join(cliques.select("serial", "clique"), "serial", "left").select(
+        "serial", "table", "bucket", "size", F.coalesce("clique", "serial").alias("clique")
     )
+    small = labelled.where(F.col("size") <= block_rows).withColumns({"block": F.lit(0), "other": F.lit(0)})
+    crowded, blocks = labelled.where(F.col("size") > block_rows), Blocks("clique", block_rows)
+    measured = look_up(crowded, blocks.measure(crowded, ["bucket"]), ["bucket"], "serial")
+    paired = small.union(measured.select(*labelled.columns, blocks.home("serial"), blocks.visits()))
     corners = {"row": F.least("block", "other"), "column": F.greatest("block", "other")}
-    return paired.withColumns(corners).drop("blocks", "other")
+    return paired.withColumns(corners).drop("size", "other")
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -166,13 +213,12 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _hash_vectors(hashes: StableHashes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small parts, each with vectors of one length."""
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"])
         for length in lengths.unique():
-            for part in pa.table(batch.filter(pc.equal(lengths, length))).to_batches(_ROWS_AT_ONCE):
-                buckets = hashes.buckets(_unit_vectors(part["vector"])) ^ part["scope"].to_numpy()[:, None]
-                yield {"serial": part["serial"], "buckets": matrix_column(buckets)}
+            yield from pa.table(batch.filter(pc.equal(lengths, length))).to_batches(_ROWS_AT_ONCE)
 
 
 def _compare_tiles(
@@ -190,8 +236,9 @@ def _report(hashes: StableHashes, min_cosine: float, tiles: pa.RecordBatch, size
     """For the rows with links that no earlier table finds: how many, and an edge ``a, b`` of a spanning forest."""
     units = _unit_vectors(tiles["vector"])
     left, right = _similar_pairs(units, sizes, min_cosine)
-    column = {name: tiles[name].to_numpy() for name in ("serial", "node", "copies", "table", "block", "row", "column")}
+    column = {name: tiles[name].to_numpy() for name in tiles.column_names if name not in ("scope", "vector")}
     belongs_here = (column["row"] == column["column"])[left] | (column["block"][left] != column["block"][right])
+    belongs_here &= column["clique"][left] != column["clique"][right]
     left, right = left[belongs_here], right[belongs_here]
 
     linked = np.flatnonzero(np.bincount(np.r_[left, right]))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayflow.llm.blocks import block_of
 from delayflow.operators.layout import broadcast_if_small
 from delayflow.sources.scratch import materialize
 
@@ -37,19 +38,6 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def block_count(size: Column, block_rows: int) -> Column:
-    """Into how many blocks a group is cut so that they hold ``block_rows`` on average at most."""
-    return F.ceil(size / block_rows).cast("int")
-
-
-def block_of(member: Column, blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(member), blocks).cast("int")
-
-
-def every_block(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-
 def with_group_totals(rows: DataFrame, key: str, member: str, totals: Mapping[str, Column], keep: Column) -> DataFrame:
     """The rows of the groups whose aggregates ``totals`` satisfy ``keep``, each with those aggregates.
 

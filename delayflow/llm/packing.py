@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from delayflow.llm.arrays import list_column
 from delayflow.llm.frames import id_and_text
-from delayflow.llm.tasks import Columns, map_groups, map_texts
+from delayflow.llm.tasks import Columns, columns_of, map_groups, map_texts
 from delayflow.llm.tokenizing import TOKENIZER_SLICE_BYTES, Vocabulary, count_tokens, share_encoder
 from delayflow.operators.layout import with_copy_number
 from delayflow.sources.scratch import materialize
@@ -145,7 +145,7 @@ def _pack_groups(
         sizes = pieces["n_tokens"].to_numpy()
         bins, offsets, capacities = map(np.array, best_fit(sizes.tolist(), costs))
         yield {
-            **dict(zip(pieces.column_names, pieces.columns)),
+            **columns_of(pieces),
             "sequence_id": bins * groups + pieces["group"][0].as_py(),
             "offset": offsets,
             "capacity": capacities[bins],

@@ -60,12 +60,16 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for part in text_slices(batch, text, slice_bytes):
-                yield {**{field.name: part[field.name] for field in carried}, **work(part[text])}
+                yield {**columns_of(part), **work(part[text])}
 
     schema = StructType([*carried, *StructType.fromDDL(added)])
     return map_batches(rows.withColumn(text, valid_text(text)), run, schema)
 
 
+def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.column_names, batch.columns))
+
+
 def text_slices(batch: pa.RecordBatch, text: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows into parts with about ``slice_bytes`` of text."""
     for start, end in budget_ranges(pc.binary_length(batch[text]).to_numpy(), slice_bytes):

@@ -4,7 +4,7 @@ import random
 
 from delayflow.llm import plans
 from delayflow.llm.decontamination import drop_contaminated, find_contamination
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents_of, invented_words, prose, table_of, with_clashing_columns
 
 BENCHMARK = "item_id long, text string"
