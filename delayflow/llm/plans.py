@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayflow.llm import decontamination, embedding_dedup, language, main_text, packing, quality, text_dedup
+from delayflow.llm import chat, decontamination, embedding_dedup, language, main_text, packing, quality, text_dedup
 from delayflow.llm.personal_data import PERSONAL_DATA
 from delayflow.llm.sanitising import TERM_KIND, find_sensitive_spans
 from delayflow.llm.token_shards import write_token_shards
@@ -143,3 +143,22 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document goes in training sequences of 512 to 8,192 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), word_vocabulary())
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the assistant's turns marked for the loss."""
+    return chat.format_conversations(table(spark, data_dir, "conversations"))
+
+
+PLANS = (
+    page_texts,
+    document_languages,
+    quality_scores,
+    text_duplicates,
+    embedding_duplicates,
+    benchmark_overlap,
+    sensitive_spans,
+    token_shard_checksums,
+    sequence_layout,
+    formatted_chats,
+)

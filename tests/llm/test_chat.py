@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from delayflow.llm.__main__ import main
 from delayflow.llm.chat import conversation_digests, format_conversations, parse_turns
 from delayflow.operators import positions
 from tests.comparing import rows_of
@@ -83,3 +84,9 @@ def test_odd_rows_have_a_defined_order_and_none_is_lost(spark):
 def test_the_parser_stops_where_the_grammar_is_broken(spark):
     damaged = F.lit("### a: one</turn>\n### b: t###wo</turn>\n### c: three</turn>\n")
     assert rows_of(spark.range(1).select(parse_turns(damaged).alias("turns"))) == [((("a", "one"),),)]
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path):
+    table_of(spark, TURNS, [(1, 0, "assistant", "Hi")]).write.parquet(str(tmp_path / "conversations.parquet"))
+    main(["formatted_chats", str(tmp_path), str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 0, "### assistant: Hi</turn>\n", ((15, 17),))]
