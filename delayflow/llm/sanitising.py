@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from delayflow.llm.frames import id_and_text, wrapped
 from delayflow.llm.personal_data import PERSONAL_DATA, Detector, locate_entities, locate_matches, may_hold_entities
-from delayflow.operators.keys import look_up, summarize_wanted
+from delayflow.operators.keys import look_up, sift
 from delayflow.sources.scratch import materialize, release
 
 TERM_KIND = "term"
@@ -147,13 +147,13 @@ def _unsafe_terms(rows: DataFrame, texts: DataFrame, mentions: DataFrame, policy
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
         .where(F.col("support") >= policy.min_support)
     )
-    frequencies = summarize_wanted(rows.select(_terms(policy)), together, ["term"], F.count("*").alias("n_term"))
+    frequencies = sift(rows.select(_terms(policy)), together, ["term"]).groupBy("term").count()
     information = F.log(F.lit(rows.count()) / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
+    disclosed = information + F.log(F.col("n_both") / F.col("count"))
     measured = look_up(together, frequencies, ["term"], "circle")
     revealing = materialize(measured.where((information > 0) & (disclosed >= information * policy.max_disclosure)))
-    found = look_up(meetings, revealing.select("circle", "term", "n_term"), ["circle", "term"], "digest")
-    unsafe = materialize(found.where(F.isnotnull("n_term")).select("digest", "term").distinct())
+    found = look_up(meetings, revealing.select("circle", "term", "n_both"), ["circle", "term"], "digest")
+    unsafe = materialize(found.where(F.isnotnull("n_both")).select("digest", "term").distinct())
     release(contexts, together, revealing)
     return unsafe
 
