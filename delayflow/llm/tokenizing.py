@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,20 +20,23 @@ from delayflow.llm.arrays import flat_bytes
 from delayflow.llm.frames import id_and_text
 from delayflow.llm.tasks import map_texts
 
-# How many words' ids a worker remembers, in about 130 MB. Others are encoded again when they come up.
-REMEMBERED_WORDS = 800_000
+# A worker's memory for the ids of words, about 1.7 million of them. Others are encoded again when they come up.
+REMEMBERED_BYTES = 80 * 1024 * 1024
 # The larger a slice of text, the fewer of its words are distinct.
 TOKENIZER_SLICE_BYTES = 4 * 1024 * 1024
 
 _ID_BYTES = 4
+_SPACE = ord(" ")
+_TO_SPACES = bytes.maketrans(b"\t\n\r", b"   ")
+_IS_PUNCTUATION = bytes(byte in b"!\"#$%&)*,.:;?" for byte in range(256))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file, which only the submitting machine needs, and the id that ends each document.
 
-    Set ``by_word`` if the tokenizer drops white space and never looks across it. Each distinct word is then encoded
-    once and remembered, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that ignores case, drops white space, and encodes each run of letters by itself.
+    Each distinct word is then encoded once and remembered, which gives the same ids several times faster.
     """
 
     path: str
@@ -52,7 +55,7 @@ def share_encoder(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[pa.Array
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoder = _encoder(definition.value)
-        ids, borders = encoder.by_word(texts) if vocabulary.by_word else _unpacked(encoder.packed(texts.to_pylist()))
+        ids, borders = encoder.by_word(texts) if vocabulary.by_word else encoder.whole(texts)
         return np.insert(ids, borders[1:], vocabulary.end_id), borders + np.arange(len(borders))
 
     return encode
@@ -74,32 +77,66 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def packed(self, texts: list[str]) -> list[bytes]:
+    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _unpacked(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
+
+    def _packed(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit integers."""
         return [
             array("I", encoding.ids).tobytes()
-            for start in range(0, len(texts), 1_000)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 1_000], add_special_tokens=False)
+            for some in batched(texts, 200)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._remembered) > REMEMBERED_WORDS:
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             # Frequent words come up early, so the older half is the one worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS // 2))
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in distinct if word not in self._remembered]
-        self._remembered.update(zip(unseen, self.packed(unseen)))
-        packed = pa.array(map(self._remembered.get, distinct), pa.large_binary())
-        ids, word_borders = _unpacked(packed.take(words.indices))
-        return ids, word_borders[split.offsets.to_numpy()]
-
-
-def _unpacked(packed: pa.Array | list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    content, borders = flat_bytes(pa.array(packed, pa.large_binary()))
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        words, text_borders = _cut_into_words(texts)
+        coded = words.dictionary_encode()
+        ids, word_borders = _unpacked(self._recall(coded.dictionary).take(coded.indices))
+        return ids, word_borders[text_borders]
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, after learning those that are new."""
+        places = pc.index_in(self._words, distinct)
+        is_new = np.ones(len(distinct), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        self._learn(distinct.filter(is_new))
+        places = pa.concat_arrays([places, pc.index_in(self._words[len(places) :], distinct)])
+        return self._ids.filter(places.is_valid()).take(np.argsort(places.drop_null().to_numpy()))
+
+    def _learn(self, words: pa.Array) -> None:
+        """Plain lower-case words need neither normalising nor splitting, and go straight to the tokenizer's model."""
+        is_plain = pc.match_substring_regex(words, "^ [a-z]+$")
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        tokenize = self._tokenizer.model.tokenize
+        ids = [array("I", [token.id for token in tokenize(word[1:])]).tobytes() for word in plain.to_pylist()]
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids + self._packed(others.to_pylist()), pa.large_binary())])
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut before each space and between letters and punctuation, and where each text's words begin.
+
+    Capitals that begin a word are lowered, unless a combining mark may follow, so that fewer words are distinct.
+    """
+    raw, borders = flat_bytes(texts)
+    spaced = bytearray(raw).translate(_TO_SPACES) + b" "
+    content = np.frombuffer(spaced, np.uint8)
+    is_cut = content == _SPACE
+    content[np.flatnonzero(is_cut[:-2] & (content[1:-1] - ord("A") < 26) & (content[2:] < 128)) + 1] |= 0x20
+    is_cut[1:] |= np.frombuffer(spaced.translate(_IS_PUNCTUATION), bool)[1:] & ((content[:-1] | 0x20) - ord("a") < 26)
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(spaced))
+    return words, np.searchsorted(cuts, borders)
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, borders = flat_bytes(packed)
     return content.view(np.uint32), borders // _ID_BYTES
 
 

@@ -40,15 +40,19 @@ def encode_matrix(ids: np.ndarray, block_bits: int = BLOCK_BITS) -> bytes:
     alphabet = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     code_of = np.zeros(len(frequencies), np.min_scalar_type(len(alphabet)))
     code_of[alphabet] = np.arange(len(alphabet))
-    codes = code_of[ids]
+    codes = code_of.take(ids)
     compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     ones_before, frames = [], []
     for shift in reversed(range(_plane_count(len(alphabet)))):
-        bits = codes & (1 << shift) != 0
-        blocks = [bits[start : start + block_bits] for start in range(0, len(bits), block_bits)]
-        ones_before.append(borders_of([np.count_nonzero(block) for block in blocks]))
-        frames += [compressor.compress(np.packbits(block)) for block in blocks]
-        codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+        zeros, ones = [], []
+        for start in range(0, len(codes), block_bits):
+            block = codes[start : start + block_bits]
+            bits = block & (1 << shift) != 0
+            frames.append(compressor.compress(np.packbits(bits)))
+            zeros.append(block.compress(~bits))
+            ones.append(block.compress(bits))
+        ones_before.append(borders_of(list(map(len, ones))))
+        codes = np.concatenate([codes[:0], *zeros, *ones])
     directory = np.concatenate([*ones_before, borders_of([len(frame) for frame in frames])])
     header = _HEADER.pack(_MAGIC, len(ids), len(alphabet), block_bits)
     return b"".join([header, alphabet.astype("<u4"), directory.astype("<u8"), *frames])
@@ -77,11 +81,14 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing the planes' moves from the last to the first."""
         codes = np.zeros(self._length, np.min_scalar_type(len(self._alphabet)))
-        for plane in reversed(range(self._planes if self._length else 0)):
-            bits = np.concatenate([self._bits(plane, block) for block in range(self._blocks)])
-            moved, codes = codes, np.empty_like(codes)
-            codes[np.flatnonzero(~bits)] = moved[: self._zeros[plane]]
-            codes[np.flatnonzero(bits)] = moved[self._zeros[plane] :] | 1 << self._planes - 1 - plane
+        for plane in reversed(range(self._planes)):
+            zeros, ones = codes[: self._zeros[plane]], codes[self._zeros[plane] :] | 1 << self._planes - 1 - plane
+            codes = np.empty_like(codes)
+            for block, ones_before in enumerate(self._ones_before[plane, :-1].tolist()):
+                bits, start = self._bits(plane, block), block * self._block_bits
+                for is_chosen, moved in ((~bits, zeros[start - ones_before :]), (bits, ones[ones_before:])):
+                    places = np.flatnonzero(is_chosen)
+                    codes[start:][places] = moved[: len(places)]
         return self._alphabet[codes]
 
     def access(self, positions: ArrayLike) -> np.ndarray:

@@ -20,7 +20,7 @@ from delayflow.llm.wavelet import WaveletMatrix, encode_matrix
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
 
-TRICKY = ["It", "'s", "12", "ΟΔΟΣ", "<|endoftext|>", *"'. \n\x0b\x1c\xa0\u0301İ\ufeff"]
+TRICKY = ["It", "'s", "12", "ΟΔΟΣ", "<|endoftext|>", "<|ENDOFTEXT|>", *"J\u030c'.! \n\x0b\x1c\xa0\u0301İ\ufeff"]
 
 
 @pytest.fixture(scope="module", params=[True, False], ids=["by word", "whole"])
@@ -32,7 +32,7 @@ def encode_together(request, spark):
 @given(texts=st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), min_size=1, max_size=5))
 def test_batches_get_the_ids_of_the_tokenizer(encode_together, encode, texts):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokenizing, "REMEMBERED_WORDS", 20)
+        patch.setattr(tokenizing, "REMEMBERED_BYTES", 500)
         ids, borders = encode_together(pa.array(["skipped", *texts])[1:])
     assert [ids[start:end].tolist() for start, end in pairwise(borders)] == list(map(encode, texts))
 
