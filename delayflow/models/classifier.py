@@ -100,6 +100,11 @@ def fit_classifiers(
     encoder = Encoder.fit(with_label(rows), features)
     assembler = encoder.assembler()
     inputs = encoder.inputs(trainable).select("label", *assembler.getInputCols())
+    bins = max(_NUMBER_BINS, encoder.vocabulary.largest_index + 1)
+    if row_count <= encoder.vocabulary.largest_index:
+        # MLlib refuses a category with more values than there are rows. Repeating all rows keeps their proportions.
+        copies = F.explode(F.array_repeat(F.lit(True), math.ceil(bins / row_count)))
+        inputs = inputs.select("*", copies).select(inputs.columns)
     inputs = deal_by_content(inputs, max(_FEWEST_TASKS, math.ceil(row_count / _ROWS_PER_TASK)))
     vectors = assembler.transform(inputs).select("label", "features")
     vectors = vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}).persist()
@@ -110,7 +115,7 @@ def fit_classifiers(
             numTrees=settings.tree_count,
             seed=settings.seed,
             maxMemoryInMB=settings.histogram_memory_mb,
-            maxBins=max(_NUMBER_BINS, encoder.vocabulary.largest_index + 1),
+            maxBins=bins,
         )
         stages = PipelineModel([assembler, forest.fit(vectors)])
         return DelayClassifier(encoder, stages, {**asdict(settings), "class_edges": CLASS_EDGES, "rows": row_count})

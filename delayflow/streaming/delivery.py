@@ -44,7 +44,9 @@ def deliveries(forms: DataFrame, messages: DataFrame, lateness: str | None = Non
 
     Adaptive execution cannot split a stateful join, so forms are salted and the narrow responses copied to each salt.
     """
-    slots = F.array(_slot("received_at"), _slot("received_at") + interval(PATIENCE_SECONDS))
+    # Saved state notes which columns can be null. Left to the planner, that changes with whether a batch has forms.
+    first_slot = F.coalesce(_slot("received_at"), F.timestamp_seconds(F.lit(0)))
+    slots = F.array(first_slot, first_slot + interval(PATIENCE_SECONDS))
     salted = _clients(forms).withColumn("form_salt", F.pmod(F.hash("form_id"), F.lit(SALTS)))
     waiting = bound_state(salted.withColumn("open_slot", F.explode(slots)), "received_at", lateness)
     responses = identified(messages, [PREDICTION]).drop("payload").withColumn("slot", _slot("appended_at"))
