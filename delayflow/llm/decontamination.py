@@ -56,8 +56,8 @@ def find_contamination(
     count once. An item without an id hits words but is not listed. An empty benchmark hits nothing.
     """
     found = _find(_keyed(documents), benchmark, text_columns, window, automaton_bytes)
-    verdict = _is_contaminated(words_per_hit).alias("contaminated")
-    return found.select("key.doc_id", "n_words", "n_hit", "item_ids", "spans", verdict)
+    flag = _is_contaminated(words_per_hit).alias("contaminated")
+    return found.select("key.doc_id", "n_words", "n_hit", "item_ids", "spans", flag)
 
 
 def drop_contaminated(

@@ -34,6 +34,8 @@ _FURNITURE_WORDS = frozenset(
     "menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The furniture elements that count as mere wrappers if they hold one of these.
+_WRAPPERS = {"article": ("form", "header", "nav"), "h1": ("form",)}
 # Words that name the article's container, and words after which a class describes its element's surroundings.
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -49,6 +51,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONGEST_REMEMBERED = 300
 
 
 class Token(NamedTuple):
@@ -72,6 +75,7 @@ class _Element:
     attributes: str = ""
     parent: _Element | None = None
     is_furniture: bool = False
+    nearest_furniture: _Element | None = None
     landmark_rank: int = 0
     block: str = "body"
     in_link: bool = False
@@ -121,7 +125,7 @@ def _scan(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
             if ended.name == ending:
                 break
         if not slash or name == "br" or (name == "p" and pieces and pieces[-1][1] is not None):
-            element = _open(name, attributes, current, open_names)
+            element = _open(name, attributes, current, open_names["article"] > 0)
             elements.append(element)
             pieces.append((element, None, 0))
             if not (slash or name in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/"):
@@ -146,25 +150,19 @@ def _ended_by(name: str, current: _Element) -> str | None:
     return current.block if ends_block else None
 
 
-def _open(name: str, attributes: str, parent: _Element, open_names: Counter) -> _Element:
-    reasons, rank = _declared_purpose(name, attributes)
-    if open_names["article"]:
-        reasons -= {"header"}
-    if name in ("article", "main") and open_names["form"]:
-        _excuse_form(parent)
+def _open(name: str, attributes: str, parent: _Element, in_article: bool) -> _Element:
+    declared = _remembered_purpose if len(attributes) <= _LONGEST_REMEMBERED else _declared_purpose
+    reasons, rank = declared(name, attributes)
+    is_furniture = bool(reasons - {"header"} if in_article else reasons)
+    # What holds the content itself is no furniture: it wraps the whole page, or was never closed.
+    around = parent if parent.is_furniture else parent.nearest_furniture
+    if around and (name == "main" or around.name in _WRAPPERS.get(name, ())):
+        around.is_furniture = False
     block = parent.block if name in _INLINE else name
     in_link = parent.in_link or (name == "a" and "href" in attributes)
-    return _Element(name, attributes, parent, bool(reasons), rank, block, in_link)
+    return _Element(name, attributes, parent, is_furniture, around, rank, block, in_link)
 
 
-def _excuse_form(element: _Element) -> None:
-    """Some sites wrap the whole page in a form, which then is no furniture."""
-    while element.name != "form":
-        element = element.parent
-    element.is_furniture = False
-
-
-@lru_cache(maxsize=10_000)
 def _declared_purpose(name: str, attributes: str) -> tuple[frozenset[str], int]:
     """Why a start tag opens furniture, if it does, and how firmly it claims to open the article, from 0 to 4."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
@@ -179,25 +177,34 @@ def _declared_purpose(name: str, attributes: str) -> tuple[frozenset[str], int]:
     return frozenset(reasons), 4 if name == "article" else int(bool(words & _CONTENT_WORDS))
 
 
-def _classify(elements: list[_Element]) -> None:
-    """Total the words outside links and furniture, find the landmark and the core, and tell their descendants."""
-    root, *nested = elements
-    for element in nested:
-        element.is_furniture |= element.parent.is_furniture
-    candidates = [element for element in reversed(nested) if not element.is_furniture]
-    blocks = [element for element in candidates if element.name not in _INLINE]
+_remembered_purpose = lru_cache(maxsize=10_000)(_declared_purpose)
+
+
+def _total_words(root: _Element, candidates: list[_Element]) -> dict[_Element, int]:
+    """Add the words of elements, given children first, to their ancestors. Returns each container's running text.
+
+    That is its own words and those of the blocks directly in it.
+    """
     for element in candidates:
         if element.name in _INLINE:
             element.parent.words, element.words = element.parent.words + element.words, 0
-    # A container's running text is its own and that of the blocks directly in it.
-    running_text = {element: element.words for element in (*blocks, root)}
+    running_text = {element: element.words for element in (*candidates, root) if element.name not in _INLINE}
     container = {root: root}
     for element in reversed(candidates):
         container[element] = container[element.parent] if element.name in _INLINE else element
         running_text[container[element.parent]] += element.words
     for element in candidates:
         element.parent.words += element.words
+    return running_text
 
+
+def _classify(elements: list[_Element]) -> None:
+    """Find the landmark and the core by the words outside links and furniture, and tell their descendants."""
+    root, *nested = elements
+    for element in nested:
+        element.is_furniture |= element.parent.is_furniture
+    candidates = [element for element in reversed(nested) if not element.is_furniture]
+    running_text = _total_words(root, candidates)
     landmark = _landmark(candidates, root.words)
     root.marked = "outside" if landmark else ""
     for element in nested:

@@ -39,6 +39,8 @@ LAYOUTS = {
     "unnamed comments": f"<article>{BODY}</article><div><h3>Readers say</h3><p>{CHATTER}</p></div>",
     "advert inside": "<article>" + BODY.replace("</h1>", f"</h1><div class='ad'>{LINKS} Buy now</div>") + "</article>",
     "form around": f"<form><nav>{LINKS}</nav><article>{BODY}<button>Like</button></article></form>",
+    "menu left open": f"<nav>{LINKS}<article>{BODY}</article><footer>Small print",
+    "misleading wrapper": f"<div class='content-sidebar-wrap'><main>{BODY}</main><aside>{CHATTER}</aside></div>",
     "form inside": f"<article>{BODY}<form><label>Name</label><textarea><p>Hi</p></textarea> Sign up</form></article>",
     "scripts": f"<title>T</title><ARTICLE title='a > b'><!-- <p>no</p> -->{BODY}<script>x='</article>'</script>",
 }
@@ -87,7 +89,7 @@ def test_references_are_decoded_once_and_white_space_collapses():
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>", "<b>x", "</p>", "<a href='", "<!--", "<script>", "<", "<a =", "&#1", "1", "<form><main>"]
+    "piece", ["<div>", "<b>x", "</p>", "<a href='", "<!--", "<script>", "<", "<a =", "&#1", "1", "<form>", "<main>"]
 )
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
