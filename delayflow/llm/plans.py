@@ -13,11 +13,18 @@ from delayflow.llm.personal_data import PERSONAL_DATA
 from delayflow.llm.sanitising import TERM_KIND, find_sensitive_spans
 from delayflow.llm.token_shards import write_token_shards
 from delayflow.llm.tokenizing import word_vocabulary
+from delayflow.sources import files
 from delayflow.sources.scratch import scratch_path
 
+_SPREAD_BYTES = range(2 * 1024 * 1024, 128 * 1024 * 1024)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """An input table. A lone file that one task would have to work through is dealt out to all cores first."""
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    is_lone = files.is_file(spark, path) and files.size_in_bytes(spark, path) in _SPREAD_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_lone else rows
 
 
 def in_fold(folds: int, fold: int) -> Column:
