@@ -70,7 +70,7 @@ class _Features:
 
 
 @dataclass(frozen=True, eq=False)
-class LanguageModel:
+class LanguageClassifier:
     """A sparse table of how much less than the penalty each feature costs the languages that have it.
 
     Feature ``i`` owns the entries of ``language_numbers`` and ``savings`` from ``borders[i]`` to ``borders[i + 1]``.
@@ -116,12 +116,12 @@ class LanguageModel:
         return totals.reshape(-1, len(self.languages))
 
 
-def fit_language_model(
+def fit_language_classifier(
     documents: DataFrame,
     max_bytes: int = TRAINING_BYTES,
     longest_ngram: int = LONGEST_NGRAM,
     penalty: float = PENALTY,
-) -> LanguageModel:
+) -> LanguageClassifier:
     """Learn from ``text`` and ``lang``: a random sample of whole labelled texts of at most ``max_bytes``.
 
     Each language gets an equal share of the sample, and every word and n-gram in it enters the model, whose size is
@@ -139,10 +139,10 @@ def fit_language_model(
     kinds, count = numbers * (longest_ngram + 1) + table["length"].to_numpy(), table["count"].to_numpy()
     savings = np.maximum(penalty + np.log(count / np.bincount(kinds, count)[kinds]), 0).astype(np.float32)
     features, sizes = np.unique(table["feature"].to_numpy(), return_counts=True)
-    return LanguageModel(tuple(languages.to_pylist()), longest_ngram, features, borders_of(sizes), numbers, savings)
+    return LanguageClassifier(tuple(languages.to_pylist()), longest_ngram, features, borders_of(sizes), numbers, savings)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, and ``score``, the winner's share of the likelihood of the whole text.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.

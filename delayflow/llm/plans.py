@@ -138,7 +138,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen a held-out quarter."""
     documents, held_out = table(spark, data_dir, "documents"), in_fold(4, 2)
-    identified = language.identify_languages(documents, language.fit_language_model(documents.where(~held_out)))
+    classifier = language.fit_language_classifier(documents.where(~held_out))
+    identified = language.identify_languages(documents, classifier)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -8,7 +8,7 @@ import pytest
 import regex
 
 from delayflow.llm import plans
-from delayflow.llm.language import LONGEST_NGRAM, PENALTY, fit_language_model, identify_languages
+from delayflow.llm.language import LONGEST_NGRAM, PENALTY, fit_language_classifier, identify_languages
 from tests.comparing import rows_of
 from tests.llm.corpus import documents_of, prose, table_of, with_clashing_columns
 
@@ -43,7 +43,7 @@ def test_scores_equal_those_of_scoring_word_by_word(spark):
         return PENALTY
 
     texts = [prose(2, seed, ["ka", "lo", "mi", "st", "Ör", "कि", "q", "k", "-"]) + " kq" for seed in range(300)]
-    model = fit_language_model(table_of(spark, LABELLED, [(text, lang) for lang, text in training.items()]))
+    model = fit_language_classifier(table_of(spark, LABELLED, [(text, lang) for lang, text in training.items()]))
     for text, (_, predicted, score) in zip(texts, rows_of(identify_languages(documents_of(spark, texts), model))):
         costs = {lang: sum(cost(word, lang) for word in words_of(text)) for lang in SOUNDS}
         assert costs[predicted] == pytest.approx(min(costs.values()))
@@ -55,11 +55,11 @@ def test_odd_rows_have_defined_results(spark):
     training = with_clashing_columns(table_of(spark, LABELLED, labelled))
     texts = [None, "", "12 \u0301 ?!", "same", "漢字", "two " * 50_000 + "one " * 50_001, "one", "one"]
     documents = with_clashing_columns(documents_of(spark, texts, [None, 1, 2, 3, 4, 5, 6, 6]))
-    found = rows_of(identify_languages(documents, fit_language_model(training)))
+    found = rows_of(identify_languages(documents, fit_language_classifier(training)))
     expected = [("und", 0)] * 3 + [("aa", 0.5)] * 2 + [("bb", 1)] * 3
     assert [(lang, round(score, 3)) for _, lang, score in found] == expected
 
-    untrained = fit_language_model(training.limit(0))
+    untrained = fit_language_classifier(training.limit(0))
     assert rows_of(identify_languages(documents, untrained), "lang_pred", "score") == [("und", 0)] * len(texts)
     assert identify_languages(documents.limit(0), untrained).isEmpty()
 
