@@ -139,7 +139,8 @@ def fit_language_classifier(
     kinds, count = numbers * (longest_ngram + 1) + table["length"].to_numpy(), table["count"].to_numpy()
     savings = np.maximum(penalty + np.log(count / np.bincount(kinds, count)[kinds]), 0).astype(np.float32)
     features, sizes = np.unique(table["feature"].to_numpy(), return_counts=True)
-    return LanguageClassifier(tuple(languages.to_pylist()), longest_ngram, features, borders_of(sizes), numbers, savings)
+    names = tuple(languages.to_pylist())
+    return LanguageClassifier(names, longest_ngram, features, borders_of(sizes), numbers, savings)
 
 
 def identify_languages(documents: DataFrame, model: LanguageClassifier) -> DataFrame:
