@@ -21,7 +21,7 @@ from delayflow.sources.keyed import ParquetKeyedTable
 from delayflow.sources.lines import read_lines
 from delayflow.sources.stores import ParquetStore
 from tests.comparing import assert_same_rows, rows_of
-from tests.tables import add_rows, at, files_under, frame, message, numbered, plausible_flights, stop
+from tests.tables import add_rows, at, files_under, frame, message, numbered, plausible_flights, session_settings, stop
 
 SMALL_FOREST = ForestSettings(max_depth=2, tree_count=2)
 
@@ -33,9 +33,10 @@ def documents_in(folder):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_the_feature_export_is_sorted_and_compressed(workspace, single_file):
+def test_the_feature_export_is_sorted_and_compressed(spark, workspace, single_file):
     add_rows(workspace.base_path, "flights", plausible_flights(500))
-    features.export_features(workspace, single_file=single_file)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        features.export_features(workspace, single_file=single_file)
     folder = workspace.path(features.EXPORT)
     assert {path.suffix for path in files_under(folder)} == {".bz2"} and (len(files_under(folder)) == 1) == single_file
     documents = documents_in(folder)
@@ -85,7 +86,7 @@ def test_exported_distances_are_ordered_and_can_be_imported(workspace, descendin
     add_rows(workspace.base_path, "flights", plausible_flights(300))
     distances.export_distances(workspace, descending)
     miles = [document["Distance"] for document in documents_in(workspace.path(distances.EXPORT))]
-    assert miles == sorted(miles, reverse=descending)
+    assert miles == sorted(miles, reverse=descending) and len(files_under(workspace.path(distances.EXPORT))) == 1
     assert distances.import_revisions(workspace, workspace.path(distances.EXPORT)) == distances.LoadReport(20, 0)
     imported = distances.current_distances(workspace).drop("flight_count")
     assert_same_rows(imported, distances.exported_distances(workspace))
