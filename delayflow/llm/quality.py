@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delayflow.llm.byte_network import ByteNetwork, train_network
 from delayflow.llm.frames import bounded_sample, id_and_text, wrapped
-from delayflow.llm.tasks import map_texts
+from delayflow.llm.tasks import map_texts, return_free_memory
 from delayflow.sources.scratch import materialize, release
 
 ACCEPT_FROM = 0.3
@@ -35,10 +35,10 @@ def fit_quality_model(
     marks = usable.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     labelled = id_and_text(documents).join(F.broadcast(bounded_sample(marks, max_rows)), "doc_id")
     examples = materialize(labelled.select(F.coalesce("text", F.lit("")).alias("text"), "label"))
-    sample = bounded_sample(examples, max_bytes, F.octet_length("text")).toArrow()
+    model = _train(bounded_sample(examples, max_bytes, F.octet_length("text")), steps, seed)
     release(examples)
-    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
-    return train_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
+    return_free_memory()
+    return model
 
 
 def score_quality(documents: DataFrame, model: ByteNetwork) -> DataFrame:
@@ -54,5 +54,10 @@ def drop_low_quality(documents: DataFrame, model: ByteNetwork, accept_from: floa
     return _scored(wrapped(documents), model).where(F.col("score") >= accept_from).select("row.*")
 
 
+def _train(sample: DataFrame, steps: int, seed: int) -> ByteNetwork:
+    examples = sample.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    return train_network(examples["text"].combine_chunks(), examples["label"].to_numpy(), steps, seed)
+
+
 def _scored(rows: DataFrame, model: ByteNetwork) -> DataFrame:
     return map_texts(rows, lambda texts: {"score": model.probabilities(texts)}, "score double")

@@ -43,10 +43,17 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from pa.table(dict(columns), schema=arrow_schema).to_batches()
+        return_free_memory()
 
     return rows.mapInArrow(run, struct)
 
 
+def return_free_memory() -> None:
+    """Hand back what the allocators hold in reserve. Workers outlive their tasks, and would else stay at their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.Array], Columns],

@@ -6,7 +6,7 @@ import os
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -51,10 +51,10 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def share_encoder(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function for tasks that gives the ids of some texts end to end, each with its end id, and their borders."""
-    definition = rows.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
+    shared = rows.sparkSession.sparkContext.broadcast(_Encoder(Path(vocabulary.path).read_bytes()))
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoder = _encoder(definition.value)
+        encoder = shared.value
         ids, borders = encoder.by_word(texts) if vocabulary.by_word else encoder.whole(texts)
         return np.insert(ids, borders[1:], vocabulary.end_id), borders + np.arange(len(borders))
 
@@ -72,13 +72,20 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Encoder:
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    """A tokenizer and the words it has met. As a broadcast value it stays in a worker only while tasks use it."""
+
+    def __init__(self, definition: bytes):
+        self._definition = definition
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _unpacked(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
 
@@ -138,8 +145,3 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     content, borders = flat_bytes(packed)
     return content.view(np.uint32), borders // _ID_BYTES
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
