@@ -4,9 +4,11 @@ Between unit vectors, a cosine threshold is a Euclidean radius. A hash table put
 ``floor((a . v + b) / w)``, taken over several Gaussian directions ``a``. Vectors that share a bucket in any table
 are compared exactly.
 
-Equal vectors are represented by one. Only ids are shuffled to find the buckets with several members, and only
-those receive vectors. A large bucket is cut into tiles of bounded size. A tile reports the number of links of each
-vector and a spanning forest, never its pairs, and counts a pair only in the first table that brings it together.
+Equal vectors are represented by one. Buckets hold no vectors but sketches, the signs of 128 more projections, and a
+large bucket is cut into tiles of bounded size. The sketches of a tile sort its members into groups that may hold
+links. Only those receive vectors, and only once if several tables find the same group. A group reports the number
+of links of each vector and a spanning forest, never its pairs, and counts a pair only in the first table that brings
+it together.
 
 In a crowd of near copies, the vectors within half the threshold's angle of the crowd's mean are all linked with each
 other. Such a clique is counted, and only compared with the vectors outside it.
@@ -19,6 +21,7 @@ import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,29 +29,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.llm.arrays import borders_of, budget_ranges, enumerate_runs, matrix_column, mix
+from delayflow.llm.arrays import borders_of, budget_ranges, enumerate_runs, flat_bytes, matrix_column, mix
 from delayflow.llm.blocks import Blocks
 from delayflow.llm.components import connected_components, local_roots
 from delayflow.llm.frames import with_group_totals
 from delayflow.llm.tasks import Columns, columns_of, map_batches, map_groups
-from delayflow.operators.keys import look_up
+from delayflow.operators.keys import LookupTable, look_up
 from delayflow.sources.scratch import materialize, release
 
 MIN_COSINE = 0.93
-RECALL = 0.995
+RECALL = 0.999
 BLOCK_ROWS = 512
 
 # The bucket width in radii, near which the fewest tables are needed.
 _WIDTH_IN_RADII = 4.5
-# Tables get enough directions for a vector to meet about this many unrelated ones in each.
-_CHANCE_MEETINGS = 0.1
+# Tables get enough directions for a vector to meet at most this many, and this share, of the unrelated ones in each.
+_CHANCE_MEETINGS, _CHANCE_SHARE = 32, 0.01
+# The signs in a sketch, and how often they may hide a pair at the threshold.
+_SKETCH_BITS, _SKETCH_MISSES = 128, 1e-6
 # Vectors and directions are rounded to these grids, so projections are exact and every task finds the same buckets.
 _VECTOR_GRID, _DIRECTION_GRID = 2.0**24, 2.0**12
 _ROWS_AT_ONCE = 2_000
 _ROUNDING_MARGIN = 1e-9
-# From this many rows, a tile is compared by a matrix product.
+# From this many rows, a tile or group is compared by a matrix product.
 _DENSE_FROM = 12
-_TILE = ("bucket", "row", "column", "table", "scope")
+_GROUPS = "group long, serial long, table int, side long, clique long"
 _REPORT = "serial long, n_links long, a long, b long"
 
 
@@ -58,6 +63,13 @@ def collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
+def tolerated_signs(min_cosine: float) -> int:
+    """In how many signs the sketches of a linked pair may differ. Each does with the chance of the angle over pi."""
+    chance, bits = math.acos(min_cosine) / math.pi, _SKETCH_BITS
+    exactly = (math.comb(bits, count) * chance**count * (1 - chance) ** (bits - count) for count in range(bits))
+    return sum(at_most < 1 - _SKETCH_MISSES for at_most in accumulate(exactly))
+
+
 @dataclass(frozen=True)
 class StableHashes:
     tables: int
@@ -70,7 +82,8 @@ class StableHashes:
         """Tables that find a pair at the threshold with the chance ``recall``, among any number of rows."""
         radius = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = _WIDTH_IN_RADII * radius
-        directions = math.ceil(math.log(_CHANCE_MEETINGS / max(rows, 1), collision_chance(math.sqrt(2), width)))
+        met_by_chance = min(_CHANCE_MEETINGS / max(rows, 1), _CHANCE_SHARE)
+        directions = math.ceil(math.log(met_by_chance, collision_chance(math.sqrt(2), width)))
         found_per_table = collision_chance(radius, width) ** directions
         return cls(math.ceil(math.log(1 - recall, 1 - found_per_table)), directions, width)
 
@@ -82,6 +95,15 @@ class StableHashes:
         sums = (cells.view(np.uint64) * factors).reshape(len(units), self.tables, self.directions).sum(axis=2)
         return mix(sums + np.arange(self.tables, dtype=np.uint64)).view(np.int64)
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector, the bytes of its signs along directions that no table uses."""
+        return np.packbits(units @ _sketch_directions(self.seed, units.shape[1]) > 0, axis=1)
+
+
+@lru_cache(maxsize=4)
+def _sketch_directions(seed: int, dimensions: int) -> np.ndarray:
+    return np.random.default_rng([seed, _SKETCH_BITS]).standard_normal((dimensions, _SKETCH_BITS))
+
 
 @lru_cache(maxsize=4)
 def _random_tables(hashes: StableHashes, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,17 +134,22 @@ def link_embeddings(
     distinct = materialize(_distinct_vectors(rows))
     (largest_scope,) = distinct.groupBy("scope").count().agg(F.zeroifnull(F.max("count"))).first()
     hashes = StableHashes.tuned(min_cosine, recall, largest_scope)
-    members = materialize(_bucket_members(distinct, hashes))
-    cliques = _cliques(members.where(F.col("size") > block_rows), distinct, min_cosine)
-    tiles = _tiles(members, cliques, block_rows).join(distinct.drop("digest"), "serial")
-    compared = map_groups(tiles, _TILE, partial(_compare_tiles, hashes, min_cosine), _REPORT)
+    hashed = materialize(_hashed(distinct, hashes))
+    entries = hashed.select("serial", "sketch", F.posexplode("buckets").alias("table", "bucket"))
+    crowded = materialize(_crowded_buckets(entries, block_rows))
+    members = LookupTable(crowded).enrich(entries, F.col("bucket") == F.col("crowded"))
+    cliques = _cliques(members.where(F.isnotnull("crowded")), distinct, min_cosine)
+    groups = materialize(_promising_groups(_tiles(members, cliques, block_rows), min_cosine))
+    vectors = groups.join(distinct.drop("digest"), "serial")
+    compared = map_groups(vectors, ["group", "scope"], partial(_compare_groups, hashes, min_cosine), _REPORT)
     reports = materialize(compared.union(cliques.select(compared.columns)))
+    release(hashed, crowded, cliques, groups)
     components = connected_components(reports.select("a", "b"))
     links = reports.groupBy("serial").agg(F.sum("n_links").alias("n_links"))
     others = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
     linked = distinct.join(links, "serial", "left").join(components, "node", "left")
     outcomes = materialize(linked.select("digest", others, F.coalesce("root", "node").alias("root")))
-    release(distinct, members, cliques, reports, components)
+    release(distinct, reports, components)
     component = F.coalesce("root", "vec_id")
     return look_up(materialize(rows.select("vec_id", "digest")), outcomes, ["digest"], "vec_id").select(
         "vec_id",
@@ -152,23 +179,28 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return counted.withColumn("serial", F.monotonically_increasing_id())
 
 
-def _bucket_members(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
-    """``serial, table, bucket`` in the buckets with several members, their ``size`` and their least as ``anchor``."""
+def _hashed(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
+    """Each vector's ``serial``, ``sketch`` and ``buckets``, which differ from scope to scope."""
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in _by_length(batches):
-            buckets = hashes.buckets(_unit_vectors(part["vector"])) ^ part["scope"].to_numpy()[:, None]
-            yield {"serial": part["serial"], "buckets": matrix_column(buckets)}
+            units = _unit_vectors(part["vector"])
+            buckets = hashes.buckets(units) ^ part["scope"].to_numpy()[:, None]
+            sketches = [sketch.tobytes() for sketch in hashes.sketches(units)]
+            yield {"serial": part["serial"], "sketch": sketches, "buckets": matrix_column(buckets)}
 
     vectors = distinct.select("serial", F.xxhash64("scope").alias("scope"), "vector")
-    hashed = map_batches(vectors, hash_vectors, "serial long, buckets array<long>")
-    entries = hashed.select("serial", F.posexplode("buckets").alias("table", "bucket"))
-    totals = {"size": F.count("*"), "anchor": F.min("serial")}
-    return with_group_totals(entries, "bucket", "serial", totals, F.col("size") > 1)
+    return map_batches(vectors, hash_vectors, "serial long, sketch binary, buckets array<long>")
+
+
+def _crowded_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Each bucket that is too large for one tile as ``crowded``, with its least member as ``anchor``."""
+    totals = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("serial").alias("anchor"))
+    return totals.where(F.col("size") > block_rows).select(F.col("bucket").alias("crowded"), "anchor")
 
 
 def _cliques(crowded: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
-    """For each vector close to the mean of its crowd: its ``clique``, and its links in that as a tile reports them."""
+    """For each vector close to the mean of its crowd: its ``clique``, and its links in that as a group reports them."""
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in _by_length(batches):
@@ -196,14 +228,37 @@ def _cliques(crowded: DataFrame, distinct: DataFrame, min_cosine: float) -> Data
 def _tiles(members: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
     """The members once for each tile that they take part in. A small bucket is one tile."""
     labelled = members.join(cliques.select("serial", "clique"), "serial", "left").select(
-        "serial", "table", "bucket", "size", F.coalesce("clique", "serial").alias("clique")
+        "serial", "sketch", "table", "bucket", "crowded", F.coalesce("clique", "serial").alias("clique")
     )
-    small = labelled.where(F.col("size") <= block_rows).withColumns({"block": F.lit(0), "other": F.lit(0)})
-    crowded, blocks = labelled.where(F.col("size") > block_rows), Blocks("clique", block_rows)
+    small = labelled.where(F.isnull("crowded")).withColumns({"block": F.lit(0), "other": F.lit(0)})
+    crowded, blocks = labelled.where(F.isnotnull("crowded")), Blocks("clique", block_rows)
     measured = look_up(crowded, blocks.measure(crowded, ["bucket"]), ["bucket"], "serial")
     paired = small.union(measured.select(*labelled.columns, blocks.home("serial"), blocks.visits()))
     corners = {"row": F.least("block", "other"), "column": F.greatest("block", "other")}
-    return paired.withColumns(corners).drop("size", "other")
+    return paired.withColumns(corners).drop("crowded", "other")
+
+
+def _promising_groups(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """The members that similar sketches connect within a tile. Each such ``group`` comes once, with its first table."""
+    found = map_groups(tiles, ["bucket", "row", "column"], partial(_screen_tiles, tolerated_signs(min_cosine)), _GROUPS)
+    first = (F.min_by(name, "table").alias(name) for name in ("table", "side", "clique"))
+    return found.groupBy("group", "serial").agg(*first)
+
+
+def _screen_tiles(tolerated: int, batch: pa.RecordBatch, borders: np.ndarray) -> Iterator[Columns]:
+    """A group is named by a hash of its members. Those of one ``side`` are compared in another tile."""
+    sizes = np.diff(borders)
+    for first, end in budget_ranges(sizes, _ROWS_AT_ONCE):
+        tiles = batch[borders[first] : borders[end]]
+        column = {name: tiles[name].to_numpy() for name in tiles.column_names if name != "sketch"}
+        column["side"] = np.where(column["row"] == column["column"], column["serial"], column["block"])
+        signs = np.unpackbits(flat_bytes(tiles["sketch"])[0]).reshape(len(tiles), -1).astype(np.float32) * 2 - 1
+        left, right = _open_pairs(_similar_pairs(signs, sizes[first:end], _SKETCH_BITS - 2 * tolerated), column)
+        roots, names = local_roots(len(tiles), left, right), np.zeros(len(tiles), np.uint64)
+        np.add.at(names, roots, mix(column["serial"].view(np.uint64)))
+        column["group"] = names[roots].view(np.int64)
+        has_partner = np.bincount(roots)[roots] > 1
+        yield {name: values[has_partner] for name, values in column.items()}
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -221,25 +276,22 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.table(batch.filter(pc.equal(lengths, length))).to_batches(_ROWS_AT_ONCE)
 
 
-def _compare_tiles(
+def _compare_groups(
     hashes: StableHashes, min_cosine: float, batch: pa.RecordBatch, borders: np.ndarray
 ) -> Iterator[Columns]:
     lengths, sizes = pc.list_value_length(batch["vector"]).to_numpy(), np.diff(borders)
     for length in np.unique(lengths):
-        tiles, tile_sizes = batch.filter(lengths == length), sizes[lengths[borders[:-1]] == length]
-        starts = borders_of(tile_sizes)
-        for first, end in budget_ranges(tile_sizes, _ROWS_AT_ONCE):
-            yield _report(hashes, min_cosine, tiles[starts[first] : starts[end]], tile_sizes[first:end])
+        groups, group_sizes = batch.filter(lengths == length), sizes[lengths[borders[:-1]] == length]
+        starts = borders_of(group_sizes)
+        for first, end in budget_ranges(group_sizes, _ROWS_AT_ONCE):
+            yield _report(hashes, min_cosine, groups[starts[first] : starts[end]], group_sizes[first:end])
 
 
-def _report(hashes: StableHashes, min_cosine: float, tiles: pa.RecordBatch, sizes: np.ndarray) -> Columns:
+def _report(hashes: StableHashes, min_cosine: float, groups: pa.RecordBatch, sizes: np.ndarray) -> Columns:
     """For the rows with links that no earlier table finds: how many, and an edge ``a, b`` of a spanning forest."""
-    units = _unit_vectors(tiles["vector"])
-    left, right = _similar_pairs(units, sizes, min_cosine)
-    column = {name: tiles[name].to_numpy() for name in tiles.column_names if name not in ("scope", "vector")}
-    belongs_here = (column["row"] == column["column"])[left] | (column["block"][left] != column["block"][right])
-    belongs_here &= column["clique"][left] != column["clique"][right]
-    left, right = left[belongs_here], right[belongs_here]
+    units = _unit_vectors(groups["vector"])
+    column = {name: groups[name].to_numpy() for name in groups.column_names if name not in ("scope", "vector")}
+    left, right = _open_pairs(_similar_pairs(units, sizes, min_cosine), column)
 
     linked = np.flatnonzero(np.bincount(np.r_[left, right]))
     buckets = np.zeros((hashes.tables, len(units)), np.int64)
@@ -254,13 +306,19 @@ def _report(hashes: StableHashes, min_cosine: float, tiles: pa.RecordBatch, size
     return {"serial": column["serial"][linked], "n_links": n_links[linked], "a": ends[0], "b": ends[1]}
 
 
-def _similar_pairs(units: np.ndarray, sizes: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Two rows of row numbers: the pairs within each tile whose cosine reaches the threshold."""
-    tiles, positions = enumerate_runs(sizes)
-    left, steps = enumerate_runs(np.where(sizes[tiles] < _DENSE_FROM, sizes[tiles] - positions - 1, 0))
+def _open_pairs(pairs: np.ndarray, column: Columns) -> np.ndarray:
+    """The pairs that neither another tile nor a clique accounts for."""
+    left, right = pairs
+    return pairs[:, np.all([column[name][left] != column[name][right] for name in ("side", "clique")], axis=0)]
+
+
+def _similar_pairs(matrix: np.ndarray, sizes: np.ndarray, min_product: float) -> np.ndarray:
+    """Two rows of row numbers: the pairs within each run of rows whose dot product reaches the threshold."""
+    runs, positions = enumerate_runs(sizes)
+    left, steps = enumerate_runs(np.where(sizes[runs] < _DENSE_FROM, sizes[runs] - positions - 1, 0))
     right = left + steps + 1
-    pairs = [np.stack([left, right])[:, np.einsum("ij,ij->i", units[left], units[right]) >= min_cosine]]
+    pairs = [np.stack([left, right])[:, np.einsum("ij,ij->i", matrix[left], matrix[right]) >= min_product]]
     for start, size in zip(borders_of(sizes)[:-1][sizes >= _DENSE_FROM], sizes[sizes >= _DENSE_FROM]):
-        tile = units[start : start + size]
-        pairs.append(np.array(np.nonzero(np.triu(tile @ tile.T >= min_cosine, 1))) + start)
+        run = matrix[start : start + size]
+        pairs.append(np.array(np.nonzero(np.triu(run @ run.T >= min_product, 1))) + start)
     return np.concatenate(pairs, axis=1)
