@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.delays import VERY_LATE_MINUTES
 from delayflow.functions.values import is_filled, is_finite, matches
 from delayflow.operators.keys import earliest_per_key
+from delayflow.operators.layout import task_count
 from delayflow.operators.positions import with_position
 
 LEG_COLUMNS = ("carrier", "flight_date", "flight_num", "origin", "dest")
@@ -57,14 +58,17 @@ def profiles(airlines: DataFrame, carrier_fleets: DataFrame) -> DataFrame:
 def flight_lists(flights: DataFrame) -> DataFrame:
     """Each airplane's flights as one sorted list.
 
-    Equal legs travel as one counted row and are spelled out last. Still, a list is a single row, however long it
-    grows. Where that is too much, :func:`flight_log_pages` holds the same entries in rows of bounded size.
+    Equal legs travel and are sorted as one counted row, and are spelled out last. Still, a list is a single row,
+    however long it grows. Where that is too much, :func:`flight_log_pages` holds the same entries in bounded rows.
     """
     legs = flights.where(is_filled("tail_num")).groupBy("tail_num", *LEG_COLUMNS).agg(F.count("*").alias("copies"))
-    counted = F.struct(F.struct(*LEG_COLUMNS).alias("leg"), F.col("copies").cast("int").alias("copies"))
-    lists = legs.groupBy("tail_num").agg(F.sum("copies").alias("flight_count"), F.collect_list(counted).alias("legs"))
-    repeated = F.transform(F.sort_array("legs"), lambda entry: F.array_repeat(entry.leg, entry.copies))
-    return lists.select("tail_num", "flight_count", F.flatten(repeated).alias("flight_list"))
+    dealt = legs.repartition(task_count(legs.sparkSession), "tail_num").sortWithinPartitions("tail_num", *LEG_COLUMNS)
+    copies = F.array_repeat(F.struct(*LEG_COLUMNS), F.col("copies").cast("int"))
+    return (
+        dealt.select("tail_num", F.explode(copies).alias("leg"))
+        .groupBy("tail_num")
+        .agg(F.count("*").alias("flight_count"), F.sort_array(F.collect_list("leg")).alias("flight_list"))
+    )
 
 
 def flight_log_pages(flights: DataFrame, page_size: int = 100) -> DataFrame:
