@@ -31,16 +31,17 @@ def rank_to_depth(matches: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Each query's matches up to its ``depth``, with ``position`` and the ``total_count`` of all its matches.
 
     What each task has found is counted and cut to that depth first, so only those leaders are written and sorted.
+    The first match beyond the depth stays too and counts for all that are cut, which gives the total without a join.
     """
     own = Window.partitionBy("query", "_task").orderBy(*order)
     found = F.count("*").over(own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranked = matches.withColumn("_task", F.spark_partition_id()).withColumns(
         {"_rank": F.row_number().over(own), "_found": found}
     )
-    leaders = materialize(ranked.where(F.col("_rank") <= F.col("depth")))
-    totals = leaders.where(F.col("_rank") == 1).groupBy("query").agg(F.sum("_found").alias("total_count"))
-    placed = with_position(leaders, ["query"], order, largest_group=leaders.count())
-    return placed.where(F.col("position") <= F.col("depth")).select(*matches.columns, "position").join(totals, "query")
+    weight = F.when(F.col("_rank") > F.col("depth"), F.col("_found") - F.col("depth")).otherwise(1).alias("_weight")
+    leaders = materialize(ranked.where(F.col("_rank") <= F.col("depth") + 1).select(*matches.columns, weight))
+    placed = with_position(leaders, ["query"], [*order, "_weight"], "_weight", largest_group=leaders.count())
+    return placed.where(F.col("position") <= F.col("depth")).drop("_weight")
 
 
 def cut_pages(searches: DataFrame, ranked: DataFrame, page_size: int) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from delayflow.operators import airplane_search, flight_search, keys, layout, lookups, paging, positions
 from delayflow.plans import site
@@ -20,6 +21,12 @@ def test_pages_at_and_past_the_end_carry_the_true_total(spark):
     assert pages == [*first_page, (15, 16, 16, "2024-01-16"), (30, 0, 16, None), (99, 0, 0, None)]
 
 
+def test_matches_that_tie_across_the_depth_still_fill_it(spark):
+    matches = spark.range(0, 100, 1, 4).select(F.lit("q").alias("query"), F.lit(3).alias("depth"), F.lit(0).alias("by"))
+    ranked = paging.rank_to_depth(matches, [F.asc("by")])
+    assert rows_of(ranked, "position", "total_count") == [(1, 100), (2, 100), (3, 100)]
+
+
 def test_colliding_fingerprints_match_nothing_extra(monkeypatch, spark, awkward_dir):
     def colliding(rows):
         return rows.withColumn("fingerprint", rows["combination"])
