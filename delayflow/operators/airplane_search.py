@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_filled, tokens
 from delayflow.operators import paging
-from delayflow.operators.keys import look_up, summarize_wanted
+from delayflow.operators.keys import look_up, salted_join, summarize_wanted
 from delayflow.sources.scratch import materialize
 
 PAGE_SIZE = 5
@@ -130,8 +130,8 @@ def _verify(candidates: DataFrame, index: DataFrame) -> DataFrame:
 
 def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Each query's matches among the airplanes that hold one of its ``seeds``."""
-    seeded = probes.withColumn("term", F.explode("seeds")).join(_postings(index), "term")
-    return _verify(seeded.drop("seeds", "term"), index)
+    seeded = probes.withColumn("term", F.explode("seeds")).drop("seeds")
+    return _verify(salted_join(_postings(index), seeded, ["term"]).drop("term"), index)
 
 
 def _rank(matches: DataFrame) -> DataFrame:

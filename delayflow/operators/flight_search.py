@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.values import all_of, filled
 from delayflow.operators import paging
-from delayflow.operators.keys import sift
-from delayflow.operators.layout import broadcast_if_small, is_small
+from delayflow.operators.keys import LookupTable
 from delayflow.sources.scratch import materialize
 
 PAGE_SIZE = 15
@@ -73,12 +72,7 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
 def _match(flights: DataFrame, queries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """The pairs of a flight, under the ``combination`` it comes with, and a query that it satisfies."""
     met = (F.col("query")[name].isNull() | F.col("query")[name].eqNullSafe(F.lower(name)) for name in CRITERIA)
-    flights = _with_fingerprint(flights)
-    if is_small(queries):
-        queries = F.broadcast(queries)
-    else:
-        flights = sift(flights, queries, _MEETING)
-    return flights.join(queries, [*_MEETING, *also_on]).where(all_of(met))
+    return LookupTable(queries).join(_with_fingerprint(flights), [*_MEETING, *also_on]).where(all_of(met))
 
 
 def _contenders(queries: DataFrame, flights: DataFrame) -> DataFrame:
@@ -98,7 +92,7 @@ def _contenders_under(combinations: list[int], queries: DataFrame, flights: Data
     """Matches are too many to keep, so they are only counted, and those of the leading hours found a second time."""
     repeated = flights.withColumn("combination", F.explode(F.lit(combinations).cast("array<int>")))
     hours = _leading_hours(_match(repeated, queries.where(F.col("combination").isin(combinations))))
-    in_those_hours = flights.join(broadcast_if_small(hours.select(*_HOUR, "combination").distinct()), _HOUR)
+    in_those_hours = LookupTable(hours.select(*_HOUR, "combination").distinct()).join(flights, _HOUR)
     return _match(in_those_hours, hours, _HOUR).select("query", "depth", "match_count", *SHOWN)
 
 

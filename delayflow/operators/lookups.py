@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_filled
 from delayflow.operators.fleets import registry
-from delayflow.operators.keys import look_up, summarize_wanted
+from delayflow.operators.keys import LookupTable, look_up, summarize_wanted
 from delayflow.operators.positions import with_position
 from delayflow.sources.scratch import materialize
 
@@ -34,9 +34,8 @@ def list_route_flights(requests: DataFrame, flights: DataFrame) -> DataFrame:
     """The flights of each requested route and day, numbered in order of departure."""
     keys = ["origin", "dest", "flight_date"]
     shown = ["dep_time", "arr_time", "carrier", "flight_num", "tail_num", "air_time", "distance"]
-    # Adaptive execution splits a busy route's partition only if the other side comes straight from a table.
-    asked = materialize(requests.select(*keys).distinct())
-    wanted = materialize(flights.select(*keys, *shown).join(asked, keys, "left_semi"))
+    asked = LookupTable(materialize(requests.select(*keys).distinct()))
+    wanted = materialize(asked.join(flights.select(*keys, *shown), keys, "left_semi"))
     return with_position(wanted, keys, shown, largest_group=wanted.count()).select(
         *keys, F.col("position").cast("int"), F.col("total_count").alias("flight_count"), *shown
     )

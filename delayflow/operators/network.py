@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from delayflow.functions.values import is_filled, is_finite
 from delayflow.operators.distances import ROUTE_KEYS
-from delayflow.operators.layout import broadcast_if_small, task_count
+from delayflow.operators.keys import LookupTable
+from delayflow.operators.layout import task_count
 from delayflow.sources.scratch import materialize, release, scratch_path
 
 LEGS_PER_PASS = 4
@@ -25,7 +26,7 @@ def cheapest_trips(routes: DataFrame, starts: DataFrame, network: Sequence[str]
     """
     spark, start = routes.sparkSession, [*network, "origin"]
     moves = materialize(_moves(routes, starts, network))
-    join_side, settled = broadcast_if_small(moves), scratch_path(spark, "trips")
+    join_side, settled = LookupTable(moves), scratch_path(spark, "trips")
     trips = written = starts.distinct().withColumns({"dest": F.col("origin"), "cost": F.lit(0), "fresh": F.lit(True)})
     while True:
         # While the moves are few enough to be broadcast, this is the only shuffle of a pass.
@@ -50,9 +51,9 @@ def _moves(routes: DataFrame, starts: DataFrame, network: Sequence[str]) -> Data
     return routes.select(*network, "origin", "dest", "cost").toDF(*names).union(stays.toDF(*names))
 
 
-def _extend(trips: DataFrame, moves: DataFrame, network: Sequence[str]) -> DataFrame:
+def _extend(trips: DataFrame, moves: LookupTable, network: Sequence[str]) -> DataFrame:
     """Add a leg to the fresh trips. The others have no key to join on, and only defend their cost."""
-    moved = trips.withColumn("last", F.when(F.col("fresh"), F.col("dest"))).join(moves, [*network, "last"], "left")
+    moved = moves.join(trips.withColumn("last", F.when(F.col("fresh"), F.col("dest"))), [*network, "last"], "left")
     step = F.zeroifnull("step")
     cheapest, known = F.min(F.col("cost") + step), F.min(F.when(step == 0, F.col("cost")))
     return (

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from delayflow.operators import keys, layout, positions
-from tests.comparing import assert_same_rows, rows_of
+from delayflow.plans import distances, site
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import NAN, frame, session_settings
 
 ROWS = 9_000
@@ -83,6 +84,22 @@ def test_a_table_too_large_to_broadcast_spreads_a_popular_key_without_adaptive_e
         assert largest_task_share(found.where("key = 'hot'")) < 0.35
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_a_popular_key(monkeypatch, spark, skewed, how):
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 0)
+    answers = frame(spark, "key string, answer int", [("hot", 1), ("hot", 2), ("key 1", 3), ("unasked", 4), (None, 5)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = keys.LookupTable(answers).join(skewed, ["key"], how)
+        assert_same_rows(found, skewed.join(answers, "key", how))
+        assert largest_task_share(found.where("key = 'hot'")) < 0.35
+
+
+@pytest.mark.parametrize(("plans", "name"), [(site, "flights_on_route"), (distances, "shortest_route_distances")])
+def test_results_stay_the_same_when_routes_are_too_many_to_broadcast(monkeypatch, spark, awkward_dir, plans, name):
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 0)
+    assert_matches_sql(getattr(plans, name)(spark, awkward_dir), getattr(plans, f"{name.upper()}_SQL"), awkward_dir)
+
+
 def test_dealing_keeps_every_copy_and_ignores_the_input_layout(monkeypatch, skewed):
     monkeypatch.setattr(layout, "COPIES_PER_BUNDLE", 7)
     rows = skewed.drop("id")
