@@ -135,15 +135,14 @@ def link_embeddings(
     (largest_scope,) = distinct.groupBy("scope").count().agg(F.zeroifnull(F.max("count"))).first()
     hashes = StableHashes.tuned(min_cosine, recall, largest_scope)
     hashed = materialize(_hashed(distinct, hashes))
-    entries = hashed.select("serial", "sketch", F.posexplode("buckets").alias("table", "bucket"))
-    crowded = materialize(_crowded_buckets(entries, block_rows))
-    members = LookupTable(crowded).enrich(entries, F.col("bucket") == F.col("crowded"))
-    cliques = _cliques(members.where(F.isnotnull("crowded")), distinct, min_cosine)
-    groups = materialize(_promising_groups(_tiles(members, cliques, block_rows), min_cosine))
+    crowded = LookupTable(materialize(_crowded_buckets(hashed, block_rows)))
+    cliques = _cliques(crowded.join(_entries(hashed), ["bucket"]), distinct, min_cosine)
+    groups = materialize(_promising_groups(_tiles(hashed, crowded, cliques, block_rows), min_cosine))
+    release(hashed, crowded.table)
     vectors = groups.join(distinct.drop("digest"), "serial")
     compared = map_groups(vectors, ["group", "scope"], partial(_compare_groups, hashes, min_cosine), _REPORT)
     reports = materialize(compared.union(cliques.select(compared.columns)))
-    release(hashed, crowded, cliques, groups)
+    release(cliques, groups)
     components = connected_components(reports.select("a", "b"))
     links = reports.groupBy("serial").agg(F.sum("n_links").alias("n_links"))
     others = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
@@ -193,10 +192,15 @@ def _hashed(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
     return map_batches(vectors, hash_vectors, "serial long, sketch binary, buckets array<long>")
 
 
-def _crowded_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Each bucket that is too large for one tile as ``crowded``, with its least member as ``anchor``."""
-    totals = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("serial").alias("anchor"))
-    return totals.where(F.col("size") > block_rows).select(F.col("bucket").alias("crowded"), "anchor")
+def _entries(hashed: DataFrame) -> DataFrame:
+    """Each vector once per ``table``, with its ``bucket`` there."""
+    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+
+
+def _crowded_buckets(hashed: DataFrame, block_rows: int) -> DataFrame:
+    """Each ``bucket`` that is too large for one tile, with its least member as ``anchor``."""
+    totals = _entries(hashed).groupBy("bucket").agg(F.count("*").alias("size"), F.min("serial").alias("anchor"))
+    return totals.where(F.col("size") > block_rows).drop("size")
 
 
 def _cliques(crowded: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
@@ -225,17 +229,16 @@ def _cliques(crowded: DataFrame, distinct: DataFrame, min_cosine: float) -> Data
     return cliques
 
 
-def _tiles(members: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
-    """The members once for each tile that they take part in. A small bucket is one tile."""
-    labelled = members.join(cliques.select("serial", "clique"), "serial", "left").select(
-        "serial", "sketch", "table", "bucket", "crowded", F.coalesce("clique", "serial").alias("clique")
-    )
-    small = labelled.where(F.isnull("crowded")).withColumns({"block": F.lit(0), "other": F.lit(0)})
-    crowded, blocks = labelled.where(F.isnotnull("crowded")), Blocks("clique", block_rows)
-    measured = look_up(crowded, blocks.measure(crowded, ["bucket"]), ["bucket"], "serial")
-    paired = small.union(measured.select(*labelled.columns, blocks.home("serial"), blocks.visits()))
+def _tiles(hashed: DataFrame, crowded: LookupTable, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """The members of all buckets, once for each tile that they take part in. A small bucket is one tile."""
+    labelled = hashed.join(cliques.select("serial", "clique"), "serial", "left")
+    members = crowded.join(_entries(labelled.withColumn("clique", F.coalesce("clique", "serial"))), ["bucket"], "left")
+    small = members.where(F.isnull("anchor")).withColumns({"block": F.lit(0), "other": F.lit(0)})
+    large, blocks = members.where(F.isnotnull("anchor")), Blocks("clique", block_rows)
+    measured = look_up(large, blocks.measure(large, ["bucket"]), ["bucket"], "serial")
+    paired = small.union(measured.select(*members.columns, blocks.home("serial"), blocks.visits()))
     corners = {"row": F.least("block", "other"), "column": F.greatest("block", "other")}
-    return paired.withColumns(corners).drop("crowded", "other")
+    return paired.withColumns(corners).drop("anchor", "other")
 
 
 def _promising_groups(tiles: DataFrame, min_cosine: float) -> DataFrame:
