@@ -164,7 +164,7 @@ def _with_digests(embeddings: DataFrame, within: str | None) -> DataFrame:
     scope = F.concat(F.size("embedding").cast("string"), F.lit(":"), label).alias("scope")
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), scope)
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    can_link = F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda value: value != 0)
+    can_link = F.isnotnull("vec_id") & F.isnotnull("scope") & is_finite & F.exists("vector", lambda value: value != 0)
     digest = F.struct(*(F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low")))
     return rows.withColumn("digest", F.when(can_link, digest))
 
