@@ -83,7 +83,7 @@ def locate_matches(texts: DataFrame, keys: Sequence[str], pattern: Column) -> Da
 
 
 def locate_entities(texts: DataFrame, key: str, detectors: Sequence[Detector]) -> DataFrame:
-    """The key with ``kind, entity, start, end`` for each valid match. Matches of different kinds may overlap."""
+    """The key with ``kind, entity, value, start, end`` for each valid match. Those of different kinds may overlap."""
 
     def by_kind(choose: Callable[[Detector], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("kind") == detector.kind, choose(detector)) for detector in detectors))
@@ -94,4 +94,4 @@ def locate_entities(texts: DataFrame, key: str, detectors: Sequence[Detector]) -
     hinted, value = reduce(DataFrame.union, map(hinted_by, detectors)), F.col("value")
     matches = locate_matches(hinted, [key, "kind"], by_kind(lambda detector: F.lit(detector.pattern)))
     entity = by_kind(lambda detector: F.when(detector.is_valid(value), detector.identity(value)))
-    return matches.select(key, "kind", entity.alias("entity"), "start", "end").where(F.isnotnull("entity"))
+    return matches.select(key, "kind", entity.alias("entity"), "value", "start", "end").where(F.isnotnull("entity"))

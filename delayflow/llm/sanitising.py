@@ -4,6 +4,9 @@ Masking an email address is not enough if a word beside it gives the owner away.
 the detectors of ``personal_data`` find. Over all documents, the information content of an entity ``e`` is
 ``-log P(e)``, and a term ``t`` discloses ``log(P(e | t) / P(e))`` of it, their pointwise mutual information.
 
+Every entity is measured, however rare. By raw counts each rare word of a text would give away that text's entities,
+so ``P(e | t)`` is smoothed: it moves from ``P(e)`` to the counted share as the support for a tie between them grows.
+
 In the documents that mention an entity, a term that discloses too large a share of it is replaced by a broader
 term, or removed if that still discloses too much. Documents without a protected entity are never changed.
 """
@@ -19,12 +22,15 @@ from pyspark.sql import functions as F
 from delayflow.llm.frames import id_and_text, wrapped
 from delayflow.llm.personal_data import PERSONAL_DATA, Detector, locate_entities, locate_matches, may_hold_entities
 from delayflow.operators.keys import look_up, sift
+from delayflow.operators.layout import task_count
 from delayflow.sources.scratch import materialize, release
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# The support that repeats of a term within one text approach, in texts. The first repeat brings half of it.
+_REPEAT_SUPPORT = 2
 
 
 def by_first_letters(term: Column) -> Column:
@@ -36,8 +42,9 @@ def by_first_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term is unsafe from ``max_disclosure``, a share of the entity's information content. It must have met the
-    entity in ``min_support`` different texts, since every rare word of a single text would seem to reveal it.
+    A term is unsafe from ``max_disclosure``, a share of the entity's information content. Each different text that
+    holds both gives a support of 1, and more if it repeats the term. The counts gain weight from a support of 1, which
+    any word of the text has, and stand unsmoothed from ``min_support`` or if the term is part of the entity itself.
     ``broaden`` maps a lower-case term to its generalisation, which is measured like any term.
     """
 
@@ -114,15 +121,21 @@ def _spans_by_digest(rows: DataFrame, suspects: DataFrame, policy: Policy) -> Da
     return result
 
 
-def _terms(policy: Policy) -> Column:
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), f"[^{_TERM_CHARACTERS}]++"), "")
+
+
+def _with_broader(words: Column, policy: Policy) -> Column:
+    return F.flatten(F.transform(words, lambda term: F.array(term, policy.broaden(term))))
+
+
+def _terms(text: Column, policy: Policy) -> Column:
     """One row for each distinct term of a text and for each distinct generalisation."""
-    words = F.array_distinct(F.array_remove(F.split(F.lower("text"), f"[^{_TERM_CHARACTERS}]++"), ""))
-    with_broader = F.flatten(F.transform(words, lambda term: F.array(term, policy.broaden(term))))
-    return F.explode(F.array_distinct(with_broader)).alias("term")
+    return F.explode(F.array_distinct(_with_broader(F.array_distinct(_words(text)), policy))).alias("term")
 
 
-def _circles(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """``digest, circle, n_entity`` for the entities with enough support.
+def _circles(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The mentions, each with its entity's ``circle`` and number of documents, ``n_entity``.
 
     Entities that occur in exactly the same texts have the same statistics and form one circle, so a list of
     addresses that is passed around costs no more than one address.
@@ -132,29 +145,49 @@ def _circles(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame
     entities = held.join(texts.select("digest", "copies"), "digest").groupBy(*keys).agg(
         F.bit_xor(F.xxhash64("digest")).alias("circle"),
         F.sum("copies").alias("n_entity"),
-        F.count("*").alias("support"),
     )
-    supported = look_up(held, entities.where(F.col("support") >= policy.min_support), keys, "digest")
-    return supported.where(F.isnotnull("circle")).select("digest", "circle", "n_entity").distinct()
+    return look_up(mentions.select(*keys, "digest", "value").distinct(), entities, keys, "digest")
+
+
+def _pairs(contexts: DataFrame, circles: DataFrame, policy: Policy) -> DataFrame:
+    """``circle, n_entity, term`` for all that meet, in ``n_both`` documents, and the ``weight`` of that count."""
+    keys = ["circle", "n_entity", "term"]
+    terms = F.explode(_with_broader(_words(F.col("text")), policy))
+    dealt = contexts.repartition(task_count(contexts.sparkSession), "digest", "circle")
+    uses = dealt.withColumn("term", terms).groupBy(*keys, "digest", "copies").count()
+    met = uses.select(*keys, "copies", (1 + _REPEAT_SUPPORT * (1 - 1 / F.col("count"))).alias("support"))
+    spelling = F.concat_ws(" ", "value", "entity")
+    parts = circles.select("circle", "n_entity", _terms(spelling, policy), F.lit(True).alias("is_part"))
+    pairs = met.unionByName(parts, allowMissingColumns=True).groupBy(*keys).agg(
+        F.sum("copies").alias("n_both"),
+        F.sum("support").alias("support"),
+        F.bool_or("is_part").alias("is_part"),
+    )
+    is_certain = F.col("is_part") | (F.col("support") >= policy.min_support)
+    weight = F.when(is_certain, 1.0).otherwise((F.col("support") - 1) / (policy.min_support - 1))
+    return pairs.where(F.isnotnull("n_both")).select(*keys, "n_both", weight.alias("weight"))
 
 
 def _unsafe_terms(rows: DataFrame, texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """``digest, term`` for the terms of a text that disclose too much of one of its entities."""
-    contexts = materialize(_circles(texts, mentions, policy).join(texts, "digest"))
-    meetings = contexts.select("digest", "copies", "circle", "n_entity", _terms(policy))
-    together = materialize(
-        meetings.groupBy("circle", "n_entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
-        .where(F.col("support") >= policy.min_support)
-    )
-    frequencies = sift(rows.select(_terms(policy)), together, ["term"]).groupBy("term").count()
-    information = F.log(F.lit(rows.count()) / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("count"))
-    measured = look_up(together, frequencies, ["term"], "circle")
-    revealing = materialize(measured.where((information > 0) & (disclosed >= information * policy.max_disclosure)))
-    found = look_up(meetings, revealing.select("circle", "term", "n_both"), ["circle", "term"], "digest")
+    n_documents, weight = F.lit(rows.count()), F.col("weight")
+    information = F.log(n_documents / F.col("n_entity"))
+
+    def is_revealing(n_term: Column) -> Column:
+        given_term = weight * F.col("n_both") / n_term + (1 - weight) * F.col("n_entity") / n_documents
+        return (information > 0) & (information + F.log(given_term) >= information * policy.max_disclosure)
+
+    circles = materialize(_circles(texts, mentions))
+    contexts = materialize(circles.select("digest", "circle", "n_entity").distinct().join(texts, "digest"))
+    # A term that is safe even if it occurs nowhere else need not be counted over the corpus.
+    together = materialize(_pairs(contexts, circles, policy).where(is_revealing(F.col("n_both"))))
+    terms, pair = _terms(F.col("text"), policy), ["circle", "term"]
+    frequencies = sift(rows.select(terms), together, ["term"]).groupBy("term").count()
+    revealing = materialize(look_up(together, frequencies, ["term"], "circle").where(is_revealing(F.col("count"))))
+    meetings = materialize(sift(contexts.select("digest", "circle", terms), revealing, pair))
+    found = look_up(meetings, revealing.select(*pair, "n_both"), pair, "digest")
     unsafe = materialize(found.where(F.isnotnull("n_both")).select("digest", "term").distinct())
-    release(contexts, together, revealing)
+    release(circles, contexts, together, revealing, meetings)
     return unsafe
 
 

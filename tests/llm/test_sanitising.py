@@ -53,27 +53,35 @@ def test_personal_data_is_found_as_by_plain_patterns(spark, tmp_path):
         assert checksum == hashlib.sha256(listed.encode()).hexdigest() and spans.partition(",term")[0] == listed
 
 
-def test_unsafe_terms_are_those_of_a_direct_count(spark):
+@pytest.mark.parametrize("min_support", [2, 3])
+def test_unsafe_terms_are_those_of_a_direct_count(spark, min_support):
     draw = random.Random(2)
     mails = [f"{name}@example.org" for name in "abcd"]
     texts = [prose(8, number, "klmn") + f" {draw.choice(mails)}" * (number % 3 == 0) for number in range(150)]
     texts += texts[:20]
     terms = {text: set(re.findall("[a-z]+", text)) for text in texts}
 
-    def is_unsafe(term, mail):
+    def is_unsafe(term, mail, smoothed):
         holders = [text for text in texts if mail in text]
         both = [text for text in holders if term in terms[text]]
         information = math.log(len(texts) / len(holders))
-        disclosed = information + math.log(len(both) / sum(term in terms[text] for text in texts))
-        return len(set(both)) >= 2 and disclosed >= 0.6 * information
-
-    def unsafe_spans(text):
+        counted = len(both) / sum(term in terms[text] for text in texts)
+        if not smoothed:
+            return len(set(both)) >= min_support and information + math.log(counted) >= 0.6 * information
+        support = sum(3 - 2 / text.split().count(term) for text in set(both))
+        weight = min((support - 1) / (min_support - 1), 1)
+        return information + math.log(weight * counted + (1 - weight) * len(holders) / len(texts)) >= 0.6 * information
+
+    def unsafe_spans(text, smoothed=True):
         words, _, mail = text.rpartition(" ")
-        return [word.span() for word in re.finditer("[a-z]+", words) if mail in mails and is_unsafe(word[0], mail)]
+        found = re.finditer("[a-z]+", words)
+        return [word.span() for word in found if mail in mails and is_unsafe(word[0], mail, smoothed)]
 
-    found = rows_of(find_sensitive_spans(documents_of(spark, texts), Policy(max_disclosure=0.6, min_support=2)))
+    policy = Policy(max_disclosure=0.6, min_support=min_support)
+    found = rows_of(find_sensitive_spans(documents_of(spark, texts), policy))
     expected = list(map(unsafe_spans, texts))
     assert [[span[:2] for span in spans if span[2] == "term"] for _, spans in found] == expected
+    assert all(set(unsafe_spans(text, smoothed=False)) <= set(spans) for text, spans in zip(texts, expected))
     assert 10 < sum(map(len, expected)) < 200
 
 
@@ -112,3 +120,17 @@ def test_any_entity_can_be_protected(spark, texts):
     policy = Policy([Detector("illness", r"\bflu\b", "flu")])
     expected = [re.sub("(?i)aches", "[REDACTED]", text.replace("flu", "[ILLNESS]")) for text in texts]
     assert rows_of(sanitise(documents_of(spark, texts), policy)) == list(enumerate(expected))
+
+
+def test_terms_tied_to_rare_entities_are_caught_and_chance_words_stay(spark):
+    changes = {
+        "Zurbriggen saw a quokka: zurbriggen.02@example.org": "zur* saw a quokka: [EMAIL]",
+        "Xylander is at +1 555 010 9999, so call Xylander": "xyl* is at [PHONE], so call xyl*",
+        "Okapi is at 10.0.0.7": "ok* is at [IP]",
+        "10.0.0.7 is Okapi": "[IP] is ok*",
+        f"{CARD} ends in 1111": "[CARD] ends in [REDACTED]",
+        "The lake is at lake@example.org": "The lake is at [EMAIL]",
+    }
+    texts = [*changes, *["The lake at Zurich is okay, so is a xylophone"] * 3_000]
+    expected = [changes.get(text, text) for text in texts]
+    assert rows_of(sanitise(documents_of(spark, texts))) == list(enumerate(expected))
