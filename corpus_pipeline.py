@@ -1,4 +1,4 @@
-"""From raw documents to a training layout: filter, deduplicate, decontaminate, sanitise and pack.
+"""From raw documents to training tokens: filter, deduplicate, decontaminate, sanitise and pack.
 
 Every stage takes a session, the documents that the stage before kept, and the folder of input tables. All but the
 last return documents with the columns they were given.
@@ -38,8 +38,8 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences: one row per piece of a document."""
-    return packing.pack_documents(docs, word_vocabulary())
+    """Pack every document's tokens into training sequences: one row per piece of a document, with its token ids."""
+    return packing.sequence_pieces(packing.packed_sequences(docs, word_vocabulary()))
 
 
 STAGES = [

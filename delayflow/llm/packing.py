@@ -16,15 +16,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayflow.llm.arrays import list_column
 from delayflow.llm.frames import id_and_text
 from delayflow.llm.tasks import Columns, columns_of, map_groups, map_texts
 from delayflow.llm.tokenizing import TOKENIZER_SLICE_BYTES, Vocabulary, count_tokens, share_encoder
-from delayflow.operators.layout import with_copy_number
-from delayflow.sources.scratch import materialize
+from delayflow.operators.layout import broadcast_if_small, task_count, with_copy_number
+from delayflow.sources.scratch import materialize, release
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_GROUP = 10_000
@@ -77,8 +77,7 @@ def pack_lengths(
     costs = _checked(costs)
     rows = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("length"))
     numbered = materialize(with_copy_number(rows.where(F.col("length") > 0)))
-    pieces = _cut(numbered, max(costs)).select("doc_id", "token_start", "n_tokens", "copy")
-    return _place(pieces, costs, pieces_per_group).drop("copy")
+    return _place(_cut(numbered, max(costs)), costs, pieces_per_group)
 
 
 def pack_documents(documents: DataFrame, vocabulary: Vocabulary, costs: Mapping[int, float] | None = None) -> DataFrame:
@@ -91,7 +90,8 @@ def packed_sequences(
 ) -> DataFrame:
     """The training rows themselves: ``sequence_id, capacity, token_ids`` padded to that, and the ``pieces`` in order.
 
-    Where ids are unique the layout is that of :func:`pack_documents`.
+    The layout is that of :func:`pack_documents`. It is made from the lengths alone and the tokens are joined to it,
+    so that no Python worker has to hold those of a whole group.
     """
     costs = _checked(costs)
     encode = share_encoder(documents, vocabulary)
@@ -101,10 +101,15 @@ def packed_sequences(
         "ids array<int>",
         slice_bytes=TOKENIZER_SLICE_BYTES,
     )
-    cut = _cut(encoded.withColumn("length", F.size("ids").cast("long")), max(costs))
-    ids = F.slice("ids", F.col("token_start") + 1, F.col("n_tokens")).alias("ids")
-    copy = F.when(F.isnull("doc_id"), F.monotonically_increasing_id()).otherwise(1).alias("copy")
-    placed = _place(materialize(cut.select("doc_id", "token_start", "n_tokens", copy, ids)), costs, PIECES_PER_GROUP)
+    length, serial = F.size("ids").cast("long"), F.monotonically_increasing_id()
+    stored = materialize(encoded.withColumns({"length": length, "checksum": F.xxhash64("ids"), "serial": serial}))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "length").orderBy("checksum", "serial"))
+    numbered = materialize(stored.select("serial", "doc_id", "length", copy.cast("long").alias("copy")))
+    layout = materialize(_place(_cut(numbered, max(costs)), costs, PIECES_PER_GROUP))
+    release(numbered)
+    joined = stored.select("serial", "ids").join(broadcast_if_small(layout), "serial")
+    ids = F.slice("ids", F.col("token_start") + 1, F.col("n_tokens"))
+    placed = joined.withColumn("ids", ids).repartition(task_count(documents.sparkSession), "sequence_id")
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_start", "n_tokens", "ids")))
     sequences = placed.groupBy("sequence_id", "capacity", "sequence_tokens").agg(in_order.alias("pieces"))
     padding = F.array_repeat(F.lit(padding_id), (F.col("capacity") - F.col("sequence_tokens")).cast("int"))
@@ -116,6 +121,20 @@ def packed_sequences(
     )
 
 
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """:func:`packed_sequences` as a row per piece: the columns of :func:`pack_lengths` and its ``token_ids``."""
+    filled = F.aggregate("pieces.n_tokens", F.lit(0).cast("long"), lambda total, size: total + size)
+
+    def with_ids(piece: Column) -> Column:
+        return piece.withField("token_ids", F.slice("token_ids", piece.offset + 1, piece.n_tokens))
+
+    totalled = sequences.withColumn("sequence_tokens", filled)
+    pieces = totalled.select("sequence_id", "capacity", "sequence_tokens", F.inline(F.transform("pieces", with_ids)))
+    return pieces.select(
+        "doc_id", "token_start", "n_tokens", "sequence_id", "offset", "capacity", "sequence_tokens", "token_ids"
+    )
+
+
 def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
@@ -133,8 +152,8 @@ def _place(pieces: DataFrame, costs: Mapping[int, float], pieces_per_group: int)
     groups = max(math.ceil(pieces.count() / pieces_per_group), 1)
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "token_start", "copy"), F.lit(groups)))
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long, capacity long, sequence_tokens long"
-    order = [F.desc("n_tokens"), "doc_id", "token_start"]
-    return map_groups(grouped, ["group"], partial(_pack_groups, costs, groups), schema, order)
+    order = [F.desc("n_tokens"), "doc_id", "token_start", "length", "copy"]
+    return map_groups(grouped, ["group"], partial(_pack_groups, costs, groups), schema, order).drop("length", "copy")
 
 
 def _pack_groups(

@@ -149,8 +149,10 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document goes in training sequences of 512 to 8,192 tokens."""
-    return packing.pack_documents(table(spark, data_dir, "documents"), word_vocabulary())
+    """Build training sequences of 512 to 8,192 tokens, and give the place and checksum of every document's pieces."""
+    sequences = packing.packed_sequences(table(spark, data_dir, "documents"), word_vocabulary())
+    checksum = F.crc32(F.concat_ws(",", F.col("token_ids").cast("array<string>")))
+    return packing.sequence_pieces(sequences).withColumn("ids_crc32", checksum).drop("token_ids")
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

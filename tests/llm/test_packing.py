@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from delayflow.llm import plans
+from delayflow.llm import packing, plans
 from delayflow.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_documents, pack_lengths, packed_sequences
 from delayflow.llm.tokenizing import word_vocabulary
 from tests.comparing import rows_of
@@ -83,3 +84,31 @@ def test_documents_can_be_read_back_from_their_sequences(spark, encode):
 
 def test_the_sample_is_packed_with_little_padding(spark, sample_dir):
     assert assert_sound(plans.sequence_layout(spark, sample_dir), SEQUENCE_LENGTHS) > 0.99
+
+
+def test_the_layout_has_the_checksum_of_every_piece(spark, tmp_path, encode):
+    texts = [*ODD_TEXTS, prose(9_000, "long")]
+    documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, start, zlib.crc32(",".join(map(str, ids[start : start + 8_192])).encode()))
+        for doc_id, ids in enumerate(map(encode, texts))
+        for start in range(0, len(ids), 8_192)
+    ]
+    assert rows_of(plans.sequence_layout(spark, tmp_path), "doc_id", "token_start", "ids_crc32") == expected
+
+
+def test_null_and_repeated_ids_keep_their_tokens_and_their_layout(monkeypatch, spark, encode):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 40)
+    texts, ids = [prose(seed % 25, seed % 50) for seed in range(120)], [None, 7] * 50 + list(range(20))
+    documents, encoded = documents_of(spark, texts, ids), list(zip(ids, map(encode, texts)))
+
+    def pieces_of(rows):
+        pieces = packing.sequence_pieces(packed_sequences(rows, word_vocabulary(), COSTS))
+        return Counter((*place, tuple(tokens)) for *place, tokens in pieces.collect())
+
+    pieces = pieces_of(documents)
+    assert pieces == pieces_of(documents.repartition(3))
+    layout = pack_lengths(table_of(spark, LENGTHS, [(doc_id, len(tokens)) for doc_id, tokens in encoded]), COSTS, 40)
+    assert Counter(piece[:-1] for piece in pieces) == Counter(map(tuple, layout.collect()))
+    cut = ((doc_id, at, tuple(tokens[at : at + 32])) for doc_id, tokens in encoded for at in range(0, len(tokens), 32))
+    assert Counter((*piece[:2], piece[-1]) for piece in pieces) == Counter(cut)

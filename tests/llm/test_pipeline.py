@@ -47,6 +47,8 @@ def test_each_stage_takes_effect_and_spares_clean_documents(monkeypatch, spark,
     assert [row["text"] for row in final] == [*clean, f"{prose(150, 'mail')} [EMAIL]"]
     assert all(row["n_chars"] == len(row["text"]) for row in final)
     assert rows_of(layout, "doc_id", "n_tokens") == [(row["doc_id"], len(encode(row["text"]))) for row in final]
+    tokens = {row.doc_id: row.token_ids for row in layout.collect()}
+    assert tokens == {row["doc_id"]: encode(row["text"]) for row in final}
 
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 5, *[(1, None, None, None, 7)] * 2, (2, "", "", "", None)]])
