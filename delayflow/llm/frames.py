@@ -55,7 +55,7 @@ def bounded_sample(rows: DataFrame, budget: int, size: Column | None = None, str
     """A repeatable random choice of distinct, whole rows whose sizes add up to at most ``budget``.
 
     Without ``size`` the budget counts rows. With ``stratum``, each non-null value of that column gets an equal
-    share. Rows are thinned at the scan, so only about the budget is ever shuffled.
+    share, however often its rows are copied. Rows are thinned at the scan, so only about the budget is shuffled whole.
     """
     sized = rows.select(
         F.struct("*").alias("row"),
@@ -64,7 +64,9 @@ def bounded_sample(rows: DataFrame, budget: int, size: Column | None = None, str
         F.pmod(F.xxhash64("*"), F.lit(_DRAW_STEPS)).alias("draw"),
     )
     if stratum:
-        totals = materialize(sized.groupBy("stratum").agg(F.sum("size").alias("total")))
+        # Copies share one draw, so counting each of them would lower the rate for the rest of their stratum.
+        distinct = sized.select("stratum", "draw", "size").distinct()
+        totals = materialize(distinct.groupBy("stratum").agg(F.sum("size").alias("total")))
         share = budget // max(totals.count(), 1)
         sized = sized.join(broadcast_if_small(totals), "stratum")
     else:

@@ -65,3 +65,11 @@ def test_a_sample_keeps_its_budget_and_ignores_the_layout(spark, stratum):
     share = 1_000 if stratum else 2_000
     assert 0.8 * share < sum(size for _, kind, size in sample if kind == "common") <= share
     assert (sum(kind == "rare" for _, kind, _ in sample) == 10) == bool(stratum)
+
+
+def test_copies_do_not_shrink_the_sample_of_their_stratum(spark):
+    rows = spark.range(1_001).select("id", F.when(F.col("id") == 0, "lone").otherwise("mixed").alias("kind"))
+    copies = rows.where(F.col("id") < 2).crossJoin(spark.range(20_000).select())
+    sample = rows_of(bounded_sample(rows.union(copies), 200, stratum="kind"))
+    assert sample == rows_of(bounded_sample(rows, 200, stratum="kind"))
+    assert (0, "lone") in sample and 80 < len(sample) <= 101
