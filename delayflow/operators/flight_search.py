@@ -69,10 +69,10 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fingerprint", F.xxhash64(*used))
 
 
-def _match(flights: DataFrame, queries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def _match(flights: DataFrame, queries: LookupTable, also_on: Sequence[str] = ()) -> DataFrame:
     """The pairs of a flight, under the ``combination`` it comes with, and a query that it satisfies."""
     met = (F.col("query")[name].isNull() | F.col("query")[name].eqNullSafe(F.lower(name)) for name in CRITERIA)
-    return LookupTable(queries).join(_with_fingerprint(flights), [*_MEETING, *also_on]).where(all_of(met))
+    return queries.join(_with_fingerprint(flights), [*_MEETING, *also_on]).where(all_of(met))
 
 
 def _contenders(queries: DataFrame, flights: DataFrame) -> DataFrame:
@@ -91,9 +91,10 @@ def _contenders(queries: DataFrame, flights: DataFrame) -> DataFrame:
 def _contenders_under(combinations: list[int], queries: DataFrame, flights: DataFrame) -> DataFrame:
     """Matches are too many to keep, so they are only counted, and those of the leading hours found a second time."""
     repeated = flights.withColumn("combination", F.explode(F.lit(combinations).cast("array<int>")))
-    hours = _leading_hours(_match(repeated, queries.where(F.col("combination").isin(combinations))))
+    hours = _leading_hours(_match(repeated, LookupTable(queries.where(F.col("combination").isin(combinations)))))
     in_those_hours = LookupTable(hours.select(*_HOUR, "combination").distinct()).join(flights, _HOUR)
-    return _match(in_those_hours, hours, _HOUR).select("query", "depth", "match_count", *SHOWN)
+    # The hour in the key already spreads a popular query over the tasks, so this table needs no further copies.
+    return _match(in_those_hours, LookupTable(hours, copies=1), _HOUR).select("query", "depth", "match_count", *SHOWN)
 
 
 def _leading_hours(matches: DataFrame) -> DataFrame:

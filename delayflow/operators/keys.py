@@ -61,6 +61,7 @@ class LookupTable:
     """
 
     table: DataFrame
+    copies: int = TABLE_COPIES
 
     @cached_property
     def _is_small(self) -> bool:
@@ -69,29 +70,34 @@ class LookupTable:
     def enrich(self, rows: DataFrame, on: Column, how: str = "left") -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self.table), on, how)
-        return rows.join(_copied(self.table), on & (_copy_for(rows) == F.col("_copy")), how).drop("_copy")
+        own_copy = _copy_for(rows, self.copies) == F.col("_copy")
+        return rows.join(_copied(self.table, self.copies), on & own_copy, how).drop("_copy")
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join on columns of equal name and type. Rows that the join would drop are sifted out ahead of a shuffle."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         wanted = sift(rows, self.table, keys) if how in ("inner", "left_semi") else rows
-        return salted_join(wanted, self.table, keys, how)
+        return salted_join(wanted, self.table, keys, how, self.copies)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", copies: int = TABLE_COPIES
+) -> DataFrame:
     """An inner or left join in which the rows of a popular key are dealt over several copies of the smaller table."""
-    return rows.withColumn("_copy", _copy_for(rows)).join(_copied(table), [*keys, "_copy"], how).drop("_copy")
+    salted = rows.withColumn("_copy", _copy_for(rows, copies))
+    return salted.join(_copied(table, copies), [*keys, "_copy"], how).drop("_copy")
 
 
-def _copied(table: DataFrame) -> DataFrame:
-    return table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(TABLE_COPIES - 1))))
+def _copied(table: DataFrame, copies: int) -> DataFrame:
+    """Spark takes all copies to be as small as the table's compressed files, and unhinted would broadcast them."""
+    return table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).hint("merge")
 
 
-def _copy_for(rows: DataFrame) -> Column:
+def _copy_for(rows: DataFrame, copies: int) -> Column:
     """The copy of a table that a row is joined with. It follows from the row's values, so a retry finds the same."""
     plain = (rows[field.name] for field in rows.schema if isinstance(field.dataType, NumericType | StringType))
-    return F.pmod(F.hash(*plain), TABLE_COPIES)
+    return F.pmod(F.hash(*plain), copies)
 
 
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

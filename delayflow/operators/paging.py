@@ -52,7 +52,9 @@ def cut_pages(searches: DataFrame, ranked: DataFrame, page_size: int) -> DataFra
     skip = F.col("skip")
     positions = F.array_union(F.sequence(skip + 1, skip + page_size), F.array(F.lit(1)))
     wanted = searches.select("query", "skip").distinct().withColumn("position", F.explode(positions))
-    return wanted.join(ranked, ["query", "position"]).where((F.col("position") > skip) | (F.col("total_count") <= skip))
+    # Both sides grow with the searches and are far larger than Spark estimates, so neither may be broadcast.
+    found = wanted.join(ranked.hint("merge"), ["query", "position"])
+    return found.where((F.col("position") > skip) | (F.col("total_count") <= skip))
 
 
 def answer(searches: DataFrame, pages: DataFrame, shown: Sequence[str]) -> DataFrame:

@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from delayflow.operators import fleets, forms, layout, messages, results
+from delayflow.operators import fleets, forms, keys, layout, messages, paging, results
 from delayflow.plans import catalog
 from delayflow.plans.context import table
 from delayflow.schemas import REQUEST_FIELDS
 from delayflow.sources.days import DayRange
+from delayflow.sources.scratch import materialize
 from delayflow.streaming import scoring
 from tests.tables import session_settings
 
@@ -78,3 +79,17 @@ def test_lookups_fall_back_to_a_shuffle_beyond_the_broadcast_limit(monkeypatch,
 def test_totals_and_grids_need_no_cross_join(spark, awkward_dir, explain, name):
     used = operators(explain(catalog()[name](spark, awkward_dir)))
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(used)
+
+
+def test_a_table_measured_as_large_is_not_broadcast_for_its_small_files(monkeypatch, spark, explain):
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 10)
+    rows, known = spark.range(10**9), keys.LookupTable(materialize(spark.range(1_000)))
+    for joined in (known.join(rows, ["id"], "left"), known.enrich(rows, rows["id"] == known.table["id"])):
+        assert "BroadcastExchange" not in operators(explain(joined))
+
+
+def test_pages_are_cut_without_a_broadcast(spark, explain):
+    searches = materialize(spark.range(1_000).selectExpr("id AS query", "id % 3 AS skip"))
+    ranked = materialize(spark.range(1_000).selectExpr("id AS query", "1L AS position", "1L AS total_count"))
+    pages = paging.cut_pages(searches, ranked, 15)
+    assert "BroadcastExchange" not in operators(explain(pages)) and pages.count() == 1_000
