@@ -116,6 +116,16 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Will not replace {path}, which holds more than the output of a job")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that the caller has just written to a folder another ending."""
+    file_system, _ = _locate(spark, folder)
+    for status in _matching(spark, folder, f"part-*{old}"):
+        written = status.getPath()
+        _, renamed = _locate(spark, f"{folder}/{written.getName().removesuffix(old)}{new}")
+        if not file_system.rename(written, renamed):
+            raise OSError(f"Could not rename {written.toString()}")
+
+
 def partition_values(spark: SparkSession, path: str, name: str, finished_only: bool = False) -> list[str]:
     """The values of the ``name=value`` folders directly under a path."""
     pattern = f"{name}=*/{FINISHED_MARKER}" if finished_only else f"{name}=*"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bz2
+import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,11 @@ from delayflow.schemas import LINE_SCHEMA
 from delayflow.sources import files
 from delayflow.sources.scratch import materialize
 
+# Compressing is slow, so a bzip2 export is cut by rows into far smaller tasks than its bytes would suggest.
+ROWS_PER_BZIP2_FILE = 250_000
+
+_JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "false"}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_text`` of a file or of all files in a folder. Compression is told by the file name.
@@ -54,10 +62,46 @@ def write_export(
     ``single_file`` is for handing a small export to another tool: one task then writes everything.
     """
     files.check_replaceable(rows.sparkSession, path)
-    ordered = sort_across_tasks(rows, order, 1 if single_file else None)
-    documents = ordered.select(*(F.col(field.column).alias(field.key) for field in fields))
-    writer = documents.write.mode("overwrite").options(timeZone="UTC", **files.MARK_WHEN_FINISHED)
-    writer.json(path, compression=compression, ignoreNullFields=False)
+    keyed = [F.col(field.column).alias(field.key) for field in fields]
+    if compression == "bzip2":
+        ordered = sort_across_tasks(rows, order, 1 if single_file else _bzip2_file_count(rows))
+        _write_bzip2(ordered.select(F.to_json(F.struct(*keyed), _JSON_OPTIONS).cast("binary").alias("line")), path)
+    else:
+        documents = sort_across_tasks(rows, order, 1 if single_file else None).select(*keyed)
+        writer = documents.write.mode("overwrite").options(**_JSON_OPTIONS, **files.MARK_WHEN_FINISHED)
+        writer.json(path, compression=compression)
+
+
+def _bzip2_file_count(rows: DataFrame) -> int | None:
+    """Equally many files for every core, so that none idles. A small export is left to adaptive execution."""
+    needed, cores = rows.count() / ROWS_PER_BZIP2_FILE, rows.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > 1 else None
+
+
+def _write_bzip2(lines: DataFrame, path: str) -> None:
+    """Write each task's lines as one file of consecutive bzip2 streams, as parallel bzip2 tools do.
+
+    Without Hadoop's native library, Spark's codec is fixed to the largest blocks, which are slow to sort for
+    text as repetitive as ordered JSON. The tasks therefore compress in the smallest blocks, and Spark stores the bytes.
+    """
+
+    # Nested, so that it is sent by value and the executors need not have this package.
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stream = bz2.compress(b"\n".join([*batch.column(0).to_pylist(), b""]), compresslevel=1)
+            yield pa.record_batch([[stream]], ["stream"])
+
+    # The text writer puts a separator behind every value. An empty bzip2 stream is one that decompresses to nothing.
+    spark, empty_stream = lines.sparkSession, bz2.compress(b"")
+    separator = {"lineSep": empty_stream.decode("ISO-8859-1"), "encoding": "ISO-8859-1"}
+    streams = lines.mapInArrow(compress, "stream binary").select(F.col("stream").cast("string"))
+    writer = streams.write.mode("overwrite").options(**separator, **dict.fromkeys(files.MARK_WHEN_FINISHED, False))
+    writer.text(path, compression="none")
+    # The first task leaves a file even when it has no rows, and a file without bytes is no valid bzip2.
+    if (first := files.any_data_file(spark, path)) and not files.size_in_bytes(spark, first):
+        files.write_bytes(spark, first, empty_stream)
+    files.change_suffix(spark, path, ".txt", ".json.bz2")
+    files.mark(spark, path)
 
 
 def read_export(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:

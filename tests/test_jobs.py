@@ -17,6 +17,7 @@ from delayflow.jobs.steps import run_steps
 from delayflow.models.classifier import ForestSettings
 from delayflow.operators.features import EXPORT_ORDER, flight_features
 from delayflow.schemas import FEATURE_FIELDS, FEATURE_KEYS
+from delayflow.sources import files, lines
 from delayflow.sources.keyed import ParquetKeyedTable
 from delayflow.sources.lines import read_lines
 from delayflow.sources.stores import ParquetStore
@@ -45,6 +46,35 @@ def test_the_feature_export_is_sorted_and_compressed(spark, workspace, single_fi
     assert all(list(document) == [field.key for field in FEATURE_FIELDS] for document in documents)
 
 
+def test_a_large_export_is_compressed_in_small_blocks_by_all_cores(monkeypatch, spark, workspace):
+    monkeypatch.setattr(lines, "ROWS_PER_BZIP2_FILE", 30)
+    add_rows(workspace.base_path, "flights", plausible_flights(600))
+    features.export_features(workspace)
+    folder = workspace.path(features.EXPORT)
+    parts = files_under(folder)
+    assert len(parts) >= 20 and len(parts) % spark.sparkContext.defaultParallelism == 0
+    assert {path.read_bytes()[:4] for path in parts} == {b"BZh1"} and files.is_finished(spark, folder)
+    order = [[document[FEATURE_KEYS[column]] for column in EXPORT_ORDER] for document in documents_in(folder)]
+    assert order == sorted(order) and len(order) == 600
+
+
+def test_an_export_of_many_bzip2_streams_reads_whole_in_splits(spark, workspace):
+    add_rows(workspace.base_path, "flights", plausible_flights(30))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        features.export_features(workspace, single_file=True)
+    expected = flight_features(frame(spark, "flights", plausible_flights(30)))
+    for split_bytes in (17, 101, 1_000):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            assert_same_rows(features.exported_features(workspace), expected)
+
+
+def test_an_empty_export_is_valid_bzip2(workspace):
+    add_rows(workspace.base_path, "flights", [{"carrier": "K1"}])
+    features.export_features(workspace)
+    (part,) = files_under(workspace.path(features.EXPORT))
+    assert part.read_bytes() == bz2.compress(b"") and features.exported_features(workspace).isEmpty()
+
+
 def test_a_new_export_replaces_the_old_and_reads_like_any_other(spark, workspace):
     add_rows(workspace.base_path, "flights", plausible_flights(500))
     features.export_features(workspace)
