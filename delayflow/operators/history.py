@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from delayflow.functions.times import clock_minutes, iso_date
 from delayflow.functions.values import fails, is_filled, is_finite, is_present
 from delayflow.operators.counting import sum_if
+from delayflow.operators.layout import count_copies
 
 # One flight number can cover two legs on a day, so the airports are part of a flight's identity.
 FLIGHT_KEYS = ("flight_date", "carrier", "flight_num", "origin", "dest")
@@ -28,7 +29,7 @@ def quality_audit(flights: DataFrame) -> DataFrame:
         "missing_delay": is_finite("dep_delay", "arr_delay"),
         "bad_distance": is_finite("distance") & (F.col("distance") > 0),
     }
-    distinct = flights.groupBy(*flights.columns).agg(F.count("*").alias("copies"))
+    distinct = count_copies(flights, "copies")
     return distinct.groupBy("loaded_at").agg(
         F.sum("copies").alias("row_count"),
         *(sum_if(fails(test), "copies").alias(fault) for fault, test in tests.items()),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from delayflow.functions.values import ColumnOrName
 
 COPIES_PER_BUNDLE = 1_000
 BROADCAST_BYTES = 64 * 1024 * 1024
+# The rows that one task groups when nearly every row may be a group of its own.
+GROUPED_ROWS_PER_TASK = 400_000
+
+# A key is frequent if it has a quarter of a task's rows, as judged by this many draws from them.
+_DRAWS_PER_TASK = 100
 
 
 def task_count(spark: SparkSession) -> int:
@@ -39,6 +45,36 @@ def sort_across_tasks(rows: DataFrame, order: Sequence[ColumnOrName], tasks: int
     return ranged.drop("_source_task").sortWithinPartitions(*order)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarize``, which groups by ``keys``, in tasks whose memory does not grow with the table.
+
+    Spark groups each whole input split before the shuffle, which for keys that seldom repeat means holding the split.
+    Such rows are dealt out by key first. Only the few frequent keys are reduced where they are read, so that none
+    swamps a task. A sample tells the two kinds apart; it chooses a key's way and has no effect on the result.
+    """
+    needed = math.ceil(rows.count() / GROUPED_ROWS_PER_TASK)
+    if needed <= 1:
+        return summarize(rows)
+    code = F.xxhash64(*keys)
+    drawn = rows.select(*keys).sample(min(1.0, _DRAWS_PER_TASK / GROUPED_ROWS_PER_TASK), seed=0).groupBy(code).count()
+    frequent = [value for value, _ in drawn.where(F.col("count") >= _DRAWS_PER_TASK / 4).collect()]
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    if not frequent:
+        return summarize(rows.repartition(tasks, *keys))
+    rare = rows.where(~code.isin(frequent)).repartition(tasks, *keys)
+    return summarize(rare).unionByName(summarize(rows.where(code.isin(frequent))))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for a large table in which most rows are unique."""
+    return in_bounded_tasks(rows, rows.columns, lambda part: part.distinct())
+
+
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row with the number of its copies in the column ``name``."""
+    return in_bounded_tasks(rows, rows.columns, lambda part: part.groupBy(*part.columns).agg(F.count("*").alias(name)))
+
+
 def _bundles(rows: DataFrame) -> DataFrame:
     """Each distinct row once per bundle of its copies, with the number of the bundle's last copy as ``_left``."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))

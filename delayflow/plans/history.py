@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from delayflow.jobs import history as jobs
 from delayflow.operators import chains, fleets, history, punctuality
+from delayflow.operators.layout import distinct_rows
 from delayflow.plans import sql
 from delayflow.plans.context import scratch_workspace, table
 
@@ -17,7 +18,7 @@ MERGED_FROM = datetime(2024, 7, 1, tzinfo=UTC)
 
 def distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without the rows that a delivery brought twice."""
-    return table(spark, data_dir, "flights").distinct()
+    return distinct_rows(table(spark, data_dir, "flights"))
 
 
 DISTINCT_FLIGHTS_SQL = f"SELECT DISTINCT * REPLACE ({sql.utc('loaded_at')} AS loaded_at) FROM flights"

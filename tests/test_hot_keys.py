@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from delayflow.operators import keys, layout, positions
-from delayflow.plans import distances, site
+from delayflow.plans import distances, history, site
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import NAN, frame, session_settings
+from tests.tables import NAN, add_rows, frame, plausible_flights, session_settings
 
 ROWS = 9_000
 AS_ON_A_CLUSTER = {
@@ -120,3 +120,33 @@ def test_only_a_side_of_measured_size_is_broadcast(monkeypatch, capsys, spark, s
     monkeypatch.setattr(layout, "BROADCAST_BYTES", limit)
     spark.range(5).join(layout.broadcast_if_small(skewed), "id").explain()
     assert join in capsys.readouterr().out
+
+
+def test_more_flights_are_made_distinct_in_more_tasks(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(layout, "GROUPED_ROWS_PER_TASK", 200)
+    flights = plausible_flights(3_000)
+    add_rows(tmp_path, "flights", [*flights, *flights[:100], *[flights[0]] * 1_500])
+    distinct = history.distinct_flights(spark, str(tmp_path))
+    assert_same_rows(distinct, frame(spark, "flights", flights).distinct())
+    assert largest_task_share(distinct) * 3_000 < 200
+
+
+def test_a_frequent_key_is_not_dealt_to_one_task_for_grouping(monkeypatch, skewed):
+    monkeypatch.setattr(layout, "GROUPED_ROWS_PER_TASK", 500)
+    dealt = layout.in_bounded_tasks(skewed, ["key", "value"], lambda part: part)
+    assert_same_rows(dealt, skewed)
+    assert largest_task_share(dealt) < 0.1
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_equal_numbers_meet_when_rows_are_dealt_out_first(monkeypatch, spark, copies):
+    monkeypatch.setattr(layout, "GROUPED_ROWS_PER_TASK", 2 * copies)
+    rows = frame(spark, "value double", zip([0.0, -0.0, NAN, -NAN, None, None] * copies))
+    assert rows_of(layout.count_copies(rows, "copies"), "copies") == [(2 * copies,)] * 3
+    assert layout.distinct_rows(rows).count() == 3
+
+
+@pytest.mark.parametrize("name", ["distinct_flights", "flight_quality_audit"])
+def test_results_stay_the_same_when_flights_are_dealt_out_first(monkeypatch, spark, awkward_dir, name):
+    monkeypatch.setattr(layout, "GROUPED_ROWS_PER_TASK", 50)
+    assert_matches_sql(getattr(history, name)(spark, awkward_dir), getattr(history, f"{name.upper()}_SQL"), awkward_dir)
