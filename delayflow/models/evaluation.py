@@ -47,7 +47,7 @@ def measure(scored: DataFrame, measured_on: str, prediction: str = "prediction")
 
 def actual_classes(flights: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each wanted key with arrivals, the ``actual_class`` of their mean delay."""
-    arrived = flights.where(is_finite("arr_delay"))
+    arrived = flights.where(is_finite("arr_delay")).select(*keys, "arr_delay")
     return summarize_wanted(arrived, wanted, keys, delay_class(F.avg("arr_delay")).alias("actual_class"))
 
 
@@ -87,7 +87,8 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
 def _outcomes(results: DataFrame, flights: DataFrame, *groups: str) -> DataFrame:
     """Counts of ``results`` per flight and prediction, with the flight's ``actual_class`` where it is known."""
     counts = materialize(results.groupBy(*groups, *FLIGHT_KEYS, "prediction").agg(F.count("*").alias("results")))
-    return counts.join(actual_classes(flights, counts, FLIGHT_KEYS), list(FLIGHT_KEYS), "left")
+    # The counts compress so well that Spark would otherwise broadcast millions of them.
+    return counts.hint("merge").join(actual_classes(flights, counts, FLIGHT_KEYS), list(FLIGHT_KEYS), "left")
 
 
 def daily_accuracy(results: DataFrame, flights: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from delayflow.operators.layout import is_small, task_count
+from delayflow.operators.layout import in_bounded_tasks, is_small, task_count
+from delayflow.sources.scratch import materialize
 
 # The most 64-bit words in a sieve, which is thus small enough to broadcast however many keys it holds.
 SIEVE_WORDS = 1 << 20
@@ -115,7 +116,11 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 def summarize_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a large table by key, for only the keys that occur in ``wanted``.
 
-    The semi-join is written above the aggregate on purpose. Spark moves it down to the scan when it finds
-    ``wanted`` small enough to broadcast; otherwise hot keys are reduced before they meet the join.
+    The keys have equal types on both sides. Rows that pass a sieve of the wanted keys are written with all their
+    columns, so pass only those needed. Hot keys are reduced before they meet the exact join, which is an inner one
+    because Spark may move a semi-join down to the scan.
     """
-    return rows.groupBy(*keys).agg(*aggregates).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    wanted = wanted.select(*keys)
+    candidates = materialize(sift(rows, wanted, keys))
+    summaries = in_bounded_tasks(candidates, keys, lambda part: part.groupBy(*keys).agg(*aggregates))
+    return summaries.join(wanted.distinct().hint("merge"), list(keys))

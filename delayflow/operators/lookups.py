@@ -23,7 +23,7 @@ def find_flights(requests: DataFrame, flights: DataFrame) -> DataFrame:
     shown = ["crs_dep_time", "origin", "dest", "tail_num", "air_time", "distance"]
     # Structs compare with nulls first; a flag in front of each value puts them last.
     nulls_last = F.struct(*(part for name in shown for part in (F.isnull(name).alias(f"no_{name}"), name)))
-    requests = requests.select("search_id", *keys)
+    requests, flights = requests.select("search_id", *keys), flights.select(*keys, *shown)
     found = summarize_wanted(flights, requests, keys, F.count("*").alias("matches"), F.min(nulls_last).alias("first"))
     return look_up(requests, found, keys, "search_id").select(
         "search_id", F.zeroifnull("matches").alias("match_count"), *(f"first.{name}" for name in shown)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from delayflow.operators import fleets, forms, keys, layout, messages, paging, results
-from delayflow.plans import catalog
+from delayflow.plans import catalog, quality
 from delayflow.plans.context import table
 from delayflow.schemas import REQUEST_FIELDS
 from delayflow.sources.days import DayRange
 from delayflow.sources.scratch import materialize
 from delayflow.streaming import scoring
+from tests.comparing import assert_matches_sql
 from tests.tables import session_settings
 
 
@@ -93,3 +96,20 @@ def test_pages_are_cut_without_a_broadcast(spark, explain):
     ranked = materialize(spark.range(1_000).selectExpr("id AS query", "1L AS position", "1L AS total_count"))
     pages = paging.cut_pages(searches, ranked, 15)
     assert "BroadcastExchange" not in operators(explain(pages)) and pages.count() == 1_000
+
+
+def test_only_wanted_rows_are_summarized_and_few_of_them_in_a_task(monkeypatch, spark):
+    monkeypatch.setattr(layout, "GROUPED_ROWS_PER_TASK", 200)
+    rows = spark.range(40_000).selectExpr("nullif(id % 20000, 0) AS key", "id AS value")
+    wanted = spark.range(4_000).selectExpr("nullif(id % 2000, 0) AS key")
+    found = keys.summarize_wanted(rows, wanted, ["key"], F.sum("value"), F.spark_partition_id())
+    summaries = found.collect()
+    assert sorted(row[:2] for row in summaries) == [(key, 2 * key + 20_000) for key in range(1, 2_000)]
+    groups_per_task = Counter(row[2] for row in summaries)
+    assert len(groups_per_task) in (20, 21) and max(groups_per_task.values()) < 200
+
+
+@pytest.mark.parametrize("name", ["prediction_confusion_matrix", "prediction_accuracy_by_day"])
+def test_accuracy_stays_the_same_when_arrivals_are_dealt_out_first(monkeypatch, spark, awkward_dir, name):
+    monkeypatch.setattr(layout, "GROUPED_ROWS_PER_TASK", 10)
+    assert_matches_sql(getattr(quality, name)(spark, awkward_dir), getattr(quality, f"{name.upper()}_SQL"), awkward_dir)
