@@ -48,7 +48,10 @@ class DelayClassifier(Model):
 
     def predict(self, rows: DataFrame, monday: int = HISTORY_MONDAY, unseen: Unseen = "keep") -> DataFrame:
         """Add ``route`` and ``prediction``, and none of the indexes, vectors or raw scores behind it."""
-        scored = self.stages.transform(self.encoder.inputs(rows, monday, unseen))
+        forest = self.stages.stages[-1]
+        # Without these columns, MLlib does not pack and unpack a vector of scores for every row.
+        class_only = {forest.rawPredictionCol: "", forest.probabilityCol: ""}
+        scored = self.stages.transform(self.encoder.inputs(rows, monday, unseen), class_only)
         return scored.select(*rows.drop("route").columns, "route", "prediction")
 
     def predict_requests(self, requests: DataFrame) -> DataFrame:

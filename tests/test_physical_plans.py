@@ -15,7 +15,7 @@ from delayflow.schemas import REQUEST_FIELDS
 from delayflow.sources.days import DayRange
 from delayflow.sources.scratch import materialize
 from delayflow.streaming import scoring
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import session_settings
 
 
@@ -113,3 +113,10 @@ def test_only_wanted_rows_are_summarized_and_few_of_them_in_a_task(monkeypatch,
 def test_accuracy_stays_the_same_when_arrivals_are_dealt_out_first(monkeypatch, spark, awkward_dir, name):
     monkeypatch.setattr(layout, "GROUPED_ROWS_PER_TASK", 10)
     assert_matches_sql(getattr(quality, name)(spark, awkward_dir), getattr(quality, f"{name.upper()}_SQL"), awkward_dir)
+
+
+def test_a_class_is_predicted_without_a_vector_of_scores(spark, awkward_dir, classifier, explain):
+    tasks = table(spark, awkward_dir, "prediction_tasks")
+    predicted = classifier.predict_requests(tasks).select("task_id", "prediction")
+    assert explain(predicted).count("UDF(") == 2
+    assert_same_rows(predicted, classifier.request_probabilities(tasks).select(*predicted.columns))
