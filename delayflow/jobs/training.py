@@ -79,17 +79,26 @@ class Trial:
 
 
 def train_classifier(
-    workspace: Workspace, lines: DataFrame | None = None, settings: ForestSettings = ForestSettings()
+    workspace: Workspace,
+    lines: DataFrame | None = None,
+    settings: ForestSettings = ForestSettings(),
+    store_scored: bool = False,
 ) -> ClassifierTraining:
-    """Fit the classifier on a feature export, by default ``feature_lines``, and put it into service."""
+    """Fit the classifier on a feature export, by default ``feature_lines``, and put it into service.
+
+    Every training row is scored for the accuracy, and again whenever ``scored`` is read. A caller that will read
+    it can ask for ``store_scored``, which writes the rows out with their predictions and so scores them only once.
+    """
     lines = workspace.table("feature_lines") if lines is None else lines
     rows = materialize(features.decode_all_lines(lines))
     profile = features.null_counts(rows).collect()
     null_counts = {row.field_name: row.null_count for row in profile if row.null_count}
     log.info("Fields with nulls: %s", null_counts)
     classifier = fit_classifier(rows, settings)
-    scored = materialize(classifier.predict(trainable_rows(rows)))
-    release(rows)
+    scored = classifier.predict(trainable_rows(rows))
+    if store_scored:
+        scored = materialize(scored)
+        release(rows)
     accuracy = measure(scored, "training rows")
     unusable = profile[0].row_count - accuracy.rows
     version = workspace.classifiers.save(classifier)
@@ -98,7 +107,10 @@ def train_classifier(
 
 
 def retrain(
-    workspace: Workspace, fraction: float | None = None, settings: ForestSettings = ForestSettings()
+    workspace: Workspace,
+    fraction: float | None = None,
+    settings: ForestSettings = ForestSettings(),
+    store_scored: bool = False,
 ) -> ClassifierTraining:
     """Export the history's features, then train on that export. A retry reuses an export that was finished."""
     export = workspace.path(feature_jobs.EXPORT)
@@ -110,7 +122,7 @@ def retrain(
         # Between two attempts, another job may have replaced the export, or begun to.
         if not feature_jobs.has_export(workspace, fraction):
             extract()
-        return train_classifier(workspace, read_lines(workspace.spark, export), settings)
+        return train_classifier(workspace, read_lines(workspace.spark, export), settings, store_scored)
 
     return run_steps(workspace, f"retrain_{fraction or 'all'}", {"extract": extract, "train": train})["train"]
 

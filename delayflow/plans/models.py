@@ -24,13 +24,13 @@ _SCORED_FLIGHT = ("flight_date", "carrier", "flight_num", "origin", "dest", "dep
 
 def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier on the feature export; each training row with its label and prediction."""
-    trained = training.train_classifier(model_workspace(spark, data_dir))
+    trained = training.train_classifier(model_workspace(spark, data_dir), store_scored=True)
     return trained.scored.select("line_no", "route", "dep_delay", "label", "prediction")
 
 
 def retrain_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract features from the history and train on them; each training row with its label and prediction."""
-    return training.retrain(scratch_workspace(spark, data_dir)).scored.select(*_SCORED_FLIGHT)
+    return training.retrain(scratch_workspace(spark, data_dir), store_scored=True).scored.select(*_SCORED_FLIGHT)
 
 
 def holdout_delay_classifier(spark: SparkSession, data_dir: str, first_held_out: date = FIRST_HELD_OUT) -> DataFrame:

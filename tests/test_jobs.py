@@ -20,6 +20,7 @@ from delayflow.schemas import FEATURE_FIELDS, FEATURE_KEYS
 from delayflow.sources import files, lines
 from delayflow.sources.keyed import ParquetKeyedTable
 from delayflow.sources.lines import read_lines
+from delayflow.sources.scratch import materialize
 from delayflow.sources.stores import ParquetStore
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import add_rows, at, files_under, frame, message, numbered, plausible_flights, session_settings, stop
@@ -238,6 +239,22 @@ def test_training_reports_nulls_and_unusable_lines(workspace):
     assert (trained.accuracy.measured_on, trained.accuracy.rows_per_prediction) == ("training rows", {2: 3})
 
 
+def test_training_scores_every_row_but_writes_predictions_only_on_request(monkeypatch, workspace):
+    add_rows(workspace.base_path, "flights", plausible_flights(200))
+    written_columns = []
+
+    def record(rows):
+        written_columns.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(training, "materialize", record)
+    counted = training.retrain(workspace, settings=SMALL_FOREST)
+    assert counted.accuracy.rows == 200 and "prediction" not in written_columns
+    stored = training.retrain(workspace, settings=SMALL_FOREST, store_scored=True)
+    assert stored.accuracy == counted.accuracy and written_columns.count("prediction") == 1
+    assert_same_rows(counted.scored, stored.scored)
+
+
 def test_held_out_flights_have_no_influence_on_the_model(workspace):
     flights = plausible_flights(800)
     for flight in flights:
